@@ -1,0 +1,75 @@
+"""Building blocks that read the topics and produce the standard inputs.
+
+Every job starts from the same few derived DataFrames: the distinct view
+messages decoded into typed rows, the campaign table, and the enriched
+views.  They are defined once here so that every job reads the whole
+tables the same way.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewtally.config import prepare_session
+from viewtally.operators import campaigns as C
+from viewtally.operators.decode import accepted_views, classify_views, rejected_messages
+from viewtally.operators.enrich import enrich_views, enrich_views_as_of
+from viewtally.schemas import VIEW_COLUMNS
+from viewtally.sources.topics import (
+    CAMPAIGN_TOPIC,
+    VIEW_TOPIC,
+    distinct_messages,
+    read_topic,
+)
+
+
+def view_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return read_topic(spark, tables_dir, VIEW_TOPIC)
+
+
+def campaign_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare_session(spark)
+    return read_topic(spark, tables_dir, CAMPAIGN_TOPIC)
+
+
+def decoded_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted views, one row per distinct message.
+
+    Decoding is deterministic, so copies decode alike; collapsing them after
+    decoding shuffles only the narrow typed columns, not the raw payloads.
+    """
+    views = accepted_views(classify_views(view_messages(spark, tables_dir)))
+    return distinct_messages(views).select(*VIEW_COLUMNS)
+
+
+def view_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rejects = rejected_messages(classify_views(view_messages(spark, tables_dir)))
+    return distinct_messages(rejects)
+
+
+def campaign_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.campaign_table(campaign_messages(spark, tables_dir))
+
+
+def campaign_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.campaign_timeline(campaign_messages(spark, tables_dir))
+
+
+def enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views joined to the final campaign table on the message key."""
+    views = accepted_views(classify_views(view_messages(spark, tables_dir)))
+    enriched = enrich_views(views, campaign_table(spark, tables_dir))
+    return distinct_messages(enriched)
+
+
+def live_enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views joined to the campaign as it stood at each view's record time."""
+    views = accepted_views(classify_views(view_messages(spark, tables_dir)))
+    enriched = enrich_views_as_of(views, campaign_timeline(spark, tables_dir))
+    return distinct_messages(enriched)
+
+
+def with_key_text(df: DataFrame) -> DataFrame:
+    return df.withColumn("campaign_key_text", F.col("campaign_id").cast("string"))
