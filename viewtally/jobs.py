@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally import pipeline as P
+from viewtally.config import prepare_session
+from viewtally.operators import analytics as A
+from viewtally.operators import quality as Q
 from viewtally.functions.measures import duration_seconds, window_start
 from viewtally.operators import campaigns as C
 from viewtally.operators import report as R
@@ -97,3 +100,177 @@ def report_custom_window(spark: SparkSession, tables_dir: str,
                          size_seconds: int = 300, grace_seconds: int = 30) -> DataFrame:
     """The graced report with five-minute windows and 30 seconds of grace."""
     return R.graced_report(P.enriched_views(spark, tables_dir), size_seconds, grace_seconds)
+
+
+# --- campaign exports -------------------------------------------------------
+
+def _classified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from viewtally.sources import campaign_files as CF
+
+    prepare_session(spark)
+    return CF.classify_records(CF.read_campaign_lines(spark, tables_dir))
+
+
+def campaign_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign records the start-up load accepts from the CSV exports."""
+    from viewtally.sources import campaign_files as CF
+
+    return CF.campaign_records(_classified_lines(spark, tables_dir))
+
+
+def campaign_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign CSV records the load rejects, with the reason."""
+    from viewtally.sources import campaign_files as CF
+
+    return CF.campaign_record_rejects(_classified_lines(spark, tables_dir))
+
+
+def campaign_csv_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaigns listed more than once and the network the last listing sets."""
+    from viewtally.sources import campaign_files as CF
+
+    return CF.csv_duplicates(CF.campaign_records(_classified_lines(spark, tables_dir)))
+
+
+def campaign_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file: lines, blanks, kept records and rejects by reason."""
+    from viewtally.sources import campaign_files as CF
+
+    return CF.file_summary(_classified_lines(spark, tables_dir))
+
+
+# --- analytics ----------------------------------------------------------------
+
+def campaign_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views, durations and distinct banners per campaign key and hour."""
+    return A.campaign_hourly_summary(P.enriched_views(spark, tables_dir))
+
+
+def network_minute_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and average duration per network and minute."""
+    return A.network_minute_totals(P.enriched_views(spark, tables_dir))
+
+
+def network_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily per-network traffic summary."""
+    return A.network_daily_summary(P.enriched_views(spark, tables_dir))
+
+
+def late_data_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per minute, enriched views and how many the grace rule drops."""
+    return A.late_data_by_minute(R.mark_late(P.enriched_views(spark, tables_dir)))
+
+
+def partition_clock_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-order arrival per topic partition."""
+    from viewtally.operators.scan import choose_span, running_max
+    from viewtally.sources.topics import distinct_messages
+
+    msgs = distinct_messages(P.view_messages(spark, tables_dir)).select("part_id", "seq", "record_ts")
+    span = choose_span(msgs, ["part_id"], "seq")
+    return A.partition_clock_lag(running_max(msgs, ["part_id"], "seq", "record_ts", "clock_ts", span))
+
+
+def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of whole-second durations per campaign key."""
+    return A.duration_histogram(P.enriched_views(spark, tables_dir))
+
+
+def negative_duration_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted views that end before they start."""
+    return A.negative_duration_views(P.decoded_views(spark, tables_dir))
+
+
+def top_banners_per_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most viewed banners of each campaign key."""
+    return A.top_banners_per_campaign(P.enriched_views(spark, tables_dir))
+
+
+def top_campaigns_per_network_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five most viewed campaign keys per network and hour."""
+    return A.top_campaigns_per_network_hour(P.enriched_views(spark, tables_dir))
+
+
+def campaign_minute_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign minutes far above the key's level over the preceding 30 minutes."""
+    return A.campaign_minute_spikes(R.views_report(P.enriched_views(spark, tables_dir)))
+
+
+def named_campaign_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The graced report with each campaign's current name."""
+    from viewtally.operators.sizing import checked_broadcast
+
+    report = R.graced_report(P.enriched_views(spark, tables_dir))
+    names = checked_broadcast(P.campaign_table(spark, tables_dir).select("msg_key", "campaign_name"))
+    return report.join(names, "msg_key", "left").select(*REPORT_COLUMNS, "campaign_name")
+
+
+def approx_banner_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct banners per campaign key and hour (HyperLogLog++)."""
+    return A.approx_banner_reach(P.enriched_views(spark, tables_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median and 95th percentile duration per campaign key."""
+    return A.approx_duration_quantiles(P.enriched_views(spark, tables_dir))
+
+
+def approx_distinct_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct view ids per network and hour."""
+    return A.approx_distinct_views(P.enriched_views(spark, tables_dir))
+
+
+def heavy_hitter_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign keys carrying at least 5% of an hour's views."""
+    return A.heavy_hitter_campaigns(P.enriched_views(spark, tables_dir))
+
+
+def report_minute_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Graced report rows whose minute label differs from their window."""
+    return A.report_minute_label_mismatch(R.graced_report(P.enriched_views(spark, tables_dir)))
+
+
+def mixed_network_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report windows whose live-enriched views carry several networks."""
+    return A.mixed_network_windows(P.live_enriched_views(spark, tables_dir))
+
+
+def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows reconciled with the kept views per network and day."""
+    kept = R.mark_late(P.enriched_views(spark, tables_dir)).filter(~F.col("late"))
+    return A.report_totals_check(R.aggregate_report(kept), kept)
+
+
+# --- data quality -------------------------------------------------------------
+
+def unmatched_view_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of accepted views that find no campaign, with the views lost."""
+    return Q.unmatched_view_keys(P.decoded_views(spark, tables_dir), P.campaign_table(spark, tables_dir))
+
+
+def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted views whose key is not the decimal text of their payload id."""
+    return Q.key_payload_mismatch(P.decoded_views(spark, tables_dir), P.campaign_table(spark, tables_dir))
+
+
+def repeated_view_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """View ids carried by more than one accepted message."""
+    return Q.repeated_view_ids(P.decoded_views(spark, tables_dir))
+
+
+def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelope rows delivered more than once (same partition and offset)."""
+    return Q.redelivered_messages(P.view_messages(spark, tables_dir))
+
+
+def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined view messages per partition and reason."""
+    return Q.reject_reason_counts(P.view_rejects(spark, tables_dir))
+
+
+def enrichment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views whose live-enriched network differs from the final table's."""
+    from viewtally.operators.enrich import live_network
+
+    live = live_network(P.decoded_views(spark, tables_dir), P.campaign_timeline(spark, tables_dir))
+    return Q.enrichment_drift(live, P.campaign_table(spark, tables_dir))

@@ -29,7 +29,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Envelope rows of a topic as stored, with the envelope's column types."""
     df = read_table(spark, tables_dir, name)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE])
+    df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE])
+    return spread_narrow_scan(spark, df)
+
+
+def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A large topic is stored in many files and row groups, so its scan is
+    already wide and is left alone.  A table held in a single row group is
+    read by one task; decoding it would then use one core, so it is
+    round-robin spread first.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(2, cores // 2):
+        return df.repartition(cores)
+    return df
 
 
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
