@@ -16,7 +16,9 @@ from viewtally.operators.decode import REJECT_COLUMNS, classify_campaign_message
 from viewtally.schemas import CAMPAIGN_COLUMNS
 from viewtally.sources.topics import distinct_messages
 
-ORDER = F.struct("seq", "part_id")
+def _order():
+    """Arrival order of messages: offset, then partition."""
+    return F.struct("seq", "part_id")
 
 
 def campaign_changes(messages: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def latest_per_key(changes: DataFrame) -> DataFrame:
     """The latest change per key, tombstones removed."""
     last = changes.groupBy("msg_key").agg(
         F.max_by(
-            F.struct("kind", "network_id", "campaign_id", "campaign_name"), ORDER
+            F.struct("kind", "network_id", "campaign_id", "campaign_name"), _order()
         ).alias("last")
     )
     return last.filter(F.col("last.kind") == "value").select(
@@ -112,7 +114,7 @@ def campaign_timeline(messages: DataFrame) -> DataFrame:
     """
     ch = campaign_changes(messages)
     state = F.struct("seq", "part_id", "kind", "network_id", "campaign_id", "campaign_name")
-    at_time = ch.groupBy("msg_key", "record_ts").agg(F.max_by(state, ORDER).alias("s"))
+    at_time = ch.groupBy("msg_key", "record_ts").agg(F.max_by(state, _order()).alias("s"))
     w = Window.partitionBy("msg_key").orderBy("record_ts").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

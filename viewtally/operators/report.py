@@ -34,7 +34,9 @@ from viewtally.functions.measures import (
 from viewtally.operators.scan import choose_span, running_max, running_totals
 from viewtally.schemas import REPORT_COLUMNS
 
-ARRIVAL = F.struct("seq", "part_id")
+def _arrival():
+    """Arrival order of views: offset, then partition."""
+    return F.struct("seq", "part_id")
 
 
 def with_window(enriched: DataFrame, size_seconds: int = 60, time_col: str = "record_ts") -> DataFrame:
@@ -52,8 +54,8 @@ def aggregate_report(windowed: DataFrame) -> DataFrame:
     agg = windowed.groupBy("msg_key", "window_start").agg(
         F.count(F.lit(1)).alias("view_count"),
         F.sum("duration_s").alias("_total"),
-        F.max_by(F.struct("campaign_id", "network_id"), ARRIVAL).alias("_last"),
-        F.min_by("start_ts", ARRIVAL).alias("_first_start"),
+        F.max_by(F.struct("campaign_id", "network_id"), _arrival()).alias("_last"),
+        F.min_by("start_ts", _arrival()).alias("_first_start"),
     )
     return agg.select(
         "msg_key",
