@@ -274,3 +274,166 @@ def enrichment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     live = live_network(P.decoded_views(spark, tables_dir), P.campaign_timeline(spark, tables_dir))
     return Q.enrichment_drift(live, P.campaign_table(spark, tables_dir))
+
+
+# --- messages between stages and the stored report ------------------------------
+
+def _graced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.graced_report(P.enriched_views(spark, tables_dir))
+
+
+def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.mark_late(P.enriched_views(spark, tables_dir)).filter(~F.col("late"))
+
+
+def stored_report_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Graced report rows in the stored schema."""
+    from viewtally.operators.storage import stored_projection
+
+    return stored_projection(_graced(spark, tables_dir))
+
+
+def report_group_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network-minute group key of each graced report row, split back."""
+    from viewtally.operators.storage import group_keys
+
+    return group_keys(_graced(spark, tables_dir))
+
+
+def report_message_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Binary windowed message key of each graced report row, as hex."""
+    from viewtally.operators.storage import windowed_key
+
+    report = _graced(spark, tables_dir)
+    return report.select("msg_key", "window_start",
+                         F.hex(windowed_key(F.col("msg_key"), F.col("window_start"))).alias("key_hex"))
+
+
+def report_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Graced report rows encoded as report messages and decoded again."""
+    from viewtally.operators.storage import decode_report_messages, report_messages
+
+    return decode_report_messages(report_messages(_graced(spark, tables_dir)))
+
+
+def enriched_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched views encoded as enriched messages and decoded again."""
+    from viewtally.operators.storage import decode_enriched_messages, enriched_messages
+
+    return decode_enriched_messages(enriched_messages(P.enriched_views(spark, tables_dir)))
+
+
+def network_minute_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report revisions listed per network and minute label in offset order."""
+    from viewtally.operators.storage import collect_by_network_minute
+
+    return collect_by_network_minute(R.report_revisions(_kept(spark, tables_dir)))
+
+
+def _latest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final report rows of the live-enriched, graced report, with their last offsets."""
+    kept = R.mark_late(P.live_enriched_views(spark, tables_dir)).filter(~F.col("late"))
+    return R.report_with_last_offset(kept)
+
+
+def report_persist_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest report rows stored partitioned by network and date, read back."""
+    from viewtally.config import fresh_work_dir
+    from viewtally.sources import report_store as RS
+
+    store = fresh_work_dir(spark, "report_store")
+    RS.merge_revisions(spark, store, _latest_report(spark, tables_dir))
+    return RS.stored_report(spark, store)
+
+
+def report_table_upsert(spark: SparkSession, tables_dir: str,
+                        split: str = "2024-03-04 00:00:00") -> DataFrame:
+    """Graced revisions merged into the stored report in two batches (the second twice)."""
+    from viewtally.config import fresh_work_dir
+    from viewtally.sources import report_store as RS
+
+    revisions = R.report_revisions(_kept(spark, tables_dir), extra=("record_ts",))
+    before = F.col("record_ts") < F.to_timestamp(F.lit(split))
+    store = fresh_work_dir(spark, "report_upsert")
+    RS.merge_revisions(spark, store, revisions.filter(before))
+    RS.merge_revisions(spark, store, revisions.filter(~before))
+    RS.merge_revisions(spark, store, revisions.filter(~before))
+    return RS.stored_report(spark, store)
+
+
+def _written_minute_tree(spark: SparkSession, tables_dir: str) -> str:
+    from viewtally.config import fresh_work_dir
+    from viewtally.sources.minute_files import write_minute_files
+
+    base = fresh_work_dir(spark, "report_minutes")
+    write_minute_files(_latest_report(spark, tables_dir), base, "0").collect()
+    return base
+
+
+def report_minute_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest report rows written to network-minute folders; rows and views per folder."""
+    from viewtally.sources.minute_files import directory_summary, read_minute_files
+
+    return directory_summary(read_minute_files(spark, _written_minute_tree(spark, tables_dir)))
+
+
+def report_directory_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The network-minute folder tree read back with network and minute from the paths."""
+    from viewtally.sources.minute_files import read_minute_files
+
+    return read_minute_files(spark, _written_minute_tree(spark, tables_dir)).drop("dir_path")
+
+
+def report_file_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder tree compacted into a dataset partitioned by network and day."""
+    from viewtally.config import fresh_work_dir
+    from viewtally.sources.minute_files import compact_minute_files
+
+    out = fresh_work_dir(spark, "report_compacted")
+    return compact_minute_files(spark, _written_minute_tree(spark, tables_dir), out)
+
+
+def hourly_incremental_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report rebuilt hour by hour; every hour runs alone and one hour runs twice."""
+    from viewtally.config import fresh_work_dir
+    from viewtally.plans.backfill import hours_present, run_report_hour
+
+    enriched = P.enriched_views(spark, tables_dir)
+    store = fresh_work_dir(spark, "report_hourly")
+    hours = hours_present(enriched)
+    for hour in reversed(hours):
+        run_report_hour(spark, enriched, store, hour)
+    if hours:
+        run_report_hour(spark, enriched, store, hours[0])
+    return spark.read.parquet(store).select(*REPORT_COLUMNS)
+
+
+# --- campaign topic maintenance -------------------------------------------------
+
+def campaign_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted CSV campaigns published as keyed JSON messages, read back from the topic."""
+    from viewtally.config import fresh_work_dir
+    from viewtally.operators.decode import classify_campaign_messages
+    from viewtally.sources import campaign_files as CF
+
+    topic = fresh_work_dir(spark, "campaign_topic")
+    messages = CF.published_messages(CF.campaign_records(_classified_lines(spark, tables_dir)))
+    messages.withColumn("record_ts", F.current_timestamp()).write.mode("overwrite").parquet(topic)
+    back = classify_campaign_messages(spark.read.parquet(topic))
+    return back.select("file_name", "line_no", "pub_order", "msg_key", "value",
+                       "network_id", "campaign_id", "campaign_name")
+
+
+def campaign_dimension_merge(spark: SparkSession, tables_dir: str,
+                             split: str = "2024-03-04 00:00:00") -> DataFrame:
+    """Campaign table kept by merging two batches of messages (the second twice)."""
+    from viewtally.config import fresh_work_dir
+    from viewtally.sources import campaign_store as CS
+
+    messages = P.campaign_messages(spark, tables_dir)
+    before = F.col("record_ts") < F.to_timestamp(F.lit(split))
+    store = fresh_work_dir(spark, "campaign_store")
+    CS.merge_campaign_messages(spark, store, messages.filter(before))
+    CS.merge_campaign_messages(spark, store, messages.filter(~before))
+    CS.merge_campaign_messages(spark, store, messages.filter(~before))
+    return CS.stored_campaigns(spark, store)

@@ -47,8 +47,11 @@ def with_duration(df: DataFrame) -> DataFrame:
     return df.withColumn("duration_s", duration_seconds(F.col("start_ts"), F.col("end_ts")))
 
 
-def aggregate_report(windowed: DataFrame) -> DataFrame:
-    """Report rows from views carrying ``window_start`` (and ``duration_s``)."""
+def aggregate_report(windowed: DataFrame, with_offset: bool = False) -> DataFrame:
+    """Report rows from views carrying ``window_start`` (and ``duration_s``).
+
+    ``with_offset`` adds ``seq`` and ``part_id`` of each row's last view.
+    """
     if "duration_s" not in windowed.columns:
         windowed = with_duration(windowed)
     agg = windowed.groupBy("msg_key", "window_start").agg(
@@ -56,7 +59,9 @@ def aggregate_report(windowed: DataFrame) -> DataFrame:
         F.sum("duration_s").alias("_total"),
         F.max_by(F.struct("campaign_id", "network_id"), _arrival()).alias("_last"),
         F.min_by("start_ts", _arrival()).alias("_first_start"),
+        F.max(_arrival()).alias("_last_offset"),
     )
+    offset = [F.col("_last_offset.seq").alias("seq"), F.col("_last_offset.part_id").alias("part_id")]
     return agg.select(
         "msg_key",
         "window_start",
@@ -65,6 +70,7 @@ def aggregate_report(windowed: DataFrame) -> DataFrame:
         minute_of(F.col("_first_start")).alias("minute_ts"),
         average_duration(F.col("_total"), F.col("view_count")).alias("avg_duration"),
         F.col("view_count"),
+        *(offset if with_offset else []),
     )
 
 
@@ -115,13 +121,13 @@ def late_views(marked: DataFrame, size_seconds: int = 60) -> DataFrame:
     )
 
 
-def report_revisions(kept: DataFrame, span: int | None = None) -> DataFrame:
+def report_revisions(kept: DataFrame, span: int | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """One report revision per kept view, over its group's views up to it.
 
     The running count and duration sum are computed block-wise (see
     ``viewtally.operators.scan``), so a hot report row is split across tasks.
     The last view to arrive is the view itself; the first is the group's
-    lowest offset.
+    lowest offset.  ``extra`` names view columns carried along unchanged.
     """
     if "duration_s" not in kept.columns:
         kept = with_duration(kept)
@@ -147,4 +153,12 @@ def report_revisions(kept: DataFrame, span: int | None = None) -> DataFrame:
         minute_of(F.col("_first_start")).alias("minute_ts"),
         average_duration(F.col("_total"), F.col("view_count")).alias("avg_duration"),
         F.col("view_count").cast("long").alias("view_count"),
+        *extra,
     )
+
+
+def report_with_last_offset(kept: DataFrame, size_seconds: int = 60) -> DataFrame:
+    """Report rows with the offset of their last view: each row's final revision."""
+    if "window_start" not in kept.columns:
+        kept = with_window(kept, size_seconds)
+    return aggregate_report(kept, with_offset=True)

@@ -159,3 +159,29 @@ def csv_duplicates(records: DataFrame) -> DataFrame:
         F.max_by("network_id", F.struct("file_name", "line_no")).alias("last_network_id"),
     )
     return agg.filter(F.col("records") >= 2)
+
+
+def published_messages(records: DataFrame, partitions: int = 3) -> DataFrame:
+    """Kept records as campaign topic messages, in publish order.
+
+    The key is the campaign id as plain decimal text and the value its JSON
+    payload; ``pub_order`` numbers messages by file name, then line number.
+    A key always goes to the same partition, and offsets rise with the
+    publish order.
+    """
+    ordered = publish_order(records)
+    payload = F.struct(
+        F.col("network_id").alias("networkId"),
+        F.col("campaign_id").alias("campaignId"),
+        F.col("campaign_name").alias("campaignName"),
+    )
+    key = F.col("campaign_id").cast("string")
+    return ordered.select(
+        "file_name",
+        "line_no",
+        "pub_order",
+        key.alias("msg_key"),
+        F.to_json(payload).alias("value"),
+        F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("part_id"),
+        F.col("pub_order").alias("seq"),
+    )
