@@ -437,3 +437,115 @@ def campaign_dimension_merge(spark: SparkSession, tables_dir: str,
     CS.merge_campaign_messages(spark, store, messages.filter(~before))
     CS.merge_campaign_messages(spark, store, messages.filter(~before))
     return CS.stored_campaigns(spark, store)
+
+
+# --- streaming stages and the whole application ---------------------------------
+
+def _app_run(spark: SparkSession, tables_dir: str, job: str, through: str):
+    from viewtally.config import fresh_work_dir
+    from viewtally.plans.app import AppPaths, run_application
+    from viewtally.sources.topics import CAMPAIGN_TOPIC, VIEW_TOPIC, table_path
+
+    prepare_session(spark)
+    paths = AppPaths(fresh_work_dir(spark, job))
+    run_application(spark, table_path(tables_dir, VIEW_TOPIC), table_path(tables_dir, CAMPAIGN_TOPIC),
+                    paths, through=through)
+    return paths
+
+
+def views_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed report (live campaigns, per-partition grace): latest revision per row."""
+    from viewtally.plans.app import latest_revisions
+
+    return latest_revisions(spark, _app_run(spark, tables_dir, "report_stream", "aggregate")).select(*REPORT_COLUMNS)
+
+
+def late_view_side_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views the streamed report drops as late, from its side table."""
+    from viewtally.plans.app import late_views as side_table
+
+    return side_table(spark, _app_run(spark, tables_dir, "late_side", "aggregate"))
+
+
+def network_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-network, per-minute totals of the views the streamed report keeps."""
+    from viewtally.plans.app import network_minutes
+
+    return network_minutes(spark, _app_run(spark, tables_dir, "network_minutes", "aggregate"))
+
+
+def app_backfill_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three stages over all available input; the stored report read back."""
+    from viewtally.plans.app import stored_report
+
+    return stored_report(spark, _app_run(spark, tables_dir, "app_backfill", "persist"))
+
+
+def views_report_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed report with a global 10-second event-time watermark: final rows."""
+    from viewtally.plans.app import AppPaths
+    from viewtally.operators.storage import decode_enriched_messages
+    from viewtally.streaming import stages as ST
+    from viewtally.streaming import state as S
+
+    paths: AppPaths = _app_run(spark, tables_dir, "report_watermark", "enrich")
+    enriched = decode_enriched_messages(ST.batch_stream(spark, f"{paths.out}/enriched", ST.ENVELOPE_DDL))
+    report = ST.watermark_report(enriched)
+    updates = f"{paths.out}/watermark_updates"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        S.write_version(batch.withColumn("batch_id", F.lit(batch_id)), updates, batch_id)
+
+    query = (
+        report.writeStream.outputMode("update").foreachBatch(write)
+        .option("checkpointLocation", paths.checkpoint("watermark"))
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    rows = S.read_all_versions(spark, updates, ", ".join(
+        ["msg_key string", "window_start timestamp", "campaign_id int", "network_id int",
+         "minute_ts timestamp", "avg_duration double", "view_count bigint", "batch_id long"]))
+    last = rows.groupBy("msg_key", "window_start").agg(
+        F.max_by(F.struct(*REPORT_COLUMNS[2:]), "batch_id").alias("_r"))
+    return last.select("msg_key", "window_start", "_r.*")
+
+
+def _topic_stage(spark: SparkSession, tables_dir: str, job: str, body_factory):
+    from viewtally.config import fresh_work_dir
+    from viewtally.sources.topics import VIEW_TOPIC, table_path
+    from viewtally.streaming import stages as ST
+
+    prepare_session(spark)
+    out = fresh_work_dir(spark, job)
+    ST.run_batches(ST.topic_stream(spark, table_path(tables_dir, VIEW_TOPIC)), body_factory(out),
+                   f"{out}/checkpoints/{job}")
+    return out
+
+
+def view_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The view topic streamed with redelivered copies removed."""
+    from viewtally.streaming import stages as ST
+    from viewtally.streaming import state as S
+
+    out = _topic_stage(spark, tables_dir, "view_dedup", lambda o: ST.DedupStage(o))
+    return S.read_all_versions(spark, f"{out}/messages", ST.ENVELOPE_DDL)
+
+
+def view_log_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The view topic landed once per message, partitioned by date and hour."""
+    from viewtally.streaming import stages as ST
+    from viewtally.streaming import state as S
+
+    out = _topic_stage(spark, tables_dir, "view_landing", lambda o: ST.DedupStage(o, landing=True))
+    return S.read_all_versions(spark, f"{out}/messages",
+                               ST.ENVELOPE_DDL + ", land_date date, land_hour int")
+
+
+def reject_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of quarantined view messages per minute and reason, from the stream's alerts."""
+    from viewtally.streaming import stages as ST
+    from viewtally.streaming import state as S
+
+    out = _topic_stage(spark, tables_dir, "reject_alerts", lambda o: ST.RejectAlertStage(o))
+    alerts = S.read_all_versions(spark, f"{out}/alerts", "minute_ts timestamp, reason string, rejects bigint")
+    return alerts.groupBy("minute_ts", "reason").agg(F.sum("rejects").alias("rejects"))

@@ -1,0 +1,112 @@
+"""Versioned state tables and per-partition offsets for micro-batch stages.
+
+A stage that runs inside ``foreachBatch`` keeps its state as small Parquet
+tables under its own folder, one version per batch id
+(``<folder>/<name>/batch-<id>``).  Batch ``n`` reads the newest version below
+``n`` and writes version ``n`` with overwrite, so a batch replayed after a
+failure reads the same state and writes the same result: the stage is
+idempotent per batch, which together with Spark's checkpointed source
+offsets gives exactly-once results.
+
+Messages are deduplicated by their topic offsets, as a consumer tracks
+them: per partition the highest offset already consumed.  A message at or
+below it (a redelivered copy, or a replayed upstream batch) is dropped.
+This state has one row per topic partition, however long the stream runs.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+OFFSETS = "part_id int, max_seq bigint"
+
+_BATCH_DIR = re.compile(r"batch-(\d+)$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+
+
+def version_path(folder: str, batch_id: int) -> str:
+    return f"{folder}/batch-{batch_id}"
+
+
+def previous_version(spark: SparkSession, folder: str, batch_id: int) -> str | None:
+    """Path of the newest committed version below ``batch_id``, if any."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        m = _BATCH_DIR.search(status.getPath().getName())
+        if not m or int(m.group(1)) >= batch_id:
+            continue
+        if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        if best is None or int(m.group(1)) > best[0]:
+            best = (int(m.group(1)), status.getPath().toString())
+    return best[1] if best else None
+
+
+def read_previous(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    path = previous_version(spark, folder, batch_id)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_version(df: DataFrame, folder: str, batch_id: int,
+                  partition_by: list[str] | None = None) -> None:
+    """Write version ``batch_id`` of ``folder`` once.
+
+    The rows are written to a hidden staging folder and renamed into place,
+    so readers (and downstream file streams) see a version whole or not at
+    all.  A version that is already committed is kept as it is: a replayed
+    batch then changes nothing.
+    """
+    spark = df.sparkSession
+    target = version_path(folder, batch_id)
+    fs, path = _fs(spark, target)
+    if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+        return
+    staging = f"{folder}/_staging-batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
+    if not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(staging), path):
+        raise OSError(f"could not commit {staging} as {target}")
+
+
+def read_all_versions(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Union of every committed batch folder (for per-batch output tables)."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/batch-*")
+
+
+def new_messages(batch: DataFrame, consumed: DataFrame) -> DataFrame:
+    """Messages of ``batch`` beyond the consumed offsets, each offset once."""
+    marks = F.broadcast(consumed.select("part_id", "max_seq"))
+    fresh = batch.join(marks, "part_id", "left").filter(
+        F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq"))
+    )
+    return fresh.drop("max_seq").dropDuplicates(["part_id", "seq"])
+
+
+def advance(consumed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Consumed offsets after ``fresh`` has been processed."""
+    latest = fresh.groupBy("part_id").agg(F.max("seq").alias("max_seq"))
+    return (
+        consumed.select("part_id", "max_seq")
+        .unionByName(latest)
+        .groupBy("part_id")
+        .agg(F.max("max_seq").alias("max_seq"))
+    )
