@@ -10,6 +10,7 @@ it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,12 +31,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    There is no fallback to a machine-local folder: on a cluster such a
-    folder is not visible to other executors.
+    Only a session running in local mode, where driver and executors share
+    one machine, gets a fresh temporary folder when none is set; on a
+    cluster a machine-local folder is not visible to other executors, so
+    the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="viewtally-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write intermediate "
