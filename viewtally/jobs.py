@@ -549,3 +549,19 @@ def reject_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _topic_stage(spark, tables_dir, "reject_alerts", lambda o: ST.RejectAlertStage(o))
     alerts = S.read_all_versions(spark, f"{out}/alerts", "minute_ts timestamp, reason string, rejects bigint")
     return alerts.groupBy("minute_ts", "reason").agg(F.sum("rejects").alias("rejects"))
+
+
+# --- learned traffic models -------------------------------------------------------
+
+def campaign_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign keys clustered by the shape of their minute traffic (k-means)."""
+    from viewtally.operators.modeling import traffic_clusters
+
+    return traffic_clusters(P.enriched_views(spark, tables_dir))
+
+
+def view_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-hour view forecast per campaign key from its recent hours."""
+    from viewtally.operators.modeling import forecast_next_hour
+
+    return forecast_next_hour(P.enriched_views(spark, tables_dir))
