@@ -20,6 +20,14 @@ from viewtally.operators import report as R
 from viewtally.schemas import REPORT_COLUMNS
 
 
+def _graced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.aggregate_report(P.kept_views(spark, tables_dir)).select(*REPORT_COLUMNS)
+
+
+def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.kept_views(spark, tables_dir)
+
+
 def view_log_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed view rows of every accepted view message."""
     return P.decoded_views(spark, tables_dir)
@@ -77,18 +85,17 @@ def views_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def views_report_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report with the per-partition 10-second grace rule."""
-    return R.graced_report(P.enriched_views(spark, tables_dir))
+    return R.aggregate_report(P.kept_views(spark, tables_dir)).select(*REPORT_COLUMNS)
 
 
 def late_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched views the grace rule drops, with the clock that dropped them."""
-    return R.late_views(R.mark_late(P.enriched_views(spark, tables_dir)))
+    return R.late_views(P.marked_views(spark, tables_dir))
 
 
 def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One report revision per kept view, the report's changelog."""
-    kept = R.mark_late(P.enriched_views(spark, tables_dir)).filter(~F.col("late"))
-    return R.report_revisions(kept)
+    return R.report_revisions(P.kept_views(spark, tables_dir), P.offset_plan(spark, tables_dir))
 
 
 def report_by_start_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +106,8 @@ def report_by_start_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_custom_window(spark: SparkSession, tables_dir: str,
                          size_seconds: int = 300, grace_seconds: int = 30) -> DataFrame:
     """The graced report with five-minute windows and 30 seconds of grace."""
-    return R.graced_report(P.enriched_views(spark, tables_dir), size_seconds, grace_seconds)
+    kept = P.kept_views(spark, tables_dir, size_seconds=size_seconds, grace_seconds=grace_seconds)
+    return R.aggregate_report(kept).select(*REPORT_COLUMNS)
 
 
 # --- campaign exports -------------------------------------------------------
@@ -158,17 +166,18 @@ def network_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_data_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per minute, enriched views and how many the grace rule drops."""
-    return A.late_data_by_minute(R.mark_late(P.enriched_views(spark, tables_dir)))
+    return A.late_data_by_minute(P.marked_views(spark, tables_dir))
 
 
 def partition_clock_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-order arrival per topic partition."""
-    from viewtally.operators.scan import choose_span, running_max
+    from viewtally.operators.scan import running_max
     from viewtally.sources.topics import distinct_messages
 
     msgs = distinct_messages(P.view_messages(spark, tables_dir)).select("part_id", "seq", "record_ts")
-    span = choose_span(msgs, ["part_id"], "seq")
-    return A.partition_clock_lag(running_max(msgs, ["part_id"], "seq", "record_ts", "clock_ts", span))
+    plan = P.offset_plan(spark, tables_dir)
+    return A.partition_clock_lag(
+        running_max(msgs, ["part_id"], "seq", "record_ts", "clock_ts", plan.span, blocks=plan.blocks))
 
 
 def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +209,7 @@ def named_campaign_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The graced report with each campaign's current name."""
     from viewtally.operators.sizing import checked_broadcast
 
-    report = R.graced_report(P.enriched_views(spark, tables_dir))
+    report = _graced(spark, tables_dir)
     names = checked_broadcast(P.campaign_table(spark, tables_dir).select("msg_key", "campaign_name"))
     return report.join(names, "msg_key", "left").select(*REPORT_COLUMNS, "campaign_name")
 
@@ -227,7 +236,7 @@ def heavy_hitter_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_minute_label_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Graced report rows whose minute label differs from their window."""
-    return A.report_minute_label_mismatch(R.graced_report(P.enriched_views(spark, tables_dir)))
+    return A.report_minute_label_mismatch(_graced(spark, tables_dir))
 
 
 def mixed_network_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +246,7 @@ def mixed_network_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report rows reconciled with the kept views per network and day."""
-    kept = R.mark_late(P.enriched_views(spark, tables_dir)).filter(~F.col("late"))
+    kept = P.kept_views(spark, tables_dir)
     return A.report_totals_check(R.aggregate_report(kept), kept)
 
 
@@ -278,14 +287,6 @@ def enrichment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- messages between stages and the stored report ------------------------------
 
-def _graced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.graced_report(P.enriched_views(spark, tables_dir))
-
-
-def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.mark_late(P.enriched_views(spark, tables_dir)).filter(~F.col("late"))
-
-
 def stored_report_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Graced report rows in the stored schema."""
     from viewtally.operators.storage import stored_projection
@@ -327,13 +328,12 @@ def network_minute_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report revisions listed per network and minute label in offset order."""
     from viewtally.operators.storage import collect_by_network_minute
 
-    return collect_by_network_minute(R.report_revisions(_kept(spark, tables_dir)))
+    return collect_by_network_minute(R.report_revisions(_kept(spark, tables_dir), P.offset_plan(spark, tables_dir)))
 
 
 def _latest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final report rows of the live-enriched, graced report, with their last offsets."""
-    kept = R.mark_late(P.live_enriched_views(spark, tables_dir)).filter(~F.col("late"))
-    return R.report_with_last_offset(kept)
+    return R.report_with_last_offset(P.kept_views(spark, tables_dir, live=True))
 
 
 def report_persist_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,7 +352,7 @@ def report_table_upsert(spark: SparkSession, tables_dir: str,
     from viewtally.config import fresh_work_dir
     from viewtally.sources import report_store as RS
 
-    revisions = R.report_revisions(_kept(spark, tables_dir), extra=("record_ts",))
+    revisions = R.report_revisions(_kept(spark, tables_dir), P.offset_plan(spark, tables_dir), extra=("record_ts",))
     before = F.col("record_ts") < F.to_timestamp(F.lit(split))
     store = fresh_work_dir(spark, "report_upsert")
     RS.merge_revisions(spark, store, revisions.filter(before))

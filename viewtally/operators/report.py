@@ -31,7 +31,7 @@ from viewtally.functions.measures import (
     minute_of,
     window_start,
 )
-from viewtally.operators.scan import choose_span, running_max, running_totals
+from viewtally.operators.scan import BlockPlan, choose_span, running_max, running_totals
 from viewtally.schemas import REPORT_COLUMNS
 
 def _arrival():
@@ -79,21 +79,25 @@ def views_report(enriched: DataFrame, size_seconds: int = 60, time_col: str = "r
     return aggregate_report(with_window(enriched, size_seconds, time_col)).select(*REPORT_COLUMNS)
 
 
-def with_partition_clock(enriched: DataFrame, span: int | None = None) -> DataFrame:
-    """Add ``clock_ts``: greatest record time in the view's topic partition up to its offset."""
-    if span is None:
-        span = choose_span(enriched, ["part_id"], "seq")
-    return running_max(enriched, ["part_id"], "seq", "record_ts", "clock_ts", span)
+def with_partition_clock(enriched: DataFrame, plan: BlockPlan | None = None) -> DataFrame:
+    """Add ``clock_ts``: greatest record time in the view's topic partition up to its offset.
+
+    ``plan`` cuts each partition's offsets into blocks (built from the
+    topic's offset statistics); without it the span is measured on the views.
+    """
+    if plan is None:
+        plan = BlockPlan(choose_span(enriched, ["part_id"], "seq"), None)
+    return running_max(enriched, ["part_id"], "seq", "record_ts", "clock_ts", plan.span, blocks=plan.blocks)
 
 
 def mark_late(
     enriched: DataFrame,
     size_seconds: int = 60,
     grace_seconds: int = 10,
-    span: int | None = None,
+    plan: BlockPlan | None = None,
 ) -> DataFrame:
     """Add ``window_start``, ``clock_ts`` and ``late`` (clock at or past window end + grace)."""
-    clocked = with_partition_clock(with_window(enriched, size_seconds), span)
+    clocked = with_partition_clock(with_window(enriched, size_seconds), plan)
     deadline = F.timestamp_micros(
         F.unix_micros(F.col("window_start")) + (size_seconds + grace_seconds) * MICROS_PER_SECOND
     )
@@ -104,10 +108,10 @@ def graced_report(
     enriched: DataFrame,
     size_seconds: int = 60,
     grace_seconds: int = 10,
-    span: int | None = None,
+    plan: BlockPlan | None = None,
 ) -> DataFrame:
     """Report over the views the grace rule keeps."""
-    kept = mark_late(enriched, size_seconds, grace_seconds, span).filter(~F.col("late"))
+    kept = mark_late(enriched, size_seconds, grace_seconds, plan).filter(~F.col("late"))
     return aggregate_report(kept).select(*REPORT_COLUMNS)
 
 
@@ -121,7 +125,7 @@ def late_views(marked: DataFrame, size_seconds: int = 60) -> DataFrame:
     )
 
 
-def report_revisions(kept: DataFrame, span: int | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+def report_revisions(kept: DataFrame, plan: BlockPlan | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
     """One report revision per kept view, over its group's views up to it.
 
     The running count and duration sum are computed block-wise (see
@@ -131,8 +135,7 @@ def report_revisions(kept: DataFrame, span: int | None = None, extra: tuple[str,
     """
     if "duration_s" not in kept.columns:
         kept = with_duration(kept)
-    if span is None:
-        span = choose_span(kept, ["part_id"], "seq")
+    span = plan.span if plan is not None else choose_span(kept, ["part_id"], "seq")
     run = running_totals(
         kept,
         group_cols=["msg_key", "window_start"],

@@ -45,6 +45,35 @@ def choose_span(df: DataFrame, group_cols: list[str], order_col: str,
     return max(1, int(density * rows_per_block))
 
 
+class BlockPlan:
+    """How an ordered column is cut into blocks, and a bound on the block count.
+
+    Built from per-group offset statistics (``min``, ``max`` and row count of
+    the order column), which a Parquet scan of two columns yields cheaply.
+    ``blocks`` bounds the number of (group, block) pairs, so a table with one
+    row per block is known to be small without counting it.
+    """
+
+    def __init__(self, span: int, blocks: int):
+        self.span = span
+        self.blocks = blocks
+
+    @classmethod
+    def from_offsets(cls, offsets: DataFrame, group_cols: list[str], order_col: str,
+                     rows_per_block: int = DEFAULT_BLOCK_ROWS) -> "BlockPlan":
+        stats = offsets.groupBy(*group_cols).agg(
+            F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
+        ).agg(
+            F.min((F.col("hi") - F.col("lo") + 1) / F.col("n")).alias("density"),
+            F.collect_list(F.struct("lo", "hi")).alias("ranges"),
+        ).first()
+        if not stats or stats["density"] is None:
+            return cls(1, 0)
+        span = max(1, int(stats["density"] * rows_per_block))
+        blocks = sum(r["hi"] // span - r["lo"] // span + 1 for r in stats["ranges"])
+        return cls(span, blocks)
+
+
 def running_max(
     df: DataFrame,
     group_cols: list[str],
@@ -53,15 +82,24 @@ def running_max(
     out_col: str,
     span: int,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    blocks: int | None = None,
 ) -> DataFrame:
-    """``out_col`` = max of ``value_col`` over rows of the group with order <= this row's."""
+    """``out_col`` = max of ``value_col`` over rows of the group with order <= this row's.
+
+    ``blocks``, when known (see ``BlockPlan``), bounds the per-block table,
+    which is then broadcast without counting it first.
+    """
     blk = df.withColumn("_blk", block_of(order_col, span))
     per_block = blk.groupBy(*group_cols, "_blk").agg(F.max(value_col).alias("_bmax"))
     earlier = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(
         Window.unboundedPreceding, -1
     )
     prior = per_block.select(*group_cols, "_blk", F.max("_bmax").over(earlier).alias("_prior"))
-    joined = blk.join(checked_broadcast(prior, broadcast_rows), [*group_cols, "_blk"], "inner")
+    if blocks is not None:
+        prior = F.broadcast(prior) if blocks <= broadcast_rows else prior
+    else:
+        prior = checked_broadcast(prior, broadcast_rows)
+    joined = blk.join(prior, [*group_cols, "_blk"], "inner")
     within = Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

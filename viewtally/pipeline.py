@@ -15,6 +15,8 @@ from viewtally.config import prepare_session
 from viewtally.operators import campaigns as C
 from viewtally.operators.decode import accepted_views, classify_views, rejected_messages
 from viewtally.operators.enrich import enrich_views, enrich_views_as_of
+from viewtally.operators.report import mark_late
+from viewtally.operators.scan import BlockPlan
 from viewtally.schemas import VIEW_COLUMNS
 from viewtally.sources.topics import (
     CAMPAIGN_TOPIC,
@@ -73,3 +75,21 @@ def live_enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_key_text(df: DataFrame) -> DataFrame:
     return df.withColumn("campaign_key_text", F.col("campaign_id").cast("string"))
+
+
+def offset_plan(spark: SparkSession, tables_dir: str) -> BlockPlan:
+    """Block plan of the view topic's offsets per partition (two-column scan)."""
+    return BlockPlan.from_offsets(view_messages(spark, tables_dir).select("part_id", "seq"), ["part_id"], "seq")
+
+
+def marked_views(spark: SparkSession, tables_dir: str, live: bool = False,
+                 size_seconds: int = 60, grace_seconds: int = 10) -> DataFrame:
+    """Enriched views with ``window_start``, partition clock and the ``late`` flag."""
+    enriched = live_enriched_views(spark, tables_dir) if live else enriched_views(spark, tables_dir)
+    return mark_late(enriched, size_seconds, grace_seconds, offset_plan(spark, tables_dir))
+
+
+def kept_views(spark: SparkSession, tables_dir: str, live: bool = False,
+               size_seconds: int = 60, grace_seconds: int = 10) -> DataFrame:
+    """Enriched views the grace rule keeps."""
+    return marked_views(spark, tables_dir, live, size_seconds, grace_seconds).filter(~F.col("late"))
