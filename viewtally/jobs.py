@@ -565,3 +565,14 @@ def view_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from viewtally.operators.modeling import forecast_next_hour
 
     return forecast_next_hour(P.enriched_views(spark, tables_dir))
+
+
+def report_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reference-compatible snapshot files, one per revision; summary per directory."""
+    from viewtally.config import fresh_work_dir
+    from viewtally.sources.minute_files import snapshot_summary, write_snapshots
+
+    revisions = R.report_revisions(_kept(spark, tables_dir), P.offset_plan(spark, tables_dir)).checkpoint()
+    base = fresh_work_dir(spark, "report_snapshots")
+    write_snapshots(revisions, base).collect()
+    return snapshot_summary(spark, base, revisions)

@@ -134,3 +134,75 @@ def compact_minute_files(spark: SparkSession, base: str, out: str) -> DataFrame:
         .parquet(out)
     )
     return spark.read.parquet(out).select(*[f.name for f in STORED_REPORT.fields], "report_date")
+
+
+SNAPSHOT_SUMMARY = "dir_path string, snapshots long"
+
+
+def _snapshot_writer(base: str):
+    """Pandas function writing one snapshot file per revision of one directory."""
+
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        rel = str(pdf["dir_path"].iloc[0])
+        ordered = pdf.sort_values(["seq", "part_id"], kind="stable")
+        stored = ordered[[f.name for f in STORED_REPORT.fields]].reset_index(drop=True)
+        filesystem, root = _file_system(base)
+        folder = f"{root.rstrip('/')}/{rel}"
+        filesystem.create_dir(folder, recursive=True)
+        for n in range(1, len(stored) + 1):
+            table = pa.Table.from_pandas(stored.iloc[:n], schema=_arrow_schema(), preserve_index=False)
+            seq, part = int(ordered["seq"].iloc[n - 1]), int(ordered["part_id"].iloc[n - 1])
+            name = f"snapshot-{seq:020d}-{part:05d}.parquet"
+            hidden = f"{folder}/.{name}.inprogress"
+            pq.write_table(table, hidden, filesystem=filesystem)
+            filesystem.move(hidden, f"{folder}/{name}")
+        return pd.DataFrame({"dir_path": [rel], "snapshots": [len(stored)]})
+
+    return write
+
+
+def write_snapshots(revisions: DataFrame, base: str) -> DataFrame:
+    """Reference-compatible output: each revision rewrites its directory's list as a new file.
+
+    The list of a network-minute directory holds its revisions in offset
+    order, duplicates kept; the file written for a revision holds the list
+    up to it and is named by the revision's offset, so replays rewrite the
+    same files.  A directory of n revisions holds n files and n(n+1)/2
+    rows, which is why the default store keeps only the latest rows.
+    """
+    rows = revisions.select(
+        "seq",
+        "part_id",
+        F.col("campaign_id").cast("int").alias("campaignId"),
+        F.col("network_id").cast("int").alias("networkId"),
+        F.date_format("minute_ts", STORED_MINUTE_FORMAT).alias("minuteTimestamp"),
+        F.col("avg_duration").cast("double").alias("avgDuration"),
+        F.col("view_count").cast("int").alias("viewCount"),
+        dir_path(F.col("network_id"), F.col("minute_ts")).alias("dir_path"),
+    )
+    return rows.groupBy("dir_path").applyInPandas(_snapshot_writer(base), SNAPSHOT_SUMMARY)
+
+
+def snapshot_summary(spark: SparkSession, base: str, revisions: DataFrame) -> DataFrame:
+    """Per directory: snapshot files, rows across them and latest rows mapped there."""
+    stored = (
+        spark.read.schema(STORED_REPORT).option("recursiveFileLookup", "true").parquet(base)
+        .select(F.col("_metadata.file_path").alias("_file"))
+    )
+    folder = F.regexp_extract("_file", r"(-?[0-9]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[0-9]{2})/[^/]+$", 1)
+    files = stored.groupBy(folder.alias("dir_path")).agg(
+        F.countDistinct("_file").alias("snapshots"), F.count(F.lit(1)).alias("snapshot_rows")
+    )
+    latest = revisions.groupBy("msg_key", "window_start").agg(
+        F.max_by(F.struct("network_id", "minute_ts"), F.struct("seq", "part_id")).alias("_l")
+    )
+    latest_dirs = latest.groupBy(dir_path(F.col("_l.network_id"), F.col("_l.minute_ts")).alias("dir_path")).agg(
+        F.count(F.lit(1)).alias("latest_rows")
+    )
+    return files.join(latest_dirs, "dir_path", "left").select(
+        "dir_path", "snapshots", "snapshot_rows",
+        F.coalesce(F.col("latest_rows"), F.lit(0)).cast("long").alias("latest_rows"),
+    )
