@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.config import ship_package
 from viewtally.operators.storage import STORED_MINUTE_FORMAT, dir_path, stored_projection
 from viewtally.schemas import STORED_REPORT
 
@@ -84,6 +85,7 @@ def write_minute_files(report: DataFrame, base: str, write_tag: str) -> DataFram
     DataFrame is lazy, and the files are written when it is evaluated.
     ``write_tag`` names the files: the same tag rewrites the same files.
     """
+    ship_package(report.sparkSession)
     rows = stored_projection(
         report.select("campaign_id", "network_id", "minute_ts", "avg_duration", "view_count")
     ).withColumn("dir_path", dir_path(F.col("networkId"), F.to_timestamp("minuteTimestamp", STORED_MINUTE_FORMAT)))
@@ -173,6 +175,7 @@ def write_snapshots(revisions: DataFrame, base: str) -> DataFrame:
     same files.  A directory of n revisions holds n files and n(n+1)/2
     rows, which is why the default store keeps only the latest rows.
     """
+    ship_package(revisions.sparkSession)
     rows = revisions.select(
         "seq",
         "part_id",
