@@ -352,7 +352,9 @@ def report_table_upsert(spark: SparkSession, tables_dir: str,
     from viewtally.config import fresh_work_dir
     from viewtally.sources import report_store as RS
 
-    revisions = R.report_revisions(_kept(spark, tables_dir), P.offset_plan(spark, tables_dir), extra=("record_ts",))
+    revisions = R.report_revisions(
+        _kept(spark, tables_dir), P.offset_plan(spark, tables_dir), extra=("record_ts",)
+    ).checkpoint()
     before = F.col("record_ts") < F.to_timestamp(F.lit(split))
     store = fresh_work_dir(spark, "report_upsert")
     RS.merge_revisions(spark, store, revisions.filter(before))

@@ -78,6 +78,19 @@ def _directory_writer(base: str, file_stem: str):
     return write
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Hash the rows by folder into a fixed number of partitions.
+
+    Each folder's rows are small, so adaptive execution would coalesce the
+    shuffle into very few tasks and write every folder from one Python
+    worker; an explicit partition count keeps the writers parallel, and the
+    grouping reuses this partitioning without another shuffle.
+    """
+    spark = rows.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n, "dir_path")
+
+
 def write_minute_files(report: DataFrame, base: str, write_tag: str) -> DataFrame:
     """Write report rows into their network-minute folders under ``base``.
 
@@ -89,7 +102,9 @@ def write_minute_files(report: DataFrame, base: str, write_tag: str) -> DataFram
     rows = stored_projection(
         report.select("campaign_id", "network_id", "minute_ts", "avg_duration", "view_count")
     ).withColumn("dir_path", dir_path(F.col("networkId"), F.to_timestamp("minuteTimestamp", STORED_MINUTE_FORMAT)))
-    return rows.groupBy("dir_path").applyInPandas(_directory_writer(base, f"part-{write_tag}"), DIR_SUMMARY)
+    return _spread(rows).groupBy("dir_path").applyInPandas(
+        _directory_writer(base, f"part-{write_tag}"), DIR_SUMMARY
+    )
 
 
 def read_minute_files(spark: SparkSession, base: str) -> DataFrame:
@@ -186,7 +201,7 @@ def write_snapshots(revisions: DataFrame, base: str) -> DataFrame:
         F.col("view_count").cast("int").alias("viewCount"),
         dir_path(F.col("network_id"), F.col("minute_ts")).alias("dir_path"),
     )
-    return rows.groupBy("dir_path").applyInPandas(_snapshot_writer(base), SNAPSHOT_SUMMARY)
+    return _spread(rows).groupBy("dir_path").applyInPandas(_snapshot_writer(base), SNAPSHOT_SUMMARY)
 
 
 def snapshot_summary(spark: SparkSession, base: str, revisions: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> None:
     """Upsert a batch of revisions into the store at ``path`` (created if absent)."""
-    incoming = latest_revisions(revisions)
+    incoming = latest_revisions(revisions).checkpoint()
     if not _exists(spark, path):
         incoming.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
         return
