@@ -570,7 +570,7 @@ def view_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reference-compatible snapshot files, one per revision; summary per directory."""
+    """Cumulative snapshot files, one per revision; summary per directory."""
     from viewtally.config import fresh_work_dir
     from viewtally.sources.minute_files import snapshot_summary, write_snapshots
 

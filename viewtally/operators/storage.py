@@ -161,7 +161,7 @@ def decode_enriched_messages(messages: DataFrame) -> DataFrame:
 def collect_by_network_minute(revisions: DataFrame) -> DataFrame:
     """Every revision per network and minute label, in offset order, duplicates kept.
 
-    This is the list the reference-compatible snapshot output writes; the
+    This is the list the cumulative snapshot output writes; the
     list of one network-minute holds that minute's revisions of the
     network, a bounded slice of the traffic.
     """

@@ -182,7 +182,7 @@ def _snapshot_writer(base: str):
 
 
 def write_snapshots(revisions: DataFrame, base: str) -> DataFrame:
-    """Reference-compatible output: each revision rewrites its directory's list as a new file.
+    """Cumulative snapshots for readers of full-list files: each revision rewrites its directory's list as a new file.
 
     The list of a network-minute directory holds its revisions in offset
     order, duplicates kept; the file written for a revision holds the list

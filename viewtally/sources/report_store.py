@@ -50,10 +50,11 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> None:
     """Upsert a batch of revisions into the store at ``path`` (created if absent)."""
-    incoming = latest_revisions(revisions).checkpoint()
+    incoming = latest_revisions(revisions)
     if not _exists(spark, path):
         incoming.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
         return
+    incoming = incoming.checkpoint()
     stored = read_store(spark, path)
     order = F.struct("rev_seq", "rev_part")
     candidates = incoming.unionByName(stored.join(incoming.select(*KEY), KEY, "left_semi"))
