@@ -32,12 +32,10 @@ def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
             out[c] = s.map(lambda v: None if v is None or pd.isna(v) else int(v))
-        elif pd.api.types.is_float_dtype(s):
-            out[c] = s.map(lambda v: None if pd.isna(v) else round(float(v), 9))
         elif pd.api.types.is_bool_dtype(s):
             out[c] = s.map(lambda v: None if pd.isna(v) else bool(v))
-        elif pd.api.types.is_integer_dtype(s):
-            out[c] = s.map(lambda v: None if pd.isna(v) else int(v))
+        elif pd.api.types.is_numeric_dtype(s):
+            out[c] = pd.Series([None if pd.isna(v) else round(float(v), 9) for v in s], dtype=object)
         else:
             out[c] = s.map(_plain)
     return out
@@ -46,17 +44,21 @@ def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
 def _plain(v):
     if v is None:
         return None
-    if isinstance(v, float) and np.isnan(v):
-        return None
+    if isinstance(v, (float, np.floating)):
+        return None if np.isnan(v) else round(float(v), 9)
+    if isinstance(v, bool):
+        return v
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_plain(x) for x in v)
-    if isinstance(v, (np.integer,)):
-        return int(v)
+    if isinstance(v, (int, np.integer)):
+        return round(float(v), 9)
     if hasattr(v, "date") and hasattr(v, "tzinfo"):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return int(ts.value // 1000)
+    if hasattr(v, "isoformat") and hasattr(v, "year"):
+        return int(pd.Timestamp(v).value // 1000)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
