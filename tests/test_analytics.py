@@ -35,6 +35,7 @@ CASES = [
     ("late_view_side_stream", Q.LATE_VIEW_SIDE_STREAM_SQL),
     ("network_minute_stream", Q.NETWORK_MINUTE_STREAM_SQL),
     ("report_custom_window", Q.REPORT_CUSTOM_WINDOW_SQL),
+    ("campaign_minute_spikes", Q.CAMPAIGN_MINUTE_SPIKES_SQL),
 ]
 
 

@@ -116,36 +116,60 @@ def negative_duration_views(views: DataFrame) -> DataFrame:
     )
 
 
+def top_k_per_group(counts: DataFrame, group_cols: list[str], order: list, k: int,
+                    rank_col: str, spread_col: str, buckets: int = 64) -> DataFrame:
+    """The ``k`` first rows of each group by ``order`` (a total order), ranked from 1.
+
+    Ranking is done in two steps so a group with very many candidates is
+    never sorted by one task: candidates are spread over ``buckets`` by a
+    hash of ``spread_col`` and the top ``k`` of each bucket kept; the final
+    ranking sorts at most ``k * buckets`` rows per group.  Because the order
+    is total, the group's top ``k`` is always among the kept rows.
+    """
+    bucket = F.pmod(F.xxhash64(spread_col), F.lit(buckets))
+    first = Window.partitionBy(*group_cols, bucket).orderBy(*order)
+    local = counts.withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= k).drop("_r")
+    final = Window.partitionBy(*group_cols).orderBy(*order)
+    ranked = local.withColumn(rank_col, F.row_number().over(final).cast("int"))
+    return ranked.filter(F.col(rank_col) <= k)
+
+
 def top_banners_per_campaign(enriched: DataFrame, k: int = 3) -> DataFrame:
     counts = enriched.groupBy("msg_key", "banner_id").agg(F.count(F.lit(1)).alias("views"))
-    w = Window.partitionBy("msg_key").orderBy(F.col("views").desc(), F.col("banner_id").asc())
-    ranked = counts.withColumn("banner_rank", F.row_number().over(w))
-    return ranked.filter(F.col("banner_rank") <= k).select(
-        "msg_key", F.col("banner_rank").cast("int"), "banner_id", "views"
-    )
+    ranked = top_k_per_group(counts, ["msg_key"], [F.col("views").desc(), F.col("banner_id").asc()],
+                             k, "banner_rank", "banner_id")
+    return ranked.select("msg_key", "banner_rank", "banner_id", "views")
 
 
 def top_campaigns_per_network_hour(enriched: DataFrame, k: int = 5) -> DataFrame:
     df = enriched.withColumn("hour_start", hour_of(F.col("record_ts")))
     counts = df.groupBy("network_id", "hour_start", "msg_key").agg(F.count(F.lit(1)).alias("views"))
-    w = Window.partitionBy("network_id", "hour_start").orderBy(F.col("views").desc(), F.col("msg_key").asc())
-    ranked = counts.withColumn("campaign_rank", F.row_number().over(w))
-    return ranked.filter(F.col("campaign_rank") <= k).select(
-        "network_id", "hour_start", F.col("campaign_rank").cast("int"), "msg_key", "views"
-    )
+    ranked = top_k_per_group(counts, ["network_id", "hour_start"],
+                             [F.col("views").desc(), F.col("msg_key").asc()], k, "campaign_rank", "msg_key")
+    return ranked.select("network_id", "hour_start", "campaign_rank", "msg_key", "views")
 
 
 def campaign_minute_spikes(report: DataFrame, lookback_minutes: int = 30,
                            min_views: int = 10, factor: float = 3.0) -> DataFrame:
-    """Report rows far above the key's mean over the preceding minutes."""
-    minute = 60 * MICROS_PER_SECOND
-    w = (
-        Window.partitionBy("msg_key")
-        .orderBy(F.unix_micros(F.col("window_start")))
-        .rangeBetween(-lookback_minutes * minute, -minute)
-    )
-    base = report.withColumn(
-        "baseline", F.coalesce(F.sum("view_count").over(w), F.lit(0)).cast("double") / float(lookback_minutes)
+    """Report rows far above the key's mean over the preceding minutes.
+
+    Each row contributes its count to the baselines of the ``lookback``
+    minutes after it: a fixed fan-out, aggregated by (key, minute) and
+    joined back, so no task ever orders a key's whole history.
+    """
+    contributions = report.select(
+        "msg_key",
+        F.explode(F.sequence(F.lit(1), F.lit(lookback_minutes))).alias("_d"),
+        "window_start",
+        "view_count",
+    ).select(
+        "msg_key",
+        F.timestamp_micros(F.unix_micros("window_start") + F.col("_d") * 60 * MICROS_PER_SECOND).alias("window_start"),
+        "view_count",
+    )
+    sums = contributions.groupBy("msg_key", "window_start").agg(F.sum("view_count").alias("_prior"))
+    base = report.join(sums, ["msg_key", "window_start"], "left").withColumn(
+        "baseline", F.coalesce(F.col("_prior"), F.lit(0)).cast("double") / float(lookback_minutes)
     )
     flagged = base.filter((F.col("view_count") >= min_views) & (F.col("view_count") > factor * F.col("baseline")))
     return flagged.select("msg_key", "window_start", "view_count", "baseline")

@@ -231,3 +231,17 @@ SELECT msg_key, w5 AS window_start,
        count(*) AS view_count
 FROM five WHERE clock_ts < w5 + INTERVAL 330 SECOND
 GROUP BY msg_key, w5"""
+
+CAMPAIGN_MINUTE_SPIKES_SQL = f"""WITH {ENRICHED_CTES},
+report AS (
+  SELECT msg_key, window_start, count(*) AS view_count FROM measured GROUP BY msg_key, window_start
+),
+based AS (
+  SELECT r.msg_key, r.window_start, r.view_count,
+         CAST(COALESCE((SELECT sum(p.view_count) FROM report p
+                        WHERE p.msg_key = r.msg_key
+                          AND p.window_start >= r.window_start - INTERVAL 30 MINUTE
+                          AND p.window_start < r.window_start), 0) AS DOUBLE) / 30.0e0 AS baseline
+  FROM report r
+)
+SELECT * FROM based WHERE view_count >= 10 AND view_count > 3.0e0 * baseline"""
