@@ -7,7 +7,10 @@ batch twice, or batches out of order, leaves the same table.
 
 Only the partitions a batch touches are rewritten: those its rows land in
 and those its keys occupied before (a row whose network changes leaves its
-old partition).  The new content of those partitions is materialised
+old partition).  A row's ``minute_ts`` is the start minute of its group's
+first view, which every revision of the row shares, so a row never changes
+``report_date``: only the batch's dates are read from the store, whatever
+its size.  The new content of those partitions is materialised
 through a reliable checkpoint first, because it is read from the same
 dataset it replaces; it is then written with dynamic partition overwrite.
 A touched partition left without rows is overwritten with an empty file set.
@@ -55,7 +58,8 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> Non
         incoming.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
         return
     incoming = incoming.checkpoint()
-    stored = read_store(spark, path)
+    dates = [r["report_date"] for r in incoming.select("report_date").distinct().collect()]
+    stored = read_store(spark, path).filter(F.col("report_date").isin(dates))
     order = F.struct("rev_seq", "rev_part")
     candidates = incoming.unionByName(stored.join(incoming.select(*KEY), KEY, "left_semi"))
     winners = candidates.groupBy(*KEY).agg(
