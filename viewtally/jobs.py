@@ -536,11 +536,11 @@ def view_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def view_log_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The view topic landed once per message, partitioned by date and hour."""
     from viewtally.streaming import stages as ST
-    from viewtally.streaming import state as S
 
     out = _topic_stage(spark, tables_dir, "view_landing", lambda o: ST.DedupStage(o, landing=True))
-    return S.read_all_versions(spark, f"{out}/messages",
-                               ST.ENVELOPE_DDL + ", land_date date, land_hour int")
+    landed = spark.read.parquet(f"{out}/landed")
+    return landed.select("msg_key", "value", "record_ts", "part_id", "seq",
+                         "land_date", F.col("land_hour").cast("int"))
 
 
 def reject_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,10 +90,11 @@ class EnrichStage:
     def __init__(self, campaign_topic: str, out: str):
         self.campaign_topic = campaign_topic
         self.out = out
+        self.offsets = S.StateVersions(f"{out}/offsets")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        consumed = S.read_previous(spark, f"{self.out}/offsets", batch_id, S.OFFSETS)
+        consumed = self.offsets.read_previous(spark, batch_id, S.OFFSETS)
         fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), consumed)
         classified = classify_views(fresh)
         S.write_version(rejected_messages(classified), f"{self.out}/rejects", batch_id)
@@ -101,7 +102,7 @@ class EnrichStage:
         timeline = C.campaign_timeline(campaigns)
         enriched = enrich_views_as_of(accepted_views(classified), timeline)
         S.write_version(enriched_messages(enriched), f"{self.out}/enriched", batch_id)
-        S.write_version(S.advance(consumed, fresh), f"{self.out}/offsets", batch_id)
+        self.offsets.write(S.advance(consumed, fresh), batch_id)
 
 
 class AggregateStage:
@@ -111,6 +112,8 @@ class AggregateStage:
         self.out = out
         self.size = size_seconds
         self.grace = grace_seconds
+        self.clocks = S.StateVersions(f"{out}/clocks")
+        self.rows = S.StateVersions(f"{out}/rows")
 
     def _deadline(self, window_start):
         return F.timestamp_micros(
@@ -119,8 +122,8 @@ class AggregateStage:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clocks = S.read_previous(spark, f"{self.out}/clocks", batch_id, CLOCK_DDL)
-        rows = S.read_previous(spark, f"{self.out}/rows", batch_id, ROW_DDL)
+        clocks = self.clocks.read_previous(spark, batch_id, CLOCK_DDL)
+        rows = self.rows.read_previous(spark, batch_id, ROW_DDL)
 
         views = decode_enriched_messages(batch)
         fresh = S.new_messages(views, clocks.select("part_id", "max_seq"))
@@ -187,8 +190,8 @@ class AggregateStage:
             .filter(F.col("_c").isNull() | (F.col("_c") < self._deadline(F.col("window_start"))))
             .drop("_c")
         )
-        S.write_version(open_rows.select(*[c.split()[0] for c in ROW_DDL.split(", ")]), f"{self.out}/rows", batch_id)
-        S.write_version(new_clocks, f"{self.out}/clocks", batch_id)
+        self.rows.write(open_rows.select(*[c.split()[0] for c in ROW_DDL.split(", ")]), batch_id)
+        self.clocks.write(new_clocks, batch_id)
 
 
 class PersistStage:
@@ -197,38 +200,50 @@ class PersistStage:
     def __init__(self, out: str, store: str):
         self.out = out
         self.store = store
+        self.offsets = S.StateVersions(f"{out}/persist_offsets")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        consumed = S.read_previous(spark, f"{self.out}/persist_offsets", batch_id, S.OFFSETS)
+        consumed = self.offsets.read_previous(spark, batch_id, S.OFFSETS)
         fresh = S.new_messages(batch, consumed)
         RS.merge_revisions(spark, self.store, fresh)
-        S.write_version(S.advance(consumed, fresh), f"{self.out}/persist_offsets", batch_id)
+        self.offsets.write(S.advance(consumed, fresh), batch_id)
 
 
 class DedupStage:
     """foreachBatch body writing each topic message once.
 
-    With ``landing`` the messages also get ``land_date`` and ``land_hour`` and
-    the output folders are partitioned by them.
+    With ``landing`` the messages get ``land_date`` and ``land_hour`` and are
+    written to the ``landed`` table partitioned by them, with the batch id
+    as the innermost level: a replayed batch overwrites exactly its own
+    partitions (dynamic partition overwrite), so it adds nothing twice, and
+    readers prune by date and hour.
     """
 
     def __init__(self, out: str, landing: bool = False):
         self.out = out
         self.landing = landing
+        self.offsets = S.StateVersions(f"{out}/offsets")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        consumed = S.read_previous(spark, f"{self.out}/offsets", batch_id, S.OFFSETS)
+        consumed = self.offsets.read_previous(spark, batch_id, S.OFFSETS)
         fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), consumed)
         if self.landing:
-            landed = fresh.withColumn("land_date", F.to_date("record_ts")).withColumn(
-                "land_hour", F.hour("record_ts")
+            landed = (
+                fresh.withColumn("land_date", F.to_date("record_ts"))
+                .withColumn("land_hour", F.hour("record_ts"))
+                .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            )
+            (
+                landed.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("land_date", "land_hour", "batch_id")
+                .parquet(f"{self.out}/landed")
             )
-            S.write_version(landed, f"{self.out}/messages", batch_id, ["land_date", "land_hour"])
         else:
             S.write_version(fresh, f"{self.out}/messages", batch_id)
-        S.write_version(S.advance(consumed, fresh), f"{self.out}/offsets", batch_id)
+        self.offsets.write(S.advance(consumed, fresh), batch_id)
 
 
 class RejectAlertStage:
@@ -236,10 +251,11 @@ class RejectAlertStage:
 
     def __init__(self, out: str):
         self.out = out
+        self.offsets = S.StateVersions(f"{out}/offsets")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        consumed = S.read_previous(spark, f"{self.out}/offsets", batch_id, S.OFFSETS)
+        consumed = self.offsets.read_previous(spark, batch_id, S.OFFSETS)
         fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), consumed)
         rejects = rejected_messages(classify_views(fresh))
         S.write_version(rejects, f"{self.out}/quarantine", batch_id)
@@ -247,7 +263,7 @@ class RejectAlertStage:
             F.count(F.lit(1)).alias("rejects")
         )
         S.write_version(counts, f"{self.out}/alerts", batch_id)
-        S.write_version(S.advance(consumed, fresh), f"{self.out}/offsets", batch_id)
+        self.offsets.write(S.advance(consumed, fresh), batch_id)
 
 
 def run_batches(stream: DataFrame, body, checkpoint: str, once: bool = True,

@@ -84,6 +84,32 @@ def write_version(df: DataFrame, folder: str, batch_id: int,
         raise OSError(f"could not commit {staging} as {target}")
 
 
+class StateVersions:
+    """Versions of one state folder written by this process.
+
+    After version ``n`` is committed, a replay of batch ``n`` reads version
+    ``n - 1``; anything older is never read again.  Those older versions are
+    removed, but only the ones this process wrote itself: versions left by
+    an earlier run are kept as they are.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self._written: list[int] = []
+
+    def read_previous(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+        return read_previous(spark, self.folder, batch_id, schema)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_version(df, self.folder, batch_id)
+        self._written.append(batch_id)
+        spark = df.sparkSession
+        for old in [b for b in self._written if b < batch_id - 1]:
+            fs, path = _fs(spark, version_path(self.folder, old))
+            fs.delete(path, True)
+            self._written.remove(old)
+
+
 def read_all_versions(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Union of every committed batch folder (for per-batch output tables)."""
     fs, root = _fs(spark, folder)
