@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.config import prepare_session
+from viewtally.config import checkpoint_root, prepare_session
 from viewtally.operators import campaigns as C
 from viewtally.operators.decode import accepted_views, classify_views, rejected_messages
 from viewtally.operators.enrich import enrich_views, enrich_views_as_of
@@ -84,9 +84,17 @@ def offset_plan(spark: SparkSession, tables_dir: str) -> BlockPlan:
 
 def marked_views(spark: SparkSession, tables_dir: str, live: bool = False,
                  size_seconds: int = 60, grace_seconds: int = 10) -> DataFrame:
-    """Enriched views with ``window_start``, partition clock and the ``late`` flag."""
+    """Enriched views with ``window_start``, partition clock and the ``late`` flag.
+
+    The clock is computed block-wise, which reads the views in several
+    branches; the enriched views are therefore materialised once with a
+    reliable checkpoint in the shared folder instead of decoding the topic
+    once per branch.  The checkpoint also cuts the lineage, so a lost
+    executor does not send the job back to the raw topic.
+    """
+    checkpoint_root(spark)
     enriched = live_enriched_views(spark, tables_dir) if live else enriched_views(spark, tables_dir)
-    return mark_late(enriched, size_seconds, grace_seconds, offset_plan(spark, tables_dir))
+    return mark_late(enriched.checkpoint(), size_seconds, grace_seconds, offset_plan(spark, tables_dir))
 
 
 def kept_views(spark: SparkSession, tables_dir: str, live: bool = False,
