@@ -30,8 +30,8 @@ def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
-            out[c] = s.map(lambda v: None if v is None or pd.isna(v) else int(v))
+            micros = s.astype("datetime64[us]").astype("int64")
+            out[c] = pd.Series([int(m) if ok else None for m, ok in zip(micros, s.notna())], dtype=object)
         elif pd.api.types.is_bool_dtype(s):
             out[c] = s.map(lambda v: None if pd.isna(v) else bool(v))
         elif pd.api.types.is_numeric_dtype(s):

@@ -36,6 +36,8 @@ CASES = [
     ("network_minute_stream", Q.NETWORK_MINUTE_STREAM_SQL),
     ("report_custom_window", Q.REPORT_CUSTOM_WINDOW_SQL),
     ("campaign_minute_spikes", Q.CAMPAIGN_MINUTE_SPIKES_SQL),
+    ("campaign_network_history", Q.CAMPAIGN_NETWORK_HISTORY_SQL),
+    ("mixed_network_windows", Q.MIXED_NETWORK_WINDOWS_SQL),
 ]
 
 

@@ -90,3 +90,16 @@ def test_publish_decodes_back(spark, odd):
     orders = [r["pub_order"] for r in pub.orderBy("file_name", "line_no").collect()]
     assert orders == list(range(1, len(orders) + 1))
     assert pub.filter(F.col("msg_key") != F.col("campaign_id").cast("string")).count() == 0
+
+
+def test_snapshots_hold_every_prefix(spark, odd):
+    from viewtally.operators.storage import dir_path
+
+    out = jobs.report_snapshots(spark, odd)
+    assert out.filter(F.col("snapshot_rows") != F.col("snapshots") * (F.col("snapshots") + 1) / 2).count() == 0
+    revisions = jobs.report_revisions(spark, odd)
+    per_dir = revisions.groupBy(dir_path(F.col("network_id"), F.col("minute_ts")).alias("dir_path")).agg(
+        F.count(F.lit(1)).alias("n"))
+    joined = out.join(per_dir, "dir_path", "full")
+    assert joined.filter(F.col("n").isNull() | (F.col("n") != F.col("snapshots"))).count() == 0
+    assert out.agg(F.sum("latest_rows")).first()[0] == jobs.views_report_exact(spark, odd).count()

@@ -245,3 +245,38 @@ based AS (
   FROM report r
 )
 SELECT * FROM based WHERE view_count >= 10 AND view_count > 3.0e0 * baseline"""
+
+CAMPAIGN_NETWORK_HISTORY_SQL = f"""WITH {CAMPAIGN_CTES},
+ordered AS (
+  SELECT *, lag(kind) OVER w AS pk, lag(network_id) OVER w AS pn, lag(campaign_id) OVER w AS pc,
+         lag(campaign_name) OVER w AS pname
+  FROM campaign_changes WINDOW w AS (PARTITION BY msg_key ORDER BY seq, part_id)
+),
+marked AS (
+  SELECT *,
+    (pn IS DISTINCT FROM network_id OR pc IS DISTINCT FROM campaign_id
+     OR pname IS DISTINCT FROM campaign_name) AS differs
+  FROM ordered
+),
+events AS (
+  SELECT *, kind = 'value' AND (pk IS NULL OR pk = 'tombstone' OR differs) AS opens,
+         lead(record_ts) OVER (PARTITION BY msg_key ORDER BY seq, part_id) AS next_ts
+  FROM marked
+  WHERE (kind = 'value' AND (pk IS NULL OR pk = 'tombstone' OR differs))
+     OR (pk = 'value' AND kind = 'tombstone')
+),
+versions AS (
+  SELECT *, row_number() OVER (PARTITION BY msg_key ORDER BY seq, part_id) AS v FROM events WHERE opens
+)
+SELECT msg_key, CAST(v AS INTEGER) AS version, network_id, campaign_id, campaign_name,
+       record_ts AS valid_from, next_ts AS valid_to, next_ts IS NULL AS is_current
+FROM versions"""
+
+MIXED_NETWORK_WINDOWS_SQL = f"""WITH {LIVE_ENRICHED_CTES}
+SELECT msg_key, date_trunc('minute', record_ts) AS window_start,
+       list_sort(list(DISTINCT live_network)) AS network_ids,
+       max_by(live_network, seq * 100 + part_id) AS reported_network_id,
+       count(*) AS view_count
+FROM live WHERE live_kind = 'value'
+GROUP BY msg_key, date_trunc('minute', record_ts)
+HAVING count(DISTINCT live_network) >= 2"""
