@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.config import checkpoint_root
 from viewtally.sources import report_store as RS
 from viewtally.sources.minute_files import write_minute_files
 from viewtally.streaming import stages as ST
@@ -61,6 +62,7 @@ def run_application(
 
     Returns the running queries when ``once`` is false.
     """
+    checkpoint_root(spark)
     for folder in ("enriched", "revisions"):
         _ensure_folder(spark, f"{paths.out}/{folder}")
     enrich = ST.run_batches(

@@ -15,21 +15,22 @@ Every stage runs in ``foreachBatch`` and writes its outputs as one folder
 per batch id, overwriting on replay; its state tables are versioned the same
 way (see ``viewtally.streaming.state``).  Each query has its own checkpoint.
 Within one batch a partition's clock and a report row's running totals are
-window functions; their size is bounded by the batch size, which the source
-limits with ``maxFilesPerTrigger``.
+computed block-wise over offsets (see ``viewtally.operators.scan``), so even a
+backfill that reads the whole input as one batch never puts a whole
+partition or a hot report row into one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from viewtally.functions.measures import MICROS_PER_SECOND, average_duration, minute_of
 from viewtally.operators import campaigns as C
 from viewtally.operators.decode import accepted_views, classify_views, rejected_messages
 from viewtally.operators.enrich import enrich_views_as_of
 from viewtally.operators.report import with_duration, with_window
+from viewtally.operators.scan import BlockPlan, running_max, running_totals
 from viewtally.operators.storage import decode_enriched_messages, enriched_messages
 from viewtally.schemas import ENVELOPE
 from viewtally.sources import report_store as RS
@@ -126,15 +127,18 @@ class AggregateStage:
         rows = self.rows.read_previous(spark, batch_id, ROW_DDL)
 
         views = decode_enriched_messages(batch)
-        fresh = S.new_messages(views, clocks.select("part_id", "max_seq"))
+        fresh = S.new_messages(views, clocks.select("part_id", "max_seq")).checkpoint()
+        plan = BlockPlan.from_offsets(fresh, ["part_id"], "seq")
         measured = with_duration(with_window(fresh, self.size))
 
-        in_order = Window.partitionBy("part_id").orderBy("seq").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
+        # The partition clock and the rows' running totals are block-wise, so
+        # a large batch (a backfill runs the whole input as one) never puts a
+        # whole partition or a hot report row into one task.
+        batch_clock = running_max(measured, ["part_id"], "seq", "record_ts", "_batch_clock",
+                                  plan.span, blocks=plan.blocks)
         prior_clock = F.broadcast(clocks.select("part_id", F.col("clock_ts").alias("_prior_clock")))
-        clocked = measured.join(prior_clock, "part_id", "left").withColumn(
-            "clock_ts", F.greatest(F.col("_prior_clock"), F.max("record_ts").over(in_order))
+        clocked = batch_clock.join(prior_clock, "part_id", "left").withColumn(
+            "clock_ts", F.greatest(F.col("_prior_clock"), F.col("_batch_clock"))
         ).withColumn("late", F.col("clock_ts") >= self._deadline(F.col("window_start")))
 
         S.write_version(
@@ -144,19 +148,27 @@ class AggregateStage:
         )
         kept = clocked.filter(~F.col("late"))
 
-        group = Window.partitionBy("msg_key", "window_start").orderBy("seq", "part_id").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
+        within = running_totals(
+            kept.select("part_id", "seq", "msg_key", "window_start", "campaign_id", "network_id",
+                        "duration_s", "start_ts"),
+            group_cols=["msg_key", "window_start"],
+            order_cols=["seq", "part_id"],
+            block_col="seq",
+            count_col="_n",
+            sum_specs={"_s": "duration_s"},
+            first_specs={"_f": "start_ts"},
+            span=plan.span,
         )
         prior_rows = rows.select(
             "msg_key", "window_start",
             F.col("view_count").alias("_n0"), F.col("total_s").alias("_s0"),
             F.col("first_start").alias("_f0"),
         )
-        running = kept.join(prior_rows, ["msg_key", "window_start"], "left").select(
+        running = within.join(prior_rows, ["msg_key", "window_start"], "left").select(
             "part_id", "seq", "msg_key", "window_start", "campaign_id", "network_id",
-            (F.coalesce(F.col("_n0"), F.lit(0)) + F.count(F.lit(1)).over(group)).alias("view_count"),
-            (F.coalesce(F.col("_s0"), F.lit(0)) + F.sum("duration_s").over(group)).alias("total_s"),
-            F.coalesce(F.col("_f0"), F.first("start_ts").over(group)).alias("first_start"),
+            (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_n")).alias("view_count"),
+            (F.coalesce(F.col("_s0"), F.lit(0)) + F.col("_s")).alias("total_s"),
+            F.coalesce(F.col("_f0"), F.col("_f")).alias("first_start"),
         )
         revisions = running.select(
             "part_id", "seq", "msg_key", "window_start", "campaign_id", "network_id",
