@@ -103,3 +103,12 @@ def test_snapshots_hold_every_prefix(spark, odd):
     joined = out.join(per_dir, "dir_path", "full")
     assert joined.filter(F.col("n").isNull() | (F.col("n") != F.col("snapshots"))).count() == 0
     assert out.agg(F.sum("latest_rows")).first()[0] == jobs.views_report_exact(spark, odd).count()
+
+
+def test_kafka_header_round_trip(spark, odd):
+    from viewtally.sources.topics import headers_envelope, kafka_records, read_topic
+
+    env = read_topic(spark, odd, "view_log_messages").dropDuplicates(["part_id", "seq"])
+    back = headers_envelope(kafka_records(env).withColumn("key", F.col("key").cast("binary"))
+                            .withColumn("value", F.col("value").cast("binary")))
+    same(back, env, ["msg_key", "value", "record_ts", "part_id", "seq"])

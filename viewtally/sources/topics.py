@@ -55,3 +55,70 @@ def distinct_messages(envelopes: DataFrame) -> DataFrame:
     hash spreads evenly whatever the key skew of the topic.
     """
     return envelopes.dropDuplicates(["part_id", "seq"])
+
+
+def kafka_envelope(kafka_rows: DataFrame) -> DataFrame:
+    """Envelope rows from the columns of Spark's Kafka source.
+
+    The message key and value become text, the record timestamp, partition
+    and offset become ``record_ts``, ``part_id`` and ``seq``.
+    """
+    return kafka_rows.select(
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("timestamp").cast("timestamp").alias("record_ts"),
+        F.col("partition").cast("int").alias("part_id"),
+        F.col("offset").cast("long").alias("seq"),
+    )
+
+
+def read_kafka_topic(spark: SparkSession, servers: str, topic: str, stream: bool = True,
+                     max_offsets: int | None = None) -> DataFrame:
+    """A topic read from Kafka from the earliest offset, as envelope rows.
+
+    Needs Spark's Kafka connector on the classpath.  ``max_offsets`` bounds
+    the messages per micro-batch.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+    )
+    if stream and max_offsets:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets)
+    return kafka_envelope(reader.load())
+
+
+def kafka_records(envelopes: DataFrame) -> DataFrame:
+    """Envelope rows in the shape Spark's Kafka sink writes.
+
+    The sink sets no record timestamp, so the record time, partition and
+    offset of the source message travel in headers; a consumer restores
+    them with ``headers_envelope`` and deduplicates on partition and offset.
+    """
+    headers = F.array(
+        F.struct(F.lit("record_us").alias("key"),
+                 F.unix_micros("record_ts").cast("string").cast("binary").alias("value")),
+        F.struct(F.lit("part_id").alias("key"), F.col("part_id").cast("string").cast("binary").alias("value")),
+        F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value")),
+    )
+    return envelopes.select(
+        F.col("msg_key").alias("key"), F.col("value"), headers.alias("headers")
+    )
+
+
+def headers_envelope(kafka_rows: DataFrame) -> DataFrame:
+    """Envelope rows of a stage topic, with record time and offset taken from headers."""
+    def header(name):
+        picked = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
+        return F.get(picked, 0)["value"].cast("string")
+
+    return kafka_rows.select(
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("value"),
+        F.timestamp_micros(header("record_us").cast("long")).alias("record_ts"),
+        header("part_id").cast("int").alias("part_id"),
+        header("seq").cast("long").alias("seq"),
+    )

@@ -71,6 +71,17 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 def topic_stream(spark: SparkSession, path: str, max_files: int | None = None,
                  schema: str = ENVELOPE_DDL) -> DataFrame:
+    """Envelope rows of a topic as a stream.
+
+    ``path`` is a folder (or file) of envelope Parquet files, or
+    ``kafka://<bootstrap servers>/<topic>`` for a Kafka topic read from the
+    earliest offset.
+    """
+    if path.startswith("kafka://"):
+        from viewtally.sources.topics import read_kafka_topic
+
+        servers, topic = path[len("kafka://"):].split("/", 1)
+        return read_kafka_topic(spark, servers, topic, stream=True)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
