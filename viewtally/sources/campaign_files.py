@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewtally.functions.parsing import INTEGER_TEXT
+from viewtally.operators.scan import BlockPlan, running_totals
 from viewtally.operators.sizing import checked_broadcast
 from viewtally.sources.topics import CAMPAIGN_FILES, read_table
 
@@ -121,9 +122,11 @@ def publish_order(records: DataFrame) -> DataFrame:
     """Number records 1, 2, 3 in order of file name, then line number.
 
     A global ordering would run in one task; instead each file's records
-    are numbered within the file and offset by the record counts of the
-    files before it (a window over the small per-file count table).
+    are counted up to each line block-wise (so even one very large file is
+    spread over tasks) and offset by the record counts of the files before
+    it (a window over the small per-file count table).
     """
+    plan = BlockPlan.from_offsets(records, ["file_name"], "line_no")
     per_file = records.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_file.select(
         "file_name",
@@ -132,11 +135,14 @@ def publish_order(records: DataFrame) -> DataFrame:
             F.lit(0),
         ).alias("_offset"),
     )
-    within = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+    within = running_totals(
+        records, group_cols=["file_name"], order_cols=["line_no"], block_col="line_no",
+        count_col="_within", sum_specs={}, first_specs={}, span=plan.span,
+    )
     return (
-        records.join(checked_broadcast(offsets), "file_name")
-        .withColumn("pub_order", (F.col("_offset") + within).cast("long"))
-        .drop("_offset")
+        within.join(checked_broadcast(offsets), "file_name")
+        .withColumn("pub_order", (F.col("_offset") + F.col("_within")).cast("long"))
+        .drop("_offset", "_within")
     )
 
 
