@@ -400,13 +400,15 @@ def hourly_incremental_backfill(spark: SparkSession, tables_dir: str) -> DataFra
     from viewtally.config import fresh_work_dir
     from viewtally.plans.backfill import hours_present, run_report_hour
 
-    enriched = P.enriched_views(spark, tables_dir)
+    def enriched_for(condition):
+        return P.enriched_views(spark, tables_dir, where=condition)
+
     store = fresh_work_dir(spark, "report_hourly")
-    hours = hours_present(enriched)
+    hours = hours_present(P.view_messages(spark, tables_dir))
     for hour in reversed(hours):
-        run_report_hour(spark, enriched, store, hour)
+        run_report_hour(spark, enriched_for, store, hour)
     if hours:
-        run_report_hour(spark, enriched, store, hours[0])
+        run_report_hour(spark, enriched_for, store, hours[0])
     return spark.read.parquet(store).select(*REPORT_COLUMNS)
 
 

@@ -26,9 +26,9 @@ from viewtally.sources.topics import (
 )
 
 
-def view_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def view_messages(spark: SparkSession, tables_dir: str, where=None) -> DataFrame:
     prepare_session(spark)
-    return read_topic(spark, tables_dir, VIEW_TOPIC)
+    return read_topic(spark, tables_dir, VIEW_TOPIC, where)
 
 
 def campaign_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,9 +59,12 @@ def campaign_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.campaign_timeline(campaign_messages(spark, tables_dir))
 
 
-def enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Views joined to the final campaign table on the message key."""
-    views = accepted_views(classify_views(view_messages(spark, tables_dir)))
+def enriched_views(spark: SparkSession, tables_dir: str, where=None) -> DataFrame:
+    """Views joined to the final campaign table on the message key.
+
+    ``where`` restricts the view messages read (see ``read_topic``).
+    """
+    views = accepted_views(classify_views(view_messages(spark, tables_dir, where)))
     enriched = enrich_views(views, campaign_table(spark, tables_dir))
     return distinct_messages(enriched)
 

@@ -4,15 +4,17 @@ Each run rebuilds the report rows of one UTC hour of record time from the
 enriched views of that hour (one-minute windows never straddle an hour) and
 writes them with dynamic partition overwrite into the table partitioned by
 ``report_hour``, so a run replaces only its own hour and running it again
-changes nothing.  The scan of one hour is a range filter on ``record_ts``,
-which reaches the Parquet reader as a pushed filter.
+changes nothing.  The hour's range is applied to the topic scan, before
+decoding, so it reaches the Parquet reader as a pushed filter and a run
+reads only its hour.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.measures import hour_of
@@ -20,18 +22,27 @@ from viewtally.operators.report import views_report
 from viewtally.schemas import REPORT_COLUMNS
 
 
-def hours_present(enriched: DataFrame) -> list[dt.datetime]:
-    """The UTC hours holding enriched views, in order (one small aggregate)."""
-    rows = enriched.select(hour_of(F.col("record_ts")).alias("h")).distinct().orderBy("h").collect()
+def hours_present(messages: DataFrame) -> list[dt.datetime]:
+    """The UTC hours holding messages, in order (one small aggregate over record times)."""
+    rows = messages.select(hour_of(F.col("record_ts")).alias("h")).distinct().orderBy("h").collect()
     return [r["h"] for r in rows]
 
 
-def run_report_hour(spark: SparkSession, enriched: DataFrame, store: str, hour: dt.datetime,
-                    size_seconds: int = 60) -> None:
-    """Rebuild and store the report rows of the windows of one hour."""
+def hour_range(hour: dt.datetime):
+    """Condition selecting record times within one hour."""
     start = F.lit(hour).cast("timestamp")
     end = F.lit(hour + dt.timedelta(hours=1)).cast("timestamp")
-    views = enriched.filter((F.col("record_ts") >= start) & (F.col("record_ts") < end))
+    return (F.col("record_ts") >= start) & (F.col("record_ts") < end)
+
+
+def run_report_hour(spark: SparkSession, enriched_for: Callable[[Column], DataFrame], store: str,
+                    hour: dt.datetime, size_seconds: int = 60) -> None:
+    """Rebuild and store the report rows of the windows of one hour.
+
+    ``enriched_for(condition)`` gives the enriched views of the messages
+    meeting the condition; the hour's range is passed down to the topic scan.
+    """
+    views = enriched_for(hour_range(hour))
     rows = views_report(views, size_seconds).withColumn("report_hour", hour_of(F.col("window_start")))
     (
         rows.select(*REPORT_COLUMNS, "report_hour")

@@ -26,10 +26,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Envelope rows of a topic as stored, with the envelope's column types."""
+def read_topic(spark: SparkSession, tables_dir: str, name: str, where=None) -> DataFrame:
+    """Envelope rows of a topic as stored, with the envelope's column types.
+
+    ``where`` (a condition on envelope columns, such as a record-time range)
+    is applied to the scan itself, where the Parquet reader can skip data.
+    """
     df = read_table(spark, tables_dir, name)
     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE])
+    if where is not None:
+        df = df.filter(where)
     return spread_narrow_scan(spark, df)
 
 
