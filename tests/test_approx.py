@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from viewtally import jobs
 from viewtally.functions.measures import duration_seconds, hour_of
-from viewtally.pipeline import enriched_views
+from viewtally.inputs import enriched_views
 
 
 def test_banner_reach_within_five_percent(spark, sf001):

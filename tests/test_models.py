@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from viewtally import jobs
 from viewtally.operators.modeling import held_out_error, traffic_shapes
-from viewtally.pipeline import enriched_views
+from viewtally.inputs import enriched_views
 
 
 def test_clusters_cover_every_key(spark, sf001):

@@ -24,7 +24,7 @@ def test_graced_report_has_no_python(spark, sf0001):
 def test_hour_range_reaches_the_topic_scan(spark, sf0001):
     import datetime as dt
 
-    from viewtally.pipeline import enriched_views
+    from viewtally.inputs import enriched_views
     from viewtally.plans.backfill import hour_range
 
     df = enriched_views(spark, sf0001, where=hour_range(dt.datetime(2024, 3, 3, 22)))

@@ -6,7 +6,7 @@ from tests.oracle import rows
 from viewtally import jobs
 from viewtally.config import fresh_work_dir
 from viewtally.operators.decode import classify_views, rejected_messages
-from viewtally.pipeline import marked_views
+from viewtally.inputs import marked_views
 from viewtally.schemas import REPORT_COLUMNS
 from viewtally.sources.topics import distinct_messages, read_topic
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally import pipeline as P
+from viewtally import inputs as P
 from viewtally.config import prepare_session
 from viewtally.operators import analytics as A
 from viewtally.operators import quality as Q
