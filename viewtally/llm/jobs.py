@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.config import prepare_session
-from viewtally.llm import byte_pairs, decontaminate, quality, sharding
+from viewtally.llm import (
+    boilerplate, byte_pairs, decontaminate, quality, sharding, simhash, toxicity, warc)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -42,3 +43,30 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
     return byte_pairs.decode(encoded, vocabulary, ["doc_id", "n_tokens", "ids_sha256"]).select(
         "row.*", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document; labels of a fifth of the ids are never learnt from."""
+    documents, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    scored = toxicity.score(spark, documents, toxicity.fit(documents, labels), ["doc_id"])
+    return scored.select("row.doc_id", toxicity.is_held_out(F.col("row.doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that five or more sources share."""
+    cleaned = boilerplate.remove_shared_lines(_table(spark, tables_dir, "documents"))
+    return cleaned.select("row.doc_id", "n_lines", "n_removed", "text")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and list the captures found there in global order."""
+    return warc.archive_pages(spark, _table(spark, tables_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "captured_at", "archive", "record_start")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(spark, _table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
