@@ -4,13 +4,14 @@ Two words are alike if they share character triples in order, with gaps: an
 insult keeps most of its triples when characters are inserted, left out or
 separated by marks.  A support vector machine is trained on the words of
 labelled sentences, with the kernel approximated by landmark words (Nyström).
-Its decision is linear in the triples, so it is folded into one table, and
-scoring a text of any length is a few array operations.  A document is as toxic
-as its most toxic word.
+A table of triples bounds how close a word can be to any toxic landmark, which
+settles most words at once; only the others are compared with the landmarks.
+A document is as toxic as its most toxic word.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from typing import NamedTuple
 
@@ -50,8 +51,19 @@ _LENGTH_NORM = np.sqrt([max(1e-9, sum(_DECAY ** (2 * (b - 2)) * max(0, n + 2 - b
                         for n in range(_LONGEST + 1)])
 _SHORTEST = 3
 
+POWER = 3
+#: A word less like every toxic landmark than this is clean.
+LEAST_LIKE = 0.5
+#: Decision value of words that the bound settles, and the least of all others.
+FLOOR = -2.0
+#: Words whose values a worker remembers before it starts anew.
+KNOWN_WORDS = 200_000
+
+_SENTENCE_END = re.compile(rb"[.!?\n]+\s*")
+
 MAX_LANDMARKS = 256
 MAX_NEGATIVES = 12_000
+ROUNDS = 3
 
 
 class Words(NamedTuple):
@@ -93,51 +105,57 @@ def _triples(words: Words):
         yield at, (symbols[at] * _SYMBOLS + symbols[at + a]) * _SYMBOLS + symbols[at + b], _DECAY ** (b - 2)
 
 
-def word_scores(words: Words, table: np.ndarray) -> np.ndarray:
-    """Decision value of each word without the bias; words too short to tell get minus infinity."""
-    if len(words.breaks) < 2:
-        return np.empty(0)
+def _joined(words: list[bytes]) -> Words:
+    """Single words, given by their symbols, as one text."""
+    return Words(np.frombuffer(b"\0" + b"\0".join(words) + b"\0", np.uint8), np.cumsum([0] + [len(w) + 1 for w in words]),
+                 np.zeros(1, int))
+
+
+def closest(words: Words, table: np.ndarray) -> np.ndarray:
+    """Upper bound of each word's likeness to any landmark, from the largest landmark weight of each triple."""
     total = np.zeros(len(words.symbols))
     for at, code, weight in _triples(words):
         total[at] += weight * table[code]
     lengths = np.diff(words.breaks) - 1
-    scores = np.add.reduceat(total, words.breaks[:-1]) / _LENGTH_NORM[np.minimum(lengths, _LONGEST)]
-    return np.where(lengths >= _SHORTEST, scores, -np.inf)
+    bound = np.add.reduceat(total, words.breaks[:-1]) / _LENGTH_NORM[np.minimum(lengths, _LONGEST)]
+    return np.where(lengths >= _SHORTEST, bound, 0.0)
+
 
+class Landmarks(NamedTuple):
+    """Landmark words as the weights of their triples: a row for each code, a column for each landmark."""
 
-def text_scores(texts: list[bytes], table: np.ndarray) -> np.ndarray:
-    """Highest word score of each text; minus infinity where there is no word."""
-    words = words_of(texts)
-    scores = np.r_[word_scores(words, table), -np.inf]
-    best = np.maximum.reduceat(scores, words.first_word)
-    return best
+    codes: np.ndarray
+    weights: np.ndarray
 
 
-def _kernel(words: list[bytes], landmarks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Kernel values between words and landmarks; the landmarks' codes and their weights by landmark."""
+def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word, code, weight) of all triples, scaled so that a word is about 1 like itself."""
+    joined = _joined(words)
+    owner = np.repeat(np.arange(len(words)), np.diff(joined.breaks))
+    norm = _LENGTH_NORM[np.minimum([len(w) for w in words], _LONGEST)]
+    parts = [(owner[at], code, weight / norm[owner[at]]) for at, code, weight in _triples(joined)]
+    return tuple(np.concatenate(x) for x in zip(*parts))
 
-    def features(some: list[bytes]):
-        joined = Words(np.frombuffer(b"\0" + b"\0".join(some) + b"\0", np.uint8),
-                       np.cumsum([0] + [len(w) + 1 for w in some]), np.zeros(1, int))
-        owner = np.repeat(np.arange(len(some)), np.diff(joined.breaks))
-        norm = _LENGTH_NORM[np.minimum([len(w) for w in some], _LONGEST)]
-        parts = [(owner[at], code, weight / norm[owner[at]]) for at, code, weight in _triples(joined)]
-        return (np.concatenate(x) for x in zip(*parts))
 
-    owner, code, weight = features(landmarks)
+def landmarks_of(words: list[bytes]) -> Landmarks:
+    owner, code, weight = _features(words)
     codes, place = np.unique(code, return_inverse=True)
-    dense = np.zeros((len(codes), len(landmarks)))
-    np.add.at(dense, (place, owner), weight)
-    values = np.empty((len(words), len(landmarks)))
-    for at in range(0, len(words), 2000):
-        part = words[at:at + 2000]
-        owner, code, weight = features(part)
-        place = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-        hit = codes[place] == code
-        sparse = np.zeros((len(part), len(codes)))
+    weights = np.zeros((len(codes), len(words)))
+    np.add.at(weights, (place, owner), weight)
+    return Landmarks(codes, weights)
+
+
+def kernel(words: list[bytes], landmarks: Landmarks) -> np.ndarray:
+    """Kernel values between words and landmarks.  The power lets a close likeness to one landmark outweigh many faint ones."""
+    values = np.zeros((len(words), landmarks.weights.shape[1]))
+    for at in range(0, len(words), 1000):
+        owner, code, weight = _features(words[at:at + 1000])
+        place = np.minimum(np.searchsorted(landmarks.codes, code), len(landmarks.codes) - 1)
+        hit = landmarks.codes[place] == code
+        sparse = np.zeros((min(1000, len(words) - at), len(landmarks.codes)), np.float32)
         np.add.at(sparse, (owner[hit], place[hit]), weight[hit])
-        values[at:at + 2000] = sparse @ dense
-    return values, codes, dense
+        values[at:at + 1000] = sparse @ landmarks.weights.astype(np.float32)
+    return values ** POWER
 
 
 def _separate(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -157,16 +175,39 @@ def _separate(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.nd
 
 
 class Model(NamedTuple):
-    """Weight of each triple, and the line from a text's best word to its log odds."""
+    """The machine, and the line from a text's most toxic word to its log odds."""
 
-    table: np.ndarray
+    landmarks: Landmarks | None
+    table: np.ndarray  # of each triple, its largest weight in a toxic landmark
+    weights: np.ndarray  # of the landmarks
+    bias: float
     slope: float
     offset: float
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Probability of label 1 for each text; 0 where a text has no word long enough."""
-        odds = self.slope * text_scores(texts, self.table) + self.offset
-        return 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
+    def text_values(self, texts: list[bytes], known: dict[bytes, float]) -> np.ndarray:
+        """Decision value of the most toxic word of each text, FLOOR if none is like a toxic landmark.
+
+        ``known`` keeps the values of words met before.
+        """
+        words = words_of(texts)
+        values = np.full(len(words.breaks), FLOOR)
+        at = np.flatnonzero(closest(words, self.table) >= LEAST_LIKE)
+        symbols = words.symbols.tobytes()
+        names = [symbols[a + 1:b] for a, b in zip(words.breaks[at].tolist(), words.breaks[at + 1].tolist())]
+        new = [name for name in set(names) if name not in known]
+        if new:
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+                new = list(set(names))
+            known.update(zip(new, np.maximum(kernel(new, self.landmarks) @ self.weights + self.bias, FLOOR).tolist()))
+        values[at] = [known[name] for name in names]
+        return np.maximum.reduceat(values, words.first_word)
+
+    def score(self, texts: list[bytes], known: dict[bytes, float]) -> np.ndarray:
+        """Probability of label 1 for each text."""
+        if self.landmarks is None:
+            return np.zeros(len(texts))
+        return 1 / (1 + np.exp(-(self.slope * self.text_values(texts, known) + self.offset)))
 
 
 def _variants(word: bytes) -> list[bytes]:
@@ -177,62 +218,68 @@ def _variants(word: bytes) -> list[bytes]:
 def train(texts: list[bytes], labels: list[int]) -> Model:
     """Learn from labelled texts.
 
-    A label says only that some word of a text is toxic.  Words of clean texts
-    are certainly clean; at first those words count as toxic that occur in too
-    many toxic texts, and in no clean one, to be there by chance.  Later rounds
-    add what the machine itself finds in toxic texts.  Every fourth text is
-    left out and sets the line from scores to probabilities.  Without texts of
-    both labels nothing is toxic.
+    A sentence has the label of its text, which says only that some word there
+    is toxic.  Words of clean sentences are certainly clean; at first those
+    words count as toxic that stand in too many different sentences of toxic
+    texts, and in no clean one, to be there by chance.  Copied sentences count
+    once.  Each round adds the clean words that the last one found most toxic.
+    Every fourth text is left out and sets the line from scores to
+    probabilities.  Without texts of both labels nothing is toxic.
     """
-    nothing = Model(np.zeros(_SYMBOLS ** 3), 1.0, -20.0)
-    seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-    totals = Counter()
-    for n, (text, label) in enumerate(zip(texts, labels)):
-        if n % 4:
-            seen[label].update(set(words_of([text]).symbols.tobytes().split(b"\0")))
-            totals[label] += 1
+    nothing = Model(None, np.zeros(1), np.zeros(1), 0.0, 1.0, 0.0)
+    clean_words, toxic_words, met, totals = Counter(), Counter(), set(), Counter()
+    for text, label in (pair for n, pair in enumerate(zip(texts, labels)) if n % 4):
+        sentences = _SENTENCE_END.split(text)
+        words = words_of(sentences)
+        totals[label] += 1
+        names = words.symbols.tobytes().split(b"\0")[1:-1]
+        if label:
+            sentence = np.searchsorted(words.first_word, np.arange(len(names)), "right") - 1
+            places = {name: (name, sentences[k]) for name, k in zip(reversed(names), sentence[::-1])}
+            toxic_words.update(name for name, place in places.items() if place not in met)
+            met.update(places.values())
+        else:
+            clean_words.update(set(names))
     if not totals[0] or not totals[1]:
         return nothing
-    clean = [w for w, _ in seen[0].most_common() if len(w) >= _SHORTEST]
-    suspects = {w: n for w, n in seen[1].items() if w not in seen[0] and len(w) >= _SHORTEST}
+    clean = [w for w, _ in clean_words.most_common() if len(w) >= _SHORTEST]
+    suspects = {w: n for w, n in toxic_words.items() if w not in clean_words and len(w) >= _SHORTEST}
     by_chance = np.log(totals[1] / (totals[0] + totals[1]))
     enough = np.log(1e-5) / by_chance
     toxic = [w for w, n in suspects.items() if n >= enough] or [w for w, n in suspects.items() if n >= 0.2 * totals[1]]
     if not toxic or not clean:
         return nothing
     rest = clean[:: 1 + len(clean) // MAX_NEGATIVES]
-    table = bias = None
-    for _ in range(3):
-        toxic.sort(key=lambda w: (-suspects[w], w))
-        landmarks = toxic[: MAX_LANDMARKS * 3 // 4]
-        landmarks += rest[: MAX_LANDMARKS - len(landmarks)]
-        positives = toxic + [v for w in toxic[:500] for v in _variants(w) if v not in seen[0]]
-        words = positives + rest
-        signs = np.r_[np.ones(len(positives)), -np.ones(len(rest))]
-        values, codes, dense = _kernel(words, landmarks)
-        own, _, _ = _kernel(landmarks, landmarks)
-        spread, axes = np.linalg.eigh(own)
-        axes = axes[:, spread > 1e-6] / np.sqrt(spread[spread > 1e-6])
-        weights = _separate(values @ axes, signs, np.where(signs > 0, 10 * len(rest) / len(positives), 10.0).clip(1, 100))
-        table, bias = np.zeros(_SYMBOLS ** 3), weights[-1]
-        table[codes] = dense @ (axes @ weights[:-1])
-        score = lambda some: word_scores(Words(np.frombuffer(b"\0" + b"\0".join(some) + b"\0", np.uint8), np.cumsum(
-            [0] + [len(w) + 1 for w in some]), np.zeros(1, int)), table) + bias
-        names = list(suspects)
-        toxic = [w for w, s in zip(names, score(names)) if s > 0 and suspects[w] > 1 or suspects[w] >= enough] or toxic
-        hard = np.argsort(-score(clean))[: MAX_NEGATIVES // 2]  # the clean words most like toxic ones
-        rest = list(dict.fromkeys([*(clean[i] for i in hard), *rest[: MAX_NEGATIVES // 2]]))
+    toxic.sort(key=lambda w: (-suspects[w], w))
+    first = toxic[: MAX_LANDMARKS * 3 // 4]
+    variants = [v for w in toxic[:500] for v in _variants(w) if v not in clean_words]
+    table = np.zeros(_SYMBOLS ** 3)
+    toxic_landmarks = landmarks_of(first)
+    table[toxic_landmarks.codes] = toxic_landmarks.weights.max(axis=1)
+    # Clean words that a text may be judged by: the bound settles all others.
+    likely = [clean[i] for i in np.flatnonzero(closest(_joined(clean), table) >= LEAST_LIKE)]
+    for _ in range(ROUNDS):
+        chosen = first + rest[: MAX_LANDMARKS - len(first)]
+        landmarks = landmarks_of(chosen)
+        spread, axes = np.linalg.eigh(kernel(chosen, landmarks))
+        axes = axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])
+        signs = np.repeat([1.0, -1.0], [len(toxic) + len(variants), len(rest)])
+        costs = np.repeat([100.0, 5.0, 20.0], [len(toxic), len(variants), len(rest)])
+        found = _separate(kernel([*toxic, *variants, *rest], landmarks) @ axes, signs, costs)
+        weights, bias = axes @ found[:-1], found[-1]
+        # The clean words most like toxic ones come in for the next round.
+        hard = np.argsort(-(kernel(likely, landmarks) @ weights), kind="stable")[: MAX_NEGATIVES // 2]
+        rest = list(dict.fromkeys([*(likely[i] for i in hard), *rest]))[:MAX_NEGATIVES]
+    model = Model(landmarks, table, weights, bias, 1.0, 0.0)
     held = [(text, label) for n, (text, label) in enumerate(zip(texts, labels)) if not n % 4]
-    best = text_scores([text for text, _ in held], table) if held else np.empty(0)
-    slope, offset = _fit_odds(best + bias, np.array([label for _, label in held]))
-    return Model(table, slope, offset + slope * bias)
+    slope, offset = _fit_odds(model.text_values([text for text, _ in held], {}), np.array([label for _, label in held]))
+    return model._replace(slope=slope, offset=offset)
 
 
 def _fit_odds(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Logistic regression of the labels on the scores, kept from certainty by one more text of each label."""
-    known = np.isfinite(scores)
-    x = np.r_[scores[known].clip(-3, 3), 1.0, -1.0]
-    y = np.r_[labels[known], 1.0, 0.0]
+    x = np.r_[scores.clip(FLOOR, -FLOOR), 1.0, -1.0]
+    y = np.r_[labels, 1.0, 0.0]
     points, weights = np.c_[x, np.ones(len(x))], np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-(points @ weights)))
@@ -260,20 +307,32 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     return train([bytes(r["_text"]) for r in rows], [r["_toxic"] for r in rows])
 
 
+_KNOWN: dict[float, dict[bytes, float]] = {}
+
+
+def _known_words(model: Model) -> dict[bytes, float]:
+    """Values that this worker process already has for the model."""
+    name = hash(model.weights.tobytes())
+    if name not in _KNOWN:
+        _KNOWN.clear()
+        _KNOWN[name] = {}
+    return _KNOWN[name]
+
+
 def score(spark: SparkSession, documents: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     """``row`` (the kept columns) and ``score``, 0 to 1, of every whole text; null and empty texts score near 0."""
     shared = spark.sparkContext.broadcast(model)
 
     def work(texts: pa.Array) -> list[pa.Array]:
-        found, part, size = [np.empty(0)], [], 0
+        found, part, size, known = [np.empty(0)], [], 0, _known_words(shared.value)
         for text in texts.to_pylist():
             part.append(text or b"")
             size += len(part[-1])
             if size > 1 << 20:
-                found.append(shared.value.score(part))
+                found.append(shared.value.score(part, known))
                 part, size = [], 0
         if part:
-            found.append(shared.value.score(part))
+            found.append(shared.value.score(part, known))
         return [pa.array(np.concatenate(found))]
 
     return add_results(documents, keep, F.col("text").cast("binary"),
