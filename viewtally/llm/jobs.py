@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtally.config import prepare_session
 from viewtally.llm import (
-    boilerplate, byte_pairs, decontaminate, quality, sharding, simhash, toxicity, warc)
+    boilerplate, byte_pairs, decontaminate, quality, repeated_passages, sharding, simhash, suffix_levels, toxicity, warc)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,17 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(spark, _table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and digest of every document without the 13-word runs that earlier documents have."""
+    cut = repeated_passages.remove_repeated_passages(spark, _table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_without_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and digest of every document without the 50-byte strings that earlier documents have."""
+    cut = suffix_levels.remove_repeated_strings(spark, _table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("text", 256).alias("kept_sha256"))

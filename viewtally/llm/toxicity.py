@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from viewtally.llm.batches import add_results
 
 #: Labelled documents learnt from, at most; the rest of the corpus is only scored.
-MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 2000, 6000, 50_000
+MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 1200, 3600, 30_000
 
 #: Symbols: 0 between words, letters 1 to 26, digits 27, other characters by the last byte of their UTF-8 form.
 _SYMBOLS = 64
@@ -62,7 +62,7 @@ KNOWN_WORDS = 200_000
 _SENTENCE_END = re.compile(rb"[.!?\n]+\s*")
 
 MAX_LANDMARKS = 256
-MAX_NEGATIVES = 12_000
+MAX_NEGATIVES = 8_000
 ROUNDS = 3
 
 
@@ -158,6 +158,11 @@ def kernel(words: list[bytes], landmarks: Landmarks) -> np.ndarray:
     return values ** POWER
 
 
+def decide(words: list[bytes], landmarks: Landmarks, weights: np.ndarray) -> np.ndarray:
+    """Decision value of each word without the bias, a part of the words at a time."""
+    return np.concatenate([np.empty(0), *(kernel(words[at:at + 5000], landmarks) @ weights for at in range(0, len(words), 5000))])
+
+
 def _separate(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Weights, the last one the bias, of a linear support vector machine with squared hinge loss."""
     points = np.c_[points, np.ones(len(points))]
@@ -199,7 +204,7 @@ class Model(NamedTuple):
             if len(known) > KNOWN_WORDS:
                 known.clear()
                 new = list(set(names))
-            known.update(zip(new, np.maximum(kernel(new, self.landmarks) @ self.weights + self.bias, FLOOR).tolist()))
+            known.update(zip(new, np.maximum(decide(new, self.landmarks, self.weights) + self.bias, FLOOR).tolist()))
         values[at] = [known[name] for name in names]
         return np.maximum.reduceat(values, words.first_word)
 
@@ -268,7 +273,7 @@ def train(texts: list[bytes], labels: list[int]) -> Model:
         found = _separate(kernel([*toxic, *variants, *rest], landmarks) @ axes, signs, costs)
         weights, bias = axes @ found[:-1], found[-1]
         # The clean words most like toxic ones come in for the next round.
-        hard = np.argsort(-(kernel(likely, landmarks) @ weights), kind="stable")[: MAX_NEGATIVES // 2]
+        hard = np.argsort(-decide(likely, landmarks, weights), kind="stable")[: MAX_NEGATIVES // 2]
         rest = list(dict.fromkeys([*(likely[i] for i in hard), *rest]))[:MAX_NEGATIVES]
     model = Model(landmarks, table, weights, bias, 1.0, 0.0)
     held = [(text, label) for n, (text, label) in enumerate(zip(texts, labels)) if not n % 4]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.config import fresh_work_dir
+from viewtally.llm.parcels import arrow_schema
 
 RECORD_END = "\r\n\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -196,10 +197,7 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
                 if run:
                     yield pa.RecordBatch.from_pylist([entry | {"run_place": n} for n, entry in enumerate(run)], runs_schema)
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    entry_schema = to_arrow_schema(_parse_datatype_string(ENTRY))
+    entry_schema = arrow_schema(ENTRY)
     runs_schema = entry_schema.append(pa.field("run_place", pa.int32()))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
