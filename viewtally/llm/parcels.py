@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Bytes of text whose values meet in one task.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 #: Bytes of text that a task packs at a time.
 SLICE_BYTES = 4 << 20
 
@@ -53,7 +53,19 @@ def exchange(parcels: DataFrame, buckets: int, kinds: dict[str, type],
                 found.extend(batch.column(name).to_pylist())
         yield work({name: np.frombuffer(b"".join(parts.pop(name)), kind) for name, kind in kinds.items()})
 
-    return parcels.repartition(buckets, "bucket").mapInArrow(run, schema)
+    return parcels.repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(run, schema)
+
+
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Write the result of a step and read it back.  Its shuffle files go at once, as nothing needs them again."""
+    spark, cleanup = frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    return spark.read.parquet(path)
 
 
 def packed_schema(kinds: dict[str, type]) -> str:

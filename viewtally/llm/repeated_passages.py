@@ -146,11 +146,9 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataF
     """
     folder = fresh_work_dir(spark, "repeated-passages")
     buckets = parcels.bucket_count(spark, documents)
-    parcels.exchange(edge_parcels(documents, buckets), buckets, _KINDS, _paths, PATH_SCHEMA).write.parquet(f"{folder}/paths")
-    compact(spark.read.parquet(f"{folder}/paths")).write.parquet(f"{folder}/spans-0")
-    attempt = 0
+    paths = parcels.store(parcels.exchange(edge_parcels(documents, buckets), buckets, _KINDS, _paths, PATH_SCHEMA), f"{folder}/paths")
+    spans, attempt = parcels.store(compact(paths), f"{folder}/spans"), 0
     while True:
-        spans = spark.read.parquet(f"{folder}/spans-{attempt}")
         own = spans.groupBy(F.col("doc_id").alias("_own")).agg(
             F.collect_list(F.struct("first", "edges", "source", "source_first")).alias("spans"))
         asked = (spans.select("source", "source_first", "edges").distinct().groupBy(F.col("source").alias("_asked"))
@@ -158,14 +156,13 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataF
         marks = own.join(asked, F.col("_own") == F.col("_asked"), "full").select(
             F.coalesce("_own", "_asked").alias("_doc"), "spans", "asked")
         texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-        (texts.join(marks, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "spans", "asked")
-         .mapInArrow(_cutter(parcels.arrow_schema(CUT_SCHEMA)), CUT_SCHEMA).write.parquet(f"{folder}/cut-{attempt}"))
-        cut = spark.read.parquet(f"{folder}/cut-{attempt}")
+        marked = texts.join(marks, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "spans", "asked")
+        cut = parcels.store(marked.mapInArrow(_cutter(parcels.arrow_schema(CUT_SCHEMA)), CUT_SCHEMA), f"{folder}/cut-{attempt}")
         claimed = cut.select("doc_id", F.explode("claimed").alias("c")).select("doc_id", "c.*")
         held = cut.select(F.explode("held").alias("h")).select("h.*").withColumnRenamed("digest", "found")
         wrong = claimed.join(held, ["source", "source_first", "edges"]).where("digest != found")
         if wrong.isEmpty():
             return cut.select("doc_id", "text", "n_words", "n_removed")
         # Two different runs of words had one hash: their span is no repeat.
-        spans.join(wrong, ["doc_id", "source", "source_first", "edges"], "left_anti").write.parquet(f"{folder}/spans-{attempt + 1}")
         attempt += 1
+        spans = parcels.store(spans.join(wrong, ["doc_id", "source", "source_first", "edges"], "left_anti"), f"{folder}/spans-{attempt}")

@@ -211,13 +211,13 @@ def remove_repeated_strings(spark: SparkSession, documents: DataFrame) -> DataFr
     """
     folder = fresh_work_dir(spark, "repeated-strings")
     buckets = parcels.bucket_count(spark, documents)
-    parcels.exchange(suffix_parcels(documents, buckets), buckets, _SUFFIX, _scan_suffixes, MARK_SCHEMA).write.parquet(f"{folder}/suffixes")
-    marks = spark.read.parquet(f"{folder}/suffixes")
+    marks = parcels.store(parcels.exchange(
+        suffix_parcels(documents, buckets), buckets, _SUFFIX, _scan_suffixes, MARK_SCHEMA), f"{folder}/suffixes")
     partly = marks.where("partly").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("first", "strings")).alias("spans"))
     texts = parcels.identified(documents)
     strings = string_parcels(texts.join(partly, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "spans"), buckets)
-    parcels.exchange(strings, buckets, _STRING, _scan_strings, MARK_SCHEMA).write.parquet(f"{folder}/strings")
-    repeated = marks.where("not partly").union(spark.read.parquet(f"{folder}/strings"))
+    single = parcels.store(parcels.exchange(strings, buckets, _STRING, _scan_strings, MARK_SCHEMA), f"{folder}/strings")
+    repeated = marks.where("not partly").union(single)
     repeated = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("first", "strings")).alias("marks"))
     whole = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     return (whole.join(repeated, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "marks")
