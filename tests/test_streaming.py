@@ -64,3 +64,29 @@ def test_stage_replay_writes_nothing_twice(spark, odd):
     S.write_version(df, folder, 0)
     S.write_version(spark.range(9), folder, 0)
     assert S.read_all_versions(spark, folder, "id long").count() == 5
+
+
+def test_files_with_lower_offsets_lose_no_message(spark):
+    """Offsets 10 to 19 arrive before 0 to 9, then all come again; a repeated batch changes nothing."""
+    from viewtally.streaming import stages as ST
+    from viewtally.streaming import state as S
+
+    out = fresh_work_dir(spark, "order")
+    message = [F.lit("1").alias("msg_key"), F.lit("{}").alias("value"), F.current_timestamp().alias("record_ts"),
+               F.lit(0).alias("part_id"), F.col("id").alias("seq")]
+    stage = ST.DedupStage(out)
+    for batch_id, (low, high) in enumerate([(10, 20), (0, 10), (0, 20)]):
+        for _ in range(2):
+            stage(spark.range(low, high).select(*message), batch_id)
+    found = S.read_all_versions(spark, f"{out}/messages", ST.ENVELOPE_DDL)
+    assert sorted(r["seq"] for r in found.collect()) == list(range(20))
+
+
+def test_unusable_campaign_messages_are_quarantined(spark, odd):
+    from viewtally import inputs
+    from viewtally.operators.campaigns import campaign_message_rejects
+    from viewtally.streaming import state as S
+
+    paths = jobs._app_run(spark, odd, "campaign_rejects", "enrich")
+    stored = spark.read.parquet(S.previous_version(spark, f"{paths.out}/campaign_rejects", 1 << 40))
+    same(stored, campaign_message_rejects(inputs.campaign_messages(spark, odd)))

@@ -1,9 +1,9 @@
 """The stored report: latest revision of every report row, partitioned by network and date.
 
 Revisions arrive in batches.  A batch is merged as upserts keyed by
-``(msg_key, window_start)``: a revision replaces the stored row unless the
-stored row came from a later view (higher ``(seq, part_id)``), so merging a
-batch twice, or batches out of order, leaves the same table.
+``(msg_key, window_start)``: every view adds one to its row's count, so a
+revision replaces the stored row unless that one counts more views.  Merging
+a batch twice, or batches out of order, leaves the same table.
 
 Only the partitions a batch touches are rewritten: those its rows land in
 and those its keys occupied before (a row whose network changes leaves its
@@ -30,13 +30,13 @@ STORE_COLUMNS = REPORT_COLUMNS + ["rev_seq", "rev_part", "report_date"]
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
-    """One row per key: its revision with the highest ``(seq, part_id)``."""
+    """One row per key: its revision that counts the most views."""
     row = F.struct(
         F.col("seq").alias("rev_seq"),
         F.col("part_id").alias("rev_part"),
         *[F.col(c) for c in REPORT_COLUMNS if c not in KEY],
     )
-    last = revisions.groupBy(*KEY).agg(F.max_by(row, F.struct("seq", "part_id")).alias("_r"))
+    last = revisions.groupBy(*KEY).agg(F.max_by(row, F.struct("view_count", "seq", "part_id")).alias("_r"))
     return last.select(*KEY, "_r.*").withColumn("report_date", F.to_date("minute_ts")).select(*STORE_COLUMNS)
 
 
@@ -60,7 +60,7 @@ def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> Non
     incoming = incoming.checkpoint()
     dates = [r["report_date"] for r in incoming.select("report_date").distinct().collect()]
     stored = read_store(spark, path).filter(F.col("report_date").isin(dates))
-    order = F.struct("rev_seq", "rev_part")
+    order = F.struct("view_count", "rev_seq", "rev_part")
     candidates = incoming.unionByName(stored.join(incoming.select(*KEY), KEY, "left_semi"))
     winners = candidates.groupBy(*KEY).agg(
         F.max_by(F.struct(*STORE_COLUMNS), order).alias("_w")

@@ -1,7 +1,7 @@
 """The three stages of the application as restartable Structured Streaming queries.
 
-* **Enrich** reads the view topic, drops messages at or below the consumed
-  offsets, quarantines undecodable ones with a reason, joins the rest to
+* **Enrich** reads the view topic, drops messages it has processed
+  before, quarantines undecodable ones with a reason, joins the rest to
   the campaign of their key as it stood at their record time (the campaign
   topic is re-read every batch, so new campaigns are seen) and publishes
   enriched messages, keeping key, record time and offset.
@@ -47,7 +47,7 @@ LATE_DDL = (
     "clock_ts timestamp"
 )
 NETWORK_MINUTE_DDL = "network_id int, window_start timestamp, views bigint, total_duration_s bigint"
-CLOCK_DDL = "part_id int, max_seq bigint, clock_ts timestamp"
+CLOCK_DDL = "part_id int, clock_ts timestamp"
 ROW_DDL = (
     "msg_key string, window_start timestamp, part_id int, view_count bigint, "
     "total_s bigint, first_start timestamp"
@@ -102,19 +102,19 @@ class EnrichStage:
     def __init__(self, campaign_topic: str, out: str):
         self.campaign_topic = campaign_topic
         self.out = out
-        self.offsets = S.StateVersions(f"{out}/offsets")
+        self.campaign_rejects = S.StateVersions(f"{out}/campaign_rejects")
+        self.processed = f"{out}/processed"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        consumed = self.offsets.read_previous(spark, batch_id, S.OFFSETS)
-        fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), consumed)
+        fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), self.processed, batch_id)
         classified = classify_views(fresh)
         S.write_version(rejected_messages(classified), f"{self.out}/rejects", batch_id)
-        campaigns = spark.read.schema(ENVELOPE_DDL).parquet(self.campaign_topic)
+        campaigns = batch.sparkSession.read.schema(ENVELOPE_DDL).parquet(self.campaign_topic)
+        self.campaign_rejects.write(C.campaign_message_rejects(campaigns), batch_id)
         timeline = C.campaign_timeline(campaigns)
         enriched = enrich_views_as_of(accepted_views(classified), timeline)
         S.write_version(enriched_messages(enriched), f"{self.out}/enriched", batch_id)
-        self.offsets.write(S.advance(consumed, fresh), batch_id)
+        S.mark_processed(fresh, self.processed, batch_id)
 
 
 class AggregateStage:
@@ -137,8 +137,7 @@ class AggregateStage:
         clocks = self.clocks.read_previous(spark, batch_id, CLOCK_DDL)
         rows = self.rows.read_previous(spark, batch_id, ROW_DDL)
 
-        views = decode_enriched_messages(batch)
-        fresh = S.new_messages(views, clocks.select("part_id", "max_seq")).checkpoint()
+        fresh = decode_enriched_messages(batch).checkpoint()  # written once by the enrichment stage
         plan = BlockPlan.from_offsets(fresh, ["part_id"], "seq")
         measured = with_duration(with_window(fresh, self.size))
 
@@ -195,13 +194,9 @@ class AggregateStage:
         S.write_version(increments, f"{self.out}/network_minutes", batch_id)
 
         new_clocks = (
-            clocks.unionByName(
-                fresh.groupBy("part_id").agg(
-                    F.max("seq").alias("max_seq"), F.max("record_ts").alias("clock_ts")
-                )
-            )
+            clocks.unionByName(fresh.groupBy("part_id").agg(F.max("record_ts").alias("clock_ts")))
             .groupBy("part_id")
-            .agg(F.max("max_seq").alias("max_seq"), F.max("clock_ts").alias("clock_ts"))
+            .agg(F.max("clock_ts").alias("clock_ts"))
         )
         latest = running.groupBy("msg_key", "window_start").agg(
             F.max_by(F.struct("part_id", "view_count", "total_s", "first_start"), F.struct("seq", "part_id")).alias("_r")
@@ -223,14 +218,9 @@ class PersistStage:
     def __init__(self, out: str, store: str):
         self.out = out
         self.store = store
-        self.offsets = S.StateVersions(f"{out}/persist_offsets")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        consumed = self.offsets.read_previous(spark, batch_id, S.OFFSETS)
-        fresh = S.new_messages(batch, consumed)
-        RS.merge_revisions(spark, self.store, fresh)
-        self.offsets.write(S.advance(consumed, fresh), batch_id)
+        RS.merge_revisions(batch.sparkSession, self.store, batch)
 
 
 class DedupStage:
@@ -246,12 +236,10 @@ class DedupStage:
     def __init__(self, out: str, landing: bool = False):
         self.out = out
         self.landing = landing
-        self.offsets = S.StateVersions(f"{out}/offsets")
+        self.processed = f"{out}/processed"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        consumed = self.offsets.read_previous(spark, batch_id, S.OFFSETS)
-        fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), consumed)
+        fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), self.processed, batch_id)
         if self.landing:
             landed = (
                 fresh.withColumn("land_date", F.to_date("record_ts"))
@@ -266,7 +254,7 @@ class DedupStage:
             )
         else:
             S.write_version(fresh, f"{self.out}/messages", batch_id)
-        self.offsets.write(S.advance(consumed, fresh), batch_id)
+        S.mark_processed(fresh, self.processed, batch_id)
 
 
 class RejectAlertStage:
@@ -274,19 +262,17 @@ class RejectAlertStage:
 
     def __init__(self, out: str):
         self.out = out
-        self.offsets = S.StateVersions(f"{out}/offsets")
+        self.processed = f"{out}/processed"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        consumed = self.offsets.read_previous(spark, batch_id, S.OFFSETS)
-        fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), consumed)
+        fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), self.processed, batch_id)
         rejects = rejected_messages(classify_views(fresh))
         S.write_version(rejects, f"{self.out}/quarantine", batch_id)
         counts = rejects.groupBy(minute_of(F.col("record_ts")).alias("minute_ts"), "reason").agg(
             F.count(F.lit(1)).alias("rejects")
         )
         S.write_version(counts, f"{self.out}/alerts", batch_id)
-        self.offsets.write(S.advance(consumed, fresh), batch_id)
+        S.mark_processed(fresh, self.processed, batch_id)
 
 
 def run_batches(stream: DataFrame, body, checkpoint: str, once: bool = True,

@@ -8,10 +8,10 @@ failure reads the same state and writes the same result: the stage is
 idempotent per batch, which together with Spark's checkpointed source
 offsets gives exactly-once results.
 
-Messages are deduplicated by their topic offsets, as a consumer tracks
-them: per partition the highest offset already consumed.  A message at or
-below it (a redelivered copy, or a replayed upstream batch) is dropped.
-This state has one row per topic partition, however long the stream runs.
+Messages are deduplicated by the offsets that earlier batches processed,
+which are written per batch.  Files of a topic may arrive in any order: a low
+offset is a copy only if it was processed before.  Of that log a batch reads
+the range of offsets it holds itself, which is mostly nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OFFSETS = "part_id int, max_seq bigint"
+PROCESSED = "part_id int, seq bigint, batch_id bigint"
 
 _BATCH_DIR = re.compile(r"batch-(\d+)$")
 
@@ -112,27 +112,24 @@ class StateVersions:
 
 def read_all_versions(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Union of every committed batch folder (for per-batch output tables)."""
-    fs, root = _fs(spark, folder)
-    if not fs.exists(root):
+    fs, pattern = _fs(spark, f"{folder}/batch-*")
+    if not fs.globStatus(pattern):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{folder}/batch-*")
 
 
-def new_messages(batch: DataFrame, consumed: DataFrame) -> DataFrame:
-    """Messages of ``batch`` beyond the consumed offsets, each offset once."""
-    marks = F.broadcast(consumed.select("part_id", "max_seq"))
-    fresh = batch.join(marks, "part_id", "left").filter(
-        F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq"))
-    )
-    return fresh.drop("max_seq").dropDuplicates(["part_id", "seq"])
-
-
-def advance(consumed: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Consumed offsets after ``fresh`` has been processed."""
-    latest = fresh.groupBy("part_id").agg(F.max("seq").alias("max_seq"))
-    return (
-        consumed.select("part_id", "max_seq")
-        .unionByName(latest)
-        .groupBy("part_id")
-        .agg(F.max("max_seq").alias("max_seq"))
-    )
+def new_messages(batch: DataFrame, log: str, batch_id: int) -> DataFrame:
+    """Messages of ``batch`` that no earlier batch processed, each offset once."""
+    once = batch.dropDuplicates(["part_id", "seq"])
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return once
+    processed = read_all_versions(batch.sparkSession, log, PROCESSED).filter(
+        (F.col("batch_id") < batch_id) & F.col("seq").between(low, high))
+    return once.join(processed, ["part_id", "seq"], "left_anti")
+
+
+def mark_processed(fresh: DataFrame, log: str, batch_id: int) -> None:
+    """Log the offsets of a batch whose results are written."""
+    offsets = fresh.select("part_id", "seq", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    write_version(offsets, log, batch_id)
