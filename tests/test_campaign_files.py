@@ -46,6 +46,18 @@ def test_kept_records(spark):
     }
 
 
+def test_empty_first_fields_and_long_names(spark):
+    """The first field may be empty, and a name may be of any length."""
+    name = "x, " * 70_000 + "x"
+    made_up = [(1, "campaign_name,campaign_id,network_id"), (2, ",10,3"), (3, f'"{name}",11,3'), (4, '"",12,3')]
+    lines = spark.createDataFrame([("n.csv", *line) for line in made_up], "file_name string, line_no int, line string")
+    kept = {r["campaign_id"]: r["campaign_name"] for r in CF.campaign_records(CF.classify_records(lines)).collect()}
+    assert kept == {10: "", 11: name, 12: ""}
+    made_up = [("i.csv", 1, "campaign_id,network_id,campaign_name"), ("i.csv", 2, ",3,No id")]
+    rejects = CF.campaign_record_rejects(CF.classify_records(spark.createDataFrame(made_up, lines.schema))).collect()
+    assert [r["reason"] for r in rejects] == ["bad_number"]
+
+
 def test_rejects_with_reasons(spark):
     rejects = {(r["file_name"], r["line_no"]): r["reason"]
                for r in CF.campaign_record_rejects(classified(spark)).collect()}

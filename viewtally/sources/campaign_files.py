@@ -26,9 +26,10 @@ from viewtally.operators.scan import BlockPlan, running_totals
 from viewtally.operators.sizing import checked_broadcast
 from viewtally.sources.topics import CAMPAIGN_FILES, read_table
 
-# One CSV field after the start of the line or a comma: a quoted field with
-# doubled quotes inside, or anything up to the next comma.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a comma: a quoted field with doubled quotes inside, or
+# anything up to the next comma.  Quoted text is matched without going back,
+# so its length does not matter.
+CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 
 # Characters a CSV reader trims from both ends of a value (control
 # characters and the space).
@@ -39,7 +40,7 @@ REQUIRED = ("campaign_id", "network_id", "campaign_name")
 
 def csv_fields(line: Column) -> Column:
     """Array of the raw (still quoted, untrimmed) fields of a CSV line."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
 
 
 def csv_value(raw: Column) -> Column:
