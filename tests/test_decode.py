@@ -1,10 +1,12 @@
 """View and campaign decoding agree with an independent DuckDB statement."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck_connection, run_duck
 from viewtally import jobs
 from viewtally.operators import decode_sql
+from viewtally.operators.decode import classify_views
 
 
 @pytest.mark.parametrize("tables", ["odd", "sf001"])
@@ -28,3 +30,29 @@ def test_accepted_and_rejected_cover_distinct_messages(spark, odd):
     ok = jobs.view_log_decode(spark, odd).count()
     bad = jobs.view_message_rejects(spark, odd).count()
     assert ok + bad == msgs.count()
+
+
+VIEW = '{"viewId":"v","startTimestamp":[2024,3,3,21,15],"endTimestamp":"2024-03-03T21:16","campaignId":1}'
+
+
+@pytest.mark.parametrize("value,reason", [
+    (VIEW, None),
+    (f" {VIEW}\n", None),
+    (VIEW.replace('"v"', '"[v]"'), None),
+    (VIEW.replace('"campaignId"', '"placement":{"viewId":{"a":1}},"campaignId"'), None),
+    (VIEW.replace("[2024,3,3,21,15]", "[3000000000,1,1,0,0]"), "malformed"),
+    (VIEW.replace("[2024,3,3,21,15]", "[2024,3,3,21,15,9999999999]"), "malformed"),
+    (VIEW.replace("[2024,3,3,21,15]", '"[2024,3,3,21,15]"'), "malformed"),
+    (VIEW.replace('"v"', '{"id":"v"}'), "malformed"),
+    (f"{VIEW} x", "malformed"),
+    (VIEW + VIEW, "malformed"),
+    (f"{VIEW},{VIEW}", "malformed"),
+    (f"{VIEW}]", "malformed"),
+    (f"[{VIEW}]", "malformed"),
+    (VIEW[:-1], "malformed"),
+    ("", "malformed"),
+    (VIEW.replace('"v"', "null"), "null_field"),
+])
+def test_made_up_messages_get_their_reason(spark, value, reason):
+    row = spark.createDataFrame([("1", value)], "msg_key string, value string").withColumn("record_ts", F.current_timestamp())
+    assert classify_views(row).first()["reason"] == reason

@@ -22,11 +22,9 @@ def test_graced_report_has_no_python(spark, sf0001):
 
 
 def test_hour_range_reaches_the_topic_scan(spark, sf0001):
-    import datetime as dt
-
     from viewtally.inputs import enriched_views
     from viewtally.plans.backfill import hour_range
 
-    df = enriched_views(spark, sf0001, where=hour_range(dt.datetime(2024, 3, 3, 22)))
+    df = enriched_views(spark, sf0001, where=hour_range(1709503200))
     plan = plan_text(df)
     assert "GreaterThanOrEqual(record_ts" in plan and "LessThan(record_ts" in plan

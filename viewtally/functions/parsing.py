@@ -19,8 +19,3 @@ def int64_or_null(text: Column) -> Column:
     """The 64-bit integer written in ``text``, or null when it is not one."""
     t = F.trim(text)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint"))
-
-
-def decimal_text(n: Column) -> Column:
-    """Plain decimal text of an integer: no plus sign, no leading zeros."""
-    return n.cast("string")

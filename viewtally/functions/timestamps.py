@@ -32,9 +32,9 @@ def parse_local_datetime(text: Column) -> Column:
     n = F.size(parts)
 
     def num(i):
-        return F.get(parts, i).cast("long")
+        return F.get(parts, i).try_cast("int")
 
-    sec = F.when(n > 5, num(5)).otherwise(F.lit(0))
+    sec = F.when(n > 5, num(5).cast("long")).otherwise(F.lit(0))
     last = F.get(parts, 6)
     micros = (
         F.when(n < 7, F.lit(0))
@@ -50,25 +50,12 @@ def parse_local_datetime(text: Column) -> Column:
     )
     seconds = (sec * 1_000_000 + micros).cast("decimal(16,0)") / F.lit(1_000_000).cast("decimal(7,0)")
     ts = F.try_make_timestamp(
-        num(0).cast("int"),
-        num(1).cast("int"),
-        num(2).cast("int"),
-        num(3).cast("int"),
-        num(4).cast("int"),
+        num(0),
+        num(1),
+        num(2),
+        num(3),
+        num(4),
         seconds.cast("decimal(16,6)"),
         F.lit("UTC"),
     )
     return F.when(ok, ts)
-
-
-def datetime_array_json(ts: Column) -> Column:
-    """JSON array text ``[y,M,d,H,m,s,nanos]`` of a timestamp, exact to the microsecond."""
-    nanos = F.pmod(F.unix_micros(ts), F.lit(1_000_000)) * 1000
-    parts = [F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts), nanos]
-    return F.concat(F.lit("["), F.concat_ws(",", *[p.cast("string") for p in parts]), F.lit("]"))
-
-
-def minute_array_json(ts: Column) -> Column:
-    """JSON array text ``[y,M,d,H,m]`` of a timestamp cut to the minute."""
-    parts = [F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts)]
-    return F.concat(F.lit("["), F.concat_ws(",", *[p.cast("string") for p in parts]), F.lit("]"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewtally.config import checkpoint_root, prepare_session
 from viewtally.operators import campaigns as C
-from viewtally.operators.decode import accepted_views, classify_views, rejected_messages
+from viewtally.operators.decode import accepted_views, classify_views, counted, rejected_messages
 from viewtally.operators.enrich import enrich_views, enrich_views_as_of
 from viewtally.operators.report import mark_late
 from viewtally.operators.scan import BlockPlan
@@ -36,13 +36,15 @@ def campaign_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, tables_dir, CAMPAIGN_TOPIC)
 
 
-def decoded_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def decoded_views(spark: SparkSession, tables_dir: str, counts: str | None = None) -> DataFrame:
     """Accepted views, one row per distinct message.
 
     Decoding is deterministic, so copies decode alike; collapsing them after
     decoding shuffles only the narrow typed columns, not the raw payloads.
+    ``counts`` names an observation of the delivered and the skipped messages.
     """
-    views = accepted_views(classify_views(view_messages(spark, tables_dir)))
+    classified = classify_views(view_messages(spark, tables_dir))
+    views = accepted_views(counted(classified, counts) if counts else classified)
     return distinct_messages(views).select(*VIEW_COLUMNS)
 
 

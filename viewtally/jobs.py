@@ -29,8 +29,8 @@ def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def view_log_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed view rows of every accepted view message."""
-    return P.decoded_views(spark, tables_dir)
+    """Typed view rows of every accepted view message; skipped ones are counted by reason."""
+    return P.decoded_views(spark, tables_dir, counts="view_messages")
 
 
 def view_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

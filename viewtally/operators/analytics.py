@@ -194,7 +194,7 @@ def approx_duration_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-def approx_distinct_views(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_views(enriched: DataFrame, rsd: float = 0.005) -> DataFrame:
     df = enriched.withColumn("hour_start", hour_of(F.col("record_ts")))
     return df.groupBy("network_id", "hour_start").agg(
         F.count(F.lit(1)).alias("views"),

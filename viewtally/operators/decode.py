@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.parsing import int32_or_null, int64_or_null
 from viewtally.functions.timestamps import parse_local_datetime
-from viewtally.schemas import VIEW_COLUMNS
 
 # Payload fields are captured as text so that quoted numbers and both
 # timestamp forms survive parsing; single quotes and non-standard numbers are
 # refused, as a strict JSON reader would.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -29,16 +27,41 @@ JSON_OPTIONS = {
 
 VIEW_PAYLOAD = (
     "viewId string, startTimestamp string, endTimestamp string, "
-    "bannerId string, campaignId string, _corrupt string"
+    "bannerId string, campaignId string"
 )
 
-CAMPAIGN_PAYLOAD = "networkId string, campaignId string, campaignName string, _corrupt string"
+CAMPAIGN_PAYLOAD = "networkId string, campaignId string, campaignName string"
 
 REJECT_COLUMNS = ["part_id", "seq", "msg_key", "value", "record_ts", "reason"]
 
 
 def _parsed(value: Column, schema: str) -> Column:
-    return F.from_json(value, schema, JSON_OPTIONS)
+    """The fields of a JSON object; null for any other text.
+
+    The parser stops at the end of a value, so the text is read as the first
+    of two items: whatever follows the object then breaks the list.
+    """
+    items = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), f"array<struct<{schema}>>", JSON_OPTIONS)
+    return F.when(F.size(items) == 2, F.get(items, F.lit(0)))
+
+
+def _wrong_kind() -> Column:
+    """Whether ``viewId`` is an object or array, or a timestamp an array inside quotes.
+
+    Parsed fields are text whatever they were, so the few messages that look
+    like this are read again with their types.
+    """
+    suspicious = F.col("value").rlike(r'"viewId"\s*:\s*[\[{]|"(start|end)Timestamp"\s*:\s*"\s*\[')
+
+    def kind(name):
+        field = F.try_variant_get(F.try_parse_json("value"), f"$.{name}", "variant")
+        return F.coalesce(F.schema_of_variant(field), F.lit(""))
+
+    quoted_array = (
+        ((kind("startTimestamp") == "STRING") & F.coalesce(F.ltrim("_start_txt").startswith("["), F.lit(False)))
+        | ((kind("endTimestamp") == "STRING") & F.coalesce(F.ltrim("_end_txt").startswith("["), F.lit(False)))
+    )
+    return F.when(suspicious, kind("viewId").rlike("^(OBJECT|ARRAY)") | quoted_array).otherwise(F.lit(False))
 
 
 def _view_fields(messages: DataFrame) -> DataFrame:
@@ -65,7 +88,7 @@ def _view_fields(messages: DataFrame) -> DataFrame:
 def _view_reason() -> Column:
     malformed = (
         F.col("_j").isNull()
-        | F.col("_j._corrupt").isNotNull()
+        | _wrong_kind()
         | (F.col("_start_txt").isNotNull() & F.col("_start_ts").isNull())
         | (F.col("_end_txt").isNotNull() & F.col("_end_ts").isNull())
         | (F.col("_banner_txt").isNotNull() & F.col("_banner_id").isNull())
@@ -101,6 +124,13 @@ def classify_views(messages: DataFrame) -> DataFrame:
     return parse_barrier(_view_fields(messages).withColumn("reason", _view_reason()))
 
 
+def counted(classified: DataFrame, name: str) -> DataFrame:
+    """Count messages and rejects by reason as they pass; query listeners find the counts under ``name``."""
+    reasons = ("null_key", "null_value", "malformed", "null_field")
+    return classified.observe(name, F.count(F.lit(1)).alias("messages"),
+                              *(F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in reasons))
+
+
 def accepted_views(classified: DataFrame) -> DataFrame:
     """Typed view rows of the accepted messages."""
     return classified.filter(F.col("reason").isNull()).select(
@@ -121,10 +151,6 @@ def rejected_messages(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def decode_views(messages: DataFrame) -> DataFrame:
-    return accepted_views(classify_views(messages)).select(*VIEW_COLUMNS)
-
-
 def classify_campaign_messages(messages: DataFrame) -> DataFrame:
     """Decode campaign messages.
 
@@ -140,7 +166,6 @@ def classify_campaign_messages(messages: DataFrame) -> DataFrame:
     )
     valid = (
         F.col("_j").isNotNull()
-        & F.col("_j._corrupt").isNull()
         & F.col("network_id").isNotNull()
         & (F.col("_j.campaignId").isNull() | F.col("campaign_id").isNotNull())
     )

@@ -11,7 +11,6 @@ reads only its hour.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,21 +21,23 @@ from viewtally.operators.report import views_report
 from viewtally.schemas import REPORT_COLUMNS
 
 
-def hours_present(messages: DataFrame) -> list[dt.datetime]:
-    """The UTC hours holding messages, in order (one small aggregate over record times)."""
-    rows = messages.select(hour_of(F.col("record_ts")).alias("h")).distinct().orderBy("h").collect()
+def hours_present(messages: DataFrame) -> list[int]:
+    """Start of each UTC hour holding messages, in epoch seconds and in order.
+
+    Numbers mean the same whatever the driver's own time zone is.
+    """
+    rows = messages.select(F.unix_seconds(hour_of(F.col("record_ts"))).alias("h")).distinct().orderBy("h").collect()
     return [r["h"] for r in rows]
 
 
-def hour_range(hour: dt.datetime):
-    """Condition selecting record times within one hour."""
-    start = F.lit(hour).cast("timestamp")
-    end = F.lit(hour + dt.timedelta(hours=1)).cast("timestamp")
+def hour_range(hour: int) -> Column:
+    """Condition selecting record times within the hour that starts at ``hour``, in epoch seconds."""
+    start, end = F.timestamp_seconds(F.lit(hour)), F.timestamp_seconds(F.lit(hour + 3600))
     return (F.col("record_ts") >= start) & (F.col("record_ts") < end)
 
 
 def run_report_hour(spark: SparkSession, enriched_for: Callable[[Column], DataFrame], store: str,
-                    hour: dt.datetime, size_seconds: int = 60) -> None:
+                    hour: int, size_seconds: int = 60) -> None:
     """Rebuild and store the report rows of the windows of one hour.
 
     ``enriched_for(condition)`` gives the enriched views of the messages
