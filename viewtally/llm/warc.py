@@ -37,11 +37,15 @@ ENTRY = ("url_key string, captured_at string, page_id long, payload_bytes long,
 
 
 def base32_sha1(payload: Column) -> Column:
-    """SHA-1 as 32 upper-case base32 characters: five hexadecimal digits make four of them."""
-    digits = F.sha1(payload)
-    number = lambda i: F.conv(F.substring(digits, F.floor(i / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("int")
-    symbol = lambda i: F.substring(F.lit(BASE32), F.floor(number(i) / F.pow(F.lit(32), 3 - i % 4)).cast("int") % 32 + 1, F.lit(1))
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), symbol), "")
+    """SHA-1 as 32 upper-case base32 characters: five hexadecimal digits make four of them.
+
+    The digest is bound as an array's element, so that it is computed once.
+    """
+    def encoded(digits: Column) -> Column:
+        groups = [F.lpad(F.conv(F.substring(digits, 5 * k + 1, 5), 16, 32), 4, "0") for k in range(8)]
+        return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
+
+    return F.get(F.transform(F.array(F.sha1(payload)), encoded), F.lit(0))
 
 
 def with_references(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
