@@ -77,6 +77,25 @@ def test_strings_equal_brute_force(spark, documents, many_slices):
         assert sum(s["end"] - s["start"] for s in row["spans"]) == count - len(kept)
 
 
+def test_strings_of_a_very_long_text(spark):
+    """A copy that begins elsewhere goes whole, though both texts are hashed in several segments."""
+    rng = random.Random(5)
+    text = "".join(rng.choices("abcdefgh", k=2 * suffix_levels.HASHED_BYTES + 77))
+    rows = [(1, text), (2, "#" * 30 + text[1000:] + "#")]
+    found = suffix_levels.remove_repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = {row["doc_id"]: (bytes(row["text"]), len(row["spans"])) for row in found.collect()}
+    assert kept == {1: (text.encode(), 0), 2: (b"#" * 31, 1)}
+
+
+@pytest.mark.parametrize("segment", [7, 64, 1000])
+def test_every_window_is_in_one_piece(monkeypatch, segment):
+    monkeypatch.setattr(suffix_levels, "HASHED_BYTES", segment)
+    texts = [random.Random(n).randbytes(n) for n in (0, 49, 50, 51, 113, 400, 1500)]
+    ids, found = suffix_levels._hashed([9, 8, 7, 6, 5, 4, 3], texts)
+    places = sorted((int(ids[t]), int(f) + k) for t, f, c in zip(found.text, found.first, found.count) for k in range(c))
+    assert places == sorted((doc, at) for doc, text in zip([9, 8, 7, 6, 5, 4, 3], texts) for at in range(len(text) - 49))
+
+
 def test_empty_tables(spark, documents):
     nothing = documents.limit(0)
     assert repeated_passages.remove_repeated_passages(spark, nothing).isEmpty()

@@ -29,6 +29,8 @@ MATCH_BYTES = 50
 ANCHOR_BYTES = 18
 #: Batches that the documents of one task are indexed in.
 BATCHES = 16
+#: Bytes that are hashed at a time; their arrays take about a hundred times as much memory.
+HASHED_BYTES = 1 << 18
 
 #: A scattered odd value for each byte.
 _UNITS = windows.mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
@@ -39,14 +41,27 @@ MARK_SCHEMA = "doc_id long, first long, strings long, partly boolean"
 _MARK = ["doc_id", "first", "strings", "partly"]
 
 
-def _hashed(ids: list[int], texts: list[bytes]):
-    """Ids in order, sizes, and pieces with their places within the texts."""
+def _hashed(ids: list[int], texts: list[bytes]) -> tuple[np.ndarray, windows.Pieces]:
+    """Ids in order, and the pieces of their texts with places within each text.
+
+    Texts are hashed some bytes at a time, long ones in overlapping segments:
+    a piece that ends with its segment is merely compared in part later.
+    """
     order = np.argsort(ids, kind="stable")
-    ids = np.array(ids, np.int64)[order]
     sizes = np.array([len(texts[k]) for k in order], np.int64)
-    units = _UNITS[np.frombuffer(b"".join([texts[k] for k in order]), np.uint8)]
-    found, strings = windows.pieces(units, sizes, MATCH_BYTES, ANCHOR_BYTES)
-    return ids, np.cumsum(sizes) - sizes, found, strings
+    segments = np.maximum(1, -((MATCH_BYTES - 1 - sizes) // HASHED_BYTES))
+    text = np.repeat(np.arange(len(sizes)), segments)
+    offset = (np.arange(len(text)) - np.repeat(np.cumsum(segments) - segments, segments)) * HASHED_BYTES
+    length = np.minimum(sizes[text] - offset, HASHED_BYTES + MATCH_BYTES - 1)
+    start = np.cumsum(length) - length
+    groups = np.flatnonzero(np.diff(start // HASHED_BYTES, prepend=-1))
+    found = []
+    for low, high in zip(groups, np.r_[groups[1:], len(text)]):
+        joined = b"".join([texts[order[t]][o:o + n] for t, o, n in zip(text[low:high], offset[low:high], length[low:high])])
+        part, _ = windows.pieces(_UNITS[np.frombuffer(joined, np.uint8)], length[low:high], MATCH_BYTES, ANCHOR_BYTES)
+        at = low + part.text.astype(np.int64)
+        found.append(part._replace(text=text[at], first=part.first + start[low] - start[at] + offset[at]))
+    return np.array(ids, np.int64)[order], windows.Pieces(*map(np.concatenate, zip(*found)))
 
 
 def suffix_parcels(documents: DataFrame, buckets: int) -> DataFrame:
@@ -58,8 +73,8 @@ def suffix_parcels(documents: DataFrame, buckets: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slice_ids, texts in parcels.text_slices(batches):
-            ids, starts, found, _ = _hashed(slice_ids, texts)
-            doc, first = ids[found.text], found.first - starts[found.text]
+            ids, found = _hashed(slice_ids, texts)
+            doc, first = ids[found.text], found.first
             _, earliest, same = np.unique(found.content, return_index=True, return_inverse=True)
             known = doc[earliest[same]] < doc
             runs = np.stack([doc, first, found.count], axis=1)[known]
@@ -105,6 +120,8 @@ class Levels:
         for _, level, _ in self.levels:
             found, at = _among(self.content[array], self.content[level])
             array = self.settle(array, np.where(found, self.doc[level[at]], self.doc[array]))
+        if not len(array):
+            return
         # Within the batch an anchor with several contents is one to compare in part.
         by_anchor = array[np.lexsort((self.content[array], self.anchor[array]))]
         anchors, contents = self.anchor[by_anchor], self.content[by_anchor]
