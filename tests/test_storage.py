@@ -112,3 +112,54 @@ def test_kafka_header_round_trip(spark, odd):
     back = headers_envelope(kafka_records(env).withColumn("key", F.col("key").cast("binary"))
                             .withColumn("value", F.col("value").cast("binary")))
     same(back, env, ["msg_key", "value", "record_ts", "part_id", "seq"])
+
+
+REVISION = ("part_id int, seq long, msg_key string, window_start timestamp, campaign_id int, network_id int, "
+            "minute_ts timestamp, avg_duration double, view_count long")
+MINUTE = dt.datetime(2024, 3, 3, 21, 5)
+
+
+def revision(spark, *rows):
+    """Revisions from (offset, key, network, views)."""
+    return spark.createDataFrame([(0, seq, key, MINUTE, 7, network, MINUTE, 1.5, views) for seq, key, network, views in rows],
+                                 REVISION)
+
+
+def test_minute_folders_follow_each_batch(spark):
+    """Key a moves from network 1 to 2: its old folder is emptied, also if the batch comes twice."""
+    from viewtally.config import fresh_work_dir
+    from viewtally.sources.minute_files import read_minute_files
+    from viewtally.streaming.stages import PersistStage
+
+    out = fresh_work_dir(spark, "persist")
+    stage = PersistStage(out, f"{out}/report", f"{out}/minutes")
+    found = lambda: sorted((r["dir_network_id"], r["networkId"], r["viewCount"])
+                           for r in read_minute_files(spark, f"{out}/minutes").collect())
+    stage(revision(spark, (1, "a", 1, 1), (2, "b", 3, 1)), 0)
+    assert found() == [(1, 1, 1), (3, 3, 1)]
+    for _ in range(2):
+        stage(revision(spark, (3, "a", 2, 2)), 1)
+        assert found() == [(2, 2, 2), (3, 3, 1)]
+
+
+def test_interrupted_merge_is_completed(spark, monkeypatch):
+    """The partition is removed and the new one never written; the next merge restores every row."""
+    import shutil
+
+    from viewtally.config import fresh_work_dir
+    from viewtally.sources import report_store as RS
+
+    store = fresh_work_dir(spark, "interrupted")
+    RS.merge_revisions(spark, store, revision(spark, (1, "a", 1, 1), (2, "b", 1, 1)))
+
+    def interrupted(spark, path, merged):
+        shutil.rmtree(f"{path.removeprefix('file:')}/network_id=1")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(RS, "_write_partitions", interrupted)
+        with pytest.raises(KeyboardInterrupt):
+            RS.merge_revisions(spark, store, revision(spark, (3, "a", 1, 2)))
+    RS.merge_revisions(spark, store, revision(spark, (4, "c", 2, 1)))
+    stored = {r["msg_key"]: r["view_count"] for r in RS.stored_report(spark, store).collect()}
+    assert stored == {"a": 2, "b": 1, "c": 1}

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from viewtally.config import checkpoint_root
 from viewtally.sources import report_store as RS
-from viewtally.sources.minute_files import write_minute_files
 from viewtally.streaming import stages as ST
 from viewtally.streaming import state as S
 
@@ -81,11 +80,9 @@ def run_application(
         return enrich, aggregate
     persist = ST.run_batches(
         ST.batch_stream(spark, f"{paths.out}/revisions", ST.REVISION_DDL),
-        ST.PersistStage(paths.out, paths.store),
+        ST.PersistStage(paths.out, paths.store, paths.minutes),
         paths.checkpoint("persist"), once, interval,
     )
-    if once:
-        write_minute_files(RS.stored_report(spark, paths.store), paths.minutes, "latest").collect()
     return enrich, aggregate, persist
 
 

@@ -5,8 +5,9 @@ The store keeps, per key, the applicable message with the highest
 remember its deletion, or an older value arriving in a later batch would
 bring it back.  Merging is an aggregate over the stored rows and the batch,
 so merging the same batch twice, or batches in any order, gives the same
-table.  The campaign dimension is small (a few rows per campaign), so the
-merged table is rewritten whole after a reliable checkpoint.
+table.  The campaign dimension is small (a few rows per campaign), so each
+merge writes the table whole, as a new version beside the earlier ones; readers
+take the newest that is complete, so an interrupted merge changes nothing.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from viewtally.operators.campaigns import campaign_changes
 from viewtally.schemas import CAMPAIGN_COLUMNS
+from viewtally.streaming import state as S
 
 STATE = ["msg_key", "seq", "part_id", "kind", "network_id", "campaign_id", "campaign_name"]
 
@@ -29,19 +31,19 @@ def _latest(changes: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def _newest(spark: SparkSession, path: str) -> str | None:
+    return S.previous_version(spark, path, 1 << 62)
 
 
 def merge_campaign_messages(spark: SparkSession, path: str, messages: DataFrame) -> None:
     """Merge a batch of campaign topic messages into the store at ``path``."""
     batch = _latest(campaign_changes(messages).select(*STATE))
-    if _exists(spark, path):
-        batch = _latest(spark.read.parquet(path).select(*STATE).unionByName(batch)).checkpoint()
-    batch.write.mode("overwrite").parquet(path)
+    stored = _newest(spark, path)
+    if stored:
+        batch = _latest(spark.read.parquet(stored).select(*STATE).unionByName(batch))
+    S.write_version(batch, path, int(stored.rsplit("-", 1)[1]) + 1 if stored else 0)
 
 
 def stored_campaigns(spark: SparkSession, path: str) -> DataFrame:
     """Present keys of the store: the campaign table."""
-    return spark.read.parquet(path).filter(F.col("kind") == "value").select(*CAMPAIGN_COLUMNS)
+    return spark.read.parquet(_newest(spark, path)).filter(F.col("kind") == "value").select(*CAMPAIGN_COLUMNS)

@@ -43,12 +43,18 @@ def _arrow_schema():
     )
 
 
+def _qualified(spark: SparkSession, base: str) -> str:
+    """``base`` with its file system, so that the executors write where Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(base)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _file_system(base: str):
     from pyarrow import fs
 
-    if "://" in base:
-        return fs.FileSystem.from_uri(base)
-    return fs.LocalFileSystem(), base
+    if base.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + base.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(base)
 
 
 def _directory_writer(base: str, file_stem: str):
@@ -61,6 +67,7 @@ def _directory_writer(base: str, file_stem: str):
         if pdf.empty:
             return pd.DataFrame({"dir_path": [], "rows": [], "views": []})
         rel = str(pdf["dir_path"].iloc[0])
+        pdf = pdf[pdf["viewCount"].notna()]
         stored = pdf[[f.name for f in STORED_REPORT.fields]]
         table = pa.Table.from_pandas(stored, schema=_arrow_schema(), preserve_index=False)
         filesystem, root = _file_system(base)
@@ -96,9 +103,12 @@ def write_minute_files(report: DataFrame, base: str, write_tag: str) -> DataFram
 
     Returns one row per folder written (``dir_path, rows, views``); the
     DataFrame is lazy, and the files are written when it is evaluated.
-    ``write_tag`` names the files: the same tag rewrites the same files.
+    ``write_tag`` names the files: the same tag rewrites the same files.  A row
+    without a ``view_count`` only names its folder, whose file is then written
+    even if no other row belongs there.
     """
     ship_package(report.sparkSession)
+    base = _qualified(report.sparkSession, base)
     rows = stored_projection(
         report.select("campaign_id", "network_id", "minute_ts", "avg_duration", "view_count")
     ).withColumn("dir_path", dir_path(F.col("networkId"), F.to_timestamp("minuteTimestamp", STORED_MINUTE_FORMAT)))
@@ -191,6 +201,7 @@ def write_snapshots(revisions: DataFrame, base: str) -> DataFrame:
     rows, which is why the default store keeps only the latest rows.
     """
     ship_package(revisions.sparkSession)
+    base = _qualified(revisions.sparkSession, base)
     rows = revisions.select(
         "seq",
         "part_id",

@@ -10,19 +10,23 @@ and those its keys occupied before (a row whose network changes leaves its
 old partition).  A row's ``minute_ts`` is the start minute of its group's
 first view, which every revision of the row shares, so a row never changes
 ``report_date``: only the batch's dates are read from the store, whatever
-its size.  The new content of those partitions is materialised
-through a reliable checkpoint first, because it is read from the same
-dataset it replaces; it is then written with dynamic partition overwrite.
-A touched partition left without rows is overwritten with an empty file set.
+its size.  The new content of those partitions is first committed to a folder
+of its own beside the store (``<store>_merges``), then written with dynamic
+partition overwrite.  If that is interrupted, the next merge completes it from
+there, so no stored row is lost.  A touched partition left without rows is
+overwritten with an empty file set.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.operators.sizing import checked_broadcast
 from viewtally.schemas import REPORT_COLUMNS
+from viewtally.streaming import state as S
 
 PARTITIONS = ["network_id", "report_date"]
 KEY = ["msg_key", "window_start"]
@@ -51,35 +55,76 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*STORE_COLUMNS)
 
 
+def _write_partitions(spark: SparkSession, path: str, merged: str) -> None:
+    """Replace the partitions that a committed merge holds; a row without a count stands for an emptied one."""
+    rows = spark.read.parquet(merged)
+    (
+        rows.where("view_count is not null").select(*STORE_COLUMNS).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITIONS)
+        .parquet(path)
+    )
+    for part in rows.where("view_count is null").select(*PARTITIONS).collect():
+        folder = f"{path}/network_id={part['network_id']}/report_date={part['report_date']}"
+        spark.createDataFrame([], rows.drop(*PARTITIONS).schema).write.mode("overwrite").parquet(folder)
+
+
+def complete_merge(spark: SparkSession, path: str) -> None:
+    """Finish a merge that was interrupted while it replaced partitions."""
+    merged = S.previous_version(spark, f"{path}_merges", 1 << 62)
+    if merged is None:
+        return
+    done = spark._jvm.org.apache.hadoop.fs.Path(merged, "_APPLIED")
+    fs = done.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(done):
+        _write_partitions(spark, path, merged)
+        fs.create(done).close()
+
+
+def _stored_on_dates_of(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    dates = [r["report_date"] for r in rows.select("report_date").distinct().collect()]
+    return read_store(spark, path).filter(F.col("report_date").isin(dates))
+
+
+def touched_minutes(spark: SparkSession, path: str, revisions: DataFrame) -> DataFrame:
+    """``network_id`` and ``minute_ts`` whose stored rows a merge of ``revisions`` may change."""
+    complete_merge(spark, path)
+    incoming = latest_revisions(revisions)
+    minutes = incoming.select("network_id", "minute_ts")
+    if _exists(spark, path):
+        stored = _stored_on_dates_of(spark, path, incoming)
+        minutes = minutes.union(stored.join(incoming.select(*KEY), KEY, "left_semi").select("network_id", "minute_ts"))
+    return minutes.distinct()
+
+
+def rows_of_minutes(spark: SparkSession, path: str, minutes: DataFrame) -> DataFrame:
+    """The stored rows of some networks' minutes; a minute without any gives one row without values."""
+    stored = _stored_on_dates_of(spark, path, minutes.select(F.to_date("minute_ts").alias("report_date")))
+    return minutes.join(stored, ["network_id", "minute_ts"], "left")
+
+
 def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> None:
     """Upsert a batch of revisions into the store at ``path`` (created if absent)."""
+    complete_merge(spark, path)
     incoming = latest_revisions(revisions)
     if not _exists(spark, path):
         incoming.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
         return
     incoming = incoming.checkpoint()
-    dates = [r["report_date"] for r in incoming.select("report_date").distinct().collect()]
-    stored = read_store(spark, path).filter(F.col("report_date").isin(dates))
+    stored = _stored_on_dates_of(spark, path, incoming)
     order = F.struct("view_count", "rev_seq", "rev_part")
-    candidates = incoming.unionByName(stored.join(incoming.select(*KEY), KEY, "left_semi"))
-    winners = candidates.groupBy(*KEY).agg(
+    replaced = stored.join(incoming.select(*KEY), KEY, "left_semi")
+    winners = incoming.unionByName(replaced).groupBy(*KEY).agg(
         F.max_by(F.struct(*STORE_COLUMNS), order).alias("_w")
     ).select("_w.*")
-    old_homes = stored.join(incoming.select(*KEY), KEY, "left_semi").select(*PARTITIONS)
-    touched = winners.select(*PARTITIONS).union(old_homes).distinct()
+    touched = winners.select(*PARTITIONS).union(replaced.select(*PARTITIONS)).distinct()
     touched = checked_broadcast(touched).checkpoint()
     kept = stored.join(touched, PARTITIONS, "left_semi").join(winners.select(*KEY), KEY, "left_anti")
-    content = kept.unionByName(winners).checkpoint()
-    (
-        content.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
-    emptied = touched.join(content.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
-    for part in emptied.collect():
-        folder = f"{path}/network_id={part['network_id']}/report_date={part['report_date']}"
-        spark.createDataFrame([], stored.drop(*PARTITIONS).schema).write.mode("overwrite").parquet(folder)
+    content = touched.join(kept.unionByName(winners), PARTITIONS, "left").select(*STORE_COLUMNS)
+    merges, number = f"{path}_merges", time.time_ns()
+    S.write_version(content, merges, number)
+    _write_partitions(spark, path, S.version_path(merges, number))
+    S.discard_version(spark, merges, number)
 
 
 def stored_report(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,8 @@
   one clock per topic partition (the greatest record time seen up to each
   view), sends dropped views to a side table and emits one report revision
   per kept view; the open report rows are its state.
-* **Persist** merges the revisions into the stored report.
+* **Persist** merges the revisions into the stored report and rewrites the
+  network-minute folders that they change.
 
 Every stage runs in ``foreachBatch`` and writes its outputs as one folder
 per batch id, overwriting on replay; its state tables are versioned the same
@@ -34,6 +35,7 @@ from viewtally.operators.scan import BlockPlan, running_max, running_totals
 from viewtally.operators.storage import decode_enriched_messages, enriched_messages
 from viewtally.schemas import ENVELOPE
 from viewtally.sources import report_store as RS
+from viewtally.sources.minute_files import write_minute_files
 from viewtally.streaming import state as S
 
 ENVELOPE_DDL = "msg_key string, value string, record_ts timestamp, part_id int, seq bigint"
@@ -213,14 +215,24 @@ class AggregateStage:
 
 
 class PersistStage:
-    """foreachBatch body of the persistence stage: revisions merged into the store."""
+    """foreachBatch body of the persistence stage: revisions merged into the store and the minute folders.
 
-    def __init__(self, out: str, store: str):
-        self.out = out
+    Which folders a batch changes is written down before the merge, so that a
+    replay after an interruption still knows the folders that rows have left.
+    """
+
+    def __init__(self, out: str, store: str, minutes: str):
         self.store = store
+        self.minutes = minutes
+        self.touched = S.StateVersions(f"{out}/touched_minutes")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        RS.merge_revisions(batch.sparkSession, self.store, batch)
+        spark = batch.sparkSession
+        self.touched.write(RS.touched_minutes(spark, self.store, batch), batch_id)
+        RS.merge_revisions(spark, self.store, batch)
+        touched = spark.read.parquet(S.version_path(self.touched.folder, batch_id))
+        rows = RS.rows_of_minutes(spark, self.store, touched)
+        write_minute_files(rows, self.minutes, "latest").write.format("noop").mode("overwrite").save()
 
 
 class DedupStage:

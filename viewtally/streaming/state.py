@@ -84,6 +84,13 @@ def write_version(df: DataFrame, folder: str, batch_id: int,
         raise OSError(f"could not commit {staging} as {target}")
 
 
+def discard_version(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Remove a version that the caller has just written and used; its commit goes first, so that no part of it is read."""
+    fs, path = _fs(spark, version_path(folder, batch_id))
+    fs.delete(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"), False)
+    fs.delete(path, True)
+
+
 class StateVersions:
     """Versions of one state folder written by this process.
 
