@@ -90,3 +90,26 @@ def test_unusable_campaign_messages_are_quarantined(spark, odd):
     paths = jobs._app_run(spark, odd, "campaign_rejects", "enrich")
     stored = spark.read.parquet(S.previous_version(spark, f"{paths.out}/campaign_rejects", 1 << 40))
     same(stored, campaign_message_rejects(inputs.campaign_messages(spark, odd)))
+
+
+def test_application_from_campaign_files_to_minute_folders(spark):
+    """Made-up campaign lines and views: key 10 is in the file, key 11 is not."""
+    import json
+
+    from viewtally.plans.app import AppPaths, run_application, stored_report
+    from viewtally.sources.minute_files import read_minute_files
+
+    out = fresh_work_dir(spark, "from_files")
+    value = lambda key: json.dumps({"viewId": "v", "startTimestamp": "2024-03-03T21:15:00",
+                                    "endTimestamp": "2024-03-03T21:15:08", "bannerId": 1, "campaignId": key})
+    views = spark.createDataFrame([(str(key), value(key), 0, n) for n, key in enumerate([10, 10, 11])],
+                                  "msg_key string, value string, part_id int, seq long")
+    views.withColumn("record_ts", F.to_timestamp(F.lit("2024-03-03 21:15:09"))).write.parquet(f"{out}/views")
+    lines = spark.createDataFrame([("a.csv", 1, "network_id,campaign_id,campaign_name"), ("a.csv", 2, "5,10,Ten")],
+                                  "file_name string, line_no int, line string")
+    paths = AppPaths(f"{out}/app")
+    run_application(spark, f"{out}/views", None, paths, campaign_lines=lines)
+    assert [(r["msg_key"], r["network_id"], r["avg_duration"], r["view_count"])
+            for r in stored_report(spark, paths).collect()] == [("10", 5, 8.0, 2)]
+    assert [(r["dir_path"], r["viewCount"]) for r in read_minute_files(spark, paths.minutes).collect()] == [
+        ("5/2024/03/03/21/15", 2)]

@@ -368,7 +368,7 @@ def _written_minute_tree(spark: SparkSession, tables_dir: str) -> str:
     from viewtally.sources.minute_files import write_minute_files
 
     base = fresh_work_dir(spark, "report_minutes")
-    write_minute_files(_latest_report(spark, tables_dir), base, "0").collect()
+    write_minute_files(_latest_report(spark, tables_dir), base, "0").write.format("noop").mode("overwrite").save()
     return base
 
 
@@ -578,5 +578,5 @@ def report_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     revisions = R.report_revisions(_kept(spark, tables_dir), P.offset_plan(spark, tables_dir)).checkpoint()
     base = fresh_work_dir(spark, "report_snapshots")
-    write_snapshots(revisions, base).collect()
+    write_snapshots(revisions, base).write.format("noop").mode("overwrite").save()
     return snapshot_summary(spark, base, revisions)

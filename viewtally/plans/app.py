@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.config import checkpoint_root
+from viewtally.sources import campaign_files as CF
 from viewtally.sources import report_store as RS
 from viewtally.streaming import stages as ST
 from viewtally.streaming import state as S
@@ -45,10 +46,22 @@ def _ensure_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(p)
 
 
+def load_campaigns(lines: DataFrame, folder: str) -> str:
+    """Publish the records of campaign files once, valid from before any view; returns where they are.
+
+    Their negative partition numbers keep them apart from the messages of a
+    topic, which take over from their own record time on.
+    """
+    messages = CF.published_messages(CF.campaign_records(CF.classify_records(lines)))
+    S.write_version(messages.select("msg_key", "value", F.timestamp_seconds(F.lit(0)).alias("record_ts"),
+                                    (-1 - F.col("part_id")).alias("part_id"), "seq"), folder, 0)
+    return S.version_path(folder, 0)
+
+
 def run_application(
     spark: SparkSession,
     view_topic: str,
-    campaign_topic: str,
+    campaign_topic: str | None,
     paths: AppPaths,
     size_seconds: int = 60,
     grace_seconds: int = 10,
@@ -56,17 +69,24 @@ def run_application(
     max_files: int | None = None,
     interval: str = "1 second",
     through: str = "persist",
+    campaign_lines: DataFrame | None = None,
 ):
     """Run the stages up to ``through`` ('enrich', 'aggregate' or 'persist').
 
+    Campaigns come from ``campaign_topic``, from the lines of campaign files
+    (``file_name, line_no, line``), which are loaded before the first view, or
+    from both.
     Returns the running queries when ``once`` is false.
     """
     checkpoint_root(spark)
     for folder in ("enriched", "revisions"):
         _ensure_folder(spark, f"{paths.out}/{folder}")
+    campaigns = [campaign_topic] if campaign_topic else []
+    if campaign_lines is not None:
+        campaigns.append(load_campaigns(campaign_lines, f"{paths.out}/loaded_campaigns"))
     enrich = ST.run_batches(
         ST.topic_stream(spark, view_topic, max_files),
-        ST.EnrichStage(campaign_topic, paths.out),
+        ST.EnrichStage(campaigns, paths.out),
         paths.checkpoint("enrich"), once, interval,
     )
     if through == "enrich":

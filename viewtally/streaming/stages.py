@@ -90,6 +90,20 @@ def topic_stream(spark: SparkSession, path: str, max_files: int | None = None,
     return reader.parquet(stream_path(spark, path))
 
 
+def campaign_rows(spark: SparkSession, sources: list[str]) -> DataFrame:
+    """Envelope rows of all campaign sources: folders, or ``kafka://`` topics as in ``topic_stream``."""
+    found = spark.createDataFrame([], ENVELOPE_DDL)
+    for path in sources:
+        if path.startswith("kafka://"):
+            from viewtally.sources.topics import read_kafka_topic
+
+            servers, topic = path[len("kafka://"):].split("/", 1)
+            found = found.unionByName(read_kafka_topic(spark, servers, topic, stream=False))
+        else:
+            found = found.unionByName(spark.read.schema(ENVELOPE_DDL).parquet(path))
+    return found
+
+
 def batch_stream(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Stream of the per-batch output folders an upstream stage writes."""
     reader = spark.readStream.schema(schema)
@@ -101,8 +115,8 @@ def batch_stream(spark: SparkSession, folder: str, schema: str, max_files: int |
 class EnrichStage:
     """foreachBatch body of the enrichment stage."""
 
-    def __init__(self, campaign_topic: str, out: str):
-        self.campaign_topic = campaign_topic
+    def __init__(self, campaign_sources: list[str], out: str):
+        self.campaign_sources = campaign_sources
         self.out = out
         self.campaign_rejects = S.StateVersions(f"{out}/campaign_rejects")
         self.processed = f"{out}/processed"
@@ -111,7 +125,7 @@ class EnrichStage:
         fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), self.processed, batch_id)
         classified = classify_views(fresh)
         S.write_version(rejected_messages(classified), f"{self.out}/rejects", batch_id)
-        campaigns = batch.sparkSession.read.schema(ENVELOPE_DDL).parquet(self.campaign_topic)
+        campaigns = campaign_rows(batch.sparkSession, self.campaign_sources)
         self.campaign_rejects.write(C.campaign_message_rejects(campaigns), batch_id)
         timeline = C.campaign_timeline(campaigns)
         enriched = enrich_views_as_of(accepted_views(classified), timeline)
