@@ -106,6 +106,27 @@ def test_limits_follow_each_source(spark):
     assert [doc for doc, keep in kept.items() if not keep] == [600]
 
 
+def test_each_measure_alone_rejects_an_outlier(spark):
+    """Texts that pass the base rules are out for one unusual measure each."""
+    lines = lambda n: [f"word{n} other{k} thing{n + k}" for k in range(40)]
+    passage = " ".join(f"again{k}" for k in range(10))
+    unusual = {
+        "symbol_share": "\n".join(lines(900)).replace("w", "#"),
+        "dup_line_share": "\nsimilar\n".join(lines(901)),
+        "repeat_share": " ".join([*lines(902), passage, passage]),
+        "word_length": " ".join(f"{'long' * 3}{k}" for k in range(60)),
+        "short words": " ".join(chr(0x4E00 + k) for k in range(60))}
+    rows = [(str(n), "\n".join(lines(n)), "en", "s") for n in range(300)] + [(name, text, "en", "s") for name, text in unusual.items()]
+    table = prepare_session(spark).createDataFrame(rows, "doc_id string, text string, lang string, source string")
+    found = {r["doc_id"]: r for r in quality.judge(spark, table).collect()}
+    assert {doc for doc, r in found.items() if not r["kept"]} == set(unusual)
+    for name in unusual:
+        row = found[name]
+        beyond = {m for m in quality.SPREADS if row[m] > row[f"max_{m}"]} | {
+            "short words" for m in quality.TWO_SIDED if row[m] < row[f"min_{m}"]}
+        assert not row["base_failed"] and beyond == {name}
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     """Held-out labels are met on texts never learnt from; made-up insults with inserted marks count too."""
     session = prepare_session(spark)

@@ -17,12 +17,19 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
 #: Measures under an adaptive limit, with the least spread that counts: a
-#: group whose documents are almost all alike still tolerates this much.
-SPREADS = {"symbol_share": 0.01, "dup_line_share": 0.1, "repeat_share": 0.05, "word_length": 0.5}
+#: group whose documents are almost all alike still tolerates a little more.
+SPREADS = {"symbol_share": 0.01, "dup_line_share": 0.05, "repeat_share": 0.02, "word_length": 0.3}
 
-#: A document is out when it lies more than this many interquartile ranges
-#: beyond the upper quartile of its group.
-REACH = 6.0
+#: Measures that can also be too low.
+TWO_SIDED = ("word_length",)
+
+#: Rank of the quantile that the upper limits start from; the lower ones start
+#: from its mirror image.  Up to a fifth of a group may be junk without moving them.
+HIGH = 0.8
+
+#: A document is out when it lies further beyond that quantile of its group
+#: than this many times the quantile's distance from the median.
+REACH = 3.0
 
 #: A source with fewer documents of a language uses the language's merged sketch.
 LEAST_ROWS = 200
@@ -78,7 +85,7 @@ def with_shares(measured: DataFrame) -> DataFrame:
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """Upper limit of each measure per language and source, from mergeable quantile sketches.
+    """Limits of each measure per language and source, from mergeable quantile sketches.
 
     Small groups take the limits of their language, whose sketch is the merge
     of its sources' sketches.
@@ -88,22 +95,25 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
 
     def limits(frame: DataFrame, suffix: str) -> DataFrame:
         quantile = lambda m, rank: F.kll_sketch_get_quantile_double(F.col(m), F.lit(rank))
-        return frame.withColumns({
-            f"{m}{suffix}": quantile(m, 0.75) + REACH * F.greatest(quantile(m, 0.75) - quantile(m, 0.25), F.lit(least))
-            for m, least in SPREADS.items()}).drop(*SPREADS)
+        limit = lambda m, rank, sign: quantile(m, rank) + sign * REACH * F.greatest(
+            F.abs(quantile(m, rank) - quantile(m, 0.5)), F.lit(SPREADS[m]))
+        return frame.withColumns(
+            {f"max_{m}{suffix}": limit(m, HIGH, 1) for m in SPREADS}
+            | {f"min_{m}{suffix}": limit(m, 1 - HIGH, -1) for m in TWO_SIDED}).drop(*SPREADS)
 
     merged = sketches.groupBy(F.col("lang").alias("_lang")).agg(*(F.kll_merge_agg_double(F.col(m)).alias(m) for m in SPREADS))
     by_source, by_lang = limits(sketches, "_own"), limits(merged, "_all")
     return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang"))).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        *(F.when(F.col("_n") >= LEAST_ROWS, F.col(f"{m}_own")).otherwise(F.col(f"{m}_all")).alias(f"max_{m}") for m in SPREADS))
+        *(F.when(F.col("_n") >= LEAST_ROWS, F.col(f"{m}_own")).otherwise(F.col(f"{m}_all")).alias(m)
+          for m in [*(f"max_{m}" for m in SPREADS), *(f"min_{m}" for m in TWO_SIDED)]))
 
 
 def judge(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Measures and verdict of each document.
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words repeated.
-    ``kept``: not failed, and no measure beyond the limit of its language and
+    ``kept``: not failed, and no measure beyond the limits of its language and
     source.  Null languages and sources form groups of their own.  The
     measures are written once, so that every text is read once.
     """
@@ -115,5 +125,7 @@ def judge(spark: SparkSession, documents: DataFrame) -> DataFrame:
     within = F.lit(True)
     for m in SPREADS:
         within = within & (F.col(m) <= F.col(f"max_{m}"))
+    for m in TWO_SIDED:
+        within = within & (F.col(m) >= F.col(f"min_{m}"))
     joined = rows.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
     return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(within, F.lit(True))).drop("_lang", "_source")
