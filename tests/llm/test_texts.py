@@ -106,6 +106,15 @@ def test_limits_follow_each_source(spark):
     assert [doc for doc, keep in kept.items() if not keep] == [600]
 
 
+def test_a_small_source_has_its_own_limits(spark):
+    """A few dozen documents full of symbols stay beside much prose of the language, and a plain outlier among few is out."""
+    plain, marked = " ".join(f"word{n}" for n in range(40)), " ".join(f"#w{n}" for n in range(40))
+    rows = [(n, f"{plain} {n}", "en", "prose") for n in range(300)] + [(n, f"{marked} {n}", "en", "code") for n in range(300, 330)]
+    rows += [(n, f"{plain} {n}", "en", "letters") for n in range(330, 360)] + [(360, marked, "en", "letters")]
+    table = prepare_session(spark).createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert [r["doc_id"] for r in quality.judge(spark, table).collect() if not r["kept"]] == [360]
+
+
 def test_each_measure_alone_rejects_an_outlier(spark):
     """Texts that pass the base rules are out for one unusual measure each."""
     lines = lambda n: [f"word{n} other{k} thing{n + k}" for k in range(40)]

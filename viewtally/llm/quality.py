@@ -31,9 +31,6 @@ HIGH = 0.8
 #: than this many times the quantile's distance from the median.
 REACH = 3.0
 
-#: A source with fewer documents of a language uses the language's merged sketch.
-LEAST_ROWS = 200
-
 
 def word_array(text: Column) -> Column:
     """Words between blanks (space, tab to carriage return); none for null or blank text."""
@@ -87,26 +84,17 @@ def with_shares(measured: DataFrame) -> DataFrame:
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Limits of each measure per language and source, from mergeable quantile sketches.
 
-    Small groups take the limits of their language, whose sketch is the merge
-    of its sources' sketches.
+    A source is judged by its own documents however few they are: what is usual
+    elsewhere in the language says nothing about a small source of code or tables.
     """
-    sketches = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("_n"), *(F.kll_sketch_agg_double(F.col(m)).alias(m) for m in SPREADS))
-
-    def limits(frame: DataFrame, suffix: str) -> DataFrame:
-        quantile = lambda m, rank: F.kll_sketch_get_quantile_double(F.col(m), F.lit(rank))
-        limit = lambda m, rank, sign: quantile(m, rank) + sign * REACH * F.greatest(
-            F.abs(quantile(m, rank) - quantile(m, 0.5)), F.lit(SPREADS[m]))
-        return frame.withColumns(
-            {f"max_{m}{suffix}": limit(m, HIGH, 1) for m in SPREADS}
-            | {f"min_{m}{suffix}": limit(m, 1 - HIGH, -1) for m in TWO_SIDED}).drop(*SPREADS)
-
-    merged = sketches.groupBy(F.col("lang").alias("_lang")).agg(*(F.kll_merge_agg_double(F.col(m)).alias(m) for m in SPREADS))
-    by_source, by_lang = limits(sketches, "_own"), limits(merged, "_all")
-    return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang"))).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-        *(F.when(F.col("_n") >= LEAST_ROWS, F.col(f"{m}_own")).otherwise(F.col(f"{m}_all")).alias(m)
-          for m in [*(f"max_{m}" for m in SPREADS), *(f"min_{m}" for m in TWO_SIDED)]))
+    sketches = measured.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(
+        *(F.kll_sketch_agg_double(F.col(m)).alias(m) for m in SPREADS))
+    quantile = lambda m, rank: F.kll_sketch_get_quantile_double(F.col(m), F.lit(rank))
+    limit = lambda m, rank, sign: quantile(m, rank) + sign * REACH * F.greatest(
+        F.abs(quantile(m, rank) - quantile(m, 0.5)), F.lit(SPREADS[m]))
+    return sketches.select(
+        "_lang", "_source", *(limit(m, HIGH, 1).alias(f"max_{m}") for m in SPREADS),
+        *(limit(m, 1 - HIGH, -1).alias(f"min_{m}") for m in TWO_SIDED))
 
 
 def judge(spark: SparkSession, documents: DataFrame) -> DataFrame:
