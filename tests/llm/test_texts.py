@@ -149,6 +149,31 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert (values[:3] >= 0.5).all() and (values[3:] < 0.5).all()
 
 
+def test_altered_short_insults_are_toxic(spark, sf001):
+    """Made-up alterations: a digit for any inner letter, and two more letters at any two inner places."""
+    folder = os.path.join(os.path.dirname(sf001), "sf0.1")
+    session = prepare_session(spark)
+    model = toxicity.fit(session.read.parquet(f"{folder}/documents.parquet"), session.read.parquet(f"{folder}/labels.parquet"))
+    insults = ["scum", "idiot", "moron", "clown", "trash", "loser"]
+    digits = [f"you {w[:at]}1{w[at + 1:]} there" for w in insults for at in range(1, len(w) - 1)]
+    longer = [f"you {w[:a]}q{w[a:b]}q{w[b:]} there" for w in insults for b in range(2, len(w)) for a in range(1, b)]
+    assert (model.score([t.encode() for t in digits], {}) >= 0.5).all()
+    assert (model.score([t.encode() for t in longer], {}) >= 0.5).mean() >= 0.75
+
+
+def test_no_word_that_could_be_toxic_is_skipped():
+    """The bound never settles a word to which the machine gives a positive value."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randrange(3, 9)))
+    texts = [" ".join(word() for _ in range(30)) for _ in range(400)]
+    model = toxicity.train([(t + " zyxwv" * (n % 3 == 0)).encode() for n, t in enumerate(texts)], [int(n % 3 == 0) for n in range(400)])
+    near = ["zyxwv", "zy1wv", "zayxbwv", "zyxw", "yxwv", "zzzzzzzzzzzz", *(word() for _ in range(500))]
+    words = toxicity.words_of([" ".join(near).encode()])
+    names = words.symbols.tobytes().split(b"\0")[1:-1]
+    toxic = toxicity.decide(names, model.landmarks, model.weights) + model.bias > 0
+    assert toxic.any() and model.may_be_toxic(words)[:len(names)][toxic].all()
+
+
 def test_toxicity_without_labels_or_texts(spark):
     session = prepare_session(spark)
     documents = session.createDataFrame([(n, t, 1.0) for n, t in enumerate(ODD)], "doc_id long, text string, score double")

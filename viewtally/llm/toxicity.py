@@ -4,8 +4,9 @@ Two words are alike if they share character triples in order, with gaps: an
 insult keeps most of its triples when characters are inserted, left out or
 separated by marks.  A support vector machine is trained on the words of
 labelled sentences, with the kernel approximated by landmark words (Nyström).
-A table of triples bounds how close a word can be to any toxic landmark, which
-settles most words at once; only the others are compared with the landmarks.
+Tables of triples, made from the trained machine, bound the decision value a word
+can reach.  Words that cannot reach a positive one are clean; all others are
+compared with the landmarks.
 A document is as toxic as its most toxic word.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +30,9 @@ MAX_TOXIC, MAX_CLEAN, MAX_TRAINING_BYTES = 1200, 3600, 30_000
 
 #: Symbols: 0 between words, letters 1 to 26, digits 27, other characters by the last byte of their UTF-8 form.
 _SYMBOLS = 64
+_DIGIT = 27
+#: Stands for any character in a landmark; its triples count for nothing, and no text has it.
+_ANY = 28
 _DROPPED = 255
 
 
@@ -37,7 +42,7 @@ def _symbol(byte: int) -> int:
     if chr(byte).isascii() and chr(byte).isalpha():
         return (byte | 32) - 96
     if 48 <= byte <= 57:
-        return 27
+        return _DIGIT
     return 32 + (byte & 31) if 128 <= byte < 192 else _DROPPED
 
 
@@ -51,9 +56,6 @@ _LENGTH_NORM = np.sqrt([max(1e-9, sum(_DECAY ** (2 * (b - 2)) * max(0, n + 2 - b
                         for n in range(_LONGEST + 1)])
 _SHORTEST = 3
 
-POWER = 3
-#: A word less like every toxic landmark than this is clean.
-LEAST_LIKE = 0.5
 #: Decision value of words that the bound settles, and the least of all others.
 FLOOR = -2.0
 #: Words whose values a worker remembers before it starts anew.
@@ -61,8 +63,15 @@ KNOWN_WORDS = 200_000
 
 _SENTENCE_END = re.compile(rb"[.!?\n]+\s*")
 
-MAX_LANDMARKS = 256
+MAX_LANDMARKS = 384
 MAX_NEGATIVES = 8_000
+#: Clean words, those most like toxic ones, that each round of the training looks through.
+MAX_LIKELY = 50_000
+#: Altered forms with two more characters are landmarks for words up to this length; longer ones stay like themselves.
+LONGEST_ALTERED = 6
+#: Altered forms are learnt of words at least this common beside the most common toxic one: of a rare word it is
+#: too uncertain that it is toxic itself, and clean words are like its altered forms.
+LEAST_COMMON = 0.25
 ROUNDS = 3
 
 
@@ -111,14 +120,15 @@ def _joined(words: list[bytes]) -> Words:
                  np.zeros(1, int))
 
 
-def closest(words: Words, table: np.ndarray) -> np.ndarray:
-    """Upper bound of each word's likeness to any landmark, from the largest landmark weight of each triple."""
-    total = np.zeros(len(words.symbols))
+def table_sums(words: Words, *tables: np.ndarray) -> list[np.ndarray]:
+    """For each word and table, the sum of the table's values over the word's triples."""
+    totals = [np.zeros(len(words.symbols)) for _ in tables]
     for at, code, weight in _triples(words):
-        total[at] += weight * table[code]
+        for total, table in zip(totals, tables):
+            total[at] += weight * table[code]
     lengths = np.diff(words.breaks) - 1
-    bound = np.add.reduceat(total, words.breaks[:-1]) / _LENGTH_NORM[np.minimum(lengths, _LONGEST)]
-    return np.where(lengths >= _SHORTEST, bound, 0.0)
+    norm = _LENGTH_NORM[np.minimum(lengths, _LONGEST)]
+    return [np.where(lengths >= _SHORTEST, np.add.reduceat(total, words.breaks[:-1]) / norm, 0.0) for total in totals]
 
 
 class Landmarks(NamedTuple):
@@ -132,9 +142,13 @@ def _features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word, code, weight) of all triples, scaled so that a word is about 1 like itself."""
     joined = _joined(words)
     owner = np.repeat(np.arange(len(words)), np.diff(joined.breaks))
-    norm = _LENGTH_NORM[np.minimum([len(w) for w in words], _LONGEST)]
-    parts = [(owner[at], code, weight / norm[owner[at]]) for at, code, weight in _triples(joined)]
-    return tuple(np.concatenate(x) for x in zip(*parts))
+    open_place, parts = joined.symbols == _ANY, []
+    for (a, b), (at, code, weight) in zip(_TRIPLES, _triples(joined)):
+        known = ~(open_place[at] | open_place[at + a] | open_place[at + b])
+        parts.append((owner[at[known]], code[known], np.full(known.sum(), weight)))
+    owner, code, weight = (np.concatenate(x) for x in zip(*parts))
+    norm = np.minimum(np.sqrt(np.bincount(owner, weight ** 2, len(words))), _LENGTH_NORM[-1])
+    return owner, code, weight / norm[owner]
 
 
 def landmarks_of(words: list[bytes]) -> Landmarks:
@@ -146,16 +160,21 @@ def landmarks_of(words: list[bytes]) -> Landmarks:
 
 
 def kernel(words: list[bytes], landmarks: Landmarks) -> np.ndarray:
-    """Kernel values between words and landmarks.  The power lets a close likeness to one landmark outweigh many faint ones."""
-    values = np.zeros((len(words), landmarks.weights.shape[1]))
+    """Kernel values between words and landmarks.  The cube lets a close likeness to one landmark outweigh many faint ones."""
+    values = np.zeros((len(words), landmarks.weights.shape[1]), np.float32)
+    table = landmarks.weights.astype(np.float32)
     for at in range(0, len(words), 1000):
         owner, code, weight = _features(words[at:at + 1000])
         place = np.minimum(np.searchsorted(landmarks.codes, code), len(landmarks.codes) - 1)
-        hit = landmarks.codes[place] == code
-        sparse = np.zeros((min(1000, len(words) - at), len(landmarks.codes)), np.float32)
-        np.add.at(sparse, (owner[hit], place[hit]), weight[hit])
-        values[at:at + 1000] = sparse @ landmarks.weights.astype(np.float32)
-    return values ** POWER
+        hit = np.flatnonzero(landmarks.codes[place] == code)
+        if not len(hit):
+            continue
+        hit = hit[np.argsort(owner[hit], kind="stable")]
+        first = np.flatnonzero(np.r_[True, np.diff(owner[hit]) > 0])
+        likeness = np.add.reduceat(table[place[hit]] * weight[hit, None].astype(np.float32), first)
+        likeness = np.minimum(likeness, 1)  # a word of one repeated letter would exceed it
+        values[at + owner[hit[first]]] = likeness * likeness * likeness
+    return values
 
 
 def decide(words: list[bytes], landmarks: Landmarks, weights: np.ndarray) -> np.ndarray:
@@ -169,34 +188,46 @@ def _separate(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.nd
     weights = np.zeros(points.shape[1])
     ridge = np.eye(points.shape[1])
     ridge[-1, -1] = 1e-3
+    loss = lambda w: w @ ridge @ w + costs @ np.maximum(0, 1 - signs * (points @ w)) ** 2
     for _ in range(30):
         inside = signs * (points @ weights) < 1
         active, cost = points[inside], costs[inside]
         new = np.linalg.solve(ridge + (active.T * cost) @ active, (active.T * cost) @ signs[inside])
         if np.allclose(new, weights, atol=1e-6):
             break
-        weights = new
+        step, least = 1.0, loss(weights)
+        while step > 1e-3 and loss(weights + step * (new - weights)) > least:  # a whole step can lead away
+            step /= 2
+        weights = weights + step * (new - weights)
     return weights
 
 
 class Model(NamedTuple):
-    """The machine, and the line from a text's most toxic word to its log odds."""
+    """The machine, and the log odds of a text for each unit of its most toxic word's decision value."""
 
     landmarks: Landmarks | None
-    table: np.ndarray  # of each triple, its largest weight in a toxic landmark
+    largest: np.ndarray  # of each triple, its largest weight in a landmark that speaks for toxicity
+    pull: np.ndarray  # of each triple, the sum of its weights in those landmarks times theirs
     weights: np.ndarray  # of the landmarks
     bias: float
     slope: float
-    offset: float
+
+    def may_be_toxic(self, words: Words) -> np.ndarray:
+        """False for words that cannot have a positive decision value.
+
+        A sum of weighted cubes is at most the weighted sum times the square of the largest likeness.
+        """
+        likeness, pull = table_sums(words, self.largest, self.pull)
+        return np.minimum(likeness, 1) ** 2 * pull + self.bias > -1e-3
 
     def text_values(self, texts: list[bytes], known: dict[bytes, float]) -> np.ndarray:
-        """Decision value of the most toxic word of each text, FLOOR if none is like a toxic landmark.
+        """Decision value of the most toxic word of each text, FLOOR if none can be toxic.
 
         ``known`` keeps the values of words met before.
         """
         words = words_of(texts)
         values = np.full(len(words.breaks), FLOOR)
-        at = np.flatnonzero(closest(words, self.table) >= LEAST_LIKE)
+        at = np.flatnonzero(self.may_be_toxic(words))
         symbols = words.symbols.tobytes()
         names = [symbols[a + 1:b] for a, b in zip(words.breaks[at].tolist(), words.breaks[at + 1].tolist())]
         new = [name for name in set(names) if name not in known]
@@ -212,12 +243,24 @@ class Model(NamedTuple):
         """Probability of label 1 for each text."""
         if self.landmarks is None:
             return np.zeros(len(texts))
-        return 1 / (1 + np.exp(-(self.slope * self.text_values(texts, known) + self.offset)))
+        return 1 / (1 + np.exp(-self.slope * self.text_values(texts, known)))
+
+
+def _with_digit(word: bytes) -> list[bytes]:
+    """The word with a digit in place of each inner character."""
+    return [word[:at] + bytes([_DIGIT]) + word[at + 1:] for at in range(1, len(word) - 1)]
+
+
+def _with_two(word: bytes, one: int, other: int) -> list[bytes]:
+    """The word with two characters inserted, at every pair of inner places."""
+    return [word[:a] + bytes([one]) + word[a:b] + bytes([other]) + word[b:] for a, b in combinations(range(1, len(word)), 2)]
 
 
 def _variants(word: bytes) -> list[bytes]:
-    """The word with one character inserted, at every second place."""
-    return [word[:at] + bytes([1 + (7 * at + len(word)) % 26]) + word[at:] for at in range(2, len(word) - 1, 2)]
+    """The word with a digit, with one character inserted and with two."""
+    letter = lambda at: 1 + (7 * at + len(word)) % 26
+    one = [word[:at] + bytes([letter(at)]) + word[at:] for at in range(1, len(word))]
+    return [*_with_digit(word), *one, *(v for k in (1, 2) for v in _with_two(word[:_LONGEST], letter(k), letter(k + 5))[:40])]
 
 
 def train(texts: list[bytes], labels: list[int]) -> Model:
@@ -228,10 +271,10 @@ def train(texts: list[bytes], labels: list[int]) -> Model:
     words count as toxic that stand in too many different sentences of toxic
     texts, and in no clean one, to be there by chance.  Copied sentences count
     once.  Each round adds the clean words that the last one found most toxic.
-    Every fourth text is left out and sets the line from scores to
-    probabilities.  Without texts of both labels nothing is toxic.
+    Every fourth text is left out and sets how fast probabilities
+    rise with scores.  Without texts of both labels nothing is toxic.
     """
-    nothing = Model(None, np.zeros(1), np.zeros(1), 0.0, 1.0, 0.0)
+    nothing = Model(None, np.zeros(1), np.zeros(1), np.zeros(1), 0.0, 1.0)
     clean_words, toxic_words, met, totals = Counter(), Counter(), set(), Counter()
     for text, label in (pair for n, pair in enumerate(zip(texts, labels)) if n % 4):
         sentences = _SENTENCE_END.split(text)
@@ -244,7 +287,7 @@ def train(texts: list[bytes], labels: list[int]) -> Model:
             toxic_words.update(name for name, place in places.items() if place not in met)
             met.update(places.values())
         else:
-            clean_words.update(set(names))
+            clean_words.update(dict.fromkeys(names, 1))  # in their order, so that equal input trains equal machines
     if not totals[0] or not totals[1]:
         return nothing
     clean = [w for w, _ in clean_words.most_common() if len(w) >= _SHORTEST]
@@ -256,41 +299,45 @@ def train(texts: list[bytes], labels: list[int]) -> Model:
         return nothing
     rest = clean[:: 1 + len(clean) // MAX_NEGATIVES]
     toxic.sort(key=lambda w: (-suspects[w], w))
-    first = toxic[: MAX_LANDMARKS * 3 // 4]
-    variants = [v for w in toxic[:500] for v in _variants(w) if v not in clean_words]
-    table = np.zeros(_SYMBOLS ** 3)
-    toxic_landmarks = landmarks_of(first)
-    table[toxic_landmarks.codes] = toxic_landmarks.weights.max(axis=1)
-    # Clean words that a text may be judged by: the bound settles all others.
-    likely = [clean[i] for i in np.flatnonzero(closest(_joined(clean), table) >= LEAST_LIKE)]
+    table, whole = np.zeros(_SYMBOLS ** 3), landmarks_of(toxic[: MAX_LANDMARKS // 2])
+    table[whole.codes] = whole.weights.max(axis=1)
+    likely = [clean[i] for i in np.argsort(-table_sums(_joined(clean), table)[0], kind="stable")[:MAX_LIKELY]]
+    common = [w for w in toxic if suspects[w] >= LEAST_COMMON * suspects[toxic[0]]]
+    altered = [v for w in sorted(common, key=len) for v in
+               [*_with_digit(w), *(_with_two(w, _ANY, _ANY) if len(w) <= LONGEST_ALTERED else [])]]
+    first = [*toxic[: MAX_LANDMARKS // 2], *altered][: MAX_LANDMARKS * 3 // 4]
+    variants = [v for w in common for v in _variants(w) if v not in clean_words]
     for _ in range(ROUNDS):
         chosen = first + rest[: MAX_LANDMARKS - len(first)]
         landmarks = landmarks_of(chosen)
         spread, axes = np.linalg.eigh(kernel(chosen, landmarks))
         axes = axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])
         signs = np.repeat([1.0, -1.0], [len(toxic) + len(variants), len(rest)])
-        costs = np.repeat([100.0, 5.0, 20.0], [len(toxic), len(variants), len(rest)])
+        costs = np.repeat([1000.0, 200.0, 1000.0], [len(toxic), len(variants), len(rest)])
         found = _separate(kernel([*toxic, *variants, *rest], landmarks) @ axes, signs, costs)
         weights, bias = axes @ found[:-1], found[-1]
         # The clean words most like toxic ones come in for the next round.
         hard = np.argsort(-decide(likely, landmarks, weights), kind="stable")[: MAX_NEGATIVES // 2]
         rest = list(dict.fromkeys([*(likely[i] for i in hard), *rest]))[:MAX_NEGATIVES]
-    model = Model(landmarks, table, weights, bias, 1.0, 0.0)
+    largest, pull = np.zeros(_SYMBOLS ** 3), np.zeros(_SYMBOLS ** 3)
+    largest[landmarks.codes] = landmarks.weights[:, weights > 0].max(axis=1, initial=0.0)
+    pull[landmarks.codes] = landmarks.weights @ np.maximum(weights, 0)
+    model = Model(landmarks, largest, pull, weights, bias, 1.0)
     held = [(text, label) for n, (text, label) in enumerate(zip(texts, labels)) if not n % 4]
-    slope, offset = _fit_odds(model.text_values([text for text, _ in held], {}), np.array([label for _, label in held]))
-    return model._replace(slope=slope, offset=offset)
+    return model._replace(slope=_fit_odds(model.text_values([text for text, _ in held], {}), np.array([label for _, label in held])))
 
 
-def _fit_odds(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Logistic regression of the labels on the scores, kept from certainty by one more text of each label."""
+def _fit_odds(scores: np.ndarray, labels: np.ndarray) -> float:
+    """Logistic regression of the labels on the scores, kept from certainty by one more text of each label.
+
+    It has no offset: a text is more likely toxic than not exactly if the machine says so of a word.
+    """
     x = np.r_[scores.clip(FLOOR, -FLOOR), 1.0, -1.0]
-    y = np.r_[labels, 1.0, 0.0]
-    points, weights = np.c_[x, np.ones(len(x))], np.array([1.0, 0.0])
+    y, slope = np.r_[labels, 1.0, 0.0], 1.0
     for _ in range(50):
-        p = 1 / (1 + np.exp(-(points @ weights)))
-        step = np.linalg.solve((points.T * (p * (1 - p))) @ points + 0.01 * np.eye(2), points.T @ (y - p) - 0.01 * weights)
-        weights = weights + step.clip(-2, 2)
-    return max(float(weights[0]), 0.1), float(weights[1])
+        p = 1 / (1 + np.exp(-slope * x))
+        slope += np.clip((x @ (y - p) - 0.01 * slope) / (x * x @ (p * (1 - p)) + 0.01), -2, 2)
+    return max(float(slope), 0.1)
 
 
 def is_held_out(doc_id) -> F.Column:
