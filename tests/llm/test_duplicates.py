@@ -121,6 +121,13 @@ def test_fingerprints_and_components_equal_brute_force(spark, documents):
     check_components({doc: r["component_id"] for doc, r in found.items()}, prints)
 
 
+def test_a_null_label_does_not_break_up_its_group(spark):
+    session = prepare_session(spark)
+    nodes = session.createDataFrame([(1, None), (2, 7), (3, 5), (4, None)], "node long, label long")
+    links = session.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    assert dict(simhash.components(spark, nodes, links).collect()) == {1: 5, 2: 5, 3: 5, 4: None}
+
+
 def check_components(components, prints):
     expected = {doc: doc for doc in prints}
     changed = True

@@ -184,8 +184,8 @@ def components(spark: SparkSession, nodes: DataFrame, links: DataFrame) -> DataF
     round is written to the shared folder, which also cuts the lineage.
     """
     folder = fresh_work_dir(spark, "components")
-    # Rank labels travel with the links as (label, node) so that ties cannot arise.
-    named = nodes.select("node", F.struct("label", "node").alias("own"))
+    # Labels travel with the links and their node so that ties cannot arise; null labels sort last.
+    named = nodes.select("node", F.struct(F.col("label").isNull().alias("nameless"), "label", "node").alias("own"))
     edges = (links.join(named.select(F.col("node").alias("a"), F.col("own").alias("u")), "a")
              .join(named.select(F.col("node").alias("b"), F.col("own").alias("v")), "b").select("u", "v").where("u != v"))
     edges.write.parquet(f"{folder}/0")
