@@ -42,11 +42,11 @@ def test_benchmark_hits_equal_brute_force(spark, monkeypatch):
             for item, text in items:
                 other = words(text)
                 size = min(13, len(other))
-                windows = {tuple(other[a:a + size]) for a in range(len(other) - size + 1)} if size and item is not None else ()
+                windows = {tuple(other[a:a + size]) for a in range(len(other) - size + 1)} if size else ()
                 for at in range(len(own) - size + 1):
                     if tuple(own[at:at + size]) in windows:
                         hit.update(range(at, at + size))
-                        names.add(str(item))
+                        names.update([] if item is None else [str(item)])
             assert (row["n_words"], row["n_hit"], row["items"]) == (len(own), len(hit), sorted(names))
             assert row["contaminated"] == (len(hit) > 0 and 20 * len(hit) >= len(own)) and row["row"]["items"] == "kept"
 

@@ -62,14 +62,14 @@ class WindowSearch:
             end += 1
 
 
-def build_searches(items: list[tuple[str, bytes]]) -> list[WindowSearch]:
-    """One search for each window length: 13 words, or the whole of a shorter item."""
+def build_searches(items: list[tuple[str | None, bytes]]) -> list[WindowSearch]:
+    """One search for each window length: 13 words, or the whole of a shorter item.  Items without an id add no name."""
     windows: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
     for item, text in items:
         words = words_of(text)
         length = min(WINDOW, len(words))
         for at in range(len(words) - length + 1 if length else 0):
-            windows[length][tuple(words[at:at + length])].add(item)
+            windows[length][tuple(words[at:at + length])].update(() if item is None else (item,))
     return [WindowSearch(length, found) for length, found in sorted(windows.items())]
 
 
@@ -94,11 +94,11 @@ def find_benchmark_text(spark: SparkSession, documents: DataFrame, benchmark: Da
 
     ``spans`` are the word ranges inside any occurrence of a window; ``items``
     the ids, as text, of the items with occurring windows.  Null and empty
-    texts have no words and no hits.  Items without text or without an id are
-    not searched for.  Each document is scanned once for each block of
+    texts have no words and no hits.  Items without text are not searched
+    for; those without an id are, and only missing from ``items``.  Each document is scanned once for each block of
     benchmark text; nothing is shuffled unless there are several blocks.
     """
-    items = benchmark.where("item_id is not null and text is not null").select(
+    items = benchmark.where("text is not null").select(
         F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
