@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Rows that are turned into Python objects at a time.
+#: Rows, and bytes or entries of their values, that are turned into Python objects at a time; one long value may exceed them.
 SLICE_ROWS = 500
+SLICE_SIZE = 1 << 20
+
+
+def slices(values: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows that are small enough to be worked on together."""
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    sizes = pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    filled = np.cumsum(sizes + SLICE_SIZE // SLICE_ROWS) // SLICE_SIZE
+    starts = np.flatnonzero(np.diff(filled, prepend=-1))
+    return zip(starts.tolist(), np.diff(starts, append=len(values)).tolist())
 
 
 def add_results(df: DataFrame, keep: Sequence[str], value: Column, fields: T.StructType,
@@ -27,8 +39,8 @@ def add_results(df: DataFrame, keep: Sequence[str], value: Column, fields: T.Str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
+            for at, rows in slices(batch.column(1)):
+                part = batch.slice(at, rows)
                 yield pa.RecordBatch.from_arrays([part.column(0), *work(part.column(1))], names=names)
 
     return narrow.mapInArrow(run, schema)

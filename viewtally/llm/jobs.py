@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from viewtally.config import prepare_session
 from viewtally.llm import (
-    boilerplate, byte_pairs, decontaminate, quality, repeated_passages, sharding, simhash, suffix_levels, toxicity, warc)
+    boilerplate, byte_pairs, decontaminate, hard_negatives, quality, repeated_passages, sharding, simhash, suffix_levels,
+    toxicity, warc, whitening, word_pairs)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,3 +85,26 @@ def documents_without_strings(spark: SparkSession, tables_dir: str) -> DataFrame
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with the lower-case vocabulary, decode the tokens, and return digests of both."""
+    documents = _table(spark, tables_dir, "documents")
+    coded = word_pairs.round_trip(documents, word_pairs.load(spark), ["doc_id"])
+    return coded.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for each hundredth vector; a seventh of the labels is moved on by one first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives.mine(spark, rows, F.col("vec_id") % 100 == 0, lambda c: F.floor(256 * c))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the 32 strongest principal components, each scaled to unit variance."""
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return whitening.whiten(spark, rows, lambda c: F.floor(64 * c) + 1000000).select(
+        "row.vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error")
