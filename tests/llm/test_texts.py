@@ -74,6 +74,8 @@ def test_tokens_decode_to_every_text(spark, ranks):
     decoded = byte_pairs.decode(encoded, vocabulary, ["doc_id"])
     assert {r["row"]["doc_id"]: bytes(r["decoded"]).decode() for r in decoded.collect()} == {n: t or "" for n, t in enumerate(ODD)}
     assert byte_pairs.encode(documents.limit(0), vocabulary, ["doc_id"]).isEmpty()
+    checked = byte_pairs.encode_checked(documents, vocabulary, ["doc_id", "ids"]).select("row.doc_id", "ids", "decodes")
+    assert sorted(checked.collect()) == sorted((*row, True) for row in encoded.collect())
 
 
 def test_quality_measures_equal_brute_force(spark):
@@ -149,11 +151,14 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert (values[:3] >= 0.5).all() and (values[3:] < 0.5).all()
 
 
-def test_altered_short_insults_are_toxic(spark, sf001):
+def test_altered_short_insults_and_toxic_documents_are_found(spark, sf001):
     """Made-up alterations: a digit for any inner letter, and two more letters at any two inner places."""
     folder = os.path.join(os.path.dirname(sf001), "sf0.1")
     session = prepare_session(spark)
-    model = toxicity.fit(session.read.parquet(f"{folder}/documents.parquet"), session.read.parquet(f"{folder}/labels.parquet"))
+    documents, labels = session.read.parquet(f"{folder}/documents.parquet"), session.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity.fit(documents, labels)
+    held_out = documents.join(labels.where("toxic = 1"), "doc_id").where(toxicity.is_held_out(F.col("doc_id")))
+    assert toxicity.score(spark, held_out, model, ["doc_id"]).where("score >= 0.5").count() >= 0.85 * held_out.count()
     insults = ["scum", "idiot", "moron", "clown", "trash", "loser"]
     digits = [f"you {w[:at]}1{w[at + 1:]} there" for w in insults for at in range(1, len(w) - 1)]
     longer = [f"you {w[:a]}q{w[a:b]}q{w[b:]} there" for w in insults for b in range(2, len(w)) for a in range(1, b)]
@@ -172,6 +177,7 @@ def test_no_word_that_could_be_toxic_is_skipped():
     names = words.symbols.tobytes().split(b"\0")[1:-1]
     toxic = toxicity.decide(names, model.landmarks, model.weights) + model.bias > 0
     assert toxic.any() and model.may_be_toxic(words)[:len(names)][toxic].all()
+    assert model.close_to_toxic(names)[toxic].all() and not model.close_to_toxic(names).all()
 
 
 def test_toxicity_without_labels_or_texts(spark):

@@ -16,11 +16,17 @@ SLICE_ROWS = 500
 SLICE_SIZE = 1 << 20
 
 
+def sizes(values: pa.Array) -> np.ndarray:
+    """Bytes of texts, entries of lists, and for structs the sum over their fields."""
+    if pa.types.is_struct(values.type):
+        return sum(map(sizes, values.flatten()), np.zeros(len(values), np.int64))
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def slices(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Start and length of runs of rows that are small enough to be worked on together."""
-    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    sizes = pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    filled = np.cumsum(sizes + SLICE_SIZE // SLICE_ROWS) // SLICE_SIZE
+    filled = np.cumsum(sizes(values) + SLICE_SIZE // SLICE_ROWS) // SLICE_SIZE
     starts = np.flatnonzero(np.diff(filled, prepend=-1))
     return zip(starts.tolist(), np.diff(starts, append=len(values)).tolist())
 

@@ -147,3 +147,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> DataF
         return [pa.array([coder.decode(part) for part in np.split(flat, ends[:-1])], pa.binary())]
 
     return add_results(encoded, keep, F.col("ids"), T.StructType([T.StructField("decoded", T.BinaryType())]), work)
+
+
+def encode_checked(documents: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> DataFrame:
+    """``row``, ``ids`` and ``decodes``, whether the ids decode to the text again; each text is sent to Python once."""
+
+    def work(texts: pa.Array) -> list[pa.Array]:
+        coder = _coder(vocabulary)
+        values = [text or "" for text in texts.to_pylist()]
+        coded = [coder.encode(text) for text in values]
+        ids = lists([len(ids) for ids in coded], pa.array(np.concatenate([np.empty(0, np.int32), *coded])))
+        return [ids, pa.array([coder.decode(ids) == text.encode() for ids, text in zip(coded, values)], pa.bool_())]
+
+    fields = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decodes", T.BooleanType())])
+    return add_results(documents, keep, F.col("text"), fields, work)

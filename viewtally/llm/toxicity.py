@@ -64,6 +64,9 @@ KNOWN_WORDS = 200_000
 _SENTENCE_END = re.compile(rb"[.!?\n]+\s*")
 
 MAX_LANDMARKS = 384
+#: Groups of landmarks whose words share a bound, at most, and how alike two leaders of groups may be.
+MAX_GROUPS = 24
+SAME_GROUP = 0.3
 MAX_NEGATIVES = 8_000
 #: Clean words, those most like toxic ones, that each round of the training looks through.
 MAX_LIKELY = 50_000
@@ -159,8 +162,8 @@ def landmarks_of(words: list[bytes]) -> Landmarks:
     return Landmarks(codes, weights)
 
 
-def kernel(words: list[bytes], landmarks: Landmarks) -> np.ndarray:
-    """Kernel values between words and landmarks.  The cube lets a close likeness to one landmark outweigh many faint ones."""
+def likeness(words: list[bytes], landmarks: Landmarks) -> np.ndarray:
+    """How alike words and landmarks are: about 1 for the same word, 0 without a common triple."""
     values = np.zeros((len(words), landmarks.weights.shape[1]), np.float32)
     table = landmarks.weights.astype(np.float32)
     for at in range(0, len(words), 1000):
@@ -171,12 +174,30 @@ def kernel(words: list[bytes], landmarks: Landmarks) -> np.ndarray:
             continue
         hit = hit[np.argsort(owner[hit], kind="stable")]
         first = np.flatnonzero(np.r_[True, np.diff(owner[hit]) > 0])
-        likeness = np.add.reduceat(table[place[hit]] * weight[hit, None].astype(np.float32), first)
-        likeness = np.minimum(likeness, 1)  # a word of one repeated letter would exceed it
-        values[at + owner[hit[first]]] = likeness * likeness * likeness
+        values[at + owner[hit[first]]] = np.add.reduceat(table[place[hit]] * weight[hit, None].astype(np.float32), first)
     return values
 
 
+def kernel(words: list[bytes], landmarks: Landmarks) -> np.ndarray:
+    """Kernel values between words and landmarks.  The cube lets a close likeness to one landmark outweigh many faint ones."""
+    return np.minimum(likeness(words, landmarks), 1) ** 3  # a word of one repeated letter would exceed 1
+
+
+def kindred(landmarks: Landmarks, weights: np.ndarray) -> Landmarks:
+    """Groups of landmarks that speak for toxicity and are alike: of each triple the largest weight in each group,
+    then the sum of its weights times those of the landmarks."""
+    speaks = np.flatnonzero(weights > 0)
+    alike = landmarks.weights[:, speaks].T @ landmarks.weights[:, speaks]
+    leaders: list[int] = []
+    for one in range(len(speaks)):
+        if len(leaders) < MAX_GROUPS and (not leaders or alike[one, leaders].max() < SAME_GROUP):
+            leaders.append(one)
+    group = alike[:, leaders].argmax(axis=1) if leaders else np.empty(0, int)
+    members = [speaks[group == g] for g in range(len(leaders))]
+    columns = [landmarks.weights[:, m].max(axis=1) for m in members] + [landmarks.weights[:, m] @ weights[m] for m in members]
+    return Landmarks(landmarks.codes, np.array(columns).reshape(len(columns), len(landmarks.codes)).T)
+
+
 def decide(words: list[bytes], landmarks: Landmarks, weights: np.ndarray) -> np.ndarray:
     """Decision value of each word without the bias, a part of the words at a time."""
     return np.concatenate([np.empty(0), *(kernel(words[at:at + 5000], landmarks) @ weights for at in range(0, len(words), 5000))])
@@ -208,6 +229,7 @@ class Model(NamedTuple):
     landmarks: Landmarks | None
     largest: np.ndarray  # of each triple, its largest weight in a landmark that speaks for toxicity
     pull: np.ndarray  # of each triple, the sum of its weights in those landmarks times theirs
+    groups: Landmarks | None  # the same two values within each group of landmarks that are alike
     weights: np.ndarray  # of the landmarks
     bias: float
     slope: float
@@ -220,6 +242,18 @@ class Model(NamedTuple):
         likeness, pull = table_sums(words, self.largest, self.pull)
         return np.minimum(likeness, 1) ** 2 * pull + self.bias > -1e-3
 
+    def close_to_toxic(self, words: list[bytes]) -> np.ndarray:
+        """The same for single words, by a closer bound: the sum of the bounds of all groups of landmarks."""
+        largest, pull = np.split(likeness(words, self.groups), 2, axis=1)
+        return (np.minimum(largest, 1) ** 2 * pull).sum(axis=1) + self.bias > -1e-3
+
+    def values(self, words: list[bytes]) -> np.ndarray:
+        """Decision values of single words, FLOOR for those that cannot have a positive one."""
+        values = np.full(len(words), FLOOR)
+        close = np.flatnonzero(self.close_to_toxic(words))
+        values[close] = np.maximum(decide([words[k] for k in close], self.landmarks, self.weights) + self.bias, FLOOR)
+        return values
+
     def text_values(self, texts: list[bytes], known: dict[bytes, float]) -> np.ndarray:
         """Decision value of the most toxic word of each text, FLOOR if none can be toxic.
 
@@ -235,7 +269,7 @@ class Model(NamedTuple):
             if len(known) > KNOWN_WORDS:
                 known.clear()
                 new = list(set(names))
-            known.update(zip(new, np.maximum(decide(new, self.landmarks, self.weights) + self.bias, FLOOR).tolist()))
+            known.update(zip(new, self.values(new).tolist()))
         values[at] = [known[name] for name in names]
         return np.maximum.reduceat(values, words.first_word)
 
@@ -274,7 +308,7 @@ def train(texts: list[bytes], labels: list[int]) -> Model:
     Every fourth text is left out and sets how fast probabilities
     rise with scores.  Without texts of both labels nothing is toxic.
     """
-    nothing = Model(None, np.zeros(1), np.zeros(1), np.zeros(1), 0.0, 1.0)
+    nothing = Model(None, np.zeros(1), np.zeros(1), None, np.zeros(1), 0.0, 1.0)
     clean_words, toxic_words, met, totals = Counter(), Counter(), set(), Counter()
     for text, label in (pair for n, pair in enumerate(zip(texts, labels)) if n % 4):
         sentences = _SENTENCE_END.split(text)
@@ -322,7 +356,7 @@ def train(texts: list[bytes], labels: list[int]) -> Model:
     largest, pull = np.zeros(_SYMBOLS ** 3), np.zeros(_SYMBOLS ** 3)
     largest[landmarks.codes] = landmarks.weights[:, weights > 0].max(axis=1, initial=0.0)
     pull[landmarks.codes] = landmarks.weights @ np.maximum(weights, 0)
-    model = Model(landmarks, largest, pull, weights, bias, 1.0)
+    model = Model(landmarks, largest, pull, kindred(landmarks, weights), weights, bias, 1.0)
     held = [(text, label) for n, (text, label) in enumerate(zip(texts, labels)) if not n % 4]
     return model._replace(slope=_fit_odds(model.text_values([text for text, _ in held], {}), np.array([label for _, label in held])))
 

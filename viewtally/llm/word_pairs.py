@@ -38,7 +38,7 @@ GONE = -1
 #: Words of more parts than this keep their merges in a heap.
 SHORT_WORD = 64
 #: Words whose tokens a worker keeps.
-KNOWN_WORDS = 1 << 17
+KNOWN_WORDS = 1 << 18
 #: Characters that are split into words at a time; the cut is at white space.
 SEGMENT_CHARS = 1 << 18
 
