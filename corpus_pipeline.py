@@ -48,10 +48,8 @@ def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     prepare_session(spark)
     vocabulary = byte_pairs.load(spark)
-    encoded = byte_pairs.encode(docs, vocabulary, ["doc_id", "lang", "source", "text"]).select("row.*", "ids")
-    decoded = byte_pairs.decode(encoded, vocabulary, ["doc_id", "lang", "source", "text", "ids"])
-    return decoded.select("row.doc_id", "row.lang", "row.source", "row.ids", F.size("row.ids").alias("n_tokens"),
-                          (F.col("decoded") == F.coalesce("row.text", F.lit("")).cast("binary")).alias("decodes"))
+    encoded = byte_pairs.encode_checked(docs, vocabulary, ["doc_id", "lang", "source"])
+    return encoded.select("row.*", "ids", F.size("ids").alias("n_tokens"), "decodes")
 
 
 STAGES = [
