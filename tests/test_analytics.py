@@ -5,6 +5,7 @@ import pytest
 from tests.oracle import assert_same_rows, duck_connection, run_duck
 from viewtally import jobs
 from viewtally.operators import analytics_sql as Q
+from viewtally.operators import report_sql, store_sql
 
 CASES = [
     ("campaign_hourly_summary", Q.CAMPAIGN_HOURLY_SUMMARY_SQL),
@@ -34,6 +35,9 @@ CASES = [
     ("app_backfill_run", Q.STORED_LIVE_REPORT_SQL),
     ("late_view_side_stream", Q.LATE_VIEW_SIDE_STREAM_SQL),
     ("network_minute_stream", Q.NETWORK_MINUTE_STREAM_SQL),
+    ("view_enrich_job", report_sql.VIEW_ENRICH_SQL),
+    ("network_hour_billing", store_sql.NETWORK_HOUR_BILLING_SQL),
+    ("report_late_true_up", store_sql.REPORT_LATE_TRUE_UP_SQL),
     ("report_custom_window", Q.REPORT_CUSTOM_WINDOW_SQL),
     ("campaign_minute_spikes", Q.CAMPAIGN_MINUTE_SPIKES_SQL),
     ("campaign_network_history", Q.CAMPAIGN_NETWORK_HISTORY_SQL),

@@ -1,5 +1,7 @@
 """Campaign CSV export parsing on hand-built lines, odd ones included."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from viewtally.sources import campaign_files as CF
@@ -92,3 +94,26 @@ def test_publish_keys_are_plain_decimal(spark):
     keys = {r["line_no"]: r["msg_key"] for r in pub.collect()}
     assert keys[15] == "210014" and keys[14] == "70"
     assert pub.filter(F.col("pub_order") < 1).count() == 0
+
+
+def test_files_are_read_with_line_numbers(spark, odd, tmp_path, caplog):
+    """The table's lines written out as files give the same records, although a file is read in several blocks."""
+    lines = CF.read_campaign_lines(spark, odd)
+    for n, (name,) in enumerate(sorted(lines.select("file_name").distinct().collect())):
+        text = [r["line"] for r in lines.where(F.col("file_name") == name).orderBy("line_no").collect()]
+        (tmp_path / f"{n:03}.csv").write_text("\n".join(text) + "\n", encoding="utf-8")
+    (tmp_path / "none.csv").touch()
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for name in before:
+        spark.conf.set(name, "300b")
+    try:
+        read = CF.read_campaign_files(spark, str(tmp_path))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "none.csv is empty" in caplog.text
+    columns = ["line_no", "line", "outcome", "campaign_id", "network_id", "campaign_name"]
+    found, expected = (sorted(map(str, CF.classify_records(x).select(*columns).collect())) for x in (read, lines))
+    assert found == expected
+    with pytest.raises(AnalysisException):
+        CF.read_campaign_files(spark, str(tmp_path / "missing"))

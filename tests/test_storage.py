@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.oracle import rows
 from viewtally import jobs
-from viewtally.operators.storage import group_keys, windowed_key
+from viewtally.config import fresh_work_dir
+from viewtally.operators.storage import group_keys, revision_messages, windowed_key
 from viewtally.schemas import REPORT_COLUMNS
+from viewtally.sources import report_store as RS
+from viewtally.sources.minute_files import read_minute_files
+from viewtally.streaming.stages import persist_stage
 
 
 def same(a, b, columns=None):
@@ -115,51 +119,51 @@ def test_kafka_header_round_trip(spark, odd):
 
 
 REVISION = ("part_id int, seq long, msg_key string, window_start timestamp, campaign_id int, network_id int, "
-            "minute_ts timestamp, avg_duration double, view_count long")
+            "minute_ts timestamp, view_count long, total_duration_s long, first_seq long")
 MINUTE = dt.datetime(2024, 3, 3, 21, 5)
 
 
-def revision(spark, *rows):
-    """Revisions from (offset, key, network, views)."""
-    return spark.createDataFrame([(0, seq, key, MINUTE, 7, network, MINUTE, 1.5, views) for seq, key, network, views in rows],
+def revision(spark, *rows, minute=MINUTE):
+    """Revisions from (offset, key, network, views); every view lasts two seconds."""
+    return spark.createDataFrame([(0, seq, key, MINUTE, 7, network, minute, views, 2 * views, 1) for seq, key, network, views in rows],
                                  REVISION)
 
 
 def test_minute_folders_follow_each_batch(spark):
     """Key a moves from network 1 to 2: its old folder is emptied, also if the batch comes twice."""
-    from viewtally.config import fresh_work_dir
-    from viewtally.sources.minute_files import read_minute_files
-    from viewtally.streaming.stages import PersistStage
-
     out = fresh_work_dir(spark, "persist")
-    stage = PersistStage(out, f"{out}/report", f"{out}/minutes")
-    found = lambda: sorted((r["dir_network_id"], r["networkId"], r["viewCount"])
+    stage = persist_stage(f"{out}/report", f"{out}/minutes")
+    found = lambda: sorted((r["dir_network_id"], r["networkId"], r["viewCount"], r["avgDuration"])
                            for r in read_minute_files(spark, f"{out}/minutes").collect())
-    stage(revision(spark, (1, "a", 1, 1), (2, "b", 3, 1)), 0)
-    assert found() == [(1, 1, 1), (3, 3, 1)]
+    stage(revision_messages(revision(spark, (1, "a", 1, 1), (2, "b", 3, 1))), 0)
+    assert found() == [(1, 1, 1, 2.0), (3, 3, 1, 2.0)]
     for _ in range(2):
-        stage(revision(spark, (3, "a", 2, 2)), 1)
-        assert found() == [(2, 2, 2), (3, 3, 1)]
+        stage(revision_messages(revision(spark, (3, "a", 2, 2))), 1)
+        assert found() == [(2, 2, 2, 2.0), (3, 3, 1, 2.0)]
 
 
-def test_interrupted_merge_is_completed(spark, monkeypatch):
-    """The partition is removed and the new one never written; the next merge restores every row."""
+def test_lost_partition_comes_back_with_the_repeated_merge(spark):
+    """As after an interruption: the old partition is gone, and the new one was never written."""
     import shutil
 
-    from viewtally.config import fresh_work_dir
-    from viewtally.sources import report_store as RS
-
     store = fresh_work_dir(spark, "interrupted")
     RS.merge_revisions(spark, store, revision(spark, (1, "a", 1, 1), (2, "b", 1, 1)))
+    shutil.rmtree(f"{store.removeprefix('file:')}/report/network_id=1")
+    for _ in range(2):
+        RS.merge_revisions(spark, store, revision(spark, (3, "a", 1, 2)))
+    assert {r["msg_key"]: r["view_count"] for r in RS.stored_report(spark, store).collect()} == {"a": 2, "b": 1}
 
-    def interrupted(spark, path, merged):
-        shutil.rmtree(f"{path.removeprefix('file:')}/network_id=1")
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch:
-        patch.setattr(RS, "_write_partitions", interrupted)
-        with pytest.raises(KeyboardInterrupt):
-            RS.merge_revisions(spark, store, revision(spark, (3, "a", 1, 2)))
-    RS.merge_revisions(spark, store, revision(spark, (4, "c", 2, 1)))
-    stored = {r["msg_key"]: r["view_count"] for r in RS.stored_report(spark, store).collect()}
-    assert stored == {"a": 2, "b": 1, "c": 1}
+
+def test_late_views_are_added_to_the_stored_row(spark):
+    """A late view moves key a to network 5 and key b, which had no row, gets one of another day; twice is like once."""
+    store = fresh_work_dir(spark, "late")
+    RS.merge_revisions(spark, store, revision(spark, (1, "a", 1, 3)))
+    late = spark.createDataFrame([(0, 9, "a", MINUTE, dt.datetime(2024, 3, 2), 8, 5, 10), (0, 10, "b", MINUTE, dt.datetime(2024, 3, 2, 7), 8, 5, -1)],
+                                 "part_id int, seq long, msg_key string, window_start timestamp, start_ts timestamp, campaign_id int, "
+                                 "network_id int, duration_s long")
+    for _ in range(2):
+        RS.merge_late_views(spark, store, late)
+        found = {r["msg_key"]: tuple(r)[2:] for r in RS.stored_report(spark, store, "late_views").collect()}
+        assert found == {"a": (8, 5, MINUTE, 4.0, 4, MINUTE.date(), 1), "b": (8, 5, dt.datetime(2024, 3, 2, 7), -1.0, 1, dt.date(2024, 3, 2), 1)}
+    RS.merge_revisions(spark, store, revision(spark, (4, "a", 1, 4)))  # a revision that comes after the merge
+    assert {r["msg_key"]: r["view_count"] for r in RS.stored_report(spark, store).collect()} == {"a": 5, "b": 1}

@@ -1,14 +1,23 @@
 """Streamed stages give the batch results; the side outputs account for every view."""
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows
-from viewtally import jobs
+from viewtally import inputs, jobs
 from viewtally.config import fresh_work_dir
-from viewtally.operators.decode import classify_views, rejected_messages
 from viewtally.inputs import marked_views
-from viewtally.schemas import REPORT_COLUMNS
-from viewtally.sources.topics import distinct_messages, read_topic
+from viewtally.operators.campaigns import campaign_message_rejects
+from viewtally.operators.decode import classify_views, rejected_messages
+from viewtally.operators.report import report_with_last_offset
+from viewtally.operators.storage import decode_revision_messages, revision_messages
+from viewtally.schemas import REPORT_COLUMNS, REPORT_ENVELOPE
+from viewtally.sources.batches import make_folder, read_batches, write_batch
+from viewtally.sources.topics import distinct_messages, load_topic, publish, read_topic, stream_topic
+from viewtally.streaming.grace import ROW, GraceRule
+from viewtally.streaming.stages import distinct_stream, start
 
 
 def same(a, b, columns=None):
@@ -51,45 +60,63 @@ def test_reject_alerts_count_quarantined_messages(spark, odd):
     same(alerts, expected)
 
 
-def test_watermark_report_counts_at_most_all_views(spark, odd):
-    wm = jobs.views_report_watermark(spark, odd)
-    assert wm.agg(F.sum("view_count")).first()[0] <= jobs.enrich_live_campaigns(spark, odd).count()
-
-
-def test_stage_replay_writes_nothing_twice(spark, odd):
-    from viewtally.streaming import state as S
-
-    folder = fresh_work_dir(spark, "replay")
-    df = spark.range(5)
-    S.write_version(df, folder, 0)
-    S.write_version(spark.range(9), folder, 0)
-    assert S.read_all_versions(spark, folder, "id long").count() == 5
-
-
 def test_files_with_lower_offsets_lose_no_message(spark):
-    """Offsets 10 to 19 arrive before 0 to 9, then all come again; a repeated batch changes nothing."""
-    from viewtally.streaming import stages as ST
-    from viewtally.streaming import state as S
-
-    out = fresh_work_dir(spark, "order")
+    """Offsets 10 to 19 arrive before 0 to 9, then all come again; each time the stream starts anew from its checkpoint."""
+    out = make_folder(spark, fresh_work_dir(spark, "order"))
     message = [F.lit("1").alias("msg_key"), F.lit("{}").alias("value"), F.current_timestamp().alias("record_ts"),
                F.lit(0).alias("part_id"), F.col("id").alias("seq")]
-    stage = ST.DedupStage(out)
-    for batch_id, (low, high) in enumerate([(10, 20), (0, 10), (0, 20)]):
-        for _ in range(2):
-            stage(spark.range(low, high).select(*message), batch_id)
-    found = S.read_all_versions(spark, f"{out}/messages", ST.ENVELOPE_DDL)
-    assert sorted(r["seq"] for r in found.collect()) == list(range(20))
+    for low, high in [(10, 20), (0, 10), (0, 20)]:
+        spark.range(low, high).select(*message).write.mode("append").parquet(f"{out}/topic")
+        start(distinct_stream(stream_topic(spark, f"{out}/topic")), f"{out}/checkpoint", folder=f"{out}/found")
+    assert sorted(r["seq"] for r in spark.read.parquet(f"{out}/found").collect()) == list(range(20))
 
 
-def test_unusable_campaign_messages_are_quarantined(spark, odd):
-    from viewtally import inputs
-    from viewtally.operators.campaigns import campaign_message_rejects
-    from viewtally.streaming import state as S
+def test_repeated_batch_replaces_itself(spark):
+    folder = fresh_work_dir(spark, "repeated")
+    for batch_id, rows in [(0, 5), (1, 7), (0, 5)]:
+        write_batch(spark.range(rows), folder, batch_id)
+    assert read_batches(spark, folder, "id long").count() == 12
 
+
+def test_unusable_campaign_messages_are_quarantined(spark, odd):
     paths = jobs._app_run(spark, odd, "campaign_rejects", "enrich")
-    stored = spark.read.parquet(S.previous_version(spark, f"{paths.out}/campaign_rejects", 1 << 40))
-    same(stored, campaign_message_rejects(inputs.campaign_messages(spark, odd)))
+    same(spark.read.parquet(f"{paths.out}/campaign_rejects"), campaign_message_rejects(inputs.campaign_messages(spark, odd)))
+
+
+def made_up_views(size: int) -> pd.DataFrame:
+    """Views of one partition: record times mostly rise, some come much later than they should."""
+    rng = np.random.default_rng(size)
+    second = np.arange(size) * 2 - np.where(rng.random(size) < 0.2, rng.integers(0, 200, size), 0)
+    return pd.DataFrame({
+        "part_id": 0, "seq": np.arange(size), "msg_key": rng.choice(["a", "b"], size), "record_us": second * 1_000_000,
+        "start_us": rng.integers(0, 10**9, size), "duration_s": rng.integers(-5, 60, size), "campaign_id": 1, "network_id": 2,
+        "view_id": "", "banner_id": 0})
+
+
+@pytest.mark.parametrize("cuts", [[], [1], [100, 101, 250], list(range(1, 300, 7))])
+def test_lateness_and_sums_do_not_depend_on_batches(cuts):
+    """Compared with a plain loop over all views; rows of closed windows leave the state."""
+    views, rule = made_up_views(300), GraceRule(60, 10)
+    clock, rows, found = None, pd.DataFrame(columns=ROW), []
+    for low, high in zip([0, *cuts], [*cuts, len(views)]):
+        judged, clock, rows = rule.judge(views[low:high].sample(frac=1, random_state=low), clock, rows)
+        found.append(judged)
+        assert (rows["window_us"] + 70_000_000 > clock).all()
+    now, sums = -10**18, {}
+    for view, judged in zip(views.itertuples(), pd.concat(found).itertuples()):
+        now, window = max(now, view.record_us), view.record_us // 60_000_000 * 60_000_000
+        assert (judged.seq, judged.clock_us, judged.window_us, judged.late) == (view.seq, now, window, now >= window + 70_000_000)
+        if not judged.late:
+            count, total, first, began = sums.get((view.msg_key, window), (0, 0, view.seq, view.start_us))
+            sums[view.msg_key, window] = count + 1, total + view.duration_s, first, began
+            assert (judged.view_count, judged.total_duration_s, judged.first_seq, judged.first_us) == sums[view.msg_key, window]
+
+
+def test_revision_messages_keep_every_value(spark, odd):
+    revisions = report_with_last_offset(inputs.kept_views(spark, odd, live=True)).checkpoint()
+    topic = fresh_work_dir(spark, "revisions")
+    publish(revision_messages(revisions), topic)
+    same(decode_revision_messages(load_topic(spark, topic, REPORT_ENVELOPE, published=True)), revisions)
 
 
 def test_application_from_campaign_files_to_minute_folders(spark):

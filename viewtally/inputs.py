@@ -78,10 +78,6 @@ def live_enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_messages(enriched)
 
 
-def with_key_text(df: DataFrame) -> DataFrame:
-    return df.withColumn("campaign_key_text", F.col("campaign_id").cast("string"))
-
-
 def offset_plan(spark: SparkSession, tables_dir: str) -> BlockPlan:
     """Block plan of the view topic's offsets per partition (two-column scan)."""
     return BlockPlan.from_offsets(view_messages(spark, tables_dir).select("part_id", "seq"), ["part_id"], "seq")

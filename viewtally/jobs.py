@@ -53,11 +53,6 @@ def campaign_network_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.campaign_versions(P.campaign_messages(spark, tables_dir))
 
 
-def view_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted views joined to the campaign table, with the network id."""
-    return P.enriched_views(spark, tables_dir)
-
-
 def enrich_live_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views enriched with the campaign as it stood at their record time."""
     return P.live_enriched_views(spark, tables_dir)
@@ -336,14 +331,20 @@ def _latest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.report_with_last_offset(P.kept_views(spark, tables_dir, live=True))
 
 
-def report_persist_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest report rows stored partitioned by network and date, read back."""
+def _stored_latest(spark: SparkSession, tables_dir: str) -> str:
     from viewtally.config import fresh_work_dir
     from viewtally.sources import report_store as RS
 
     store = fresh_work_dir(spark, "report_store")
     RS.merge_revisions(spark, store, _latest_report(spark, tables_dir))
-    return RS.stored_report(spark, store)
+    return store
+
+
+def report_persist_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest report rows stored partitioned by network and date, read back."""
+    from viewtally.sources import report_store as RS
+
+    return RS.stored_report(spark, _stored_latest(spark, tables_dir))
 
 
 def report_table_upsert(spark: SparkSession, tables_dir: str,
@@ -353,7 +354,7 @@ def report_table_upsert(spark: SparkSession, tables_dir: str,
     from viewtally.sources import report_store as RS
 
     revisions = R.report_revisions(
-        _kept(spark, tables_dir), P.offset_plan(spark, tables_dir), extra=("record_ts",)
+        _kept(spark, tables_dir), P.offset_plan(spark, tables_dir), extra=("record_ts", "total_duration_s", "first_seq")
     ).checkpoint()
     before = F.col("record_ts") < F.to_timestamp(F.lit(split))
     store = fresh_work_dir(spark, "report_upsert")
@@ -445,7 +446,7 @@ def campaign_dimension_merge(spark: SparkSession, tables_dir: str,
 
 # --- streaming stages and the whole application ---------------------------------
 
-def _app_run(spark: SparkSession, tables_dir: str, job: str, through: str):
+def _app_run(spark: SparkSession, tables_dir: str, job: str, through: str = "persist", **settings):
     from viewtally.config import fresh_work_dir
     from viewtally.plans.app import AppPaths, run_application
     from viewtally.sources.topics import CAMPAIGN_TOPIC, VIEW_TOPIC, table_path
@@ -453,22 +454,30 @@ def _app_run(spark: SparkSession, tables_dir: str, job: str, through: str):
     prepare_session(spark)
     paths = AppPaths(fresh_work_dir(spark, job))
     run_application(spark, table_path(tables_dir, VIEW_TOPIC), table_path(tables_dir, CAMPAIGN_TOPIC),
-                    paths, through=through)
+                    paths, through=through, **settings)
     return paths
 
 
+def view_enrich_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrichment stage over the view topic, with the current campaign table; the enriched messages read back."""
+    from viewtally.plans.app import enriched_views
+
+    return enriched_views(spark, _app_run(spark, tables_dir, "enriched", "enrich", live=False))
+
+
 def views_report_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed report (live campaigns, per-partition grace): latest revision per row."""
     from viewtally.plans.app import latest_revisions
 
-    return latest_revisions(spark, _app_run(spark, tables_dir, "report_stream", "aggregate")).select(*REPORT_COLUMNS)
+    return latest_revisions(spark, _app_run(spark, tables_dir, "report_stream", "aggregate"))
 
 
 def late_view_side_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views the streamed report drops as late, from its side table."""
     from viewtally.plans.app import late_views as side_table
 
-    return side_table(spark, _app_run(spark, tables_dir, "late_side", "aggregate"))
+    return side_table(spark, _app_run(spark, tables_dir, "late_side", "aggregate")).select(
+        "part_id", "seq", "msg_key", "record_ts", "window_start", "clock_ts")
 
 
 def network_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -482,76 +491,63 @@ def app_backfill_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three stages over all available input; the stored report read back."""
     from viewtally.plans.app import stored_report
 
-    return stored_report(spark, _app_run(spark, tables_dir, "app_backfill", "persist"))
+    return stored_report(spark, _app_run(spark, tables_dir, "app_backfill"))
 
 
-def views_report_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streamed report with a global 10-second event-time watermark: final rows."""
-    from viewtally.plans.app import AppPaths
-    from viewtally.operators.storage import decode_enriched_messages
-    from viewtally.streaming import stages as ST
-    from viewtally.streaming import state as S
+def network_hour_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and exact average duration by network and hour, from the stored report alone."""
+    from viewtally.sources import report_store as RS
+
+    return RS.hourly_billing(RS.stored_report(spark, _stored_latest(spark, tables_dir), "total_duration_s"))
 
-    paths: AppPaths = _app_run(spark, tables_dir, "report_watermark", "enrich")
-    enriched = decode_enriched_messages(ST.batch_stream(spark, f"{paths.out}/enriched", ST.ENVELOPE_DDL))
-    report = ST.watermark_report(enriched)
-    updates = f"{paths.out}/watermark_updates"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        S.write_version(batch.withColumn("batch_id", F.lit(batch_id)), updates, batch_id)
+def report_late_true_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored report after the views that came too late were merged into it; merging them twice changes nothing."""
+    from viewtally.plans.app import stored_report, true_up
 
-    query = (
-        report.writeStream.outputMode("update").foreachBatch(write)
-        .option("checkpointLocation", paths.checkpoint("watermark"))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    rows = S.read_all_versions(spark, updates, ", ".join(
-        ["msg_key string", "window_start timestamp", "campaign_id int", "network_id int",
-         "minute_ts timestamp", "avg_duration double", "view_count bigint", "batch_id long"]))
-    last = rows.groupBy("msg_key", "window_start").agg(
-        F.max_by(F.struct(*REPORT_COLUMNS[2:]), "batch_id").alias("_r"))
-    return last.select("msg_key", "window_start", "_r.*")
+    paths = _app_run(spark, tables_dir, "true_up")
+    true_up(spark, paths)
+    true_up(spark, paths)
+    return stored_report(spark, paths, "late_views")
 
 
-def _topic_stage(spark: SparkSession, tables_dir: str, job: str, body_factory):
+def _view_stream(spark: SparkSession, tables_dir: str, job: str):
+    """The view topic as a stream without copies, and a new folder for what is made of it."""
     from viewtally.config import fresh_work_dir
-    from viewtally.sources.topics import VIEW_TOPIC, table_path
-    from viewtally.streaming import stages as ST
+    from viewtally.sources.topics import VIEW_TOPIC, stream_topic, table_path
+    from viewtally.streaming.stages import distinct_stream
 
     prepare_session(spark)
-    out = fresh_work_dir(spark, job)
-    ST.run_batches(ST.topic_stream(spark, table_path(tables_dir, VIEW_TOPIC)), body_factory(out),
-                   f"{out}/checkpoints/{job}")
-    return out
+    return distinct_stream(stream_topic(spark, table_path(tables_dir, VIEW_TOPIC))), fresh_work_dir(spark, job)
 
 
 def view_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The view topic streamed with redelivered copies removed."""
-    from viewtally.streaming import stages as ST
-    from viewtally.streaming import state as S
+    from viewtally.streaming.stages import start
 
-    out = _topic_stage(spark, tables_dir, "view_dedup", lambda o: ST.DedupStage(o))
-    return S.read_all_versions(spark, f"{out}/messages", ST.ENVELOPE_DDL)
+    messages, out = _view_stream(spark, tables_dir, "view_dedup")
+    start(messages, f"{out}/checkpoint", folder=f"{out}/messages")
+    return spark.read.parquet(f"{out}/messages")
 
 
 def view_log_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The view topic landed once per message, partitioned by date and hour."""
-    from viewtally.streaming import stages as ST
+    from viewtally.streaming.stages import start
 
-    out = _topic_stage(spark, tables_dir, "view_landing", lambda o: ST.DedupStage(o, landing=True))
-    landed = spark.read.parquet(f"{out}/landed")
-    return landed.select("msg_key", "value", "record_ts", "part_id", "seq",
-                         "land_date", F.col("land_hour").cast("int"))
+    messages, out = _view_stream(spark, tables_dir, "view_landing")
+    dated = messages.withColumns({"land_date": F.to_date("record_ts"), "land_hour": F.hour("record_ts")})
+    start(dated, f"{out}/checkpoint", folder=f"{out}/landed", partition_by=("land_date", "land_hour"))
+    return spark.read.parquet(f"{out}/landed")
 
 
 def reject_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of quarantined view messages per minute and reason, from the stream's alerts."""
-    from viewtally.streaming import stages as ST
-    from viewtally.streaming import state as S
+    from viewtally.sources.batches import read_batches
+    from viewtally.streaming.stages import reject_stage, start
 
-    out = _topic_stage(spark, tables_dir, "reject_alerts", lambda o: ST.RejectAlertStage(o))
-    alerts = S.read_all_versions(spark, f"{out}/alerts", "minute_ts timestamp, reason string, rejects bigint")
+    messages, out = _view_stream(spark, tables_dir, "reject_alerts")
+    start(messages, f"{out}/checkpoint", reject_stage(out))
+    alerts = read_batches(spark, f"{out}/alerts", "minute_ts timestamp, reason string, rejects bigint")
     return alerts.groupBy("minute_ts", "reason").agg(F.sum("rejects").alias("rejects"))
 
 

@@ -50,7 +50,8 @@ def with_duration(df: DataFrame) -> DataFrame:
 def aggregate_report(windowed: DataFrame, with_offset: bool = False) -> DataFrame:
     """Report rows from views carrying ``window_start`` (and ``duration_s``).
 
-    ``with_offset`` adds ``seq`` and ``part_id`` of each row's last view.
+    ``with_offset`` adds what the stored report needs beside: ``seq`` and ``part_id`` of each row's last view, ``first_seq``
+    of its first one and ``total_duration_s``.
     """
     if "duration_s" not in windowed.columns:
         windowed = with_duration(windowed)
@@ -60,8 +61,10 @@ def aggregate_report(windowed: DataFrame, with_offset: bool = False) -> DataFram
         F.max_by(F.struct("campaign_id", "network_id"), _arrival()).alias("_last"),
         F.min_by("start_ts", _arrival()).alias("_first_start"),
         F.max(_arrival()).alias("_last_offset"),
+        F.min("seq").alias("first_seq"),
     )
-    offset = [F.col("_last_offset.seq").alias("seq"), F.col("_last_offset.part_id").alias("part_id")]
+    offset = [F.col("_last_offset.seq").alias("seq"), F.col("_last_offset.part_id").alias("part_id"),
+              "first_seq", F.col("_total").alias("total_duration_s")]
     return agg.select(
         "msg_key",
         "window_start",
@@ -104,17 +107,6 @@ def mark_late(
     return clocked.withColumn("late", F.col("clock_ts") >= deadline)
 
 
-def graced_report(
-    enriched: DataFrame,
-    size_seconds: int = 60,
-    grace_seconds: int = 10,
-    plan: BlockPlan | None = None,
-) -> DataFrame:
-    """Report over the views the grace rule keeps."""
-    kept = mark_late(enriched, size_seconds, grace_seconds, plan).filter(~F.col("late"))
-    return aggregate_report(kept).select(*REPORT_COLUMNS)
-
-
 def late_views(marked: DataFrame, size_seconds: int = 60) -> DataFrame:
     """Dropped views with the clock that made them late."""
     end_us = F.unix_micros(F.col("window_start")) + size_seconds * MICROS_PER_SECOND
@@ -131,7 +123,7 @@ def report_revisions(kept: DataFrame, plan: BlockPlan | None = None, extra: tupl
     The running count and duration sum are computed block-wise (see
     ``viewtally.operators.scan``), so a hot report row is split across tasks.
     The last view to arrive is the view itself; the first is the group's
-    lowest offset.  ``extra`` names view columns carried along unchanged.
+    lowest offset.  ``extra`` names further columns: those of views, ``total_duration_s`` and ``first_seq``.
     """
     if "duration_s" not in kept.columns:
         kept = with_duration(kept)
@@ -142,8 +134,8 @@ def report_revisions(kept: DataFrame, plan: BlockPlan | None = None, extra: tupl
         order_cols=["seq", "part_id"],
         block_col="seq",
         count_col="view_count",
-        sum_specs={"_total": "duration_s"},
-        first_specs={"_first_start": "start_ts"},
+        sum_specs={"total_duration_s": "duration_s"},
+        first_specs={"_first_start": "start_ts", "first_seq": "seq"},
         span=span,
     )
     return run.select(
@@ -154,7 +146,7 @@ def report_revisions(kept: DataFrame, plan: BlockPlan | None = None, extra: tupl
         "campaign_id",
         "network_id",
         minute_of(F.col("_first_start")).alias("minute_ts"),
-        average_duration(F.col("_total"), F.col("view_count")).alias("avg_duration"),
+        average_duration(F.col("total_duration_s"), F.col("view_count")).alias("avg_duration"),
         F.col("view_count").cast("long").alias("view_count"),
         *extra,
     )

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.functions.measures import average_duration
 from viewtally.functions.parsing import int32_or_null, int64_or_null
 from viewtally.functions.timestamps import parse_local_datetime
 from viewtally.operators.decode import JSON_OPTIONS, parse_barrier
@@ -121,6 +122,45 @@ def decode_report_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def revision_messages(revisions: DataFrame) -> DataFrame:
+    """Report revisions as messages of a topic, with the offset of the view that made each.
+
+    Beside the fields of ``report_messages`` they carry ``totalDuration`` and
+    ``firstOffset``, from which the stored report's sums can be continued;
+    readers that don't know them pass over them.
+    """
+    payload = F.struct(
+        F.col("campaign_id").alias("campaignId"),
+        F.col("network_id").alias("networkId"),
+        _timestamp_array(F.col("minute_ts"), with_seconds=False).alias("minuteTimestamp"),
+        average_duration(F.col("total_duration_s"), F.col("view_count")).alias("avgDuration"),
+        F.col("view_count").alias("viewCount"),
+        F.col("total_duration_s").alias("totalDuration"),
+        F.col("first_seq").alias("firstOffset"),
+    )
+    return revisions.select(windowed_key(F.col("msg_key"), F.col("window_start")).alias("msg_key"), F.to_json(payload).alias("value"),
+                            F.col("window_start").alias("record_ts"), "part_id", "seq")
+
+
+def decode_revision_messages(messages: DataFrame) -> DataFrame:
+    """Report revisions with their sums, key and window included, as the persistence stage reads them."""
+    fields = REPORT_PAYLOAD + ", totalDuration long, firstOffset long"
+    window_ms = F.conv(F.hex(F.expr("substring(msg_key, -8)")), 16, -10).cast("long")
+    j = F.from_json(F.col("value"), fields, JSON_OPTIONS)
+    return messages.select("*", j.alias("_j")).select(
+        F.decode(F.expr("substring(msg_key, 1, length(msg_key) - 8)"), "UTF-8").alias("msg_key"),
+        F.timestamp_millis(window_ms).alias("window_start"),
+        "part_id", "seq",
+        int32_or_null(F.col("_j.campaignId")).alias("campaign_id"),
+        int32_or_null(F.col("_j.networkId")).alias("network_id"),
+        parse_local_datetime(F.col("_j.minuteTimestamp")).alias("minute_ts"),
+        F.col("_j.avgDuration").alias("avg_duration"),
+        int64_or_null(F.col("_j.viewCount")).alias("view_count"),
+        F.col("_j.totalDuration").alias("total_duration_s"),
+        F.col("_j.firstOffset").alias("first_seq"),
+    )
+
+
 # --- enriched messages --------------------------------------------------------
 
 def enriched_messages(enriched: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
 """The whole application: enrich, aggregate and persist, from raw topics to the stored report.
 
-``run_application`` starts the three stages as streaming queries, each with
-its own checkpoint under ``out``.  With ``once`` every stage processes the
-input available now and stops, one after another (a backfill, or a catch-up
-after downtime); otherwise the three queries keep running, linked through
-their per-batch output folders, and are returned to the caller.  Running it
-again over the same folders resumes after the last committed batch of each
-stage.
+``run_application`` starts the three stages as streaming queries, each with its own
+checkpoint, linked by a topic of enriched views and one of report revisions.  Every
+topic can be a folder or a Kafka topic.  With ``once`` each stage works through what
+is there and stops, one after the other; otherwise the queries keep running and are
+returned.  Running it again over the same paths goes on where each stage stopped.
 """
 
 from __future__ import annotations
@@ -15,19 +13,40 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.config import checkpoint_root
+from viewtally.functions.measures import average_duration
+from viewtally.operators.storage import decode_enriched_messages, decode_revision_messages
+from viewtally.schemas import REPORT_COLUMNS, REPORT_ENVELOPE
 from viewtally.sources import campaign_files as CF
 from viewtally.sources import report_store as RS
+from viewtally.sources.batches import make_folder, read_batches, write_batch
+from viewtally.sources.minute_files import write_minute_files
+from viewtally.sources.topics import kafka_address, load_topic, publish, stream_topic
 from viewtally.streaming import stages as ST
-from viewtally.streaming import state as S
+from viewtally.streaming.grace import judge_views
+
+REPORT_DDL = ("msg_key string, window_start timestamp, campaign_id int, network_id int, minute_ts timestamp, "
+              "avg_duration double, view_count bigint")
+STAGES = ("enrich", "aggregate", "persist")
 
 
 @dataclass(frozen=True)
 class AppPaths:
-    """Where one deployment of the application keeps its data."""
+    """Where one deployment of the application keeps its data; the topics between the stages may be elsewhere."""
+
+    out: str
+    enriched_topic: str = ""
+    report_topic: str = ""
+
+    @property
+    def enriched(self) -> str:
+        return self.enriched_topic or f"{self.out}/enriched"
 
-    out: str  # stage outputs, state and checkpoints
+    @property
+    def revisions(self) -> str:
+        return self.report_topic or f"{self.out}/revisions"
 
     @property
     def store(self) -> str:
@@ -41,21 +60,17 @@ class AppPaths:
         return f"{self.out}/checkpoints/{stage}"
 
 
-def _ensure_folder(spark: SparkSession, path: str) -> None:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(p)
-
+def load_campaigns(lines: DataFrame, topic: str, out: str) -> None:
+    """Publish the records of campaign files, valid from before any view, and quarantine the lines that can't be used.
 
-def load_campaigns(lines: DataFrame, folder: str) -> str:
-    """Publish the records of campaign files once, valid from before any view; returns where they are.
-
-    Their negative partition numbers keep them apart from the messages of a
-    topic, which take over from their own record time on.
+    Their negative partition numbers keep them apart from the messages that others
+    publish, which take over from their own record time on.
     """
-    messages = CF.published_messages(CF.campaign_records(CF.classify_records(lines)))
-    S.write_version(messages.select("msg_key", "value", F.timestamp_seconds(F.lit(0)).alias("record_ts"),
-                                    (-1 - F.col("part_id")).alias("part_id"), "seq"), folder, 0)
-    return S.version_path(folder, 0)
+    classified = CF.classify_records(lines)
+    CF.campaign_record_rejects(classified).write.mode("overwrite").parquet(f"{out}/campaign_line_rejects")
+    messages = CF.published_messages(CF.campaign_records(classified))
+    publish(messages.select("msg_key", "value", F.timestamp_seconds(F.lit(0)).alias("record_ts"),
+                            (-1 - F.col("part_id")).alias("part_id"), "seq"), topic)
 
 
 def run_application(
@@ -67,69 +82,99 @@ def run_application(
     grace_seconds: int = 10,
     once: bool = True,
     max_files: int | None = None,
+    max_offsets: int | None = None,
     interval: str = "1 second",
     through: str = "persist",
     campaign_lines: DataFrame | None = None,
-):
-    """Run the stages up to ``through`` ('enrich', 'aggregate' or 'persist').
+    live: bool = True,
+) -> tuple[StreamingQuery, ...]:
+    """Run the stages up to ``through`` ('enrich', 'aggregate' or 'persist') and return their queries.
 
     Campaigns come from ``campaign_topic``, from the lines of campaign files
-    (``file_name, line_no, line``), which are loaded before the first view, or
-    from both.
-    Returns the running queries when ``once`` is false.
+    (``file_name, line_no, line``), which are published before the first view is
+    read, or from both.  ``max_files`` and ``max_offsets`` bound the batches of all
+    stages, and so the memory that the views of one topic partition take.
     """
     checkpoint_root(spark)
-    for folder in ("enriched", "revisions"):
-        _ensure_folder(spark, f"{paths.out}/{folder}")
     campaigns = [campaign_topic] if campaign_topic else []
     if campaign_lines is not None:
-        campaigns.append(load_campaigns(campaign_lines, f"{paths.out}/loaded_campaigns"))
-    enrich = ST.run_batches(
-        ST.topic_stream(spark, view_topic, max_files),
-        ST.EnrichStage(campaigns, paths.out),
-        paths.checkpoint("enrich"), once, interval,
-    )
-    if through == "enrich":
-        return (enrich,)
-    aggregate = ST.run_batches(
-        ST.batch_stream(spark, f"{paths.out}/enriched", ST.ENVELOPE_DDL),
-        ST.AggregateStage(paths.out, size_seconds, grace_seconds),
-        paths.checkpoint("aggregate"), once, interval,
-    )
-    if through == "aggregate":
-        return enrich, aggregate
-    persist = ST.run_batches(
-        ST.batch_stream(spark, f"{paths.out}/revisions", ST.REVISION_DDL),
-        ST.PersistStage(paths.out, paths.store, paths.minutes),
-        paths.checkpoint("persist"), once, interval,
-    )
-    return enrich, aggregate, persist
-
-
-def stored_report(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    return RS.stored_report(spark, paths.store)
+        campaigns.append(f"{paths.out}/loaded_campaigns")
+        load_campaigns(campaign_lines, campaigns[-1], paths.out)
+    for topic in (paths.enriched, paths.revisions):
+        if not kafka_address(topic):
+            make_folder(spark, topic)
+    bounds = {"max_files": max_files, "max_offsets": max_offsets}
+
+    def enrich() -> tuple[DataFrame, ST.Body]:
+        return ST.distinct_stream(stream_topic(spark, view_topic, **bounds)), ST.enrich_stage(campaigns, paths.enriched, paths.out, live)
+
+    def aggregate() -> tuple[DataFrame, ST.Body]:
+        enriched = decode_enriched_messages(stream_topic(spark, paths.enriched, published=True, **bounds))
+        return judge_views(enriched, size_seconds, grace_seconds), ST.aggregate_stage(paths.revisions, paths.out)
+
+    def persist() -> tuple[DataFrame, ST.Body]:
+        return stream_topic(spark, paths.revisions, schema=REPORT_ENVELOPE, published=True), ST.persist_stage(paths.store, paths.minutes)
+
+    queries = []
+    for name, stage in zip(STAGES[:STAGES.index(through) + 1], (enrich, aggregate, persist)):
+        stream, body = stage()
+        queries.append(ST.start(stream, paths.checkpoint(name), body, once=once, interval=interval))
+    return tuple(queries)
+
+
+def enriched_views(spark: SparkSession, paths: AppPaths) -> DataFrame:
+    """The enriched views published so far, each once."""
+    return decode_enriched_messages(load_topic(spark, paths.enriched, published=True).dropDuplicates(["part_id", "seq"]))
+
+
+def stored_report(spark: SparkSession, paths: AppPaths, *more: str) -> DataFrame:
+    return RS.stored_report(spark, paths.store, *more)
 
 
 def latest_revisions(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    """Latest revision per report row among everything the aggregate stage emitted."""
-    revisions = S.read_all_versions(spark, f"{paths.out}/revisions", ST.REVISION_DDL)
-    return RS.latest_revisions(revisions).drop("rev_seq", "rev_part", "report_date")
+    """The latest revision of each report row among all that were published."""
+    revisions = decode_revision_messages(load_topic(spark, paths.revisions, REPORT_ENVELOPE, published=True))
+    last = revisions.groupBy("msg_key", "window_start").agg(F.max_by(F.struct(*REPORT_COLUMNS[2:]), "view_count").alias("_r"))
+    return last.select("msg_key", "window_start", "_r.*")
 
 
 def late_views(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    return S.read_all_versions(spark, f"{paths.out}/late", ST.LATE_DDL)
+    """The views that the lateness rule dropped, with all their columns."""
+    return read_batches(spark, f"{paths.out}/late", ST.LATE_DDL).drop("batch_id")
 
 
 def quarantined_views(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    return S.read_all_versions(spark, f"{paths.out}/rejects", ST.REJECT_DDL)
+    return read_batches(spark, f"{paths.out}/rejects", ST.REJECT_DDL).drop("batch_id")
 
 
-def network_minutes(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    """Per-network, per-minute totals summed over the batches' increments."""
-    from viewtally.functions.measures import average_duration
+def true_up(spark: SparkSession, paths: AppPaths) -> None:
+    """Merge all late views set aside so far into the stored report and the network-minute folders."""
+    changed = RS.merge_late_views(spark, paths.store, late_views(spark, paths))
+    write_minute_files(changed, paths.minutes, "latest").write.format("noop").mode("overwrite").save()
+
 
-    inc = S.read_all_versions(spark, f"{paths.out}/network_minutes", ST.NETWORK_MINUTE_DDL)
-    totals = inc.groupBy("network_id", "window_start").agg(
-        F.sum("views").alias("views"), F.sum("total_duration_s").alias("total_duration_s")
-    )
+def network_minutes(spark: SparkSession, paths: AppPaths) -> DataFrame:
+    """Totals of the kept views by the network and minute of each view, summed over the batches."""
+    batches = read_batches(spark, f"{paths.out}/network_minutes", ST.NETWORK_MINUTE_DDL)
+    totals = batches.groupBy("network_id", "window_start").agg(
+        F.sum("views").alias("views"), F.sum("total_duration_s").alias("total_duration_s"))
     return totals.withColumn("avg_duration", average_duration(F.col("total_duration_s"), F.col("views")))
+
+
+def update_watermark_report(spark: SparkSession, paths: AppPaths, size: str = "1 minute", delay: str = "10 seconds") -> int:
+    """Bring the report by event-time watermark up to date with the enriched views; returns how many rows came too late for it.
+
+    The watermark moves on between batches, so a view is dropped if an earlier
+    batch has closed its window.
+    """
+    report = ST.watermark_report(decode_enriched_messages(stream_topic(spark, paths.enriched, published=True)), size, delay)
+    query = ST.start(report, paths.checkpoint("watermark"), lambda batch, batch_id: write_batch(batch, f"{paths.out}/watermark_updates", batch_id),
+                     mode="update")
+    return sum(operator["numRowsDroppedByWatermark"] for progress in query.recentProgress for operator in progress["stateOperators"])
+
+
+def watermark_report(spark: SparkSession, paths: AppPaths) -> DataFrame:
+    """The latest state of each row of the report by event-time watermark."""
+    updates = read_batches(spark, f"{paths.out}/watermark_updates", REPORT_DDL)
+    last = updates.groupBy("msg_key", "window_start").agg(F.max_by(F.struct(*REPORT_COLUMNS[2:]), "batch_id").alias("_r"))
+    return last.select("msg_key", "window_start", "_r.*")

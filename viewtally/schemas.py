@@ -17,6 +17,9 @@ ENVELOPE = T.StructType(
     ]
 )
 
+# Report messages have a binary key: the view key's bytes, then those of the window.
+REPORT_ENVELOPE = T.StructType([T.StructField("msg_key", T.BinaryType()), *ENVELOPE.fields[1:]])
+
 VIEW_COLUMNS = [
     "part_id",
     "seq",

@@ -17,15 +17,21 @@ small table of headers (one row per file), broadcast after a size check.
 
 from __future__ import annotations
 
+import logging
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from viewtally.config import fresh_work_dir
 from viewtally.functions.parsing import INTEGER_TEXT
 from viewtally.operators.scan import BlockPlan, running_totals
 from viewtally.operators.sizing import checked_broadcast
 from viewtally.sources.topics import CAMPAIGN_FILES, read_table
 
+log = logging.getLogger(__name__)
+
 # One CSV field after a comma: a quoted field with doubled quotes inside, or
 # anything up to the next comma.  Quoted text is matched without going back,
 # so its length does not matter.
@@ -57,6 +63,32 @@ def read_campaign_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).dropDuplicates(["file_name", "line_no"])
 
 
+def read_campaign_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all campaign files that ``path`` names (a file, a folder or a pattern), numbered within each file.
+
+    A path without any file is an error; an empty file gives no line and a
+    warning.  Spark cuts large files into blocks.  The lines of a block are
+    numbered in the order in which they are read, and the line counts of the
+    earlier blocks of its file are added, so no file has to pass through one task.
+    """
+    folder = fresh_work_dir(spark, "campaign-lines")
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    text.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    with_slash = lambda name: re.sub(r"^(\w+):/+", r"\1:/", name)
+    found = {with_slash(row["file_name"]) for row in lines.select("file_name").distinct().toLocalIterator()}
+    for name in text.inputFiles():
+        if with_slash(name) not in found:
+            log.warning("campaign file %s is empty", name)
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines")).select(
+        "file_name", "block", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(checked_broadcast(blocks), ["file_name", "block"]).select(
+        "file_name", (F.col("before") + F.col("at") - F.col("first") + 1).cast("int").alias("line_no"), "line")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     heads = lines.filter(F.col("line_no") == 1).select(
         "file_name",

@@ -1,13 +1,10 @@
 """The stored campaign table, maintained by merging batches of campaign messages.
 
-The store keeps, per key, the applicable message with the highest
-``(seq, part_id)`` seen so far, tombstones included: a deleted key must
+Each merge adds, per key, the applicable message with the highest
+``(seq, part_id)`` of its batch, tombstones included: a deleted key must
 remember its deletion, or an older value arriving in a later batch would
-bring it back.  Merging is an aggregate over the stored rows and the batch,
-so merging the same batch twice, or batches in any order, gives the same
-table.  The campaign dimension is small (a few rows per campaign), so each
-merge writes the table whole, as a new version beside the earlier ones; readers
-take the newest that is complete, so an interrupted merge changes nothing.
+bring it back.  The table is the latest of these per key, so merging the same
+batch twice, or batches in any order, gives the same table.
 """
 
 from __future__ import annotations
@@ -15,35 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.operators.campaigns import campaign_changes
-from viewtally.schemas import CAMPAIGN_COLUMNS
-from viewtally.streaming import state as S
+from viewtally.operators.campaigns import campaign_changes, latest_per_key
 
 STATE = ["msg_key", "seq", "part_id", "kind", "network_id", "campaign_id", "campaign_name"]
 
 
-def _latest(changes: DataFrame) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in STATE])
-    return (
-        changes.groupBy("msg_key")
-        .agg(F.max_by(row, F.struct("seq", "part_id")).alias("_r"))
-        .select("_r.*")
-    )
-
-
-def _newest(spark: SparkSession, path: str) -> str | None:
-    return S.previous_version(spark, path, 1 << 62)
-
-
 def merge_campaign_messages(spark: SparkSession, path: str, messages: DataFrame) -> None:
-    """Merge a batch of campaign topic messages into the store at ``path``."""
-    batch = _latest(campaign_changes(messages).select(*STATE))
-    stored = _newest(spark, path)
-    if stored:
-        batch = _latest(spark.read.parquet(stored).select(*STATE).unionByName(batch))
-    S.write_version(batch, path, int(stored.rsplit("-", 1)[1]) + 1 if stored else 0)
+    """Merge a batch of campaign topic messages into the store at ``path`` (created if absent)."""
+    row = F.struct(*STATE)
+    latest = campaign_changes(messages).groupBy("msg_key").agg(F.max_by(row, F.struct("seq", "part_id")).alias("_r"))
+    latest.select("_r.*").write.mode("append").parquet(path)
 
 
 def stored_campaigns(spark: SparkSession, path: str) -> DataFrame:
     """Present keys of the store: the campaign table."""
-    return spark.read.parquet(_newest(spark, path)).filter(F.col("kind") == "value").select(*CAMPAIGN_COLUMNS)
+    return latest_per_key(spark.read.parquet(path))

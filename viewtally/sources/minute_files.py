@@ -14,7 +14,6 @@ adding another.
 from __future__ import annotations
 
 import hashlib
-import time
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from viewtally.config import ship_package
 from viewtally.operators.storage import STORED_MINUTE_FORMAT, dir_path, stored_projection
 from viewtally.schemas import STORED_REPORT
-from viewtally.streaming import state as S
 
 DIR_SUMMARY = "dir_path string, rows long, views long"
 
@@ -148,18 +146,16 @@ def directory_summary(stored: DataFrame) -> DataFrame:
 def compact_minute_files(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Rewrite the tree's rows as a dataset partitioned by network and day.
 
-    Every run writes a new version in its own folder under ``out``, which
-    readers see only when it is whole; the result reads that version.  The rows
-    of a network-day are spread over up to eight files by campaign.
+    ``out`` is a new folder.  The rows of a network-day are spread over up to
+    eight files by campaign.
     """
     stored = read_minute_files(spark, base).select(
         *[f.name for f in STORED_REPORT.fields],
         F.to_date(F.substring("minuteTimestamp", 1, 10)).alias("report_date"),
     )
     spread = stored.repartition("networkId", "report_date", F.pmod(F.hash("campaignId"), F.lit(8)))
-    version = time.time_ns()
-    S.write_version(spread, out, version, ["networkId", "report_date"])
-    return spark.read.parquet(S.version_path(out, version)).select(*[f.name for f in STORED_REPORT.fields], "report_date")
+    spread.write.partitionBy("networkId", "report_date").parquet(out)
+    return spark.read.parquet(out).select(*[f.name for f in STORED_REPORT.fields], "report_date")
 
 
 SNAPSHOT_SUMMARY = "dir_path string, snapshots long"

@@ -1,132 +1,104 @@
-"""The stored report: latest revision of every report row, partitioned by network and date.
-
-Revisions arrive in batches.  A batch is merged as upserts keyed by
-``(msg_key, window_start)``: every view adds one to its row's count, so a
-revision replaces the stored row unless that one counts more views.  Merging
-a batch twice, or batches out of order, leaves the same table.
-
-Only the partitions a batch touches are rewritten: those its rows land in
-and those its keys occupied before (a row whose network changes leaves its
-old partition).  A row's ``minute_ts`` is the start minute of its group's
-first view, which every revision of the row shares, so a row never changes
-``report_date``: only the batch's dates are read from the store, whatever
-its size.  The new content of those partitions is first committed to a folder
-of its own beside the store (``<store>_merges``), then written with dynamic
-partition overwrite.  If that is interrupted, the next merge completes it from
-there, so no stored row is lost.  A touched partition left without rows is
-overwritten with an empty file set.
+"""The stored report: one row for each campaign key and window, partitioned by network and date.
+
+A row is stored as sums that can be added up: the number of views, their whole
+seconds, and what the first and the last view say.  Average durations, and totals
+over networks or hours, follow from these without the views.
+
+Two datasets make up a store.  ``changes`` gets the rows that each merge brings,
+and ``report`` is rebuilt from it, only for the days and networks that a merge
+touches.  Of a row's revisions the one that counts the most views is valid, so
+merging twice, or in another order, gives the same report, and a merge that was
+interrupted is made good when it is repeated.  Views that came too late for the
+report are merged as sums of their own (``late``), beside those of the revisions.
 """
 
 from __future__ import annotations
 
-import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.measures import average_duration, hour_of, minute_of
 from viewtally.operators.sizing import checked_broadcast
 from viewtally.schemas import REPORT_COLUMNS
-from viewtally.streaming import state as S
 
-PARTITIONS = ["network_id", "report_date"]
 KEY = ["msg_key", "window_start"]
-STORE_COLUMNS = REPORT_COLUMNS + ["rev_seq", "rev_part", "report_date"]
-
-
-def latest_revisions(revisions: DataFrame) -> DataFrame:
-    """One row per key: its revision that counts the most views."""
-    row = F.struct(
-        F.col("seq").alias("rev_seq"),
-        F.col("part_id").alias("rev_part"),
-        *[F.col(c) for c in REPORT_COLUMNS if c not in KEY],
-    )
-    last = revisions.groupBy(*KEY).agg(F.max_by(row, F.struct("view_count", "seq", "part_id")).alias("_r"))
-    return last.select(*KEY, "_r.*").withColumn("report_date", F.to_date("minute_ts")).select(*STORE_COLUMNS)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STORE_COLUMNS)
-
-
-def _write_partitions(spark: SparkSession, path: str, merged: str) -> None:
-    """Replace the partitions that a committed merge holds; a row without a count stands for an emptied one."""
-    rows = spark.read.parquet(merged)
-    (
-        rows.where("view_count is not null").select(*STORE_COLUMNS).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(path)
-    )
-    for part in rows.where("view_count is null").select(*PARTITIONS).collect():
-        folder = f"{path}/network_id={part['network_id']}/report_date={part['report_date']}"
-        spark.createDataFrame([], rows.drop(*PARTITIONS).schema).write.mode("overwrite").parquet(folder)
-
-
-def complete_merge(spark: SparkSession, path: str) -> None:
-    """Finish a merge that was interrupted while it replaced partitions."""
-    merged = S.previous_version(spark, f"{path}_merges", 1 << 62)
-    if merged is None:
-        return
-    done = spark._jvm.org.apache.hadoop.fs.Path(merged, "_APPLIED")
-    fs = done.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(done):
-        _write_partitions(spark, path, merged)
-        fs.create(done).close()
-
-
-def _stored_on_dates_of(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    dates = [r["report_date"] for r in rows.select("report_date").distinct().collect()]
-    return read_store(spark, path).filter(F.col("report_date").isin(dates))
-
-
-def touched_minutes(spark: SparkSession, path: str, revisions: DataFrame) -> DataFrame:
-    """``network_id`` and ``minute_ts`` whose stored rows a merge of ``revisions`` may change."""
-    complete_merge(spark, path)
-    incoming = latest_revisions(revisions)
-    minutes = incoming.select("network_id", "minute_ts")
-    if _exists(spark, path):
-        stored = _stored_on_dates_of(spark, path, incoming)
-        minutes = minutes.union(stored.join(incoming.select(*KEY), KEY, "left_semi").select("network_id", "minute_ts"))
-    return minutes.distinct()
-
-
-def rows_of_minutes(spark: SparkSession, path: str, minutes: DataFrame) -> DataFrame:
-    """The stored rows of some networks' minutes; a minute without any gives one row without values."""
-    stored = _stored_on_dates_of(spark, path, minutes.select(F.to_date("minute_ts").alias("report_date")))
-    return minutes.join(stored, ["network_id", "minute_ts"], "left")
-
-
-def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame) -> None:
-    """Upsert a batch of revisions into the store at ``path`` (created if absent)."""
-    complete_merge(spark, path)
-    incoming = latest_revisions(revisions)
-    if not _exists(spark, path):
-        incoming.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(path)
-        return
-    incoming = incoming.checkpoint()
-    stored = _stored_on_dates_of(spark, path, incoming)
-    order = F.struct("view_count", "rev_seq", "rev_part")
-    replaced = stored.join(incoming.select(*KEY), KEY, "left_semi")
-    winners = incoming.unionByName(replaced).groupBy(*KEY).agg(
-        F.max_by(F.struct(*STORE_COLUMNS), order).alias("_w")
-    ).select("_w.*")
-    touched = winners.select(*PARTITIONS).union(replaced.select(*PARTITIONS)).distinct()
-    touched = checked_broadcast(touched).checkpoint()
-    kept = stored.join(touched, PARTITIONS, "left_semi").join(winners.select(*KEY), KEY, "left_anti")
-    content = touched.join(kept.unionByName(winners), PARTITIONS, "left").select(*STORE_COLUMNS)
-    merges, number = f"{path}_merges", time.time_ns()
-    S.write_version(content, merges, number)
-    _write_partitions(spark, path, S.version_path(merges, number))
-    S.discard_version(spark, merges, number)
-
-
-def stored_report(spark: SparkSession, path: str) -> DataFrame:
-    """The store read back with the report columns and ``report_date``."""
-    return read_store(spark, path).select(*REPORT_COLUMNS, "report_date")
+SUMS = ["seq", "part_id", "campaign_id", "network_id", "first_seq", "minute_ts", "view_count", "total_duration_s"]
+PARTITIONS = ["network_id", "report_date", "window_date"]
+CHANGES = ("msg_key string, window_start timestamp, seq long, part_id int, campaign_id int, network_id int, first_seq long, "
+           "minute_ts timestamp, view_count long, total_duration_s long, late boolean, window_date date, merge string")
+REPORT = ("msg_key string, window_start timestamp, campaign_id int, minute_ts timestamp, avg_duration double, view_count long, "
+          "total_duration_s long, late_views long, merge string, network_id int, report_date date, window_date date")
+
+
+def _valid(changes: DataFrame, *more: str) -> DataFrame:
+    """Of each row's revisions, and of its sums of late views, those that count the most views."""
+    key = [*KEY, "late", *more]
+    return changes.groupBy(*key).agg(F.max_by(F.struct(*SUMS), F.struct("view_count", "seq", "part_id")).alias("sums")).select(*key, "sums.*")
+
+
+def _report_rows(changes: DataFrame) -> DataFrame:
+    """The report rows that follow from all that was merged."""
+    last = F.max_by(F.struct("campaign_id", "network_id"), F.struct("seq", "part_id"))
+    rows = _valid(changes).groupBy(*KEY).agg(
+        last.alias("last"), F.min_by("minute_ts", "first_seq").alias("minute_ts"),
+        F.sum("view_count").alias("view_count"), F.sum("total_duration_s").alias("total_duration_s"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("view_count"))), F.lit(0)).alias("late_views"))
+    return rows.select(
+        *KEY, "last.*", "minute_ts", average_duration(F.col("total_duration_s"), F.col("view_count")).alias("avg_duration"),
+        "view_count", "total_duration_s", "late_views",
+        F.to_date("minute_ts").alias("report_date"), F.to_date("window_start").alias("window_date"))
+
+
+def merge_revisions(spark: SparkSession, path: str, revisions: DataFrame, late: bool = False) -> DataFrame:
+    """Merge report rows, given by their sums, into the store at ``path`` (created if absent).
+
+    Returns the stored rows of all network minutes that this can have changed; a
+    minute that is left without any gives one row without values.
+    """
+    changes, report, merge = f"{path}/changes", f"{path}/report", uuid.uuid4().hex
+    tagged = revisions.select(*KEY, *SUMS, F.lit(late).alias("late"), F.to_date("window_start").alias("window_date"), F.lit(merge).alias("merge"))
+    _valid(tagged, "window_date", "merge").write.mode("append").partitionBy("window_date", "merge").parquet(changes)
+    merged = spark.read.schema(CHANGES).parquet(changes)
+    incoming = merged.where(F.col("merge") == merge)
+    dates = [row["window_date"] for row in incoming.select("window_date").distinct().collect()]
+    known = merged.where(F.col("window_date").isin(dates))
+    touched = known.join(incoming.select(*KEY), KEY, "left_semi")
+    networks = checked_broadcast(touched.select("network_id").distinct())
+    rows = _report_rows(known).join(networks, "network_id", "left_semi").withColumn("merge", F.lit(merge))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(report)
+    # Of the touched networks and days, partitions that were not written now have lost their last row.
+    stored = spark.read.schema(REPORT).parquet(report)
+    left = stored.where(F.col("window_date").isin(dates) & (F.col("merge") != merge)).join(networks, "network_id", "left_semi")
+    for place in left.select(*PARTITIONS).distinct().collect():
+        folder = "/".join(f"{name}={place[name]}" for name in PARTITIONS)
+        spark.createDataFrame([], stored.drop(*PARTITIONS).schema).write.mode("overwrite").parquet(f"{report}/{folder}")
+    minutes = touched.groupBy(*KEY).agg(F.collect_set("network_id").alias("networks"), F.collect_set("minute_ts").alias("minutes"))
+    minutes = minutes.select(F.explode("networks").alias("network_id"), "minutes").select("network_id", F.explode("minutes").alias("minute_ts"))
+    return minutes.distinct().join(spark.read.schema(REPORT).parquet(report), ["network_id", "minute_ts"], "left")
+
+
+def merge_late_views(spark: SparkSession, path: str, late_views: DataFrame) -> DataFrame:
+    """Merge views that the lateness rule dropped, so that the stored report counts every view.
+
+    ``late_views`` are all late views of their rows so far, each once, with their window.
+    """
+    order = F.struct("seq", "part_id")
+    sums = late_views.groupBy(*KEY).agg(
+        F.max(order).alias("_last"), F.max_by(F.struct("campaign_id", "network_id"), order).alias("_from"),
+        F.min("seq").alias("first_seq"), minute_of(F.min_by("start_ts", order)).alias("minute_ts"),
+        F.count(F.lit(1)).alias("view_count"), F.sum("duration_s").alias("total_duration_s"))
+    return merge_revisions(spark, path, sums.select("*", "_last.*", "_from.*"), late=True)
+
+
+def stored_report(spark: SparkSession, path: str, *more: str) -> DataFrame:
+    """The report columns and ``report_date`` of every stored row, and ``more`` (``total_duration_s``, ``late_views``)."""
+    return spark.read.schema(REPORT).parquet(f"{path}/report").select(*REPORT_COLUMNS, "report_date", *more)
+
+
+def hourly_billing(stored: DataFrame) -> DataFrame:
+    """Views and exact average duration by network and hour, from stored rows with ``total_duration_s`` alone."""
+    hours = stored.groupBy("network_id", hour_of(F.col("window_start")).alias("hour_start")).agg(
+        F.sum("view_count").alias("views"), F.sum("total_duration_s").alias("total_duration_s"))
+    return hours.withColumn("avg_duration", average_duration(F.col("total_duration_s"), F.col("views")))

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from viewtally.schemas import ENVELOPE
+from viewtally.sources.batches import write_batch
 
 VIEW_TOPIC = "view_log_messages"
 CAMPAIGN_TOPIC = "campaign_messages"
@@ -78,23 +80,68 @@ def kafka_envelope(kafka_rows: DataFrame) -> DataFrame:
     )
 
 
-def read_kafka_topic(spark: SparkSession, servers: str, topic: str, stream: bool = True,
-                     max_offsets: int | None = None) -> DataFrame:
-    """A topic read from Kafka from the earliest offset, as envelope rows.
+def kafka_address(address: str) -> tuple[str, str] | None:
+    """Servers and topic of an address ``kafka://<bootstrap servers>/<topic>``; None for a folder or file."""
+    if not address.startswith("kafka://"):
+        return None
+    servers, topic = address[len("kafka://"):].split("/", 1)
+    return servers, topic
 
-    Needs Spark's Kafka connector on the classpath.  ``max_offsets`` bounds
-    the messages per micro-batch.
+
+def _kafka_options(servers: str, topic: str) -> dict[str, str]:
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+
+
+def _watched(spark: SparkSession, path: str) -> str:
+    """A path for the file stream source, which watches folders; a single file is named by a glob that matches only itself."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(file) and files.getFileStatus(file).isFile():
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return f"{parent}/{name[:-1]}[{name[-1]}]"
+    return path
+
+
+def stream_topic(spark: SparkSession, address: str, max_files: int | None = None, max_offsets: int | None = None,
+                 schema: T.StructType = ENVELOPE, published: bool = False) -> DataFrame:
+    """A topic as a stream of envelope rows from its beginning.
+
+    ``address`` is a folder or file of envelope rows, or a Kafka topic, which
+    needs Spark's Kafka connector.  ``max_files`` and ``max_offsets`` bound a
+    batch.  Stage topics (``published``) have their own record times and
+    offsets in headers.
     """
-    reader = spark.readStream if stream else spark.read
-    reader = (
-        reader.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-    )
-    if stream and max_offsets:
-        reader = reader.option("maxOffsetsPerTrigger", max_offsets)
-    return kafka_envelope(reader.load())
+    kafka = kafka_address(address)
+    if kafka:
+        reader = spark.readStream.format("kafka").options(**_kafka_options(*kafka)).option("includeHeaders", published)
+        rows = (reader.option("maxOffsetsPerTrigger", max_offsets) if max_offsets else reader).load()
+        return headers_envelope(rows, schema) if published else kafka_envelope(rows)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(_watched(spark, address))
+
+
+def load_topic(spark: SparkSession, address: str, schema: T.StructType = ENVELOPE, published: bool = False) -> DataFrame:
+    """All messages that a topic holds now, as envelope rows; ``address`` as for ``stream_topic``."""
+    kafka = kafka_address(address)
+    if kafka:
+        rows = spark.read.format("kafka").options(**_kafka_options(*kafka)).option("includeHeaders", published).load()
+        return headers_envelope(rows, schema) if published else kafka_envelope(rows)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(address)
+
+
+def publish(messages: DataFrame, address: str, batch_id: int = 0) -> None:
+    """Write envelope rows to a topic.
+
+    In a folder a repeated batch replaces itself.  Kafka may get its messages
+    twice; consumers drop copies by partition and offset.  The messages of a
+    partition lie in one file for each batch, in the order of their offsets,
+    so a consumer that reads some files at a time keeps that order.
+    """
+    kafka = kafka_address(address)
+    if kafka:
+        kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", kafka[0]).option("topic", kafka[1]).save()
+    else:
+        write_batch(messages.repartition("part_id").sortWithinPartitions("part_id", "seq"), address, batch_id)
 
 
 def kafka_records(envelopes: DataFrame) -> DataFrame:
@@ -115,14 +162,14 @@ def kafka_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def headers_envelope(kafka_rows: DataFrame) -> DataFrame:
+def headers_envelope(kafka_rows: DataFrame, schema: T.StructType = ENVELOPE) -> DataFrame:
     """Envelope rows of a stage topic, with record time and offset taken from headers."""
     def header(name):
         picked = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
         return F.get(picked, 0)["value"].cast("string")
 
     return kafka_rows.select(
-        F.col("key").cast("string").alias("msg_key"),
+        F.col("key").cast(schema["msg_key"].dataType).alias("msg_key"),
         F.col("value").cast("string").alias("value"),
         F.timestamp_micros(header("record_us").cast("long")).alias("record_ts"),
         header("part_id").cast("int").alias("part_id"),

@@ -1,315 +1,154 @@
-"""The three stages of the application as restartable Structured Streaming queries.
-
-* **Enrich** reads the view topic, drops messages it has processed
-  before, quarantines undecodable ones with a reason, joins the rest to
-  the campaign of their key as it stood at their record time (the campaign
-  topic is re-read every batch, so new campaigns are seen) and publishes
-  enriched messages, keeping key, record time and offset.
-* **Aggregate** reads the enriched messages and applies the grace rule with
-  one clock per topic partition (the greatest record time seen up to each
-  view), sends dropped views to a side table and emits one report revision
-  per kept view; the open report rows are its state.
-* **Persist** merges the revisions into the stored report and rewrites the
-  network-minute folders that they change.
-
-Every stage runs in ``foreachBatch`` and writes its outputs as one folder
-per batch id, overwriting on replay; its state tables are versioned the same
-way (see ``viewtally.streaming.state``).  Each query has its own checkpoint.
-Within one batch a partition's clock and a report row's running totals are
-computed block-wise over offsets (see ``viewtally.operators.scan``), so even a
-backfill that reads the whole input as one batch never puts a whole
-partition or a hot report row into one task.
+"""The three stages of the application as Structured Streaming queries, linked by keyed messages.
+
+* **Enrich** reads the view topic, quarantines messages that can't be decoded, joins
+  the rest to the campaign of their key and publishes enriched messages that keep
+  key, record time and offset.  The campaign topic is read again for every batch, so
+  new campaigns are seen.
+* **Aggregate** reads the enriched messages, applies the lateness rule with one clock
+  for each topic partition (``viewtally.streaming.grace``), sets late views aside and
+  publishes the revisions of the report rows that a batch changes.
+* **Persist** reads the revisions, merges them into the stored report and rewrites the
+  network-minute folders that this changes.
+
+What a stage remembers between batches - offsets read, messages seen, clocks and
+open rows - is in the checkpoint of its query.  A batch that is repeated after a
+failure replaces its own output; each stage drops copies of messages by partition
+and offset.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.functions.measures import MICROS_PER_SECOND, average_duration, minute_of
+from viewtally.functions.measures import average_duration, minute_of
 from viewtally.operators import campaigns as C
 from viewtally.operators.decode import accepted_views, classify_views, rejected_messages
-from viewtally.operators.enrich import enrich_views_as_of
-from viewtally.operators.report import with_duration, with_window
-from viewtally.operators.scan import BlockPlan, running_max, running_totals
-from viewtally.operators.storage import decode_enriched_messages, enriched_messages
-from viewtally.schemas import ENVELOPE
+from viewtally.operators.enrich import enrich_views, enrich_views_as_of
+from viewtally.operators.report import with_duration
+from viewtally.operators.storage import decode_revision_messages, enriched_messages, revision_messages
 from viewtally.sources import report_store as RS
+from viewtally.sources.batches import write_batch
 from viewtally.sources.minute_files import write_minute_files
-from viewtally.streaming import state as S
+from viewtally.sources.topics import load_topic, publish
 
-ENVELOPE_DDL = "msg_key string, value string, record_ts timestamp, part_id int, seq bigint"
 REJECT_DDL = "part_id int, seq bigint, msg_key string, value string, record_ts timestamp, reason string"
-REVISION_DDL = (
-    "part_id int, seq bigint, msg_key string, window_start timestamp, campaign_id int, "
-    "network_id int, minute_ts timestamp, avg_duration double, view_count bigint"
-)
-LATE_DDL = (
-    "part_id int, seq bigint, msg_key string, record_ts timestamp, window_start timestamp, "
-    "clock_ts timestamp"
-)
+LATE_DDL = ("part_id int, seq bigint, msg_key string, record_ts timestamp, window_start timestamp, clock_ts timestamp, "
+            "start_ts timestamp, duration_s bigint, campaign_id int, network_id int, view_id string, banner_id bigint")
 NETWORK_MINUTE_DDL = "network_id int, window_start timestamp, views bigint, total_duration_s bigint"
-CLOCK_DDL = "part_id int, clock_ts timestamp"
-ROW_DDL = (
-    "msg_key string, window_start timestamp, part_id int, view_count bigint, "
-    "total_s bigint, first_start timestamp"
-)
 
+Body = Callable[[DataFrame, int], None]
 
-def stream_path(spark: SparkSession, path: str) -> str:
-    """A file stream source path for a folder of envelope files or a single file.
 
-    The file source watches folders; a single file is named through a glob
-    that matches only itself, so that its folder is watched.
-    """
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        return f"{parent}/{name[:-1]}[{name[-1]}]"
-    return path
-
-
-def topic_stream(spark: SparkSession, path: str, max_files: int | None = None,
-                 schema: str = ENVELOPE_DDL) -> DataFrame:
-    """Envelope rows of a topic as a stream.
-
-    ``path`` is a folder (or file) of envelope Parquet files, or
-    ``kafka://<bootstrap servers>/<topic>`` for a Kafka topic read from the
-    earliest offset.
+def reading_once(body: Body) -> Body:
+    """A batch body whose rows are computed once, whatever the number of its outputs."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            body(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
+def distinct_stream(messages: DataFrame) -> DataFrame:
+    """Each message once, whenever its copies arrive; the offsets seen are part of the query's state."""
+    return messages.dropDuplicates(["part_id", "seq"])
+
+
+def enrich_stage(campaign_topics: list[str], enriched_topic: str, out: str, live: bool = True) -> Body:
+    """Batches of the view topic enriched and published.
+
+    Views get the campaign as it stood at their record time or, unless ``live``, as it stands now.
     """
-    if path.startswith("kafka://"):
-        from viewtally.sources.topics import read_kafka_topic
-
-        servers, topic = path[len("kafka://"):].split("/", 1)
-        return read_kafka_topic(spark, servers, topic, stream=True)
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(stream_path(spark, path))
-
-
-def campaign_rows(spark: SparkSession, sources: list[str]) -> DataFrame:
-    """Envelope rows of all campaign sources: folders, or ``kafka://`` topics as in ``topic_stream``."""
-    found = spark.createDataFrame([], ENVELOPE_DDL)
-    for path in sources:
-        if path.startswith("kafka://"):
-            from viewtally.sources.topics import read_kafka_topic
-
-            servers, topic = path[len("kafka://"):].split("/", 1)
-            found = found.unionByName(read_kafka_topic(spark, servers, topic, stream=False))
-        else:
-            found = found.unionByName(spark.read.schema(ENVELOPE_DDL).parquet(path))
-    return found
-
-
-def batch_stream(spark: SparkSession, folder: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """Stream of the per-batch output folders an upstream stage writes."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{folder}/batch-*")
-
-
-class EnrichStage:
-    """foreachBatch body of the enrichment stage."""
-
-    def __init__(self, campaign_sources: list[str], out: str):
-        self.campaign_sources = campaign_sources
-        self.out = out
-        self.campaign_rejects = S.StateVersions(f"{out}/campaign_rejects")
-        self.processed = f"{out}/processed"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), self.processed, batch_id)
-        classified = classify_views(fresh)
-        S.write_version(rejected_messages(classified), f"{self.out}/rejects", batch_id)
-        campaigns = campaign_rows(batch.sparkSession, self.campaign_sources)
-        self.campaign_rejects.write(C.campaign_message_rejects(campaigns), batch_id)
-        timeline = C.campaign_timeline(campaigns)
-        enriched = enrich_views_as_of(accepted_views(classified), timeline)
-        S.write_version(enriched_messages(enriched), f"{self.out}/enriched", batch_id)
-        S.mark_processed(fresh, self.processed, batch_id)
-
-
-class AggregateStage:
-    """foreachBatch body of the aggregation stage (exact per-partition grace)."""
-
-    def __init__(self, out: str, size_seconds: int = 60, grace_seconds: int = 10):
-        self.out = out
-        self.size = size_seconds
-        self.grace = grace_seconds
-        self.clocks = S.StateVersions(f"{out}/clocks")
-        self.rows = S.StateVersions(f"{out}/rows")
-
-    def _deadline(self, window_start):
-        return F.timestamp_micros(
-            F.unix_micros(window_start) + (self.size + self.grace) * MICROS_PER_SECOND
-        )
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+
+    def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        clocks = self.clocks.read_previous(spark, batch_id, CLOCK_DDL)
-        rows = self.rows.read_previous(spark, batch_id, ROW_DDL)
-
-        fresh = decode_enriched_messages(batch).checkpoint()  # written once by the enrichment stage
-        plan = BlockPlan.from_offsets(fresh, ["part_id"], "seq")
-        measured = with_duration(with_window(fresh, self.size))
-
-        # The partition clock and the rows' running totals are block-wise, so
-        # a large batch (a backfill runs the whole input as one) never puts a
-        # whole partition or a hot report row into one task.
-        batch_clock = running_max(measured, ["part_id"], "seq", "record_ts", "_batch_clock",
-                                  plan.span, blocks=plan.blocks)
-        prior_clock = F.broadcast(clocks.select("part_id", F.col("clock_ts").alias("_prior_clock")))
-        clocked = batch_clock.join(prior_clock, "part_id", "left").withColumn(
-            "clock_ts", F.greatest(F.col("_prior_clock"), F.col("_batch_clock"))
-        ).withColumn("late", F.col("clock_ts") >= self._deadline(F.col("window_start")))
-
-        S.write_version(
-            clocked.filter("late").select("part_id", "seq", "msg_key", "record_ts", "window_start", "clock_ts"),
-            f"{self.out}/late",
-            batch_id,
-        )
-        kept = clocked.filter(~F.col("late"))
-
-        within = running_totals(
-            kept.select("part_id", "seq", "msg_key", "window_start", "campaign_id", "network_id",
-                        "duration_s", "start_ts"),
-            group_cols=["msg_key", "window_start"],
-            order_cols=["seq", "part_id"],
-            block_col="seq",
-            count_col="_n",
-            sum_specs={"_s": "duration_s"},
-            first_specs={"_f": "start_ts"},
-            span=plan.span,
-        )
-        prior_rows = rows.select(
-            "msg_key", "window_start",
-            F.col("view_count").alias("_n0"), F.col("total_s").alias("_s0"),
-            F.col("first_start").alias("_f0"),
-        )
-        running = within.join(prior_rows, ["msg_key", "window_start"], "left").select(
-            "part_id", "seq", "msg_key", "window_start", "campaign_id", "network_id",
-            (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_n")).alias("view_count"),
-            (F.coalesce(F.col("_s0"), F.lit(0)) + F.col("_s")).alias("total_s"),
-            F.coalesce(F.col("_f0"), F.col("_f")).alias("first_start"),
-        )
-        revisions = running.select(
-            "part_id", "seq", "msg_key", "window_start", "campaign_id", "network_id",
-            minute_of(F.col("first_start")).alias("minute_ts"),
-            average_duration(F.col("total_s"), F.col("view_count")).alias("avg_duration"),
-            F.col("view_count").cast("long").alias("view_count"),
-        )
-        S.write_version(revisions, f"{self.out}/revisions", batch_id)
-
-        increments = with_duration(kept).groupBy("network_id", "window_start").agg(
-            F.count(F.lit(1)).alias("views"), F.sum("duration_s").alias("total_duration_s")
-        )
-        S.write_version(increments, f"{self.out}/network_minutes", batch_id)
-
-        new_clocks = (
-            clocks.unionByName(fresh.groupBy("part_id").agg(F.max("record_ts").alias("clock_ts")))
-            .groupBy("part_id")
-            .agg(F.max("clock_ts").alias("clock_ts"))
-        )
-        latest = running.groupBy("msg_key", "window_start").agg(
-            F.max_by(F.struct("part_id", "view_count", "total_s", "first_start"), F.struct("seq", "part_id")).alias("_r")
-        ).select("msg_key", "window_start", "_r.*")
-        carried = rows.join(latest.select("msg_key", "window_start"), ["msg_key", "window_start"], "left_anti")
-        open_rows = (
-            carried.unionByName(latest)
-            .join(F.broadcast(new_clocks.select("part_id", F.col("clock_ts").alias("_c"))), "part_id", "left")
-            .filter(F.col("_c").isNull() | (F.col("_c") < self._deadline(F.col("window_start"))))
-            .drop("_c")
-        )
-        self.rows.write(open_rows.select(*[c.split()[0] for c in ROW_DDL.split(", ")]), batch_id)
-        self.clocks.write(new_clocks, batch_id)
-
-
-class PersistStage:
-    """foreachBatch body of the persistence stage: revisions merged into the store and the minute folders.
-
-    Which folders a batch changes is written down before the merge, so that a
-    replay after an interruption still knows the folders that rows have left.
+        classified = classify_views(batch)
+        write_batch(rejected_messages(classified), f"{out}/rejects", batch_id)
+        campaigns = load_topic(spark, campaign_topics[0])
+        for topic in campaign_topics[1:]:
+            campaigns = campaigns.unionByName(load_topic(spark, topic))
+        C.campaign_message_rejects(campaigns).write.mode("overwrite").parquet(f"{out}/campaign_rejects")
+        views = accepted_views(classified)
+        enriched = enrich_views_as_of(views, C.campaign_timeline(campaigns)) if live else enrich_views(views, C.campaign_table(campaigns))
+        publish(enriched_messages(enriched), enriched_topic, batch_id)
+
+    return reading_once(run)
+
+
+def aggregate_stage(report_topic: str, out: str) -> Body:
+    """Batches of judged views (``grace.judge_views``): late ones set aside, changed report rows published.
+
+    A batch gives one revision for each row that it changes, the last.
     """
 
-    def __init__(self, out: str, store: str, minutes: str):
-        self.store = store
-        self.minutes = minutes
-        self.touched = S.StateVersions(f"{out}/touched_minutes")
+    def run(judged: DataFrame, batch_id: int) -> None:
+        write_batch(judged.where("late").select(*(field.split()[0] for field in LATE_DDL.split(", "))), f"{out}/late", batch_id)
+        kept = judged.where("not late")
+        last = F.max_by(F.struct("part_id", "seq", "campaign_id", "network_id", "first_start", "view_count", "total_duration_s", "first_seq"), "view_count")
+        revisions = kept.groupBy("msg_key", "window_start").agg(last.alias("_r")).select(
+            "msg_key", "window_start", "_r.*", minute_of(F.col("_r.first_start")).alias("minute_ts"))
+        publish(revision_messages(revisions), report_topic, batch_id)
+        minutes = kept.groupBy("network_id", "window_start").agg(
+            F.count(F.lit(1)).alias("views"), F.sum("duration_s").alias("total_duration_s"))
+        write_batch(minutes, f"{out}/network_minutes", batch_id)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self.touched.write(RS.touched_minutes(spark, self.store, batch), batch_id)
-        RS.merge_revisions(spark, self.store, batch)
-        touched = spark.read.parquet(S.version_path(self.touched.folder, batch_id))
-        rows = RS.rows_of_minutes(spark, self.store, touched)
-        write_minute_files(rows, self.minutes, "latest").write.format("noop").mode("overwrite").save()
+    return reading_once(run)
 
 
-class DedupStage:
-    """foreachBatch body writing each topic message once.
+def persist_stage(store: str, minutes: str) -> Body:
+    """Batches of report messages merged into the store; the folders of the minutes that this changes are written anew."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        changed = RS.merge_revisions(batch.sparkSession, store, decode_revision_messages(batch))
+        write_minute_files(changed, minutes, "latest").write.format("noop").mode("overwrite").save()
+
+    return run
 
-    With ``landing`` the messages get ``land_date`` and ``land_hour`` and are
-    written to the ``landed`` table partitioned by them, with the batch id
-    as the innermost level: a replayed batch overwrites exactly its own
-    partitions (dynamic partition overwrite), so it adds nothing twice, and
-    readers prune by date and hour.
-    """
 
-    def __init__(self, out: str, landing: bool = False):
-        self.out = out
-        self.landing = landing
-        self.processed = f"{out}/processed"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), self.processed, batch_id)
-        if self.landing:
-            landed = (
-                fresh.withColumn("land_date", F.to_date("record_ts"))
-                .withColumn("land_hour", F.hour("record_ts"))
-                .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            )
-            (
-                landed.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("land_date", "land_hour", "batch_id")
-                .parquet(f"{self.out}/landed")
-            )
-        else:
-            S.write_version(fresh, f"{self.out}/messages", batch_id)
-        S.mark_processed(fresh, self.processed, batch_id)
-
-
-class RejectAlertStage:
-    """foreachBatch body quarantining rejects and emitting per-minute counts."""
-
-    def __init__(self, out: str):
-        self.out = out
-        self.processed = f"{out}/processed"
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = S.new_messages(batch.select(*[f.name for f in ENVELOPE]), self.processed, batch_id)
-        rejects = rejected_messages(classify_views(fresh))
-        S.write_version(rejects, f"{self.out}/quarantine", batch_id)
-        counts = rejects.groupBy(minute_of(F.col("record_ts")).alias("minute_ts"), "reason").agg(
-            F.count(F.lit(1)).alias("rejects")
-        )
-        S.write_version(counts, f"{self.out}/alerts", batch_id)
-        S.mark_processed(fresh, self.processed, batch_id)
-
-
-def run_batches(stream: DataFrame, body, checkpoint: str, once: bool = True,
-                interval: str = "1 second"):
-    """Start ``body`` over ``stream``; with ``once`` process what is available and stop."""
-    writer = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint)
+def reject_stage(out: str) -> Body:
+    """Batches of the view topic: rejected messages quarantined, and counted by minute and reason."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rejects = rejected_messages(classify_views(batch))
+        write_batch(rejects, f"{out}/quarantine", batch_id)
+        counts = rejects.groupBy(minute_of(F.col("record_ts")).alias("minute_ts"), "reason").agg(F.count(F.lit(1)).alias("rejects"))
+        write_batch(counts, f"{out}/alerts", batch_id)
+
+    return reading_once(run)
+
+
+def start(stream: DataFrame, checkpoint: str, body: Body | None = None, folder: str | None = None, partition_by: tuple[str, ...] = (),
+          once: bool = True, interval: str = "1 second", mode: str = "append") -> StreamingQuery:
+    """Start a query that hands its batches to ``body`` or appends them to ``folder``.
+
+    With ``once`` it works through what is there and stops.  The state is dealt
+    to as many partitions as the cluster has cores; that number is fixed by the
+    first start of a checkpoint.
+    """
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(body) if body else writer.format("parquet").option("path", folder).partitionBy(*partition_by)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+                "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        query = writer.start()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
     if once:
-        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        return query
-    return writer.trigger(processingTime=interval).start()
+    return query
 
 
 def watermark_report(views_stream: DataFrame, size: str = "1 minute", delay: str = "10 seconds") -> DataFrame:
