@@ -5,7 +5,7 @@ import pytest
 from tests.oracle import assert_same_rows, duck_connection, run_duck
 from viewtally import jobs
 from viewtally.operators import analytics_sql as Q
-from viewtally.operators import report_sql, store_sql
+from viewtally.operators import report_sql, store_sql, targets_sql
 
 CASES = [
     ("campaign_hourly_summary", Q.CAMPAIGN_HOURLY_SUMMARY_SQL),
@@ -35,6 +35,8 @@ CASES = [
     ("app_backfill_run", Q.STORED_LIVE_REPORT_SQL),
     ("late_view_side_stream", Q.LATE_VIEW_SIDE_STREAM_SQL),
     ("network_minute_stream", Q.NETWORK_MINUTE_STREAM_SQL),
+    ("campaign_delivery_report", targets_sql.CAMPAIGN_DELIVERY_REPORT_SQL),
+    ("peak_concurrent_views", targets_sql.PEAK_CONCURRENT_VIEWS_SQL),
     ("view_enrich_job", report_sql.VIEW_ENRICH_SQL),
     ("network_hour_billing", store_sql.NETWORK_HOUR_BILLING_SQL),
     ("report_late_true_up", store_sql.REPORT_LATE_TRUE_UP_SQL),

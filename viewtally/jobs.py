@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally import inputs as P
-from viewtally.config import prepare_session
+from viewtally.config import checkpoint_root, prepare_session
 from viewtally.operators import analytics as A
 from viewtally.operators import quality as Q
 from viewtally.functions.measures import duration_seconds, window_start
@@ -159,6 +159,39 @@ def network_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.network_daily_summary(P.enriched_views(spark, tables_dir))
 
 
+def _bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from viewtally.sources.topics import read_table
+
+    return read_table(spark, tables_dir, "campaign_targets")
+
+
+def _hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views by campaign key and hour, written once because they are read several times."""
+    checkpoint_root(spark)
+    return A.hourly_views(P.enriched_views(spark, tables_dir)).checkpoint()
+
+
+def campaign_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views booked and delivered so far, by campaign and hour."""
+    from viewtally.operators.targets import delivery_report
+
+    return delivery_report(_bookings(spark, tables_dir), _hourly_views(spark, tables_dir))
+
+
+def campaign_pacing_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaigns that will miss or exceed their target in the latest hour, by a forecast from the hours before."""
+    from viewtally.operators.targets import pacing_alerts
+
+    return pacing_alerts(_bookings(spark, tables_dir), _hourly_views(spark, tables_dir))
+
+
+def peak_concurrent_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most views running at the same time, by network and hour."""
+    from viewtally.operators.concurrency import peak_concurrent_views as peaks
+
+    return peaks(P.enriched_views(spark, tables_dir))
+
+
 def late_data_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per minute, enriched views and how many the grace rule drops."""
     return A.late_data_by_minute(P.marked_views(spark, tables_dir))
@@ -429,6 +462,13 @@ def campaign_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "network_id", "campaign_id", "campaign_name")
 
 
+def campaign_republish_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a restart, which publishes the campaign files again, would undo in the campaign table."""
+    from viewtally.sources.campaign_files import campaign_records
+
+    return C.republish_preview(campaign_records(_classified_lines(spark, tables_dir)), P.campaign_table(spark, tables_dir))
+
+
 def campaign_dimension_merge(spark: SparkSession, tables_dir: str,
                              split: str = "2024-03-04 00:00:00") -> DataFrame:
     """Campaign table kept by merging two batches of messages (the second twice)."""

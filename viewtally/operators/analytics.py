@@ -41,6 +41,11 @@ def campaign_hourly_summary(enriched: DataFrame) -> DataFrame:
     return out.select("msg_key", "hour_start", "views", "total_duration_s", "avg_duration", "banners")
 
 
+def hourly_views(enriched: DataFrame) -> DataFrame:
+    """Views per campaign key and hour."""
+    return enriched.groupBy("msg_key", hour_of(F.col("record_ts")).alias("hour_start")).agg(F.count(F.lit(1)).alias("views"))
+
+
 def network_minute_totals(enriched: DataFrame) -> DataFrame:
     df = enriched.withColumn("window_start", window_start(F.col("record_ts"), 60))
     out = _totals(df, ["network_id", "window_start"], [F.countDistinct("msg_key").alias("campaigns")])

@@ -44,6 +44,22 @@ def campaign_table(messages: DataFrame) -> DataFrame:
     return latest_per_key(campaign_changes(messages)).select(*CAMPAIGN_COLUMNS)
 
 
+def republish_preview(records: DataFrame, table: DataFrame) -> DataFrame:
+    """What publishing the records of the campaign files again would add to the campaign table or change in it.
+
+    A campaign's last record stands, by file name and then line.  Keys that no
+    file lists stay as they are.
+    """
+    published = records.groupBy(F.col("campaign_id").cast("string").alias("msg_key")).agg(
+        F.max_by(F.struct("network_id", "campaign_name"), F.struct("file_name", "line_no")).alias("new"))
+    current = table.select("msg_key", F.struct("network_id", "campaign_name").alias("current"))
+    differs = published.join(current, "msg_key", "left").where(~F.col("new").eqNullSafe(F.col("current")))
+    return differs.select(
+        "msg_key", F.when(F.col("current").isNull(), "added").otherwise("changed").alias("change"),
+        F.col("current.network_id").alias("current_network_id"), F.col("current.campaign_name").alias("current_name"),
+        F.col("new.network_id").alias("new_network_id"), F.col("new.campaign_name").alias("new_name"))
+
+
 def campaign_message_rejects(messages: DataFrame) -> DataFrame:
     """Messages that cannot be applied: null keys and unusable values."""
     classified = classify_campaign_messages(distinct_messages(messages))
