@@ -10,7 +10,7 @@ from viewtally.operators.scan import running_totals
 
 HOUR = 3600 * MICROS_PER_SECOND
 
-#: Instants of a network that are ordered together span at most this long; busier traffic than one task can hold in it doesn't exist.
+#: Instants of a network that one task orders together span this long; shorten it for traffic that is too dense for that.
 BLOCK_SECONDS = 60
 
 
