@@ -77,6 +77,34 @@ def test_strings_equal_brute_force(spark, documents, many_slices):
         assert sum(s["end"] - s["start"] for s in row["spans"]) == count - len(kept)
 
 
+@pytest.mark.parametrize("remove, length, split", [
+    (repeated_passages.remove_repeated_passages, 13, bytes.split), (suffix_levels.remove_repeated_strings, 50, list)])
+def test_common_anchors_and_few_partitions_change_nothing(spark, documents, many_slices, monkeypatch, remove, length, split):
+    monkeypatch.setattr(parcels, "COMMON_PART", 0.01)
+    monkeypatch.setattr(parcels, "MOST_PARTITIONS", 3)
+    expected = removed_by_brute_force(documents, length, split)
+    for row in remove(spark, documents).collect():
+        kept = row["text"].split() if length == 13 else list(row["text"])
+        assert [w.encode() if length == 13 else w for w in kept] == expected[row["doc_id"]][1]
+
+
+@pytest.mark.parametrize("find, pack, column", [
+    (lambda ids, texts: repeated_passages._edges(ids, texts)[2], repeated_passages.edge_parcels, "edge"),
+    (lambda ids, texts: suffix_levels._hashed(ids, texts)[1], suffix_levels.suffix_parcels, "count")])
+def test_a_short_line_in_all_documents_fills_no_bucket(spark, tmp_path, monkeypatch, find, pack, column):
+    """Its surroundings differ, so nothing repeats; still, all windows over it hold the same few runs."""
+    monkeypatch.setattr(parcels, "BUCKET_BYTES", 50_000)
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    line = " ".join(word() for _ in range(9))
+    rows = [(n, " ".join([*(word() for _ in range(20)), line, *(word() for _ in range(20))])) for n in range(6000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    buckets, common = parcels.plan_buckets(spark, texts, find, str(tmp_path))
+    assert len(common.value)
+    loads = sorted(r[1] for r in pack(texts, buckets, common).groupBy("bucket").agg(F.sum(F.octet_length(column))).collect())
+    assert len(loads) == buckets > 30 and loads[-1] < 3 * loads[buckets // 2]
+
+
 def test_strings_of_a_very_long_text(spark):
     """A copy that begins elsewhere goes whole, though both texts are hashed in several segments."""
     rng = random.Random(5)

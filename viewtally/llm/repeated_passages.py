@@ -1,8 +1,8 @@
 """Removal of long repeated passages through a compacted De Bruijn graph of words.
 
 Every run of 13 words is an edge of the graph, from its first 12 words to its
-last 12.  Edges are dealt out by their least word run, so neighbouring edges
-mostly meet in the same task, and stretches that the corpus repeats without
+last 12.  Edges are dealt out by their least word run, or one by one where that run
+is common, so neighbouring edges mostly meet in the same task, and stretches that the corpus repeats without
 branching compact there into one path with its earliest source.  Paths that
 continue each other are then joined across tasks into long spans.  Each span is
 verified against the words at its source before it is removed.
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,16 @@ _PATH = ["doc_id", "first", "edges", "source", "source_first"]
 PATH_SCHEMA = "doc_id long, first long, edges long, source long, source_first long"
 
 
-def edge_parcels(documents: DataFrame, buckets: int) -> DataFrame:
+def _edges(ids: list[int], texts: list[bytes], common: np.ndarray = np.empty(0, np.uint64)) -> tuple[np.ndarray, np.ndarray, windows.Pieces, np.ndarray]:
+    """Ids in order, the number of words of their texts, and these texts' pieces and edges."""
+    order = np.argsort(ids, kind="stable")
+    words = [texts[k].split() for k in order]
+    sizes = np.array([len(w) for w in words], np.int64)
+    units = np.fromiter((xxhash.xxh64_intdigest(w) for text in words for w in text), np.uint64, int(sizes.sum()))
+    return np.array(ids, np.int64)[order], sizes, *windows.pieces(units, sizes, EDGE_WORDS, ANCHOR_WORDS, common)
+
+
+def edge_parcels(documents: DataFrame, buckets: int, common: Broadcast) -> DataFrame:
     """The edges of all documents, packed by the bucket of their anchor.
 
     Of equal pieces within a batch only the one in the smallest document is
@@ -38,13 +48,8 @@ def edge_parcels(documents: DataFrame, buckets: int) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in parcels.text_slices(batches):
-            order = np.argsort(ids, kind="stable")
-            ids = np.array(ids, np.int64)[order]
-            words = [texts[k].split() for k in order]
-            sizes = np.array([len(w) for w in words], np.int64)
-            units = np.fromiter((xxhash.xxh64_intdigest(w) for text in words for w in text), np.uint64, int(sizes.sum()))
-            found, edges = windows.pieces(units, sizes, EDGE_WORDS, ANCHOR_WORDS)
+        for slice_ids, texts in parcels.text_slices(batches):
+            ids, sizes, found, edges = _edges(slice_ids, texts, common.value)
             doc, first = ids[found.text], found.first - (np.cumsum(sizes) - sizes)[found.text]
             _, earliest, same = np.unique(found.content, return_index=True, return_inverse=True)
             earliest = earliest[same]
@@ -145,8 +150,8 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame) -> DataF
     other; documents without an id are neither compared nor cut.
     """
     folder = fresh_work_dir(spark, "repeated-passages")
-    buckets = parcels.bucket_count(spark, documents)
-    paths = parcels.store(parcels.exchange(edge_parcels(documents, buckets), buckets, _KINDS, _paths, PATH_SCHEMA), f"{folder}/paths")
+    buckets, common = parcels.plan_buckets(spark, documents, lambda ids, texts: _edges(ids, texts)[2], folder)
+    paths = parcels.store(parcels.exchange(edge_parcels(documents, buckets, common), buckets, _KINDS, _paths, PATH_SCHEMA), f"{folder}/paths")
     spans, attempt = parcels.store(compact(paths), f"{folder}/spans"), 0
     while True:
         own = spans.groupBy(F.col("doc_id").alias("_own")).agg(

@@ -9,7 +9,8 @@ only about as many as the logarithm of the number of batches.
 
 Mostly a suffix and what surrounds it are known as a whole, or new.  Where the
 surroundings agree only in part, their strings of 50 bytes are compared one by
-one in a second round.
+one in a second round.  Strings around an anchor with very many surroundings are
+indexed one by one from the start.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.config import fresh_work_dir
 from viewtally.llm import parcels, windows
+from viewtally.llm.batches import slices
 from viewtally.llm.decontaminate import merge_spans
 
 MATCH_BYTES = 50
@@ -36,12 +39,12 @@ HASHED_BYTES = 1 << 18
 _UNITS = windows.mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 _SUFFIX = {"doc": np.int64, "first": np.int32, "count": np.uint8, "anchor": np.uint32, "content": np.uint64, "run": np.int64}
-_STRING = {"doc": np.int64, "first": np.int32, "string": np.uint64}
+_STRING = {"doc": np.int64, "first": np.int32, "string": np.uint64, "known": np.int64}
 MARK_SCHEMA = "doc_id long, first long, strings long, partly boolean"
 _MARK = ["doc_id", "first", "strings", "partly"]
 
 
-def _hashed(ids: list[int], texts: list[bytes]) -> tuple[np.ndarray, windows.Pieces]:
+def _hashed(ids: list[int], texts: list[bytes], common: np.ndarray = np.empty(0, np.uint64)) -> tuple[np.ndarray, windows.Pieces]:
     """Ids in order, and the pieces of their texts with places within each text.
 
     Texts are hashed some bytes at a time, long ones in overlapping segments:
@@ -58,13 +61,13 @@ def _hashed(ids: list[int], texts: list[bytes]) -> tuple[np.ndarray, windows.Pie
     found = []
     for low, high in zip(groups, np.r_[groups[1:], len(text)]):
         joined = b"".join([texts[order[t]][o:o + n] for t, o, n in zip(text[low:high], offset[low:high], length[low:high])])
-        part, _ = windows.pieces(_UNITS[np.frombuffer(joined, np.uint8)], length[low:high], MATCH_BYTES, ANCHOR_BYTES)
+        part, _ = windows.pieces(_UNITS[np.frombuffer(joined, np.uint8)], length[low:high], MATCH_BYTES, ANCHOR_BYTES, common)
         at = low + part.text.astype(np.int64)
         found.append(part._replace(text=text[at], first=part.first + start[low] - start[at] + offset[at]))
     return np.array(ids, np.int64)[order], windows.Pieces(*map(np.concatenate, zip(*found)))
 
 
-def suffix_parcels(documents: DataFrame, buckets: int) -> DataFrame:
+def suffix_parcels(documents: DataFrame, buckets: int, common: Broadcast) -> DataFrame:
     """The anchored suffixes of all documents, packed by bucket.
 
     Suffixes that a smaller document of the same slice has with equal
@@ -73,7 +76,7 @@ def suffix_parcels(documents: DataFrame, buckets: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slice_ids, texts in parcels.text_slices(batches):
-            ids, found = _hashed(slice_ids, texts)
+            ids, found = _hashed(slice_ids, texts, common.value)
             doc, first = ids[found.text], found.first
             _, earliest, same = np.unique(found.content, return_index=True, return_inverse=True)
             known = doc[earliest[same]] < doc
@@ -92,12 +95,6 @@ def suffix_parcels(documents: DataFrame, buckets: int) -> DataFrame:
     return parcels.identified(documents).mapInArrow(pack, parcels.packed_schema(_SUFFIX))
 
 
-def _among(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value is in a sorted array, and the first place where it would be."""
-    at = np.minimum(np.searchsorted(ordered, values), max(0, len(ordered) - 1))
-    return (ordered[at] == values if len(ordered) else np.zeros(len(values), bool)), at
-
-
 class Levels:
     """Suffix arrays of doubling size.
 
@@ -118,7 +115,7 @@ class Levels:
         first = np.searchsorted(self.content[array], self.content[array])
         array = self.settle(array, self.doc[array[first]])
         for _, level, _ in self.levels:
-            found, at = _among(self.content[array], self.content[level])
+            found, at = windows.among(self.content[array], self.content[level])
             array = self.settle(array, np.where(found, self.doc[level[at]], self.doc[array]))
         if not len(array):
             return
@@ -128,8 +125,8 @@ class Levels:
         low, high = np.searchsorted(anchors, anchors), np.searchsorted(anchors, anchors, "right")
         self.partly[by_anchor[contents[low] != contents[high - 1]]] = True
         for _, level, known in self.levels:
-            self.partly[array[_among(self.anchor[array], known)[0]]] = True
-            self.partly[level[_among(self.anchor[level], anchors)[0]]] = True
+            self.partly[array[windows.among(self.anchor[array], known)[0]]] = True
+            self.partly[level[windows.among(self.anchor[level], anchors)[0]]] = True
         size = 1
         while self.levels and self.levels[-1][0] == size:
             _, level, known = self.levels.pop()
@@ -160,24 +157,48 @@ def _scan_suffixes(parts: dict[str, np.ndarray]) -> pa.RecordBatch:
         pa.array(np.r_[~index.repeated[marked], np.zeros(len(runs), bool)])], names=_MARK)
 
 
+def _strings_at(text: bytes, places: np.ndarray) -> np.ndarray:
+    """Hashes of the strings of a text that begin at some places, taken some bytes at a time."""
+    found = np.empty(len(places), np.uint64)
+    for start in range(0, len(text), HASHED_BYTES):
+        here = np.flatnonzero(places // HASHED_BYTES == start // HASHED_BYTES)
+        if len(here):
+            part = np.frombuffer(text, np.uint8)[start:start + HASHED_BYTES + MATCH_BYTES - 1]
+            found[here] = windows.Hashes(_UNITS[part]).runs(MATCH_BYTES)[places[here] - start]
+    return found
+
+
 def string_parcels(marked: DataFrame, buckets: int) -> DataFrame:
-    """The single strings of suffixes that are known in part, packed by bucket."""
+    """The single strings of suffixes that are known in part, packed by bucket.
+
+    Of equal strings within a slice only those of the smallest document are
+    compared with the rest; the others are known repeats.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                docs, texts = part.column("doc_id").to_pylist(), part.column("text").to_pylist()
-                found = {name: [np.empty(0, kind)] for name, kind in _STRING.items()}
-                for doc, text, spans in zip(docs, texts, part.column("spans").to_pylist()):
+            for at, rows in slices(batch.column("text")):
+                part = batch.slice(at, rows)
+                ids, places, strings = [], [], []
+                for doc, text, spans in sorted(zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "spans"))), key=lambda row: row[0]):
                     first = np.array([s["first"] for s in spans], np.int64)
                     count = np.array([s["strings"] for s in spans], np.int64)
-                    places = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                    strings = windows.Hashes(_UNITS[np.frombuffer(text, np.uint8)]).runs(MATCH_BYTES)[places]
-                    for name, values in (("doc", np.full(len(places), doc)), ("first", places.astype(np.int32)), ("string", strings)):
-                        found[name].append(values)
-                joined = {name: np.concatenate(values) for name, values in found.items()}
-                yield parcels.deal((joined["string"] % np.uint64(buckets)).astype(np.int64), joined)
+                    places.append(np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum()))
+                    strings.append(_strings_at(text, places[-1]))
+                    ids.append(np.full(len(places[-1]), doc, np.int64))
+                doc, first, string = map(np.concatenate, (ids, places, strings))
+                _, earliest, same = np.unique(string, return_index=True, return_inverse=True)
+                known = doc[earliest[same]] < doc
+                new = ~known
+                dealt = parcels.deal((string[new] % np.uint64(buckets)).astype(np.int64), {
+                    "doc": doc[new], "first": first[new].astype(np.int32), "string": string[new]})
+                yield pa.RecordBatch.from_arrays([*dealt.columns, pa.array([b""] * dealt.num_rows, pa.binary())], names=["bucket", *_STRING])
+                if known.any():
+                    empty = pa.array([b""], pa.binary())
+                    pairs = np.stack([doc, first], axis=1)[known]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(doc[0]) % buckets], pa.int64()), *[empty] * 3, pa.array([pairs.tobytes()], pa.binary())],
+                        names=["bucket", *_STRING])
 
     return marked.mapInArrow(pack, parcels.packed_schema(_STRING))
 
@@ -188,9 +209,10 @@ def _scan_strings(parts: dict[str, np.ndarray]) -> pa.RecordBatch:
     doc, string = parts["doc"][order], parts["string"][order]
     new = np.r_[True, string[1:] != string[:-1]][:len(string)]
     repeated = order[doc[np.flatnonzero(new)][np.cumsum(new) - 1] < doc]
-    count = len(repeated)
+    known = parts["known"].reshape(-1, 2)
+    count = len(repeated) + len(known)
     return pa.RecordBatch.from_arrays([
-        pa.array(parts["doc"][repeated]), pa.array(parts["first"][repeated].astype(np.int64)),
+        pa.array(np.r_[parts["doc"][repeated], known[:, 0]]), pa.array(np.r_[parts["first"][repeated].astype(np.int64), known[:, 1]]),
         pa.array(np.ones(count, np.int64)), pa.array(np.zeros(count, bool))], names=_MARK)
 
 
@@ -227,9 +249,9 @@ def remove_repeated_strings(spark: SparkSession, documents: DataFrame) -> DataFr
     to each other; documents without an id are neither compared nor cut.
     """
     folder = fresh_work_dir(spark, "repeated-strings")
-    buckets = parcels.bucket_count(spark, documents)
+    buckets, common = parcels.plan_buckets(spark, documents, lambda ids, texts: _hashed(ids, texts)[1], folder)
     marks = parcels.store(parcels.exchange(
-        suffix_parcels(documents, buckets), buckets, _SUFFIX, _scan_suffixes, MARK_SCHEMA), f"{folder}/suffixes")
+        suffix_parcels(documents, buckets, common), buckets, _SUFFIX, _scan_suffixes, MARK_SCHEMA), f"{folder}/suffixes")
     partly = marks.where("partly").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("first", "strings")).alias("spans"))
     texts = parcels.identified(documents)
     strings = string_parcels(texts.join(partly, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "spans"), buckets)

@@ -5,6 +5,10 @@ windows mostly share their anchor; such a run of windows is a piece.  Equal
 windows have equal anchors at the same place, so copies of a window can be found
 among the pieces with its anchor, and most pieces of a copied passage are equal
 as a whole.
+
+A run that very many surroundings share would bring all their windows together.
+The windows of such a common anchor are pieces of their own, each anchored by its
+own hash; as equal windows have equal anchors, copies still meet.
 """
 
 from __future__ import annotations
@@ -50,12 +54,19 @@ class Pieces(NamedTuple):
     content: np.ndarray
 
 
-def pieces(units: np.ndarray, sizes: np.ndarray, length: int, anchor: int) -> tuple[Pieces, np.ndarray]:
+def among(values: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is in a sorted array, and the first place where it would be."""
+    at = np.minimum(np.searchsorted(ordered, values), max(0, len(ordered) - 1))
+    return (ordered[at] == values if len(ordered) else np.zeros(len(values), bool)), at
+
+
+def pieces(units: np.ndarray, sizes: np.ndarray, length: int, anchor: int,
+           common: np.ndarray = np.empty(0, np.uint64)) -> tuple[Pieces, np.ndarray]:
     """Pieces of some texts, and the hash of the window at each place.
 
     ``units`` holds the texts' units one after the other, as scattered 64-bit
     values, and ``sizes`` how many each has.  Texts shorter than a window have
-    no piece.
+    no piece.  ``common`` holds the common anchors in order.
     """
     hashes = Hashes(units)
     windows = hashes.runs(length)
@@ -76,6 +87,13 @@ def pieces(units: np.ndarray, sizes: np.ndarray, length: int, anchor: int) -> tu
     at = (least[places] & ((_ONE << _PLACE_BITS) - _ONE)).astype(np.int64)
     new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])])
     count = np.diff(np.r_[new, len(at)])
-    first = places[new]
+    text, first, anchors = text[new], places[new], grams[at[new]]
+    split, _ = among(anchors, common)
+    if split.any():
+        parts = np.where(split, count, 1)
+        piece = np.repeat(np.arange(len(parts)), parts)
+        first = first[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(parts) - parts, parts)
+        text, split = text[piece], split[piece]
+        count, anchors = np.where(split, 1, count[piece]), np.where(split, windows[first], anchors[piece])
     content = mix(windows[first] ^ mix(windows[first + count - 1] + count.astype(np.uint64)))
-    return Pieces(text[new], first, count, grams[at[new]], content), windows
+    return Pieces(text, first, count, anchors, content), windows
