@@ -39,7 +39,7 @@ HASHED_BYTES = 1 << 18
 _UNITS = windows.mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 _SUFFIX = {"doc": np.int64, "first": np.int32, "count": np.uint8, "anchor": np.uint32, "content": np.uint64, "run": np.int64}
-_STRING = {"doc": np.int64, "first": np.int32, "string": np.uint64, "known": np.int64}
+_STRING = {"doc": np.int64, "first": np.int32, "string": np.uint64, "run": np.int64}
 MARK_SCHEMA = "doc_id long, first long, strings long, partly boolean"
 _MARK = ["doc_id", "first", "strings", "partly"]
 
@@ -67,6 +67,14 @@ def _hashed(ids: list[int], texts: list[bytes], common: np.ndarray = np.empty(0,
     return np.array(ids, np.int64)[order], windows.Pieces(*map(np.concatenate, zip(*found)))
 
 
+def _joined(doc: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Rows of document, first string and number of strings; runs that continue each other become one."""
+    order = np.lexsort((first, doc))
+    doc, first, count = doc[order], first[order], count[order]
+    starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (first[1:] != first[:-1] + count[:-1])])
+    return np.stack([doc[starts], first[starts], np.add.reduceat(count, starts)], axis=1)
+
+
 def suffix_parcels(documents: DataFrame, buckets: int, common: Broadcast) -> DataFrame:
     """The anchored suffixes of all documents, packed by bucket.
 
@@ -80,14 +88,14 @@ def suffix_parcels(documents: DataFrame, buckets: int, common: Broadcast) -> Dat
             doc, first = ids[found.text], found.first
             _, earliest, same = np.unique(found.content, return_index=True, return_inverse=True)
             known = doc[earliest[same]] < doc
-            runs = np.stack([doc, first, found.count], axis=1)[known]
             new = ~known
             rows = parcels.deal((found.anchor[new] % np.uint64(buckets)).astype(np.int64), {
                 "doc": doc[new], "first": first[new].astype(np.int32), "count": found.count[new].astype(np.uint8),
                 "anchor": (found.anchor[new] >> np.uint64(32)).astype(np.uint32), "content": found.content[new]})
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([b""] * rows.num_rows, pa.binary())], names=["bucket", *_SUFFIX])
-            if len(runs):
+            if known.any():
                 empty = pa.array([b""], pa.binary())
+                runs = _joined(doc[known], first[known], found.count[known])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(ids[0]) % buckets], pa.int64()), *[empty] * 5, pa.array([runs.tobytes()], pa.binary())],
                     names=["bucket", *_SUFFIX])
@@ -195,9 +203,9 @@ def string_parcels(marked: DataFrame, buckets: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*dealt.columns, pa.array([b""] * dealt.num_rows, pa.binary())], names=["bucket", *_STRING])
                 if known.any():
                     empty = pa.array([b""], pa.binary())
-                    pairs = np.stack([doc, first], axis=1)[known]
+                    runs = _joined(doc[known], first[known], np.ones(known.sum(), np.int64))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(doc[0]) % buckets], pa.int64()), *[empty] * 3, pa.array([pairs.tobytes()], pa.binary())],
+                        [pa.array([int(doc[0]) % buckets], pa.int64()), *[empty] * 3, pa.array([runs.tobytes()], pa.binary())],
                         names=["bucket", *_STRING])
 
     return marked.mapInArrow(pack, parcels.packed_schema(_STRING))
@@ -209,11 +217,10 @@ def _scan_strings(parts: dict[str, np.ndarray]) -> pa.RecordBatch:
     doc, string = parts["doc"][order], parts["string"][order]
     new = np.r_[True, string[1:] != string[:-1]][:len(string)]
     repeated = order[doc[np.flatnonzero(new)][np.cumsum(new) - 1] < doc]
-    known = parts["known"].reshape(-1, 2)
-    count = len(repeated) + len(known)
+    runs = parts["run"].reshape(-1, 3)
     return pa.RecordBatch.from_arrays([
-        pa.array(np.r_[parts["doc"][repeated], known[:, 0]]), pa.array(np.r_[parts["first"][repeated].astype(np.int64), known[:, 1]]),
-        pa.array(np.ones(count, np.int64)), pa.array(np.zeros(count, bool))], names=_MARK)
+        pa.array(np.r_[parts["doc"][repeated], runs[:, 0]]), pa.array(np.r_[parts["first"][repeated].astype(np.int64), runs[:, 1]]),
+        pa.array(np.r_[np.ones(len(repeated), np.int64), runs[:, 2]]), pa.array(np.zeros(len(repeated) + len(runs), bool))], names=_MARK)
 
 
 CUT_SCHEMA = "doc_id long, text binary, n_bytes long, spans array<struct<start:int,end:int>>"
