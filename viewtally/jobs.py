@@ -541,6 +541,33 @@ def network_hour_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RS.hourly_billing(RS.stored_report(spark, _stored_latest(spark, tables_dir), "total_duration_s"))
 
 
+def view_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the view messages of each hour went, from what a full run stored."""
+    from viewtally.plans.recovery import delivery_audit
+    from viewtally.sources.topics import VIEW_TOPIC, table_path
+
+    return delivery_audit(spark, _app_run(spark, tables_dir, "delivery_audit"), table_path(tables_dir, VIEW_TOPIC))
+
+
+def early_view_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views that came before their campaign was published, enriched once it appeared."""
+    from viewtally.plans.recovery import recover_early_views, recovered_early_views
+    from viewtally.sources.topics import CAMPAIGN_TOPIC, table_path
+
+    paths = _app_run(spark, tables_dir, "early_views", "enrich")
+    recover_early_views(spark, paths, table_path(tables_dir, CAMPAIGN_TOPIC))
+    return recovered_early_views(spark, paths).where("early").drop("early")
+
+
+def lost_view_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views that a bad key or single quotes kept out of the enriched topic, repaired and published."""
+    from viewtally.plans.recovery import replay_lost_views, replayed_views
+
+    paths, campaigns = _app_run(spark, tables_dir, "lost_views", "enrich", live=False), P.campaign_table(spark, tables_dir)
+    replay_lost_views(spark, paths, campaigns)
+    return replayed_views(spark, paths).drop("batch_id")
+
+
 def report_late_true_up(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored report after the views that came too late were merged into it; merging them twice changes nothing."""
     from viewtally.plans.app import stored_report, true_up
@@ -591,6 +618,13 @@ def reject_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.groupBy("minute_ts", "reason").agg(F.sum("rejects").alias("rejects"))
 
 
+def banner_duration_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's banners compared by how long their views last."""
+    from viewtally.operators.banners import compare_banner_durations
+
+    return compare_banner_durations(P.enriched_views(spark, tables_dir))
+
+
 # --- learned traffic models -------------------------------------------------------
 
 def campaign_traffic_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

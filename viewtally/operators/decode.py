@@ -131,8 +131,8 @@ def counted(classified: DataFrame, name: str) -> DataFrame:
                               *(F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in reasons))
 
 
-def accepted_views(classified: DataFrame) -> DataFrame:
-    """Typed view rows of the accepted messages."""
+def accepted_views(classified: DataFrame, *more: str) -> DataFrame:
+    """Typed view rows of the accepted messages, with ``more`` of their columns."""
     return classified.filter(F.col("reason").isNull()).select(
         "part_id",
         "seq",
@@ -143,6 +143,7 @@ def accepted_views(classified: DataFrame) -> DataFrame:
         F.col("_end_ts").alias("end_ts"),
         F.coalesce(F.col("_banner_id"), F.lit(0).cast("bigint")).alias("banner_id"),
         F.col("_campaign_id").alias("campaign_id"),
+        *more,
     )
 
 

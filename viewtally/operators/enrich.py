@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.sizing import DEFAULT_BROADCAST_ROWS, checked_broadcast
-from viewtally.schemas import ENRICHED_COLUMNS
+from viewtally.schemas import ENRICHED_COLUMNS, VIEW_COLUMNS
 
 
 def enrich_views(
@@ -65,3 +65,18 @@ def live_network(
         & (F.col("valid_to").isNull() | (F.col("record_ts") < F.col("valid_to")))
     )
     return views.join(dim, cond, "left").drop("_k", "valid_from", "valid_to")
+
+
+def views_without_campaign(views: DataFrame, campaigns: DataFrame, live: bool = True) -> DataFrame:
+    """The views that enrichment leaves out, with ``early``: no campaign message of their key was recorded by then.
+
+    ``campaigns`` is the timeline or, unless ``live``, the campaign table; there
+    a view can only be without a campaign, never early.
+    """
+    if not live:
+        return views.join(checked_broadcast(campaigns.select("msg_key")), "msg_key", "left_anti").select(*VIEW_COLUMNS, F.lit(False).alias("early"))
+    known = checked_broadcast(campaigns.select(F.col("msg_key").alias("_k"), "valid_from", "valid_to", "kind"))
+    then = (F.col("msg_key") == F.col("_k")) & (F.col("record_ts") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("record_ts") < F.col("valid_to")))
+    found = views.join(known, then, "left")
+    return found.where("kind is null or kind <> 'value'").select(*VIEW_COLUMNS, F.col("kind").isNull().alias("early"))

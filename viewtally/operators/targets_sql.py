@@ -1,4 +1,4 @@
-"""DuckDB statements for booked targets and for views that run at the same time."""
+"""DuckDB statements for booked targets, views that run at the same time and durations by banner."""
 
 from viewtally.operators.report_sql import ENRICHED_CTES
 
@@ -35,3 +35,18 @@ counted AS (
 )
 SELECT network_id, hour_start, max(running) AS peak_views, arg_min(instant, struct_pack(a := -running, b := instant)) AS peak_ts
 FROM counted GROUP BY network_id, hour_start"""
+
+# All pairs of a banner's views with those of the key's other banners, counted by duration.
+BANNER_DURATION_COMPARISON_SQL = f"""WITH {ENRICHED_CTES},
+counted AS (SELECT msg_key, banner_id, duration_s, count(*) AS n FROM measured GROUP BY ALL),
+banners AS (SELECT msg_key, banner_id, CAST(sum(n) AS BIGINT) AS views FROM counted GROUP BY ALL),
+pairs AS (
+  SELECT a.msg_key, a.banner_id, sum(a.n * b.n) AS pairs,
+         sum(a.n * b.n * CASE WHEN a.duration_s > b.duration_s THEN 1.0e0 WHEN a.duration_s = b.duration_s THEN 0.5e0 ELSE 0.0e0 END) AS won,
+         sum(b.n) FILTER (a.duration_s = first_s) AS others
+  FROM (SELECT *, min(duration_s) OVER (PARTITION BY msg_key, banner_id) AS first_s FROM counted) a
+  JOIN counted b ON a.msg_key = b.msg_key AND a.banner_id <> b.banner_id
+  GROUP BY ALL
+)
+SELECT v.msg_key, v.banner_id, v.views, p.won / p.pairs AS longer_share, sqrt((v.views + p.others + 1) / (12.0e0 * v.views * p.others)) AS std_error
+FROM banners v LEFT JOIN pairs p USING (msg_key, banner_id)"""

@@ -1,8 +1,8 @@
 """The three stages of the application as Structured Streaming queries, linked by keyed messages.
 
 * **Enrich** reads the view topic, quarantines messages that can't be decoded, joins
-  the rest to the campaign of their key and publishes enriched messages that keep
-  key, record time and offset.  The campaign topic is read again for every batch, so
+  the rest to the campaign of their key, sets aside those without one and publishes
+  enriched messages that keep key, record time and offset.  The campaign topic is read again for every batch, so
   new campaigns are seen.
 * **Aggregate** reads the enriched messages, applies the lateness rule with one clock
   for each topic partition (``viewtally.streaming.grace``), sets late views aside and
@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewtally.functions.measures import average_duration, minute_of
 from viewtally.operators import campaigns as C
 from viewtally.operators.decode import accepted_views, classify_views, rejected_messages
-from viewtally.operators.enrich import enrich_views, enrich_views_as_of
+from viewtally.operators.enrich import enrich_views, enrich_views_as_of, views_without_campaign
 from viewtally.operators.report import with_duration
 from viewtally.operators.storage import decode_revision_messages, enriched_messages, revision_messages
 from viewtally.sources import report_store as RS
@@ -36,6 +36,8 @@ from viewtally.sources.minute_files import write_minute_files
 from viewtally.sources.topics import load_topic, publish
 
 REJECT_DDL = "part_id int, seq bigint, msg_key string, value string, record_ts timestamp, reason string"
+UNMATCHED_DDL = ("part_id int, seq bigint, msg_key string, record_ts timestamp, view_id string, start_ts timestamp, end_ts timestamp, "
+                 "banner_id bigint, campaign_id int, early boolean")
 LATE_DDL = ("part_id int, seq bigint, msg_key string, record_ts timestamp, window_start timestamp, clock_ts timestamp, "
             "start_ts timestamp, duration_s bigint, campaign_id int, network_id int, view_id string, banner_id bigint")
 NETWORK_MINUTE_DDL = "network_id int, window_start timestamp, views bigint, total_duration_s bigint"
@@ -56,30 +58,42 @@ def reading_once(body: Body) -> Body:
     return run
 
 
+def decoding_once(body: Body) -> Body:
+    """As ``reading_once``, for batches of view messages: ``body`` gets them decoded, with only the columns that are used."""
+    once = reading_once(body)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        decoded = classify_views(batch).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+        once(decoded.drop("_j", "_start_txt", "_end_txt", "_banner_txt", "_campaign_txt"), batch_id)
+
+    return run
+
+
 def distinct_stream(messages: DataFrame) -> DataFrame:
     """Each message once, whenever its copies arrive; the offsets seen are part of the query's state."""
     return messages.dropDuplicates(["part_id", "seq"])
 
 
 def enrich_stage(campaign_topics: list[str], enriched_topic: str, out: str, live: bool = True) -> Body:
-    """Batches of the view topic enriched and published.
+    """Batches of the view topic enriched and published; views without a campaign are set aside.
 
     Views get the campaign as it stood at their record time or, unless ``live``, as it stands now.
     """
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        classified = classify_views(batch)
+    def run(classified: DataFrame, batch_id: int) -> None:
+        spark = classified.sparkSession
         write_batch(rejected_messages(classified), f"{out}/rejects", batch_id)
         campaigns = load_topic(spark, campaign_topics[0])
         for topic in campaign_topics[1:]:
             campaigns = campaigns.unionByName(load_topic(spark, topic))
         C.campaign_message_rejects(campaigns).write.mode("overwrite").parquet(f"{out}/campaign_rejects")
         views = accepted_views(classified)
-        enriched = enrich_views_as_of(views, C.campaign_timeline(campaigns)) if live else enrich_views(views, C.campaign_table(campaigns))
+        known = (C.campaign_timeline if live else C.campaign_table)(campaigns)
+        write_batch(views_without_campaign(views, known, live), f"{out}/unmatched", batch_id)
+        enriched = (enrich_views_as_of if live else enrich_views)(views, known)
         publish(enriched_messages(enriched), enriched_topic, batch_id)
 
-    return reading_once(run)
+    return decoding_once(run)
 
 
 def aggregate_stage(report_topic: str, out: str) -> Body:
@@ -115,13 +129,13 @@ def persist_stage(store: str, minutes: str) -> Body:
 def reject_stage(out: str) -> Body:
     """Batches of the view topic: rejected messages quarantined, and counted by minute and reason."""
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        rejects = rejected_messages(classify_views(batch))
+    def run(decoded: DataFrame, batch_id: int) -> None:
+        rejects = rejected_messages(decoded)
         write_batch(rejects, f"{out}/quarantine", batch_id)
         counts = rejects.groupBy(minute_of(F.col("record_ts")).alias("minute_ts"), "reason").agg(F.count(F.lit(1)).alias("rejects"))
         write_batch(counts, f"{out}/alerts", batch_id)
 
-    return reading_once(run)
+    return decoding_once(run)
 
 
 def start(stream: DataFrame, checkpoint: str, body: Body | None = None, folder: str | None = None, partition_by: tuple[str, ...] = (),
