@@ -1,9 +1,10 @@
 """Traffic clusters and forecasts: checked on held-out hours and on their invariants."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from viewtally import jobs
-from viewtally.operators.modeling import held_out_error, traffic_shapes
+from viewtally.operators.modeling import forecast_next_hour, held_out_error, traffic_shapes
 from viewtally.inputs import enriched_views
 
 
@@ -26,3 +27,15 @@ def test_forecast_beats_nothing_on_held_out_hour(spark, sf001):
     assert err["model_mae"] is not None and err["model_mae"] >= 0
     forecast = jobs.view_count_forecast(spark, sf001)
     assert forecast.filter(F.col("forecast_views") < 0).count() == 0
+
+
+@pytest.mark.parametrize("job", [forecast_next_hour])
+def test_views_are_not_read_again_for_each_use_of_their_counts(spark, job):
+    """Made-up views of four keys; what follows from their counts must not go back to them."""
+    second = F.timestamp_seconds(1_709_500_000 + F.col("id") * 60)
+    views = spark.range(400).select(
+        (F.col("id") % 4).cast("string").alias("msg_key"), (F.col("id") % 12).alias("banner_id"), second.alias("record_ts"),
+        second.alias("start_ts"), (second + F.expr("make_dt_interval(0, 0, 0, id % 7)")).alias("end_ts"))
+    found = job(views)
+    assert found.select("msg_key").distinct().count() == 4
+    assert "Range (" not in found._jdf.queryExecution().optimizedPlan().toString()

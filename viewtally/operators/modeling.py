@@ -2,7 +2,8 @@
 
 Both learn with Spark ML on small per-key feature tables built by grouped
 aggregates over the enriched views, so the views themselves are only ever
-scanned and aggregated, never collected.
+scanned and aggregated, never collected.  Fitting reads its features many times;
+the aggregates are therefore written once, in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from viewtally.functions.measures import hour_of, window_start
+from viewtally.config import checkpoint_root
+from viewtally.functions.measures import window_start
+from viewtally.operators.analytics import hourly_views
 
 
 def traffic_shapes(enriched: DataFrame, buckets: int = 24) -> DataFrame:
@@ -57,9 +60,8 @@ def traffic_clusters(enriched: DataFrame, k: int = 4, buckets: int = 24, max_ite
 
 def hourly_counts(enriched: DataFrame) -> DataFrame:
     """Views per key and hour, with every hour of the key's active range present (zeros filled)."""
-    counts = enriched.groupBy("msg_key", hour_of(F.col("record_ts")).alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("views")
-    )
+    checkpoint_root(enriched.sparkSession)
+    counts = hourly_views(enriched).checkpoint()
     ranges = counts.groupBy("msg_key").agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     grid = ranges.select(
         "msg_key", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
