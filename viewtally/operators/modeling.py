@@ -28,13 +28,15 @@ def traffic_shapes(enriched: DataFrame, buckets: int = 24) -> DataFrame:
     small aggregate); each key's shares add up to 1, so keys of any volume
     compare by shape alone.
     """
-    minutes = enriched.select("msg_key", F.unix_seconds(window_start(F.col("record_ts"), 60)).alias("m"))
+    checkpoint_root(enriched.sparkSession)
+    minute = F.unix_seconds(window_start(F.col("record_ts"), 60)).alias("m")
+    minutes = enriched.groupBy("msg_key", minute).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     lo, hi = minutes.agg(F.min("m"), F.max("m")).first()
     if lo is None:
         lo, hi = 0, 0
     width = (hi - lo + 60) / buckets
     slot = F.least(F.floor((F.col("m") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-    counts = minutes.groupBy("msg_key", slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    counts = minutes.groupBy("msg_key", slot.alias("slot")).agg(F.sum("n").alias("n"))
     wide = counts.groupBy("msg_key").pivot("slot", list(range(buckets))).agg(F.first("n")).na.fill(0)
     total = sum(F.col(str(b)) for b in range(buckets))
     return wide.select(
@@ -47,7 +49,7 @@ def traffic_shapes(enriched: DataFrame, buckets: int = 24) -> DataFrame:
 def traffic_clusters(enriched: DataFrame, k: int = 4, buckets: int = 24, max_iter: int = 100,
                      tol: float = 1e-6, seed: int = 7) -> DataFrame:
     """Cluster keys by traffic shape with k-means, iterating until the centres settle."""
-    shapes = traffic_shapes(enriched, buckets)
+    shapes = traffic_shapes(enriched, buckets).checkpoint()
     assembler = VectorAssembler(inputCols=[f"s{b}" for b in range(buckets)], outputCol="shape")
     kmeans = KMeans(k=k, maxIter=max_iter, tol=tol, seed=seed, featuresCol="shape", predictionCol="cluster")
     model = Pipeline(stages=[assembler, kmeans]).fit(shapes)
