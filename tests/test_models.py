@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from viewtally import jobs
+from viewtally.operators.banners import compare_banner_durations
 from viewtally.operators.modeling import forecast_next_hour, held_out_error, traffic_clusters, traffic_shapes
 from viewtally.inputs import enriched_views
 
@@ -29,7 +30,7 @@ def test_forecast_beats_nothing_on_held_out_hour(spark, sf001):
     assert forecast.filter(F.col("forecast_views") < 0).count() == 0
 
 
-@pytest.mark.parametrize("job", [forecast_next_hour, traffic_clusters])
+@pytest.mark.parametrize("job", [forecast_next_hour, traffic_clusters, compare_banner_durations])
 def test_views_are_not_read_again_for_each_use_of_their_counts(spark, job):
     """Made-up views of four keys; what follows from their counts must not go back to them."""
     second = F.timestamp_seconds(1_709_500_000 + F.col("id") * 60)

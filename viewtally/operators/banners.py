@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.config import checkpoint_root
 from viewtally.functions.measures import duration_seconds
 from viewtally.operators.scan import running_totals
 
@@ -22,8 +23,10 @@ def compare_banner_durations(views: DataFrame) -> DataFrame:
     banner's views against each other make up half of all their pairs, which is
     taken off again.
     """
+    checkpoint_root(views.sparkSession)
     seconds = duration_seconds(F.col("start_ts"), F.col("end_ts")).alias("duration_s")
-    counted = views.groupBy("msg_key", "banner_id", seconds).agg(F.count(F.lit(1)).alias("n"))
+    # The counts are read in several places below; written once, they spare reading the views again for each.
+    counted = views.groupBy("msg_key", "banner_id", seconds).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     by_duration = counted.groupBy("msg_key", "duration_s").agg(F.sum("n").alias("same"))
     ranked = running_totals(by_duration, ["msg_key"], ["duration_s"], "duration_s", "rank", {"up_to": "same"}, {}, BLOCK_SECONDS)
     # Twice the pairs won, so that ties count as whole numbers.
