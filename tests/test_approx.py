@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from viewtally import jobs
 from viewtally.functions.measures import duration_seconds, hour_of
 from viewtally.inputs import enriched_views
+from viewtally.operators.analytics import approx_banner_reach
 
 
 def test_banner_reach_within_five_percent(spark, sf001):
@@ -58,3 +59,11 @@ def test_heavy_hitters_meet_share_rules(spark, sf001):
             assert key not in hh
         if key in hh:
             assert abs(hh[key] - c) <= 0.01 * n
+
+
+def test_groups_of_few_banners_are_counted_exactly(spark):
+    """A small group's sketch lists its banners instead of filling registers, which would take as much memory as a large group's."""
+    views = spark.range(20_000).select(
+        (F.col("id") % 10).cast("string").alias("msg_key"), (F.col("id") % 10_000).alias("banner_id"),
+        F.timestamp_seconds(F.lit(1_709_500_000)).alias("record_ts"))
+    assert {(r["views"], r["banners_est"]) for r in approx_banner_reach(views).collect()} == {(2000, 1000.0)}

@@ -6,6 +6,8 @@ taken over already aggregated (small) tables, never over raw views.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -181,10 +183,17 @@ def campaign_minute_spikes(report: DataFrame, lookback_minutes: int = 30,
 
 
 def approx_banner_reach(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct banners per campaign key and hour, with relative standard deviation ``rsd``.
+
+    Most groups show few banners.  These sketches grow with the values they have
+    seen, so a group takes a few bytes for each banner until it has very many.
+    """
+    # A sketch of k registers strays by 1.04 / sqrt(k).
+    log2_k = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     df = enriched.withColumn("hour_start", hour_of(F.col("record_ts")))
     return df.groupBy("msg_key", "hour_start").agg(
         F.count(F.lit(1)).alias("views"),
-        F.approx_count_distinct("banner_id", rsd).cast("double").alias("banners_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("banner_id", log2_k)).cast("double").alias("banners_est"),
     )
 
 
