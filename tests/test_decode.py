@@ -56,3 +56,8 @@ VIEW = '{"viewId":"v","startTimestamp":[2024,3,3,21,15],"endTimestamp":"2024-03-
 def test_made_up_messages_get_their_reason(spark, value, reason):
     row = spark.createDataFrame([("1", value)], "msg_key string, value string").withColumn("record_ts", F.current_timestamp())
     assert classify_views(row).first()["reason"] == reason
+
+
+def test_each_message_is_parsed_once(spark):
+    row = spark.createDataFrame([("1", VIEW)], "msg_key string, value string").withColumn("record_ts", F.current_timestamp())
+    assert classify_views(row)._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1

@@ -6,8 +6,8 @@ an array ``[year, month, day, hour, minute]`` followed by optional seconds
 and nanoseconds.  Both are read as UTC and cut to microseconds; anything
 else (bare dates, impossible dates, other shapes) gives null.
 
-Both forms are validated by one regular expression each and then split into
-their numeric parts, so parsing is a handful of built-in expressions.
+Both forms are validated by one regular expression each.  ISO text is then cast,
+in the session's time zone, which is UTC; arrays are split into their numbers.
 """
 
 from __future__ import annotations
@@ -25,37 +25,17 @@ DATE_TIME_ARRAY = r"^\[\s*\d{1,10}(\s*,\s*\d{1,10}){4,6}\s*\]$"
 
 def parse_local_datetime(text: Column) -> Column:
     """Parse a JSON timestamp field captured as text (ISO string or array)."""
-    is_array = text.rlike(DATE_TIME_ARRAY)
-    is_iso = text.rlike(ISO_LOCAL_DATE_TIME)
-    body = F.when(is_array, F.regexp_replace(text, r"[\[\]\s]", "")).when(is_iso, text)
-    parts = F.split(body, r"[-T:.,]")
+    parts = F.split(F.when(text.rlike(DATE_TIME_ARRAY), F.btrim(text, F.lit("[]"))), ",")
     n = F.size(parts)
 
     def num(i):
         return F.get(parts, i).try_cast("int")
 
-    sec = F.when(n > 5, num(5).cast("long")).otherwise(F.lit(0))
-    last = F.get(parts, 6)
-    micros = (
-        F.when(n < 7, F.lit(0))
-        .when(is_array, F.when(last.cast("long") <= 999_999_999, F.floor(last.cast("long") / 1000)))
-        .otherwise(F.rpad(F.substring(last, 1, 6), 6, "0").cast("long"))
-    )
-    ok = (
-        body.isNotNull()
-        & num(3).between(0, 23)
-        & num(4).between(0, 59)
-        & sec.between(0, 59)
-        & micros.isNotNull()
-    )
-    seconds = (sec * 1_000_000 + micros).cast("decimal(16,0)") / F.lit(1_000_000).cast("decimal(7,0)")
-    ts = F.try_make_timestamp(
-        num(0),
-        num(1),
-        num(2),
-        num(3),
-        num(4),
-        seconds.cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(ok, ts)
+    second = F.when(n > 5, num(5)).otherwise(F.lit(0))
+    nanos = F.when(n > 6, F.get(parts, 6).try_cast("long")).otherwise(F.lit(0))
+    ok = num(3).between(0, 23) & num(4).between(0, 59) & second.between(0, 59) & (nanos <= 999_999_999)
+    whole = F.try_make_timestamp(num(0), num(1), num(2), num(3), num(4), second.cast("decimal(16,6)"), F.lit("UTC"))
+    from_array = F.when(ok, F.timestamp_micros(F.unix_micros(whole) + F.floor(nanos / 1000)))
+    from_iso = F.when(text.rlike(ISO_LOCAL_DATE_TIME), text.try_cast("timestamp"))
+    # At most one is not null. Unlike coalesce, greatest lets Spark split the text only once.
+    return F.greatest(from_iso, from_array)
