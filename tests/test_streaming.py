@@ -140,3 +140,22 @@ def test_application_from_campaign_files_to_minute_folders(spark):
             for r in stored_report(spark, paths).collect()] == [("10", 5, 8.0, 2)]
     assert [(r["dir_path"], r["viewCount"]) for r in read_minute_files(spark, paths.minutes).collect()] == [
         ("5/2024/03/03/21/15", 2)]
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_a_busy_partition_is_published_by_several_tasks(spark, max_files):
+    """Unless files are read a few at a time: then a partition's messages need to be in order, in one file for each batch."""
+    from viewtally.plans.app import AppPaths, run_application
+
+    out = fresh_work_dir(spark, "busy")
+    value = '{"viewId":"v","startTimestamp":"2024-03-03T21:15:00","endTimestamp":"2024-03-03T21:15:08","campaignId":10}'
+    spark.range(0, 200, 1, 1).select(
+        F.lit("10").alias("msg_key"), F.lit(value).alias("value"), F.to_timestamp(F.lit("2024-03-03 21:15:09")).alias("record_ts"),
+        F.lit(0).alias("part_id"), F.col("id").alias("seq")).write.parquet(f"{out}/views")
+    lines = spark.createDataFrame([("a.csv", 1, "network_id,campaign_id,campaign_name"), ("a.csv", 2, "5,10,Ten")],
+                                  "file_name string, line_no int, line string")
+    paths = AppPaths(f"{out}/app")
+    run_application(spark, f"{out}/views", None, paths, campaign_lines=lines, through="enrich", max_files=max_files)
+    enriched = load_topic(spark, paths.enriched, published=True)
+    files = enriched.select(F.input_file_name()).distinct().count()
+    assert enriched.count() == 200 and (files == 1 if max_files else files > 1)

@@ -106,7 +106,8 @@ def run_application(
     bounds = {"max_files": max_files, "max_offsets": max_offsets}
 
     def enrich() -> tuple[DataFrame, ST.Body]:
-        return ST.distinct_stream(stream_topic(spark, view_topic, **bounds)), ST.enrich_stage(campaigns, paths.enriched, paths.out, live)
+        return ST.distinct_stream(stream_topic(spark, view_topic, **bounds)), ST.enrich_stage(
+            campaigns, paths.enriched, paths.out, live, in_order=max_files is not None)
 
     def aggregate() -> tuple[DataFrame, ST.Body]:
         enriched = decode_enriched_messages(stream_topic(spark, paths.enriched, published=True, **bounds))

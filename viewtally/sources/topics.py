@@ -129,20 +129,23 @@ def load_topic(spark: SparkSession, address: str, schema: T.StructType = ENVELOP
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(address)
 
 
-def publish(messages: DataFrame, address: str, batch_id: int = 0, producer: str = "") -> None:
+def publish(messages: DataFrame, address: str, batch_id: int = 0, producer: str = "", in_order: bool = True) -> None:
     """Write envelope rows to a topic.
 
     In a folder a repeated batch replaces itself; each further ``producer`` has
     a folder of its own in it, as it counts its own batches.  Kafka may get its messages
     twice; consumers drop copies by partition and offset.  The messages of a
     partition lie in one file for each batch, in the order of their offsets,
-    so a consumer that reads some files at a time keeps that order.
+    so a consumer that reads some files at a time keeps that order.  Unless
+    ``in_order``, which suits consumers that read whatever is there, they are
+    written as they lie, and no task gets a whole partition.
     """
     kafka = kafka_address(address)
     if kafka:
         kafka_records(messages).write.format("kafka").option("kafka.bootstrap.servers", kafka[0]).option("topic", kafka[1]).save()
     else:
-        write_batch(messages.repartition("part_id").sortWithinPartitions("part_id", "seq"), f"{address}/{producer}".rstrip("/"), batch_id)
+        ordered = messages.repartition("part_id").sortWithinPartitions("part_id", "seq") if in_order else messages
+        write_batch(ordered, f"{address}/{producer}".rstrip("/"), batch_id)
 
 
 def kafka_records(envelopes: DataFrame) -> DataFrame:

@@ -74,10 +74,11 @@ def distinct_stream(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["part_id", "seq"])
 
 
-def enrich_stage(campaign_topics: list[str], enriched_topic: str, out: str, live: bool = True) -> Body:
+def enrich_stage(campaign_topics: list[str], enriched_topic: str, out: str, live: bool = True, in_order: bool = True) -> Body:
     """Batches of the view topic enriched and published; views without a campaign are set aside.
 
     Views get the campaign as it stood at their record time or, unless ``live``, as it stands now.
+    For ``in_order`` see ``publish``.
     """
 
     def run(classified: DataFrame, batch_id: int) -> None:
@@ -91,7 +92,7 @@ def enrich_stage(campaign_topics: list[str], enriched_topic: str, out: str, live
         known = (C.campaign_timeline if live else C.campaign_table)(campaigns)
         write_batch(views_without_campaign(views, known, live), f"{out}/unmatched", batch_id)
         enriched = (enrich_views_as_of if live else enrich_views)(views, known)
-        publish(enriched_messages(enriched), enriched_topic, batch_id)
+        publish(enriched_messages(enriched), enriched_topic, batch_id, in_order=in_order)
 
     return decoding_once(run)
 
