@@ -167,3 +167,21 @@ def test_late_views_are_added_to_the_stored_row(spark):
         assert found == {"a": (8, 5, MINUTE, 4.0, 4, MINUTE.date(), 1), "b": (8, 5, dt.datetime(2024, 3, 2, 7), -1.0, 1, dt.date(2024, 3, 2), 1)}
     RS.merge_revisions(spark, store, revision(spark, (4, "a", 1, 4)))  # a revision that comes after the merge
     assert {r["msg_key"]: r["view_count"] for r in RS.stored_report(spark, store).collect()} == {"a": 5, "b": 1}
+
+
+def test_a_minute_of_snapshots_is_converted_once(tmp_path, monkeypatch):
+    """Made-up revisions of one folder: file n holds the first n, and all are cut from the same table."""
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from viewtally.sources.minute_files import _snapshot_writer
+
+    made, convert = [], pa.Table.from_pandas
+    monkeypatch.setattr(pa, "Table", type("Table", (), {"from_pandas": staticmethod(lambda *a, **k: made.append(1) or convert(*a, **k))}))
+    revisions = pd.DataFrame({"seq": [30, 10, 20], "part_id": 0, "campaignId": [3, 1, 2], "networkId": 5, "minuteTimestamp": "2024-03-03T21:15",
+                              "avgDuration": 1.0, "viewCount": 1, "dir_path": "5/2024/03/03/21/15"})
+    _snapshot_writer(f"file:{tmp_path}")(revisions)
+    files = sorted((tmp_path / "5/2024/03/03/21/15").glob("*.parquet"))
+    assert [pq.ParquetFile(f).read().column("campaignId").to_pylist() for f in files] == [[1], [1, 2], [1, 2, 3]]
+    assert len(made) == 1
