@@ -13,11 +13,13 @@ from viewtally.operators.campaigns import campaign_message_rejects
 from viewtally.operators.decode import classify_views, rejected_messages
 from viewtally.operators.report import report_with_last_offset
 from viewtally.operators.storage import decode_revision_messages, revision_messages
+from viewtally.plans import app
 from viewtally.schemas import REPORT_COLUMNS, REPORT_ENVELOPE
 from viewtally.sources.batches import make_folder, read_batches, write_batch
 from viewtally.sources.topics import distinct_messages, load_topic, publish, read_topic, stream_topic
+from viewtally.streaming import grace
 from viewtally.streaming.grace import ROW, GraceRule
-from viewtally.streaming.stages import distinct_stream, start
+from viewtally.streaming.stages import LATE_DDL, backlog_stage, distinct_stream, start
 
 
 def same(a, b, columns=None):
@@ -112,6 +114,43 @@ def test_lateness_and_sums_do_not_depend_on_batches(cuts):
             assert (judged.view_count, judged.total_duration_s, judged.first_seq, judged.first_us) == sums[view.msg_key, window]
 
 
+@pytest.mark.parametrize("cuts", [[], [100, 101, 250]])
+def test_a_backlog_is_judged_by_many_tasks_as_by_one(spark, monkeypatch, cuts):
+    """Blocks of 20 views give the clocks, late views and last sums that one task finds over the whole partition."""
+    monkeypatch.setattr(grace, "BLOCK_ROWS", 20)
+    views, out = made_up_views(300), make_folder(spark, fresh_work_dir(spark, "backlog"))
+    times = {"record_ts": F.timestamp_micros("record_us"), "start_ts": F.timestamp_micros("start_us")}
+    body = backlog_stage(make_folder(spark, f"{out}/revisions"), out)
+    for n, (low, high) in enumerate(zip([0, *cuts], [*cuts, len(views)])):
+        part = views[low:high].sample(frac=1, random_state=n)
+        body(spark.createDataFrame(part).withColumns({**times, "part_id": F.lit(0), "campaign_id": F.lit(1), "network_id": F.lit(2)}), n)
+    judged, _, _ = GraceRule(60, 10).judge(views, None, pd.DataFrame(columns=ROW))
+    late = read_batches(spark, f"{out}/late", LATE_DDL).select("seq", F.unix_micros("clock_ts")).collect()
+    assert sorted(map(tuple, late)) == list(judged.loc[judged["late"], ["seq", "clock_us"]].itertuples(index=False, name=None))
+    revisions = decode_revision_messages(load_topic(spark, f"{out}/revisions", REPORT_ENVELOPE, published=True))
+    last = revisions.groupBy("msg_key", F.unix_micros("window_start")).agg(
+        F.max("view_count"), *(F.max_by(name, "view_count") for name in ("total_duration_s", "first_seq", "seq"))).collect()
+    expected = judged[~judged["late"]].drop_duplicates(["msg_key", "window_us"], keep="last")
+    assert sorted(map(tuple, last)) == sorted(expected[[*ROW[:5], "seq"]].itertuples(index=False, name=None))
+
+
+def test_copies_of_a_message_pass_enrichment_and_count_once(spark):
+    """Made-up messages: one that can't be read and one view, each delivered three times in two files."""
+    out = fresh_work_dir(spark, "copies")
+    value = '{"viewId":"v","startTimestamp":"2024-03-03T21:15:00","endTimestamp":"2024-03-03T21:15:08","campaignId":10}'
+    messages = spark.createDataFrame([("10", value, 0, 1), ("10", "{", 0, 2)], "msg_key string, value string, part_id int, seq long").withColumn(
+        "record_ts", F.to_timestamp(F.lit("2024-03-03 21:15:09")))
+    messages.union(messages).write.parquet(f"{out}/views")
+    messages.write.mode("append").parquet(f"{out}/views")
+    lines = spark.createDataFrame([("a.csv", 1, "network_id,campaign_id,campaign_name"), ("a.csv", 2, "5,10,Ten")],
+                                  "file_name string, line_no int, line string")
+    paths = app.AppPaths(f"{out}/app")
+    app.run_application(spark, f"{out}/views", None, paths, campaign_lines=lines)
+    assert load_topic(spark, paths.enriched, published=True).count() == 3
+    assert app.enriched_views(spark, paths).count() == app.quarantined_views(spark, paths).count() == 1
+    assert [r["view_count"] for r in app.stored_report(spark, paths).collect()] == [1]
+
+
 def test_revision_messages_keep_every_value(spark, odd):
     revisions = report_with_last_offset(inputs.kept_views(spark, odd, live=True)).checkpoint()
     topic = fresh_work_dir(spark, "revisions")

@@ -98,9 +98,16 @@ def mark_late(
     size_seconds: int = 60,
     grace_seconds: int = 10,
     plan: BlockPlan | None = None,
+    clocks: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``window_start``, ``clock_ts`` and ``late`` (clock at or past window end + grace)."""
+    """Add ``window_start``, ``clock_ts`` and ``late`` (clock at or past window end + grace).
+
+    ``clocks`` (``part_id, clock_ts``) are the clocks that earlier views left, if there were any.
+    """
     clocked = with_partition_clock(with_window(enriched, size_seconds), plan)
+    if clocks is not None:
+        before = F.broadcast(clocks.select("part_id", F.col("clock_ts").alias("_before")))
+        clocked = clocked.join(before, "part_id", "left").withColumn("clock_ts", F.greatest("clock_ts", "_before")).drop("_before")
     deadline = F.timestamp_micros(
         F.unix_micros(F.col("window_start")) + (size_seconds + grace_seconds) * MICROS_PER_SECOND
     )

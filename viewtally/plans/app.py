@@ -25,7 +25,7 @@ from viewtally.sources.batches import make_folder, read_batches, write_batch
 from viewtally.sources.minute_files import write_minute_files
 from viewtally.sources.topics import kafka_address, load_topic, publish, stream_topic
 from viewtally.streaming import stages as ST
-from viewtally.streaming.grace import judge_views
+from viewtally.streaming.grace import distinct_views, judge_views
 
 REPORT_DDL = ("msg_key string, window_start timestamp, campaign_id int, network_id int, minute_ts timestamp, "
               "avg_duration double, view_count bigint")
@@ -87,13 +87,16 @@ def run_application(
     through: str = "persist",
     campaign_lines: DataFrame | None = None,
     live: bool = True,
+    distinct: bool = False,
 ) -> tuple[StreamingQuery, ...]:
     """Run the stages up to ``through`` ('enrich', 'aggregate' or 'persist') and return their queries.
 
     Campaigns come from ``campaign_topic``, from the lines of campaign files
     (``file_name, line_no, line``), which are published before the first view is
     read, or from both.  ``max_files`` and ``max_offsets`` bound the batches of all
-    stages, and so the memory that the views of one topic partition take.
+    stages; their views are then judged with Spark's keyed state, otherwise in a way
+    that suits any backlog.  A deployment keeps to one of the two.  ``distinct`` drops redelivered messages before they are
+    enriched, for readers that can't do so themselves.
     """
     checkpoint_root(spark)
     campaigns = [campaign_topic] if campaign_topic else []
@@ -106,11 +109,14 @@ def run_application(
     bounds = {"max_files": max_files, "max_offsets": max_offsets}
 
     def enrich() -> tuple[DataFrame, ST.Body]:
-        return ST.distinct_stream(stream_topic(spark, view_topic, **bounds)), ST.enrich_stage(
+        views = stream_topic(spark, view_topic, **bounds)
+        return ST.distinct_stream(views) if distinct else views, ST.enrich_stage(
             campaigns, paths.enriched, paths.out, live, in_order=max_files is not None)
 
     def aggregate() -> tuple[DataFrame, ST.Body]:
         enriched = decode_enriched_messages(stream_topic(spark, paths.enriched, published=True, **bounds))
+        if not any(bounds.values()):
+            return distinct_views(enriched), ST.backlog_stage(paths.revisions, paths.out, size_seconds, grace_seconds)
         return judge_views(enriched, size_seconds, grace_seconds), ST.aggregate_stage(paths.revisions, paths.out)
 
     def persist() -> tuple[DataFrame, ST.Body]:
@@ -145,7 +151,8 @@ def late_views(spark: SparkSession, paths: AppPaths) -> DataFrame:
 
 
 def quarantined_views(spark: SparkSession, paths: AppPaths) -> DataFrame:
-    return read_batches(spark, f"{paths.out}/rejects", ST.REJECT_DDL).drop("batch_id")
+    """The view messages that can't be decoded, each once."""
+    return read_batches(spark, f"{paths.out}/rejects", ST.REJECT_DDL).drop("batch_id").dropDuplicates(["part_id", "seq"])
 
 
 def true_up(spark: SparkSession, paths: AppPaths) -> None:

@@ -52,7 +52,8 @@ def lost_messages(spark: SparkSession, paths: AppPaths) -> DataFrame:
 def unmatched_views(spark: SparkSession, paths: AppPaths) -> DataFrame:
     """Views that still have no campaign."""
     published = replayed_views(spark, paths).select("part_id", "seq").union(recovered_early_views(spark, paths).select("part_id", "seq"))
-    return read_batches(spark, f"{paths.out}/unmatched", ST.UNMATCHED_DDL).drop("batch_id").join(published, ["part_id", "seq"], "left_anti")
+    unmatched = read_batches(spark, f"{paths.out}/unmatched", ST.UNMATCHED_DDL).drop("batch_id").dropDuplicates(["part_id", "seq"])
+    return unmatched.join(published, ["part_id", "seq"], "left_anti")
 
 
 def replay_lost_views(spark: SparkSession, paths: AppPaths, campaigns: DataFrame) -> None:

@@ -1,6 +1,11 @@
-"""The lateness rule and the open report rows, kept in the state of a streaming query.
+"""The lateness rule and the open report rows of a stream of views.
 
-Views are grouped by topic partition.  Of each partition the state holds its
+``judge_backlog`` judges a batch of any size: the views of a topic partition are
+spread over many tasks, as ``operators.report.mark_late`` does, and only clocks and
+open rows pass from one batch to the next.
+
+``judge_views`` is for small batches, whose views it judges one partition at a time
+with clocks and open rows in the state of the streaming query.  Views are grouped by topic partition.  Of each partition the state holds its
 clock, the greatest record time so far, and the running sums of the report rows
 whose windows the clock has not closed.  A row leaves the state as soon as no
 further view can count for it, so the state stays as small as the traffic of
@@ -21,7 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from viewtally.functions.measures import MICROS_PER_SECOND, duration_seconds
+from viewtally.functions.measures import MICROS_PER_SECOND, duration_seconds, minute_of
+from viewtally.operators.report import mark_late, with_duration
+from viewtally.operators.scan import BlockPlan
 
 VIEW = "seq long, msg_key string, record_us long, start_us long, duration_s long, campaign_id int, network_id int, " \
        "view_id string, banner_id long"
@@ -29,6 +36,11 @@ JUDGED = f"part_id int, {VIEW}, window_us long, clock_us long, late boolean, vie
          "first_seq long, first_us long"
 ROW = ["msg_key", "window_us", "view_count", "total_duration_s", "first_seq", "first_us"]
 SUMS = ROW[2:]
+CLOCKS = "part_id int, clock_ts timestamp"
+REPORT_SUMS = ("msg_key string, window_start timestamp, part_id int, seq long, campaign_id int, network_id int, "
+               "first_seq long, minute_ts timestamp, view_count long, total_duration_s long")
+#: Views of a topic partition that one task judges at a time.
+BLOCK_ROWS = 1 << 17
 
 
 class GraceRule(StatefulProcessor):
@@ -93,3 +105,41 @@ def judge_views(enriched: DataFrame, size_seconds: int = 60, grace_seconds: int
         GraceRule(size_seconds, grace_seconds), outputStructType=JUDGED, outputMode="Append", timeMode="None")
     times = {"record_ts": "record_us", "start_ts": "start_us", "window_start": "window_us", "clock_ts": "clock_us", "first_start": "first_us"}
     return judged.withColumns({name: F.timestamp_micros(column) for name, column in times.items()}).drop(*times.values())
+
+
+def distinct_views(enriched: DataFrame) -> DataFrame:
+    """A stream of enriched views without redelivered copies, with the columns that ``judge_backlog`` needs."""
+    return with_duration(enriched.dropDuplicates(["part_id", "seq"])).drop("end_ts")
+
+
+def judge_backlog(views: DataFrame, clocks: DataFrame, size_seconds: int = 60, grace_seconds: int = 10) -> DataFrame:
+    """A batch of views with ``window_start``, ``clock_ts`` and ``late``; ``clocks`` are those that earlier batches left."""
+    plan = BlockPlan.from_offsets(views, ["part_id"], "seq", BLOCK_ROWS)
+    return mark_late(views, size_seconds, grace_seconds, plan, clocks)
+
+
+def later_clocks(views: DataFrame, clocks: DataFrame) -> DataFrame:
+    """The clock of each topic partition after a batch of views."""
+    return views.select("part_id", F.col("record_ts").alias("clock_ts")).union(clocks).groupBy("part_id").agg(F.max("clock_ts").alias("clock_ts"))
+
+
+def minute_sums(kept: DataFrame) -> DataFrame:
+    """The sums that kept views of one partition and network add to each report row.
+
+    All running values are plain numbers, which Spark adds up by hashing, without a sort.
+    """
+    return kept.groupBy("msg_key", "window_start", "part_id", "network_id").agg(
+        F.max("seq").alias("seq"), F.max_by("campaign_id", "seq").alias("campaign_id"), F.min("seq").alias("first_seq"),
+        F.min_by(minute_of(F.col("start_ts")), "seq").alias("minute_ts"), F.count(F.lit(1)).alias("view_count"),
+        F.sum("duration_s").alias("total_duration_s"))
+
+
+def continued_rows(sums: DataFrame, open_rows: DataFrame) -> DataFrame:
+    """Open report rows continued by the sums of a batch; ``changed`` marks those that it brought views for."""
+    columns = [field.split()[0] for field in REPORT_SUMS.split(", ")]
+    both = sums.select(*columns, F.lit(True).alias("changed")).union(open_rows.select(*columns, F.lit(False)))
+    rows = both.groupBy("msg_key", "window_start").agg(
+        F.max(F.struct("seq", "part_id", "campaign_id", "network_id")).alias("_last"),
+        F.min(F.struct("first_seq", F.col("part_id").alias("_part"), "minute_ts")).alias("_first"),
+        F.sum("view_count").alias("view_count"), F.sum("total_duration_s").alias("total_duration_s"), F.max("changed").alias("changed"))
+    return rows.select("msg_key", "window_start", "_last.*", "_first.first_seq", "_first.minute_ts", "view_count", "total_duration_s", "changed")

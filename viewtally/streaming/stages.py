@@ -12,8 +12,8 @@
 
 What a stage remembers between batches - offsets read, messages seen, clocks and
 open rows - is in the checkpoint of its query.  A batch that is repeated after a
-failure replaces its own output; each stage drops copies of messages by partition
-and offset.
+failure replaces its own output.  Enrichment passes copies of messages on; whoever
+reads its outputs drops them by partition and offset.
 """
 
 from __future__ import annotations
@@ -31,9 +31,10 @@ from viewtally.operators.enrich import enrich_views, enrich_views_as_of, views_w
 from viewtally.operators.report import with_duration
 from viewtally.operators.storage import decode_revision_messages, enriched_messages, revision_messages
 from viewtally.sources import report_store as RS
-from viewtally.sources.batches import write_batch
+from viewtally.sources.batches import make_folder, write_batch
 from viewtally.sources.minute_files import write_minute_files
-from viewtally.sources.topics import load_topic, publish
+from viewtally.sources.topics import load_topic, publish, spread_narrow_scan
+from viewtally.streaming.grace import CLOCKS, REPORT_SUMS, continued_rows, judge_backlog, later_clocks, minute_sums
 
 REJECT_DDL = "part_id int, seq bigint, msg_key string, value string, record_ts timestamp, reason string"
 UNMATCHED_DDL = ("part_id int, seq bigint, msg_key string, record_ts timestamp, view_id string, start_ts timestamp, end_ts timestamp, "
@@ -63,7 +64,7 @@ def decoding_once(body: Body) -> Body:
     once = reading_once(body)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        decoded = classify_views(batch).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+        decoded = classify_views(spread_narrow_scan(batch.sparkSession, batch)).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
         once(decoded.drop("_j", "_start_txt", "_end_txt", "_banner_txt", "_campaign_txt"), batch_id)
 
     return run
@@ -117,6 +118,37 @@ def aggregate_stage(report_topic: str, out: str) -> Body:
     return reading_once(run)
 
 
+def backlog_stage(report_topic: str, out: str, size_seconds: int = 60, grace_seconds: int = 10) -> Body:
+    """As ``aggregate_stage``, for batches of any size (``grace.distinct_views``), which are judged here.
+
+    The clocks and open rows that a batch leaves are tables of their own, which
+    the next batch reads; a repeated batch starts from the same ones again.  A row
+    is open until the clocks of all partitions have closed its window.
+    """
+
+    def run(views: DataFrame, batch_id: int) -> None:
+        spark = views.sparkSession
+        clocks, open_rows = (spark.read.schema(schema).parquet(make_folder(spark, f"{out}/{name}/{batch_id - 1}"))
+                             for name, schema in (("clocks", CLOCKS), ("open_rows", REPORT_SUMS)))
+        judged = judge_backlog(views, clocks, size_seconds, grace_seconds).persist()
+        write_batch(judged.where("late").select(*(field.split()[0] for field in LATE_DDL.split(", "))), f"{out}/late", batch_id)
+        sums = minute_sums(judged.where("not late")).persist()
+        minutes = sums.groupBy("network_id", "window_start").agg(
+            F.sum("view_count").alias("views"), F.sum("total_duration_s").alias("total_duration_s"))
+        write_batch(minutes, f"{out}/network_minutes", batch_id)
+        judged.unpersist()
+        later_clocks(views, clocks).coalesce(1).write.mode("overwrite").parquet(f"{out}/clocks/{batch_id}")
+        slowest = spark.read.schema(CLOCKS).parquet(f"{out}/clocks/{batch_id}").agg(F.min("clock_ts")).first()[0]
+        rows = continued_rows(sums, open_rows).persist()
+        publish(revision_messages(rows.where("changed")), report_topic, batch_id, in_order=False)
+        still_open = F.col("window_start") + F.expr(f"interval {size_seconds + grace_seconds} seconds") > F.lit(slowest)
+        rows.where(still_open).drop("changed").coalesce(8).write.mode("overwrite").parquet(f"{out}/open_rows/{batch_id}")
+        rows.unpersist()
+        sums.unpersist()
+
+    return reading_once(run)
+
+
 def persist_stage(store: str, minutes: str) -> Body:
     """Batches of report messages merged into the store; the folders of the minutes that this changes are written anew."""
 
@@ -144,14 +176,15 @@ def start(stream: DataFrame, checkpoint: str, body: Body | None = None, folder:
     """Start a query that hands its batches to ``body`` or appends them to ``folder``.
 
     With ``once`` it works through what is there and stops.  The state is dealt
-    to as many partitions as the cluster has cores; that number is fixed by the
-    first start of a checkpoint.
+    to the session's number of shuffle partitions, or one for each core if those
+    are more; that number is fixed by the first start of a checkpoint.
     """
     spark = stream.sparkSession
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(body) if body else writer.format("parquet").option("path", folder).partitionBy(*partition_by)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {"spark.sql.shuffle.partitions": str(partitions),
                 "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
