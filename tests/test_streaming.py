@@ -198,3 +198,25 @@ def test_a_busy_partition_is_published_by_several_tasks(spark, max_files):
     enriched = load_topic(spark, paths.enriched, published=True)
     files = enriched.select(F.input_file_name()).distinct().count()
     assert enriched.count() == 200 and (files == 1 if max_files else files > 1)
+
+
+def test_one_large_row_group_is_decoded_by_several_tasks(spark):
+    """Made-up messages in a file of many splits, of which only one has rows; read at once and as a stream."""
+    out = fresh_work_dir(spark, "row_group")
+    value = '{"viewId":"v","startTimestamp":"2024-03-03T21:15:00","endTimestamp":"2024-03-03T21:15:08","campaignId":10}'
+    spark.range(0, 20_000, 1, 1).select(
+        F.lit("10").alias("msg_key"), F.lit(value).alias("value"), F.to_timestamp(F.lit("2024-03-03 21:15:09")).alias("record_ts"),
+        F.lit(0).alias("part_id"), F.col("id").alias("seq")).write.parquet(f"{out}/view_log_messages.parquet")
+    lines = spark.createDataFrame([("a.csv", 1, "network_id,campaign_id,campaign_name"), ("a.csv", 2, "5,10,Ten")],
+                                  "file_name string, line_no int, line string")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        assert spark.read.parquet(f"{out}/view_log_messages.parquet").rdd.getNumPartitions() > 8
+        read = read_topic(spark, out, "view_log_messages").groupBy(F.spark_partition_id()).count().collect()
+        paths = app.AppPaths(f"{out}/app")
+        app.run_application(spark, f"{out}/view_log_messages.parquet", None, paths, campaign_lines=lines, through="enrich")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(read) >= 8 and max(r["count"] for r in read) < 5_000
+    published = load_topic(spark, paths.enriched, published=True).groupBy(F.input_file_name()).count().collect()
+    assert len(published) >= 8 and sum(r["count"] for r in published) == 20_000

@@ -111,7 +111,7 @@ def run_application(
     def enrich() -> tuple[DataFrame, ST.Body]:
         views = stream_topic(spark, view_topic, **bounds)
         return ST.distinct_stream(views) if distinct else views, ST.enrich_stage(
-            campaigns, paths.enriched, paths.out, live, in_order=max_files is not None)
+            campaigns, paths.enriched, paths.out, live, in_order=max_files is not None, spread=not distinct)
 
     def aggregate() -> tuple[DataFrame, ST.Body]:
         enriched = decode_enriched_messages(stream_topic(spark, paths.enriched, published=True, **bounds))

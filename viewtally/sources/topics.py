@@ -38,7 +38,7 @@ def read_topic(spark: SparkSession, tables_dir: str, name: str, where=None) -> D
     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE])
     if where is not None:
         df = df.filter(where)
-    return spread_narrow_scan(spark, df)
+    return spread_topic_scan(spark, df)
 
 
 def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -55,6 +55,29 @@ def spread_narrow_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df
 
 
+def spread_topic_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread the scan of a topic that keeps fewer tasks busy than the cluster has cores.
+
+    A row group is read by one task, whatever its size, so a table of few large
+    row groups leaves most of its splits empty and would be decoded on a few
+    cores.  The rows of each split are counted first, which reads no more than
+    the columns of a filter; a scan that is even is left alone.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= max(2, cores // 2):
+        counts = df.groupBy(F.spark_partition_id().alias("split")).agg(F.count(F.lit(1)).alias("rows"))
+        most, rows = counts.agg(F.max("rows"), F.sum("rows")).first()
+        if not rows or most * min(cores, splits) < 2 * rows:
+            return df
+    return spread_messages(df, splits)
+
+
+def spread_messages(df: DataFrame, splits: int) -> DataFrame:
+    """Messages dealt evenly to all cores by their offsets, in at least two parts for each of ``splits``, so that parts stay small."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, 2 * splits), "part_id", "seq")
+
+
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
     """Collapse redelivered copies: one row per ``(part_id, seq)``.
 

@@ -33,7 +33,7 @@ from viewtally.operators.storage import decode_revision_messages, enriched_messa
 from viewtally.sources import report_store as RS
 from viewtally.sources.batches import make_folder, write_batch
 from viewtally.sources.minute_files import write_minute_files
-from viewtally.sources.topics import load_topic, publish, spread_narrow_scan
+from viewtally.sources.topics import load_topic, publish, spread_messages
 from viewtally.streaming.grace import CLOCKS, REPORT_SUMS, continued_rows, judge_backlog, later_clocks, minute_sums
 
 REJECT_DDL = "part_id int, seq bigint, msg_key string, value string, record_ts timestamp, reason string"
@@ -59,12 +59,17 @@ def reading_once(body: Body) -> Body:
     return run
 
 
-def decoding_once(body: Body) -> Body:
-    """As ``reading_once``, for batches of view messages: ``body`` gets them decoded, with only the columns that are used."""
+def decoding_once(body: Body, spread: bool = False) -> Body:
+    """As ``reading_once``, for batches of view messages: ``body`` gets them decoded, with only the columns that are used.
+
+    With ``spread`` they are first dealt to all cores.  A batch that comes straight from files needs this: a
+    task reads whole row groups, however large, and would decode and keep all their messages.
+    """
     once = reading_once(body)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        decoded = classify_views(spread_narrow_scan(batch.sparkSession, batch)).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+        messages = spread_messages(batch, batch.rdd.getNumPartitions()) if spread else batch
+        decoded = classify_views(messages).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
         once(decoded.drop("_j", "_start_txt", "_end_txt", "_banner_txt", "_campaign_txt"), batch_id)
 
     return run
@@ -75,11 +80,12 @@ def distinct_stream(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["part_id", "seq"])
 
 
-def enrich_stage(campaign_topics: list[str], enriched_topic: str, out: str, live: bool = True, in_order: bool = True) -> Body:
+def enrich_stage(campaign_topics: list[str], enriched_topic: str, out: str, live: bool = True, in_order: bool = True,
+                 spread: bool = True) -> Body:
     """Batches of the view topic enriched and published; views without a campaign are set aside.
 
     Views get the campaign as it stood at their record time or, unless ``live``, as it stands now.
-    For ``in_order`` see ``publish``.
+    For ``in_order`` see ``publish``, for ``spread`` ``decoding_once``.
     """
 
     def run(classified: DataFrame, batch_id: int) -> None:
@@ -95,7 +101,7 @@ def enrich_stage(campaign_topics: list[str], enriched_topic: str, out: str, live
         enriched = (enrich_views_as_of if live else enrich_views)(views, known)
         publish(enriched_messages(enriched), enriched_topic, batch_id, in_order=in_order)
 
-    return decoding_once(run)
+    return decoding_once(run, spread)
 
 
 def aggregate_stage(report_topic: str, out: str) -> Body:
