@@ -1,5 +1,7 @@
 """Physical plans of the flagship queries: broadcast dimension, no Python, pruned scans."""
 
+import pytest
+
 from viewtally import jobs
 
 
@@ -28,3 +30,9 @@ def test_hour_range_reaches_the_topic_scan(spark, sf0001):
     df = enriched_views(spark, sf0001, where=hour_range(1709503200))
     plan = plan_text(df)
     assert "GreaterThanOrEqual(record_ts" in plan and "LessThan(record_ts" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.repeated_view_ids])
+def test_copies_are_found_without_a_sort(spark, sf0001, job):
+    """Campaign messages, which are few, may be sorted."""
+    assert not [line for line in plan_text(job(spark, sf0001)).splitlines() if "SortAggregate" in line and "view_id" in line]

@@ -36,16 +36,17 @@ def campaign_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, tables_dir, CAMPAIGN_TOPIC)
 
 
-def decoded_views(spark: SparkSession, tables_dir: str, counts: str | None = None) -> DataFrame:
+def decoded_views(spark: SparkSession, tables_dir: str, counts: str | None = None, whole: bool = False) -> DataFrame:
     """Accepted views, one row per distinct message.
 
     Decoding is deterministic, so copies decode alike; collapsing them after
     decoding shuffles only the narrow typed columns, not the raw payloads.
     ``counts`` names an observation of the delivered and the skipped messages.
+    For ``whole`` see ``distinct_messages``.
     """
     classified = classify_views(view_messages(spark, tables_dir))
     views = accepted_views(counted(classified, counts) if counts else classified)
-    return distinct_messages(views).select(*VIEW_COLUMNS)
+    return distinct_messages(views, whole).select(*VIEW_COLUMNS)
 
 
 def view_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -292,7 +292,7 @@ def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_view_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """View ids carried by more than one accepted message."""
-    return Q.repeated_view_ids(P.decoded_views(spark, tables_dir))
+    return Q.repeated_view_ids(P.decoded_views(spark, tables_dir, whole=True))
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
