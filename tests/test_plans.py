@@ -32,7 +32,7 @@ def test_hour_range_reaches_the_topic_scan(spark, sf0001):
     assert "GreaterThanOrEqual(record_ts" in plan and "LessThan(record_ts" in plan
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_view_ids])
+@pytest.mark.parametrize("job", [jobs.repeated_view_ids, jobs.enriched_round_trip])
 def test_copies_are_found_without_a_sort(spark, sf0001, job):
     """Campaign messages, which are few, may be sorted."""
     assert not [line for line in plan_text(job(spark, sf0001)).splitlines() if "SortAggregate" in line and "view_id" in line]

@@ -62,21 +62,21 @@ def campaign_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.campaign_timeline(campaign_messages(spark, tables_dir))
 
 
-def enriched_views(spark: SparkSession, tables_dir: str, where=None) -> DataFrame:
+def enriched_views(spark: SparkSession, tables_dir: str, where=None, whole: bool = False) -> DataFrame:
     """Views joined to the final campaign table on the message key.
 
-    ``where`` restricts the view messages read (see ``read_topic``).
+    ``where`` restricts the view messages read (see ``read_topic``); for ``whole`` see ``distinct_messages``.
     """
     views = accepted_views(classify_views(view_messages(spark, tables_dir, where)))
     enriched = enrich_views(views, campaign_table(spark, tables_dir))
-    return distinct_messages(enriched)
+    return distinct_messages(enriched, whole)
 
 
-def live_enriched_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_enriched_views(spark: SparkSession, tables_dir: str, whole: bool = False) -> DataFrame:
     """Views joined to the campaign as it stood at each view's record time."""
     views = accepted_views(classify_views(view_messages(spark, tables_dir)))
     enriched = enrich_views_as_of(views, campaign_timeline(spark, tables_dir))
-    return distinct_messages(enriched)
+    return distinct_messages(enriched, whole)
 
 
 def offset_plan(spark: SparkSession, tables_dir: str) -> BlockPlan:

@@ -349,7 +349,7 @@ def enriched_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched views encoded as enriched messages and decoded again."""
     from viewtally.operators.storage import decode_enriched_messages, enriched_messages
 
-    return decode_enriched_messages(enriched_messages(P.enriched_views(spark, tables_dir)))
+    return decode_enriched_messages(enriched_messages(P.enriched_views(spark, tables_dir, whole=True)))
 
 
 def network_minute_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
