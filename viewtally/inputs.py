@@ -95,7 +95,7 @@ def marked_views(spark: SparkSession, tables_dir: str, live: bool = False,
     executor does not send the job back to the raw topic.
     """
     checkpoint_root(spark)
-    enriched = live_enriched_views(spark, tables_dir) if live else enriched_views(spark, tables_dir)
+    enriched = (live_enriched_views if live else enriched_views)(spark, tables_dir, whole=True)
     return mark_late(enriched.checkpoint(), size_seconds, grace_seconds, offset_plan(spark, tables_dir))
 
 
