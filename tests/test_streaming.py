@@ -134,6 +134,22 @@ def test_a_backlog_is_judged_by_many_tasks_as_by_one(spark, monkeypatch, cuts):
     assert sorted(map(tuple, last)) == sorted(expected[[*ROW[:5], "seq"]].itertuples(index=False, name=None))
 
 
+def test_copies_count_once_in_whatever_batch_they_come(spark):
+    """Made-up views: each batch brings ten new ones twice, and all those of the batches before it again."""
+    out = make_folder(spark, fresh_work_dir(spark, "backlog_copies"))
+    body, time = backlog_stage(make_folder(spark, f"{out}/revisions"), out), F.to_timestamp(F.lit("2024-03-03 21:15:09"))
+    for n in range(5):
+        seqs = spark.range(10 * n + 10).union(spark.range(10 * n, 10 * n + 10))
+        body(seqs.select(
+            F.lit(0).alias("part_id"), F.col("id").alias("seq"), F.lit("10").alias("msg_key"), time.alias("record_ts"), F.lit("v").alias("view_id"),
+            time.alias("start_ts"), F.lit(1).cast("long").alias("banner_id"), F.lit(10).alias("campaign_id"), F.lit(5).alias("network_id"),
+            F.lit(2).cast("long").alias("duration_s")), n)
+    minutes = read_batches(spark, f"{out}/network_minutes", "network_id int, views long").groupBy("batch_id").agg(F.sum("views")).collect()
+    assert sorted(map(tuple, minutes)) == [(n, 10) for n in range(5)]
+    revisions = decode_revision_messages(load_topic(spark, f"{out}/revisions", REPORT_ENVELOPE, published=True))
+    assert sorted(r["view_count"] for r in revisions.collect()) == [10, 20, 30, 40, 50]
+
+
 def test_copies_of_a_message_pass_enrichment_and_count_once(spark):
     """Made-up messages: one that can't be read and one view, each delivered three times in two files."""
     out = fresh_work_dir(spark, "copies")

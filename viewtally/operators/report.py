@@ -82,15 +82,16 @@ def views_report(enriched: DataFrame, size_seconds: int = 60, time_col: str = "r
     return aggregate_report(with_window(enriched, size_seconds, time_col)).select(*REPORT_COLUMNS)
 
 
-def with_partition_clock(enriched: DataFrame, plan: BlockPlan | None = None) -> DataFrame:
+def with_partition_clock(enriched: DataFrame, plan: BlockPlan | None = None, distinct: bool = False) -> DataFrame:
     """Add ``clock_ts``: greatest record time in the view's topic partition up to its offset.
 
     ``plan`` cuts each partition's offsets into blocks (built from the
     topic's offset statistics); without it the span is measured on the views.
+    With ``distinct`` redelivered copies are dropped.
     """
     if plan is None:
         plan = BlockPlan(choose_span(enriched, ["part_id"], "seq"), None)
-    return running_max(enriched, ["part_id"], "seq", "record_ts", "clock_ts", plan.span, blocks=plan.blocks)
+    return running_max(enriched, ["part_id"], "seq", "record_ts", "clock_ts", plan.span, blocks=plan.blocks, distinct=distinct)
 
 
 def mark_late(
@@ -99,12 +100,14 @@ def mark_late(
     grace_seconds: int = 10,
     plan: BlockPlan | None = None,
     clocks: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``window_start``, ``clock_ts`` and ``late`` (clock at or past window end + grace).
 
     ``clocks`` (``part_id, clock_ts``) are the clocks that earlier views left, if there were any.
+    With ``distinct`` redelivered copies are dropped.
     """
-    clocked = with_partition_clock(with_window(enriched, size_seconds), plan)
+    clocked = with_partition_clock(with_window(enriched, size_seconds), plan, distinct)
     if clocks is not None:
         before = F.broadcast(clocks.select("part_id", F.col("clock_ts").alias("_before")))
         clocked = clocked.join(before, "part_id", "left").withColumn("clock_ts", F.greatest("clock_ts", "_before")).drop("_before")

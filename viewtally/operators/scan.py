@@ -18,6 +18,8 @@ from pyspark.sql.window import Window
 from viewtally.operators.sizing import DEFAULT_BROADCAST_ROWS, checked_broadcast
 
 DEFAULT_BLOCK_ROWS = 1 << 20
+#: Blocks that one task gets on average, however many there are.
+BLOCKS_PER_TASK = 4
 
 
 def block_of(order_col: str, span: int):
@@ -83,11 +85,14 @@ def running_max(
     span: int,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     blocks: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """``out_col`` = max of ``value_col`` over rows of the group with order <= this row's.
 
     ``blocks``, when known (see ``BlockPlan``), bounds the per-block table,
-    which is then broadcast without counting it first.
+    which is then broadcast without counting it first.  With ``distinct``, rows
+    of a group with the same order are copies, of which one stays; they lie side
+    by side here, so dropping them takes no shuffle of its own.
     """
     blk = df.withColumn("_blk", block_of(order_col, span))
     per_block = blk.groupBy(*group_cols, "_blk").agg(F.max(value_col).alias("_bmax"))
@@ -100,11 +105,14 @@ def running_max(
     else:
         prior = checked_broadcast(prior, broadcast_rows)
     joined = blk.join(prior, [*group_cols, "_blk"], "inner")
-    within = Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    out = F.greatest(F.col("_prior"), F.max(value_col).over(within))
-    return joined.withColumn(out_col, out).drop("_blk", "_prior")
+    if blocks and blocks > BLOCKS_PER_TASK * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        joined = joined.repartition(blocks // BLOCKS_PER_TASK, *group_cols, "_blk")
+    ordered = Window.partitionBy(*group_cols, "_blk").orderBy(order_col)
+    within = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = joined.withColumn(out_col, F.greatest(F.col("_prior"), F.max(value_col).over(within)))
+    if distinct:
+        out = out.withColumn("_before", F.lag(order_col).over(ordered)).where(~F.col("_before").eqNullSafe(F.col(order_col))).drop("_before")
+    return out.drop("_blk", "_prior")
 
 
 def running_totals(

@@ -25,7 +25,7 @@ from viewtally.sources.batches import make_folder, read_batches, write_batch
 from viewtally.sources.minute_files import write_minute_files
 from viewtally.sources.topics import kafka_address, load_topic, publish, stream_topic
 from viewtally.streaming import stages as ST
-from viewtally.streaming.grace import distinct_views, judge_views
+from viewtally.streaming.grace import judge_views, timed_views
 
 REPORT_DDL = ("msg_key string, window_start timestamp, campaign_id int, network_id int, minute_ts timestamp, "
               "avg_duration double, view_count bigint")
@@ -116,7 +116,7 @@ def run_application(
     def aggregate() -> tuple[DataFrame, ST.Body]:
         enriched = decode_enriched_messages(stream_topic(spark, paths.enriched, published=True, **bounds))
         if not any(bounds.values()):
-            return distinct_views(enriched), ST.backlog_stage(paths.revisions, paths.out, size_seconds, grace_seconds)
+            return timed_views(enriched), ST.backlog_stage(paths.revisions, paths.out, size_seconds, grace_seconds)
         return judge_views(enriched, size_seconds, grace_seconds), ST.aggregate_stage(paths.revisions, paths.out)
 
     def persist() -> tuple[DataFrame, ST.Body]:

@@ -1,8 +1,8 @@
 """The lateness rule and the open report rows of a stream of views.
 
 ``judge_backlog`` judges a batch of any size: the views of a topic partition are
-spread over many tasks, as ``operators.report.mark_late`` does, and only clocks and
-open rows pass from one batch to the next.
+spread over many tasks, as ``operators.report.mark_late`` does, and only clocks,
+open rows and the offsets seen pass from one batch to the next.
 
 ``judge_views`` is for small batches, whose views it judges one partition at a time
 with clocks and open rows in the state of the streaming query.  Views are grouped by topic partition.  Of each partition the state holds its
@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from viewtally.functions.measures import MICROS_PER_SECOND, duration_seconds, minute_of
 from viewtally.operators.report import mark_late, with_duration
 from viewtally.operators.scan import BlockPlan
+from viewtally.operators.sizing import checked_broadcast
 
 VIEW = "seq long, msg_key string, record_us long, start_us long, duration_s long, campaign_id int, network_id int, " \
        "view_id string, banner_id long"
@@ -37,6 +38,7 @@ JUDGED = f"part_id int, {VIEW}, window_us long, clock_us long, late boolean, vie
 ROW = ["msg_key", "window_us", "view_count", "total_duration_s", "first_seq", "first_us"]
 SUMS = ROW[2:]
 CLOCKS = "part_id int, clock_ts timestamp"
+OFFSETS = "part_id int, seq long"
 REPORT_SUMS = ("msg_key string, window_start timestamp, part_id int, seq long, campaign_id int, network_id int, "
                "first_seq long, minute_ts timestamp, view_count long, total_duration_s long")
 #: Views of a topic partition that one task judges at a time.
@@ -107,15 +109,24 @@ def judge_views(enriched: DataFrame, size_seconds: int = 60, grace_seconds: int
     return judged.withColumns({name: F.timestamp_micros(column) for name, column in times.items()}).drop(*times.values())
 
 
-def distinct_views(enriched: DataFrame) -> DataFrame:
-    """A stream of enriched views without redelivered copies, with the columns that ``judge_backlog`` needs."""
-    return with_duration(enriched.dropDuplicates(["part_id", "seq"])).drop("end_ts")
+def timed_views(enriched: DataFrame) -> DataFrame:
+    """Enriched views with the columns that ``judge_backlog`` needs."""
+    return with_duration(enriched).drop("end_ts")
 
 
-def judge_backlog(views: DataFrame, clocks: DataFrame, size_seconds: int = 60, grace_seconds: int = 10) -> DataFrame:
-    """A batch of views with ``window_start``, ``clock_ts`` and ``late``; ``clocks`` are those that earlier batches left."""
+def judge_backlog(views: DataFrame, clocks: DataFrame, size_seconds: int = 60, grace_seconds: int = 10,
+                  seen: DataFrame | None = None) -> DataFrame:
+    """A batch of views, each once, with ``window_start``, ``clock_ts`` and ``late``.
+
+    ``clocks`` are those that earlier batches left, ``seen`` the offsets of their
+    views, which are left out.  Copies of a view never move a clock.
+    """
     plan = BlockPlan.from_offsets(views, ["part_id"], "seq", BLOCK_ROWS)
-    return mark_late(views, size_seconds, grace_seconds, plan, clocks)
+    judged = mark_late(views, size_seconds, grace_seconds, plan, clocks, distinct=True)
+    if seen is None or not plan.blocks:
+        return judged
+    low, high = views.agg(F.min("seq"), F.max("seq")).first()
+    return judged.join(checked_broadcast(seen.where(F.col("seq").between(low, high))), ["part_id", "seq"], "left_anti")
 
 
 def later_clocks(views: DataFrame, clocks: DataFrame) -> DataFrame:

@@ -31,10 +31,10 @@ from viewtally.operators.enrich import enrich_views, enrich_views_as_of, views_w
 from viewtally.operators.report import with_duration
 from viewtally.operators.storage import decode_revision_messages, enriched_messages, revision_messages
 from viewtally.sources import report_store as RS
-from viewtally.sources.batches import make_folder, write_batch
+from viewtally.sources.batches import fold_batch, make_folder, read_folded, write_batch
 from viewtally.sources.minute_files import write_minute_files
 from viewtally.sources.topics import load_topic, publish, spread_messages
-from viewtally.streaming.grace import CLOCKS, REPORT_SUMS, continued_rows, judge_backlog, later_clocks, minute_sums
+from viewtally.streaming.grace import CLOCKS, OFFSETS, REPORT_SUMS, continued_rows, judge_backlog, later_clocks, minute_sums
 
 REJECT_DDL = "part_id int, seq bigint, msg_key string, value string, record_ts timestamp, reason string"
 UNMATCHED_DDL = ("part_id int, seq bigint, msg_key string, record_ts timestamp, view_id string, start_ts timestamp, end_ts timestamp, "
@@ -125,9 +125,9 @@ def aggregate_stage(report_topic: str, out: str) -> Body:
 
 
 def backlog_stage(report_topic: str, out: str, size_seconds: int = 60, grace_seconds: int = 10) -> Body:
-    """As ``aggregate_stage``, for batches of any size (``grace.distinct_views``), which are judged here.
+    """As ``aggregate_stage``, for batches of any size (``grace.timed_views``), which are judged here.
 
-    The clocks and open rows that a batch leaves are tables of their own, which
+    The clocks, open rows and offsets that a batch leaves are tables of their own, which
     the next batch reads; a repeated batch starts from the same ones again.  A row
     is open until the clocks of all partitions have closed its window.
     """
@@ -136,12 +136,14 @@ def backlog_stage(report_topic: str, out: str, size_seconds: int = 60, grace_sec
         spark = views.sparkSession
         clocks, open_rows = (spark.read.schema(schema).parquet(make_folder(spark, f"{out}/{name}/{batch_id - 1}"))
                              for name, schema in (("clocks", CLOCKS), ("open_rows", REPORT_SUMS)))
-        judged = judge_backlog(views, clocks, size_seconds, grace_seconds).persist()
+        seen = read_folded(spark, f"{out}/offsets", OFFSETS, batch_id)
+        judged = judge_backlog(views, clocks, size_seconds, grace_seconds, seen).persist()
         write_batch(judged.where("late").select(*(field.split()[0] for field in LATE_DDL.split(", "))), f"{out}/late", batch_id)
         sums = minute_sums(judged.where("not late")).persist()
         minutes = sums.groupBy("network_id", "window_start").agg(
             F.sum("view_count").alias("views"), F.sum("total_duration_s").alias("total_duration_s"))
         write_batch(minutes, f"{out}/network_minutes", batch_id)
+        fold_batch(judged.select("part_id", "seq"), f"{out}/offsets", batch_id)
         judged.unpersist()
         later_clocks(views, clocks).coalesce(1).write.mode("overwrite").parquet(f"{out}/clocks/{batch_id}")
         slowest = spark.read.schema(CLOCKS).parquet(f"{out}/clocks/{batch_id}").agg(F.min("clock_ts")).first()[0]
